@@ -34,3 +34,8 @@ def parse_number(text: str) -> str:
 def quantize(value: str, step: float) -> str:
     """The nearest multiple of ``step``, ties to the even one, as a narrower float would round."""
     return f"(rint(({value}) / {literal(step)}) * {literal(step)})"
+
+
+def dot_product(left: str, right: str) -> str:
+    """The sum of the products of two equally long arrays."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"

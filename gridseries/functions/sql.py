@@ -30,6 +30,9 @@ def literal(value: object) -> str:
         case str():
             # Spark would expand ${...} as a configuration variable.
             return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+        case list() | tuple() if value and all(isinstance(item, float) for item in value):
+            # One string keeps a long list of weights a single node of the plan.
+            return f"cast(split('{' '.join(repr(float(item)) for item in value)}', ' ') AS array<double>)"
         case list() | tuple():
             return array_of(map(literal, value))
     raise TypeError(f"cannot write a {type(value).__name__} as a SQL constant")

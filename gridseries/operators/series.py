@@ -57,14 +57,17 @@ class Series:
         return f"OVER ({partition_by(self.keys)} ORDER BY {BLOCK} {direction} {frame})"
 
 
+def last_known(value: str, time: str) -> str:
+    """An aggregate that gives the latest value that is not null."""
+    return f"max_by({value}, if({value} IS NULL, NULL, {time}))"
+
+
 def forward_fill(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Replace each null by its column's latest earlier value, however old. Leading nulls stay."""
     if not columns:
         return df
     time, blocked = quote(series.time), series.in_blocks(df)
-    closing = blocked.groupBy(*series.block_keys).agg(
-        *named({name: f"max_by({quote(name)}, if({quote(name)} IS NULL, NULL, {time}))" for name in columns})
-    )
+    closing = blocked.groupBy(*series.block_keys).agg(*named({name: last_known(quote(name), time) for name in columns}))
     carried = derive(closing, {name: f"last({quote(name)}, true) {series.over_blocks(BEFORE)}" for name in columns})
     # A carried row has no time, so it sorts ahead of its block and is easy to drop afterwards.
     seeded = stack_by_name([blocked, carried])

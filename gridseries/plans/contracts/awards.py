@@ -34,7 +34,7 @@ def award_capacity(awards: DataFrame) -> DataFrame:
     per_unit = active_segments(
         distinct, ["area_id", "service", "unit_name"], slots, {"awards": "1", "cleared_mw": finite("cleared_volume")}
     )
-    totals = {"awards": "awards", "units": "1", "cleared_mw": "cleared_mw"}
+    totals = {"awards": "awards", "units": "int(unit_name IS NOT NULL)", "cleared_mw": "cleared_mw"}
     return active_totals(per_unit, ["area_id", "service"], ("first_slot", "last_slot"), HALF_HOUR, totals)
 
 

@@ -7,7 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.operators.align import SideTable, align_on_time
-from gridseries.plans.frequency.features import DISPATCH_FEATURES, half_hour_summaries, pack_statistics, publishable
+from gridseries.operators.columns import derive
+from gridseries.plans.frequency.features import (
+    DISPATCH_FEATURES,
+    FREQUENCY_STATISTICS,
+    half_hour_summaries,
+    pack_statistics,
+    publishable,
+)
 from gridseries.plans.frequency.samples import usable_samples
 from gridseries.plans.markets.auctions import CONTAINMENT_SERVICES, auction_columns, half_hourly_auctions
 from gridseries.plans.markets.day_ahead import half_hourly_prices
@@ -73,10 +80,13 @@ def read_aligned(data_dir: str, output: Output, sides: Sequence[str] = MODEL_SID
 def aligned_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join each battery's half-hours to its area's frequency features and auction results.
 
-    The 45 frequency statistics come as the array ``frequency_stats``, in order of name.
+    The 45 frequency statistics come as the array ``frequency_stats``, in order of name. They are
+    all null where the area has no frequency row.
     """
     output = Output(spark, output_dir)
-    aligned = output.table("aligned_model_inputs", read_aligned(data_dir, output))
+    unmatched = f"array_repeat(double(NULL), {len(FREQUENCY_STATISTICS)})"
+    joined = derive(read_aligned(data_dir, output), {"frequency_stats": f"coalesce(frequency_stats, {unmatched})"})
+    aligned = output.table("aligned_model_inputs", joined)
     LOG.info("%d rows after joining", aligned.count())
     return aligned
 

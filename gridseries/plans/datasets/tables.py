@@ -67,12 +67,15 @@ class ModelInputs:
         """The measures of the base table that are features."""
         return [name for name in self.base.columns if name not in (*READING_KEY, "area_id", "unit_name", TARGET)]
 
+    def aligned(self, readings: DataFrame) -> DataFrame:
+        """Join rows that have an area and a time to the side feeds."""
+        return align_feeds(readings, {"frequency": self.frequency, "auctions": self.auctions})
+
     def complete(self, readings: DataFrame) -> DataFrame:
         """Join prepared readings to the side feeds and keep the rows that lack nothing."""
-        aligned = align_feeds(readings, {"frequency": self.frequency, "auctions": self.auctions})
         # A frequency row is whole or absent, so one of its columns speaks for all fifty.
         needed = [*self.weather, *([TARGET] if TARGET in readings.columns else []), DISPATCH_FEATURES[0]]
-        return drop_incomplete(aligned, needed)
+        return drop_incomplete(self.aligned(readings), needed)
 
     def warm_up(self) -> DataFrame:
         """What remains of each site's last train rows, which fill the first test frames."""

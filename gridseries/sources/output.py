@@ -1,8 +1,11 @@
 """The folder in which a job leaves its tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridseries.operators.columns import project
 from gridseries.sources.files import SharedPath
@@ -71,6 +74,13 @@ class Output:
         return stored
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few rows that were computed locally, such as a model's weights."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that :meth:`Output.quarantine` leaves alone."""
     return checked.where("problem IS NULL").drop("problem")
