@@ -12,9 +12,12 @@ from gridseries.functions.sql import literal
 from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples, random_draw
 from gridseries.ml.linear import LinearModel, ridge
 from gridseries.operators.columns import derive
+from gridseries.session import LOG
 
 _VECTOR = "_vector"
 _WATCHED = "_watched"
+# On n rows, a likelihood-ratio test at 5% cannot tell a share of error below this over n from chance.
+_SIGNIFICANT_GAIN = 3.84
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class Boosting:
         bins: The most split points per feature.
         watch_share: The share of rows watched for stopping; 0 grows all ``trees``.
         min_gain: Stop when a tree cuts the watched error by a smaller share than
-            ``min_gain * learning_rate``.
+            ``min_gain * learning_rate``, or by less than so few watched rows could show.
         seed: Seeds the sampling of rows and features.
     """
 
@@ -93,11 +96,14 @@ class Boosting:
             seed=self.seed,
         )
         if 0 < watched_count < count:
-            booster.setParams(validationIndicatorCol=_WATCHED, validationTol=self.min_gain * self.learning_rate)
+            tolerance = max(self.min_gain * self.learning_rate, _SIGNIFICANT_GAIN / watched_count)
+            booster.setParams(validationIndicatorCol=_WATCHED, validationTol=tolerance)
         elif self.watch_share:
             # A handful of rows cannot show that a second tree helps.
             booster.setMaxIter(1)
-        return TreeModel(booster.fit(_with_vector(rows)))
+        ensemble = booster.fit(_with_vector(rows))
+        LOG.info("boosting kept %d of at most %d trees on %d rows", ensemble.getNumTrees, self.trees, count)
+        return TreeModel(ensemble)
 
 
 @dataclass(frozen=True)

@@ -17,10 +17,8 @@ from gridseries.sources.csv_files import (
     file_records,
     parse_files,
     place_of,
-    read_folder,
 )
 from gridseries.sources.feeds import read_feed
-from gridseries.sources.files import SharedPath
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
 
@@ -50,14 +48,13 @@ CONTENT_DIGEST = "sha2(content, 256)"
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report files, from a plain folder ``tender_files`` if there is one, else from the feed."""
-    folder = SharedPath(spark, data_dir) / "tender_files"
-    return spread(read_folder(spark, str(folder)) if folder.exists() else read_feed(spark, data_dir, "tender_files"))
+    """The report files, spread over the cluster."""
+    return spread(read_feed(spark, data_dir, "tender_files"))
 
 
-def report_unreadable(files: DataFrame, output: Output, name: str = "tender_files") -> DataFrame:
+def report_unreadable(files: DataFrame, output: Output) -> DataFrame:
     """List the CSV files that had to be skipped, with the reason."""
-    return output.quarantine(name, classify_files(files).select("file_id", "file_name", "problem"))
+    return output.quarantine("tender_files", classify_files(files).select("file_id", "file_name", "problem"))
 
 
 def combine_reports(files: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from gridseries.plans.frequency.features import BLOCK_COUNTERS, DISPATCH_FEATURE
 from gridseries.plans.sites.calendars import CALENDAR_FEATURES, DYNAMIC_PERIODS, with_calendar
 from gridseries.plans.sites.profile import IDLE_BAND
 from gridseries.plans.sites.readings import READING_KEY, TARGET
-from gridseries.sources.feeds import read_feed
+from gridseries.sources.feeds import feed_fingerprint, read_feed
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
 
@@ -116,9 +116,18 @@ def with_full_history(rows: DataFrame, warm_up: Sequence[DataFrame] = ()) -> Dat
 def training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = TargetFilters()
 ) -> DataFrame:
-    """Build the model-ready training table from the raw feeds."""
-    output = Output(spark, output_dir)
-    return output.table("training_table", ModelInputs.prepare(data_dir, output).training_rows(filters))
+    """Build the model-ready training table from the raw feeds.
+
+    Model jobs with the same output folder use this table for as long as the feeds are unchanged.
+    """
+    return _store_training_table(data_dir, Output(spark, output_dir), filters, reuse=False)
+
+
+def read_training_rows(data_dir: str, output: Output) -> DataFrame:
+    """The training table for a model job. Jobs that share an output folder build it only once."""
+    if output.is_kept:
+        return _store_training_table(data_dir, output, TargetFilters(), reuse=True)
+    return ModelInputs.prepare(data_dir, output).training_rows()
 
 
 def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,3 +142,10 @@ def training_row_funnel(spark: SparkSession, data_dir: str, *, filters: TargetFi
     steps = {"raw": raw} | ModelInputs.prepare(data_dir, Output(spark)).training_steps(filters)
     rows = stack_by_name(project(table, ["site_id"], {"step": literal(step), "one": "1L"}) for step, table in steps.items())
     return pivot_sum(rows, ["site_id"], "step", {f"{step}_rows": (step, "one") for step in steps})
+
+
+def _store_training_table(data_dir: str, output: Output, filters: TargetFilters, *, reuse: bool) -> DataFrame:
+    feeds = feed_fingerprint(output.spark, data_dir, "site_readings", "freq_samples", "auction_results", "public_holidays")
+    return output.stage(
+        "training_table", feeds, lambda: ModelInputs.prepare(data_dir, output).training_rows(filters), reuse=reuse
+    )

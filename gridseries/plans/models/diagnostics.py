@@ -16,9 +16,9 @@ from gridseries.operators.history import history_names
 from gridseries.operators.ranking import Ranking
 from gridseries.plans.datasets.alignment import AUCTION_FEATURES
 from gridseries.plans.datasets.history import HISTORY_FEATURES, HISTORY_INPUTS, feature_value
-from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs
+from gridseries.plans.datasets.tables import ROW_KEY, read_training_rows
 from gridseries.plans.frequency.features import BLOCK_COUNTERS, DISPATCH_FEATURES, FREQUENCY_STATISTICS
-from gridseries.plans.models.features import as_examples, read_training_rows
+from gridseries.plans.models.features import as_examples
 from gridseries.plans.sites.calendars import CALENDAR_FEATURES
 from gridseries.plans.sites.readings import TARGET
 from gridseries.sources.output import Output, small_table
@@ -30,7 +30,7 @@ _LEVERAGE_TOLERANCE = 1e-9
 _EXACT_FIT_TOLERANCE = 1e-20
 
 
-def feature_groups(weather: Sequence[str]) -> dict[str, list[str]]:
+def feature_groups(features: Sequence[str]) -> dict[str, list[str]]:
     """The features that go with each source of information. ``history`` overlaps two of the others."""
     frequency = [*FREQUENCY_STATISTICS, *DISPATCH_FEATURES, *BLOCK_COUNTERS]
 
@@ -39,7 +39,7 @@ def feature_groups(weather: Sequence[str]) -> dict[str, list[str]]:
 
     return {
         "none": [],
-        "weather": list(weather),
+        "weather": [name for name in features if name.endswith("_weather")],
         "calendar": CALENDAR_FEATURES,
         "regime": ["in_dx"],
         "auction": with_history(AUCTION_FEATURES),
@@ -48,9 +48,9 @@ def feature_groups(weather: Sequence[str]) -> dict[str, list[str]]:
     }
 
 
-def time_ordered_backtest(spark: SparkSession, data_dir: str, *, folds: int = 6) -> DataFrame:
+def time_ordered_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 6) -> DataFrame:
     """Score a ridge forecaster on successive periods, each time learning only from the past."""
-    examples = as_examples(read_training_rows(data_dir, Output(spark)))
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     times, periods = Ranking(examples.rows.select("ts").distinct(), ["ts"]), folds + 1
     period = _count_cuts_passed(times.leading([-(-times.size * fold // periods) for fold in range(1, periods)]))
     models = [linear.ridge(past) for past in accumulate(examples.moments_by(period, periods)[:-1])]
@@ -67,9 +67,9 @@ def time_ordered_backtest(spark: SparkSession, data_dir: str, *, folds: int = 6)
     return errors.groupBy("fold").agg(*named(scores)).where("test_rows > 0")
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how the error on the latest rows changes as the fit reaches further into the past."""
-    examples = as_examples(read_training_rows(data_dir, Output(spark)))
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     ranking = _in_time_order(examples)
     pool = ranking.size * FIT_TENTHS // 10
     # Part 0 is the test rows, and parts 1 to 10 are the pool's tenths from the latest back.
@@ -87,10 +87,10 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.groupBy("tenths").agg(*named(scores)).where("fit_rows > 0")
 
 
-def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_group_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show what each group of inputs is worth on the latest rows, by refitting without it."""
-    inputs = ModelInputs.prepare(data_dir, Output(spark))
-    examples, groups = as_examples(inputs.training_rows()), feature_groups(inputs.weather)
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
+    groups = feature_groups(examples.names)
     ranking = _in_time_order(examples)
     [is_fit] = ranking.leading([ranking.size * FIT_TENTHS // 10])
     moments = examples.where(is_fit).moments
@@ -106,9 +106,9 @@ def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, report, "left_out string, features int, test_mae double, mae_increase double")
 
 
-def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tabulate a ridge forecaster's errors by service regime and whole MW of prediction."""
-    examples = as_examples(read_training_rows(data_dir, Output(spark)), carry=["in_dx"])
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)), carry=["in_dx"])
     scored = linear.ridge(examples.moments).score(examples.rows)
     binned = derive(scored, {"prediction_bin": f"floor({PREDICTION})", "residual": f"{LABEL} - {PREDICTION}"})
     profile = {
@@ -122,9 +122,9 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.groupBy("in_dx", "prediction_bin").agg(*named(profile))
 
 
-def cooks_distance(spark: SparkSession, data_dir: str, *, inputs: Sequence[str] = tuple(HISTORY_INPUTS)) -> DataFrame:
+def cooks_distance(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inputs: Sequence[str] = tuple(HISTORY_INPUTS)) -> DataFrame:
     """Find the training rows that sway a least-squares fit on the main inputs most (Cook 1977)."""
-    table = read_training_rows(data_dir, Output(spark))
+    table = read_training_rows(data_dir, Output(spark, output_dir))
     design = project(table, ROW_KEY, {LABEL: TARGET, FEATURES: array_of(f"double({feature_value(name)})" for name in inputs)})
     return influence(Examples(checkpoint(design), ROW_KEY, inputs))
 

@@ -10,8 +10,8 @@ from gridseries.ml.examples import LABEL, PREDICTION, Examples
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.trees import BOOSTING_PRESETS, Forest
 from gridseries.ml.validation import one_row_per_model, score_all
-from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs
-from gridseries.plans.models.features import as_examples, read_training_rows, with_subset
+from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs, read_training_rows
+from gridseries.plans.models.features import as_examples, with_subset
 from gridseries.plans.sites.readings import TARGET
 from gridseries.session import run_together
 from gridseries.sources.output import Output, small_table
@@ -39,30 +39,30 @@ def fit_boosted_trees(
     return compared
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, *, forest: Forest = Forest()) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = Forest()) -> DataFrame:
     """Fit a random forest on the fit rows and predict all training rows."""
-    examples = _split_examples(data_dir, Output(spark))
+    examples = _split_examples(data_dir, Output(spark, output_dir))
     return forest.fit(examples.where(FIT_ROWS).arranged()).score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
 
 
-def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit least squares on the fit rows, despite constant and copied features, and predict all rows."""
-    examples = _split_examples(data_dir, Output(spark))
+    examples = _split_examples(data_dir, Output(spark, output_dir))
     model = linear.least_squares(examples.where(FIT_ROWS).moments)
     return model.score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
 
 
-def fit_penalized_linear(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
+def fit_penalized_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = 1.0) -> DataFrame:
     """Fit ridge, lasso and elastic net from one pass, and return their standardized weights."""
-    examples = as_examples(read_training_rows(data_dir, Output(spark)))
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     solvers = {"ridge": linear.ridge, "lasso": linear.lasso, "elastic_net": linear.elastic_net}
     terms = [(name, *term) for name, fit in solvers.items() for term in fit(examples.moments, penalty).terms(examples.names)]
     return small_table(spark, terms, f"model string, {_TERMS}")
 
 
-def fit_huber(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_huber(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a linear forecaster that spikes cannot pull far off, and return its standardized weights."""
-    examples = as_examples(read_training_rows(data_dir, Output(spark)))
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     return small_table(spark, linear.huber(examples).terms(examples.names), _TERMS)
 
 
@@ -75,9 +75,9 @@ def fit_bayesian_ridge(spark: SparkSession, data_dir: str, output_dir: str | Non
     return small_table(spark, model.terms(examples.names), _TERMS)
 
 
-def fit_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_site_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a ridge forecaster for each battery from its own rows, and forecast its unseen half-hours."""
-    inputs = ModelInputs.prepare(data_dir, Output(spark))
+    inputs = ModelInputs.prepare(data_dir, Output(spark, output_dir))
     training, scoring = run_together(spark, [inputs.training_rows, lambda: checkpoint(inputs.scoring_rows())])
     scored = score_by_group(as_examples(training), as_examples(scoring), "site_id", linear.ridge)
     return scored.select(*ROW_KEY, "fit_rows", PREDICTION)

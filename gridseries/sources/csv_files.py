@@ -14,6 +14,10 @@ from gridseries.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, match
 from gridseries.functions.sql import is_one_of, literal, named
 from gridseries.operators.columns import SchemaError, derive, project, safe_name
 
+# A header line, and quotes inside a field written twice.
+CSV_DIALECT = {"header": "true", "escape": '"'}
+# Spark's name for a first column without a heading, which is how pandas writes its row index.
+UNNAMED_INDEX = "_c0"
 # Field texts that mean "no value".
 MISSING_TEXTS = ("", "NA", "N/A", "-")
 MAX_HEADINGS = 10_000
@@ -26,9 +30,13 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder: an id derived from its path, its plain name and its bytes."""
-    files = spark.read.format("binaryFile").load(str(folder))
-    return files.selectExpr("xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content")
+    """One row per file of a folder."""
+    return as_file_rows(spark.read.format("binaryFile").load(str(folder)))
+
+
+def as_file_rows(scan: DataFrame) -> DataFrame:
+    """Give each file of a ``binaryFile`` scan an id derived from its path, its plain name and its bytes."""
+    return scan.selectExpr("xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "content")
 
 
 def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
@@ -37,7 +45,7 @@ def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None,
     Inference looks at every row, and a file whose header differs then fails the read instead of
     being misaligned.
     """
-    reader = spark.read.options(header="true", escape='"')
+    reader = spark.read.options(**CSV_DIALECT)
     reader = reader.schema(schema) if schema else reader.options(inferSchema="true", enforceSchema="false")
     return reader.options(**options).csv(str(path))
 
@@ -119,7 +127,7 @@ def discover_schema(files: DataFrame) -> DataFrame:
         "safe_name": safe_name("heading"),
         "files": "count(*)",
         "filled_values": "sum(filled)",
-        "inferred_type": f"coalesce({literal(types)}[max(width)], 'string')",
+        "inferred_type": f"coalesce(get({literal(types)}, max(width)), 'string')",
     }
     return per_file.groupBy("heading").agg(*named(summary))
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.sql import quote
 from gridseries.operators.columns import SchemaError, derive, require_columns
 from gridseries.session import tune_for_wide_tables
+from gridseries.sources.csv_files import CSV_DIALECT, UNNAMED_INDEX, as_file_rows, read_uniform_csv
 from gridseries.sources.files import SharedPath
 
 _RESPONSES = "response_id bigint, area_id bigint, fetched_at timestamp_ntz, body string"
@@ -44,32 +45,39 @@ _CONVERTIBLE = {
 }
 
 
-def feed_path(data_dir: str, feed: str) -> str:
-    """Where a feed lies: one Parquet file, or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{feed}.parquet"
+def locate_feed(spark: SparkSession, data_dir: str, feed: str) -> tuple[SharedPath, str]:
+    """A feed's file or folder and its format, which its name gives.
+
+    A feed is ``<feed>.parquet`` or ``<feed>.csv``. Tender reports may also lie, just as they were
+    published, in a folder ``tender_files``.
+    """
+    other = (feed, "binaryFile") if feed == "tender_files" else (f"{feed}.csv", "csv")
+    for name, file_format in ((f"{feed}.parquet", "parquet"), other):
+        path = SharedPath(spark, f"{str(data_dir).rstrip('/')}/{name}")
+        if path.exists():
+            return path, file_format
+    raise FileNotFoundError(f"{data_dir} holds neither {feed}.parquet nor {other[0]}")
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed and check it against its declared schema."""
-    tune_for_wide_tables(spark)
-    return conform(spark.read.parquet(feed_path(data_dir, feed)), feed)
+    path, file_format = locate_feed(spark, data_dir, feed)
+    return _as_feed(_scan(spark, str(path), file_format, feed), file_format, feed)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int) -> DataFrame:
     """Read a feed as a stream of its files, checked against its declared schema."""
-    tune_for_wide_tables(spark)
-    path = feed_path(data_dir, feed)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
-    if SharedPath(spark, path).is_file():
-        # A file stream takes a folder or a glob, so a lone file is named by a one-choice glob.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return conform(reader.parquet(path), feed)
+    path, file_format = locate_feed(spark, data_dir, feed)
+    reader = spark.readStream.format(file_format).schema(_scan(spark, str(path), file_format, feed).schema)
+    # A file stream takes a folder or a glob, so a lone file is named by a one-choice glob.
+    folder, _, name = str(path).rpartition("/")
+    source = f"{folder}/{{{name}}}" if path.is_file() else str(path)
+    return _as_feed(reader.load(source, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT), file_format, feed)
 
 
 def conform(df: DataFrame, feed: str) -> DataFrame:
     """Give a table its feed's declared types, or fail naming every column that is wrong."""
-    declared = dict(field.split() for field in SCHEMAS[feed].split(","))
+    declared = _declared_types(feed)
     actual = dict(require_columns(df, declared, feed).dtypes)
     differing = {name: kind for name, kind in declared.items() if actual[name] != kind}
     wrong = [
@@ -84,4 +92,22 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
 
 def feed_fingerprint(spark: SparkSession, data_dir: str, *feeds: str) -> str:
     """Text that changes whenever one of the feeds does."""
-    return "\n".join(SharedPath(spark, feed_path(data_dir, feed)).fingerprint() for feed in feeds)
+    return "\n".join(locate_feed(spark, data_dir, feed)[0].fingerprint() for feed in feeds)
+
+
+def _declared_types(feed: str) -> dict[str, str]:
+    return dict(field.split() for field in SCHEMAS[feed].split(","))
+
+
+def _scan(spark: SparkSession, path: str, file_format: str, feed: str) -> DataFrame:
+    tune_for_wide_tables(spark)
+    if file_format != "csv":
+        return spark.read.format(file_format).load(path)
+    declared, inferred = _declared_types(feed), read_uniform_csv(spark, path).dtypes
+    return read_uniform_csv(spark, path, ", ".join(f"{quote(name)} {declared.get(name, kind)}" for name, kind in inferred))
+
+
+def _as_feed(scan: DataFrame, file_format: str, feed: str) -> DataFrame:
+    if file_format == "binaryFile":
+        return as_file_rows(scan)
+    return conform(scan.drop(UNNAMED_INDEX) if file_format == "csv" else scan, feed)

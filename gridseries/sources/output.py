@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridseries import __version__
 from gridseries.operators.columns import project
+from gridseries.sources.csv_files import CSV_DIALECT
 from gridseries.sources.files import SharedPath
 from gridseries.sources.scratch import scratch_folder
 
-# RFC 4180 quoting, with text kept exactly as it is.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+# Text is kept exactly as it is.
+CSV_OPTIONS = CSV_DIALECT | {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,6 +32,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_kept = bool(folder)
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
     def path(self, name: str) -> str:
@@ -60,14 +61,15 @@ class Output:
         """Set aside the rows that have a ``problem``, which says why they cannot be used."""
         return self.table(f"quarantine/{feed}", checked.where("problem IS NOT NULL"))
 
-    def stage(self, name: str, built_from: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, built_from: str, build: Callable[[], DataFrame], *, reuse: bool = True) -> DataFrame:
         """Write a table unless an earlier run finished it from the same inputs and settings.
 
         ``built_from`` describes those. It is recorded only after the last row is stored, so a
         half-written or outdated table is always built again.
         """
         stamp = SharedPath(self.spark, f"{self.path(name)}/{_STAMP}")
-        if stamp.exists() and stamp.read_text() == built_from:
+        built_from = f"gridseries {__version__}\n{built_from}"
+        if reuse and stamp.exists() and stamp.read_text() == built_from:
             return self.spark.read.parquet(self.path(name))
         stored = self.table(name, build())
         stamp.create_text(built_from)
