@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from gridseries.functions.slots import DAY, HALF_HOUR, MICROSECOND, slot_of, slot_start
+from gridseries.functions.slots import DAY, HALF_HOUR, MICROSECOND, slot_of
 from gridseries.functions.sql import is_between, literal
 
 # A trading day is six four-hour EFA blocks and starts an hour before midnight.
@@ -85,11 +85,6 @@ def efa_block_of(time: str) -> str:
     return slot_of(f"{time} + {literal(EFA_LEAD)}", EFA_BLOCK)
 
 
-def efa_block_start(block: str) -> str:
-    """The time at which a block numbered by :func:`efa_block_of` starts."""
-    return f"({slot_start(block, EFA_BLOCK)} - {literal(EFA_LEAD)})"
-
-
 def efa_counters(time: str) -> dict[str, str]:
     """The block of the trading day (0 to 5) and the half-hour within the block (0 to 7)."""
     half_hours = slot_of(f"{time} + {literal(EFA_LEAD)}", HALF_HOUR)

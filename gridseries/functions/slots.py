@@ -39,6 +39,16 @@ def slot_start(slot: str, step: timedelta) -> str:
     return f"({literal(ORIGIN)} + ({slot}) * {literal(step)})"
 
 
+def bucket_start(time: str, step: timedelta, offset: timedelta = timedelta()) -> str:
+    """The start of the bucket that holds ``time``, on a grid ``offset`` after midnight.
+
+    This is Spark's tumbling window. It is the cheapest way to bucket a large table, but it drops
+    rows without a time, and a projection may use it only once.
+    """
+    length, shift = (f"'{span // MICROSECOND} microseconds'" for span in (step, offset))
+    return f"window({time}, {length}, {length}, {shift}).start"
+
+
 def steps_between(start: str, end: str, step: timedelta) -> str:
     """The number of whole steps from ``start`` to ``end``."""
     return f"((({end}) - ({start})) div {literal(step)})"

@@ -60,7 +60,9 @@ class Reduction:
             self._add(states, key, np.frombuffer(state))
         return states
 
-    def per_group(self, df: DataFrame, values: str, group: str, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def per_group(
+        self, df: DataFrame, values: str, group: str, finish: Callable[[np.ndarray], np.ndarray]
+    ) -> DataFrame:
         """Rows of ``group`` and ``result``, which is ``finish(state)``, for any number of groups."""
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,10 +29,11 @@ def score_by_group(known: Examples, unseen: Examples, group: str, solve: Callabl
         return np.concatenate([[moments.count, model.raw_intercept], model.raw_weights])
 
     width = len(known.names)
-    models = project(
-        MOMENTS.per_group(known.rows, FEATURES_AND_LABEL, quote(group), finish),
-        (),
-        {group: "`group`", "_rows": "bigint(result[0])", "_base": "result[1]", "_weights": f"slice(result, 3, {width})"},
+    models = MOMENTS.per_group(known.rows, FEATURES_AND_LABEL, quote(group), finish).selectExpr(
+        f"`group` AS {quote(group)}",
+        "bigint(result[0]) AS _rows",
+        "result[1] AS _base",
+        f"slice(result, 3, {width}) AS _weights",
     )
     joined = join_summary(unseen.rows, models, [group], struct_of(unseen.key), "left", _MAX_BROADCAST_WEIGHTS // width)
     scores = {"fit_rows": "coalesce(_rows, 0)", PREDICTION: f"_base + {dot_product('_weights', FEATURES)}"}

@@ -98,7 +98,9 @@ def lasso(moments: Moments, penalty: float = 1.0) -> LinearModel:
     return elastic_net(moments, penalty, l1_share=1.0)
 
 
-def bayesian_ridge(moments: Moments, prior: float = 1e-6, max_updates: int = 300, tolerance: float = 1e-6) -> LinearModel:
+def bayesian_ridge(
+    moments: Moments, prior: float = 1e-6, max_updates: int = 300, tolerance: float = 1e-6
+) -> LinearModel:
     """Ridge whose penalty is learned by maximizing the evidence (MacKay 1992).
 
     The extras are the final ``noise_precision`` and ``weight_precision``.
@@ -165,7 +167,15 @@ def leverage(moments: Moments) -> tuple[Column, int]:
     """Each row's diagonal entry of the least-squares hat matrix, and the rank of the design."""
     basis = whitening(_normal_equations(moments)[0]) * moments.scale[:-1, None]
     center, base = moments.mean[:-1], 1 / max(moments.count, 1)
-    return map_rows(FEATURES, lambda matrix: base + np.square((matrix - center) @ basis).sum(axis=1)), basis.shape[1] + 1
+    hat_diagonal = map_rows(FEATURES, lambda matrix: base + np.square((matrix - center) @ basis).sum(axis=1))
+    return hat_diagonal, basis.shape[1] + 1
+
+
+def mean_contributions(model: LinearModel, examples: Examples) -> np.ndarray:
+    """The mean size of each feature's term in the model's predictions."""
+    center = np.asarray(model.center)
+    distances = Reduction(lambda matrix: np.abs(matrix - center).sum(axis=0)).collect(examples.rows, FEATURES)
+    return np.abs(model.raw_weights) * distances.get(0, 0) / max(examples.moments.count, 1)
 
 
 def _huber_sums(scaling: LinearModel, coefficients: np.ndarray, scale: float, bend: float) -> Reduction:

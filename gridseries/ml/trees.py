@@ -131,7 +131,9 @@ class Forest:
     def importances(self, examples: Examples) -> np.ndarray:
         """Each feature's share of the forest's reduction in squared error; all 0 if it learns nothing."""
         model = self.fit(examples)
-        return model.ensemble.featureImportances.toArray() if isinstance(model, TreeModel) else np.zeros(len(examples.names))
+        if isinstance(model, LinearModel):
+            return np.zeros(len(examples.names))
+        return model.ensemble.featureImportances.toArray()
 
 
 # The two tuned presets. MLlib grows trees level by level, so the limit of 149 leaves in

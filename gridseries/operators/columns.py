@@ -38,6 +38,15 @@ def derive(df: DataFrame, derived: Mapping[str, str]) -> DataFrame:
     return project(df, (), {column: quote(column) for column in present} | dict(derived))
 
 
+def derive_once(df: DataFrame, derived: Mapping[str, str]) -> DataFrame:
+    """Add costly new columns, such as parsed text, that later filters will test.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, and so
+    would parse each row several times. It cannot do that to the output of a generator.
+    """
+    return df.selectExpr("*", f"inline(array(struct({', '.join(starmap(aliased, derived.items()))})))")
+
+
 def select_renamed(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Keep only the columns in ``{old name: new name}``."""
     return project(df, (), {new: quote(old) for old, new in new_names.items()})

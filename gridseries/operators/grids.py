@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.functions.slots import slot_of, slot_start
+from gridseries.functions.slots import bucket_start, slot_of, slot_start
 from gridseries.functions.sql import literal, named, quote
 from gridseries.operators.columns import derive, project
 
@@ -32,11 +32,15 @@ def expand_slots(df: DataFrame, first: str, last: str, step: timedelta, name: st
 
 
 def aggregate_buckets(
-    df: DataFrame, keys: Sequence[str], time: str, step: timedelta, aggregates: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    step: timedelta,
+    aggregates: Mapping[str, str],
+    offset: timedelta = timedelta(),
 ) -> DataFrame:
     """Aggregate per key and bucket ``[ts, ts + step)``. Only buckets that hold a row appear."""
-    grouped = df.groupBy(*keys, *named({"_slot": slot_of(quote(time), step)})).agg(*named(aggregates))
-    return project(grouped, keys, {"ts": slot_start("_slot", step)} | {name: quote(name) for name in aggregates})
+    return derive(df, {"ts": bucket_start(quote(time), step, offset)}).groupBy(*keys, "ts").agg(*named(aggregates))
 
 
 def fill_grid(df: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:

@@ -31,10 +31,19 @@ _SPAN = math.gcd(*(length for length, _ in FRAMES.values()))
 
 def history_names(inputs: Sequence[str]) -> list[str]:
     """The names of the elements of ``history``: each input's twelve features, by suffix."""
-    return [f"{name}_{suffix}" for name in inputs for suffix in _features()]
+    return [f"{name}_{suffix}" for name in inputs for suffix in sorted(_features())]
 
 
-def with_row_history(df: DataFrame, series: Series, inputs: Sequence[str], warm_up: Sequence[DataFrame] = ()) -> DataFrame:
+def history_columns(inputs: Sequence[str]) -> dict[str, str]:
+    """The elements of ``history`` as columns: each input's lags, frames and differences."""
+    place = {name: index for index, name in enumerate(history_names(inputs))}
+    columns = [f"{name}_{suffix}" for name in inputs for suffix in _features()]
+    return {column: f"history[{place[column]}]" for column in columns}
+
+
+def with_row_history(
+    df: DataFrame, series: Series, inputs: Sequence[str], warm_up: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Add the ``history`` of some expressions, counting rows back, so that a frame can span a gap.
 
     Frames include the current row and are null until they are full of values. ``frame_rows``
@@ -103,25 +112,32 @@ def _with_features(rows: DataFrame, keep: Sequence[str], order: str, unit: str)
         derive(recent, {"_span0": f"struct({span})"}),
         {f"_span{back}": f"lag(_span0, {back}) OVER ({order})" for back in range(_SPAN, LONGEST_FRAME, _SPAN)},
     )
-    history = f"flatten({_for_each_input(array_of(_features().values()))})"
-    return project(spans, keep, {"frame_rows": f"int(_count{LONGEST_FRAME})", "history": history})
+    frames = derive(spans, {name: _for_each_input(value) for name, value in _frame_totals().items()})
+    features = array_of(feature for _, feature in sorted(_features().items()))
+    history = f"flatten({_for_each_input(features)})"
+    return project(frames, keep, {"frame_rows": f"int(_count{LONGEST_FRAME})", "history": history})
+
+
+def _frame_totals() -> dict[str, str]:
+    """The sum and extremes of input ``i`` over each frame, from its spans; null if it lacks rows."""
+    totals = {}
+    for length, statistics in FRAMES.values():
+        for statistic in (name for name in statistics if name != "avg"):
+            spans = [f"_span{back}.{statistic}[i]" for back in range(0, length, _SPAN)]
+            totals[f"_{statistic}{length}"] = f"if(_count{length} = {length}, {_combine(statistic, spans)}, NULL)"
+    return totals
 
 
 def _features() -> dict[str, str]:
-    """The features of input ``i`` by suffix, from the lags, counts and spans of ``_with_features``."""
+    """The features of input ``i``, whose current ``value`` is given, by suffix."""
     features = {f"lag_{suffix}": f"_lag{back}[i]" for suffix, back in LAGS.items()}
-    features |= {f"diff{back}": f"_row0[i] - _lag{back}[i]" for back in LAGS.values()}
     for suffix, (length, statistics) in FRAMES.items():
-        rolled = {
-            statistic: _combine(statistic, [f"_span{back}.{statistic}[i]" for back in range(0, length, _SPAN)])
-            for statistic in ("sum", "max", "min")
-        }
-        rolled["avg"] = f"{rolled['sum']} / {length}"
-        for statistic in statistics:
-            # A null value makes the sum null by itself, but the extremes would skip it.
-            whole = f" AND {rolled['sum']} IS NOT NULL" if statistic in ("max", "min") else ""
-            features[f"{statistic}_{suffix}"] = f"if(_count{length} = {length}{whole}, {rolled[statistic]}, NULL)"
-    return dict(sorted(features.items()))
+        total = f"_sum{length}[i]"
+        # A null value makes the sum null by itself, but the extremes would skip it.
+        rolled = {name: f"if({total} IS NULL, NULL, _{name}{length}[i])" for name in ("max", "min")}
+        rolled |= {"sum": total, "avg": f"{total} / {length}"}
+        features |= {f"{statistic}_{suffix}": rolled[statistic] for statistic in statistics}
+    return features | {f"diff{back}": f"value - _lag{back}[i]" for back in LAGS.values()}
 
 
 def _for_each_input(expression: str) -> str:

@@ -97,7 +97,8 @@ def join_active_totals(
     """
     ticks_per_day = DAY // MICROSECOND
     first, last = (slot_of(bound, MICROSECOND) for bound in bounds)
-    segments = active_segments(intervals, keys, (first, last if include_end else f"{last} - 1"), measures, ticks_per_day)
+    ticks = (first, last if include_end else f"{last} - 1")
+    segments = active_segments(intervals, keys, ticks, measures, ticks_per_day)
     points = derive(rows, {"_tick": slot_of(at, MICROSECOND)})
     match = [
         *(f"point.{quote(key)} = segment.{quote(key)}" for key in keys),

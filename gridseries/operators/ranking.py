@@ -36,8 +36,9 @@ class Ranking:
         part = f"int(shiftright(_id, {_ROW_BITS}))"
         sizes = dict(stored.groupBy(F.expr(part)).count().collect())
         offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
+        position = f"{literal(offsets)}[{part}] + _id % {1 << _ROW_BITS} + 1"
         self.size: int = offsets[-1]
-        self.rows = project(stored, df.columns, {"position": f"{literal(offsets)}[{part}] + _id % {1 << _ROW_BITS} + 1"})
+        self.rows = project(stored, df.columns, {"position": position})
 
     def leading(self, counts: Sequence[int]) -> list[str]:
         """For each count, a condition that holds for just that many rows from the front.

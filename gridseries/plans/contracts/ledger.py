@@ -6,7 +6,15 @@ from gridseries.functions.numbers import finite
 from gridseries.functions.response import TENDERED_SERVICE
 from gridseries.functions.sql import literal, named
 from gridseries.functions.times import parse_report_date
-from gridseries.operators.columns import derive, project, require_columns, select_renamed, stack_by_name, with_constants
+from gridseries.operators.columns import (
+    derive,
+    derive_once,
+    project,
+    require_columns,
+    select_renamed,
+    stack_by_name,
+    with_constants,
+)
 from gridseries.operators.filters import drop_incomplete, keep_equal
 from gridseries.operators.ranking import Ranking
 from gridseries.plans.contracts.reports import ACCEPTED, TENDER_MW, TEXT_HEADINGS
@@ -34,11 +42,9 @@ def tender_contracts(tenders: DataFrame) -> DataFrame:
     """The ledger rows of the tenders that state a start date; an unreadable date gives a null bound."""
     require_columns(tenders, [*TEXT_HEADINGS, "file_name", *TENDER_MW], "the tenders")
     return project(
-        tenders.where("start_date IS NOT NULL"),
-        ["tender_ref", "status", "company_name", "unit_name"],
-        TENDER_BOUNDS
-        | {"file_name": "file_name", "service": literal(TENDERED_SERVICE)}
-        | {name: finite(name) for name in TENDER_MW},
+        derive_once(tenders.where("start_date IS NOT NULL"), TENDER_BOUNDS),
+        ["tender_ref", "status", "company_name", "unit_name", *TENDER_BOUNDS, "file_name"],
+        {"service": literal(TENDERED_SERVICE)} | {name: finite(name) for name in TENDER_MW},
     )
 
 
@@ -62,7 +68,8 @@ def contract_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
 def contracts_by_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole ledger in order of start."""
     order = ["start_ts", "end_ts", "unit_name", "service", "tender_ref", "status"]
-    return Ranking(read_ledger(spark, data_dir).select(*order), order).rows.selectExpr("position AS row_position", *order)
+    ranking = Ranking(read_ledger(spark, data_dir).select(*order), order)
+    return ranking.rows.selectExpr("position AS row_position", *order)
 
 
 def active_units_approx(spark: SparkSession, data_dir: str) -> DataFrame:

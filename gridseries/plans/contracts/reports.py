@@ -8,7 +8,7 @@ from gridseries.functions.sql import is_one_of, literal, named
 from gridseries.operators.columns import project, select_renamed
 from gridseries.operators.filters import keep_equal, split_by_key
 from gridseries.operators.groups import join_summary, spread
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.csv_files import (
     classify_files,
     discover_schema,
@@ -84,10 +84,9 @@ def audit_files(files: DataFrame) -> DataFrame:
 def tender_reports_combine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all tender reports, whatever their headers and encodings, into one table tagged by file."""
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
-    tenders, _ = run_together(
-        spark, [lambda: checkpoint(combine_reports(files)), lambda: report_unreadable(files, output)]
-    )
-    output.csv("combined_tenders", tenders)
+    with alongside(spark, lambda: report_unreadable(files, output)):
+        tenders = checkpoint(combine_reports(files))
+        output.csv("combined_tenders", tenders)
     return tenders
 
 
@@ -99,8 +98,9 @@ def unit_tenders(
     The files hold every column of every report, aligned by heading.
     """
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
-    headings, _ = run_together(spark, [lambda: distinct_headings(files), lambda: report_unreadable(files, output)])
-    every_column = {f"column_{index}": heading for index, heading in enumerate(headings or TEXT_HEADINGS.values())}
+    with alongside(spark, lambda: report_unreadable(files, output)):
+        headings = distinct_headings(files) or list(TEXT_HEADINGS.values())
+    every_column = {f"column_{index}": heading for index, heading in enumerate(headings)}
     records = file_records(files, TEXT_HEADINGS | NOTE_HEADINGS | every_column)
     own = checkpoint(keep_equal(records, "unit_name", unit).where(is_one_of("status", [ACCEPTED, REJECTED])))
     for status, tenders in split_by_key(own, "status", [ACCEPTED, REJECTED]).items():

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.response import AUCTIONED_SERVICES, TENDERED_SERVICE
 from gridseries.functions.slots import DAY, HOUR, slot_from, slot_number, slot_of
 from gridseries.functions.sql import is_one_of, literal, named
-from gridseries.operators.columns import derive, fill_missing, project
+from gridseries.operators.columns import derive, fill_missing
 from gridseries.operators.filters import keep_equal
 from gridseries.operators.grids import time_spine
 from gridseries.operators.intervals import active_totals, totals_at_steps
 from gridseries.plans.contracts.ledger import build_ledger, read_ledger
 from gridseries.plans.contracts.reports import ACCEPTED, TENDER_MW, combine_reports, read_reports, report_unreadable
-from gridseries.session import run_together
+from gridseries.session import alongside, run_together
 from gridseries.sources.feeds import feed_fingerprint, read_feed
 from gridseries.sources.output import Output
 
@@ -90,10 +90,8 @@ def contract_tabulation_run(spark: SparkSession, data_dir: str, output_dir: str
     """
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
     inputs = feed_fingerprint(spark, data_dir, "tender_files", "dc_awards")
-    tenders, _ = run_together(
-        spark,
-        [lambda: output.stage("tenders", inputs, lambda: combine_reports(files)), lambda: report_unreadable(files, output)],
-    )
+    with alongside(spark, lambda: report_unreadable(files, output)):
+        tenders = output.stage("tenders", inputs, lambda: combine_reports(files))
     ledger = output.stage("ledger", inputs, lambda: build_ledger(tenders, read_feed(spark, data_dir, "dc_awards")))
     counts, capacity = run_together(
         spark,
@@ -104,7 +102,7 @@ def contract_tabulation_run(spark: SparkSession, data_dir: str, output_dir: str
     )
     awards = " + ".join(f"coalesce({name}, 0)" for name in _SERVICE_COUNTS if name != "ffr")
     per_day = {"ffr_contracts": "sum(ffr)", "award_instants": f"sum({awards})"}
-    daily = project(counts, _SERVICE_COUNTS, {"calendar_date": "date(ts)"}).groupBy("calendar_date").agg(*named(per_day))
+    daily = derive(counts, {"calendar_date": "date(ts)"}).groupBy("calendar_date").agg(*named(per_day))
     return fill_missing(capacity.join(daily, "calendar_date", "left"), per_day)
 
 

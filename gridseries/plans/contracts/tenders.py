@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import finite, parse_number
 from gridseries.functions.slots import DAY, HALF_HOUR, slot_number, slot_of
-from gridseries.functions.sql import array_of, is_between, literal, named
-from gridseries.operators.columns import derive, fill_missing, project
+from gridseries.functions.sql import array_of, is_between, literal, named, struct_of
+from gridseries.operators.columns import derive, derive_once, fill_missing, project
 from gridseries.operators.filters import drop_incomplete, keep_equal
 from gridseries.operators.grids import time_spine
 from gridseries.operators.intervals import active_totals
 from gridseries.plans.contracts.ledger import TENDER_BOUNDS
-from gridseries.plans.contracts.reports import ACCEPTED
+from gridseries.plans.contracts.reports import ACCEPTED, TENDER_MW
 from gridseries.plans.contracts.tabulation import FIRST_DAY, LAST_DAY
 from gridseries.sources.feeds import read_feed
+from gridseries.sources.holidays import read_holidays
 
 FRAMES = ("weekday", "saturday", "sunday")
 FRAME_MW = ("primary_05_mw", "secondary_05_mw", "high_05_mw")
@@ -30,7 +31,7 @@ def frame_capacity(tenders: DataFrame, holidays: DataFrame, first_day: datetime,
     # A window that opens the evening before the calendar can reach into it.
     eve = first_day - DAY
     eve_number = slot_number(eve, DAY)
-    dated = derive(keep_equal(tenders, "status", ACCEPTED), TENDER_BOUNDS).where("start_ts <= end_ts")
+    dated = derive_once(keep_equal(tenders, "status", ACCEPTED), TENDER_BOUNDS).where("start_ts <= end_ts")
     shape = {
         "first_day": f"greatest({slot_of('start_ts', DAY)}, {eve_number})",
         "last_day": f"least({slot_of('end_ts', DAY)}, {slot_number(last_day, DAY)})",
@@ -61,17 +62,20 @@ def tender_frame_capacity(
     spark: SparkSession, data_dir: str, *, first_day: datetime = FIRST_DAY, last_day: datetime = LAST_DAY
 ) -> DataFrame:
     """Total accepted tender capacity by half-hour, honouring weekday, Saturday and Sunday frames."""
-    tenders, holidays = (read_feed(spark, data_dir, feed) for feed in ("tender_bids", "public_holidays"))
+    tenders, holidays = read_feed(spark, data_dir, "tender_bids"), read_holidays(spark, data_dir)
     return frame_capacity(tenders, holidays, first_day, last_day)
 
 
 def tender_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each company's bids per monthly tender, counting a report loaded twice only once."""
     tenders = drop_incomplete(read_feed(spark, data_dir, "tender_bids"), ["tender_ref", "company_name"])
+    # A digest stands in for the whole row, so that long comments are not shuffled. Adding 0 turns -0 into 0.
+    compared = struct_of(column for column in tenders.columns if column != "file_name")
     bids = project(
-        tenders.drop("file_name").distinct(),
+        derive(tenders, {name: f"{name} + 0D" for name in TENDER_MW}),
         (),
         {
+            "digest": f"sha2(to_json({compared}), 256)",
             "tender_round": "substring_index(tender_ref, '.', 1)",
             "company": "trim(company_name)",
             "outcome": "lower(trim(status))",
@@ -87,7 +91,7 @@ def tender_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "accepted_mw": "coalesce(sum(mw) FILTER (WHERE outcome = 'accepted'), 0D)",
         "fee_per_mw": f"sum(fee) {priced} / sum(mw) {priced}",
     }
-    return bids.groupBy("tender_round", "company").agg(*named(summary))
+    return bids.distinct().groupBy("tender_round", "company").agg(*named(summary))
 
 
 def _window_slots(frame: str) -> str:

@@ -65,9 +65,8 @@ def prepare_feeds(data_dir: str, output: Output, names: Sequence[str]) -> dict[s
 
 def align_feeds(base: DataFrame, sides: Mapping[str, DataFrame]) -> DataFrame:
     """Add the side feeds to the base rows by area and time. No auction result means 0 cleared."""
-    tables = [
-        SideTable(name, rows, zero_filled=AUCTION_FEATURES if name == "auctions" else ()) for name, rows in sides.items()
-    ]
+    zero_filled = {"auctions": AUCTION_FEATURES}
+    tables = [SideTable(name, rows, zero_filled=zero_filled.get(name, ())) for name, rows in sides.items()]
     return align_on_time(base, tables, ["area_id"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.sql import quote
 from gridseries.operators.columns import project
-from gridseries.operators.history import history_names, with_clock_history, with_row_history
+from gridseries.operators.history import history_columns, history_names, with_clock_history, with_row_history
 from gridseries.operators.series import Series
 from gridseries.plans.datasets.alignment import MODEL_SIDES, align_feeds, prepare_feeds
 from gridseries.plans.frequency.dispatch import half_hourly_dispatch
@@ -56,5 +56,4 @@ def history_features_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive lags and rolling figures of dispatch by the clock, so that none reaches across a gap."""
     dispatch = half_hourly_dispatch(read_samples(spark, data_dir))
     featured = with_clock_history(dispatch, Series(("area_id",)), DISPATCH_FEATURES)
-    columns = {name: f"history[{index}]" for index, name in enumerate(history_names(DISPATCH_FEATURES))}
-    return project(featured, ["area_id", "ts"], {"slots_24h": "frame_rows"} | columns)
+    return project(featured, ["area_id", "ts"], {"slots_24h": "frame_rows"} | history_columns(DISPATCH_FEATURES))

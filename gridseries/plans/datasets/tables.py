@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.calendar import in_periods
-from gridseries.functions.sql import literal
+from gridseries.functions.sql import literal, quote
 from gridseries.operators.align import pivot_sum
 from gridseries.operators.columns import project, stack_by_name
 from gridseries.operators.filters import drop_incomplete, exclude_between, keep_equal, keep_within_sigma
@@ -21,12 +21,15 @@ from gridseries.plans.sites.calendars import CALENDAR_FEATURES, DYNAMIC_PERIODS,
 from gridseries.plans.sites.profile import IDLE_BAND
 from gridseries.plans.sites.readings import READING_KEY, TARGET
 from gridseries.sources.feeds import feed_fingerprint, read_feed
+from gridseries.sources.holidays import read_holidays
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
 
 ROW_KEY = ["site_id", "ts"]
 SITES = Series(("site_id",))
 
+_FEEDS = ("site_readings", "freq_samples", "auction_results", "public_holidays")
+
 
 @dataclass(frozen=True)
 class TargetFilters:
@@ -60,13 +63,23 @@ class ModelInputs:
     def prepare(cls, data_dir: str, output: Output) -> "ModelInputs":
         """Prepare the raw feeds, or pick up those that an earlier run left in ``output``."""
         feeds = prepare_feeds(data_dir, output, ["base", *MODEL_SIDES])
-        return cls(**feeds, holidays=read_feed(output.spark, data_dir, "public_holidays"))
+        return cls(**feeds, holidays=read_holidays(output.spark, data_dir))
 
     @property
     def weather(self) -> list[str]:
         """The measures of the base table that are features."""
         return [name for name in self.base.columns if name not in (*READING_KEY, "area_id", "unit_name", TARGET)]
 
+    @property
+    def train(self) -> DataFrame:
+        """The prepared readings of the training period."""
+        return keep_equal(self.base, "dataset", "train")
+
+    @property
+    def test(self) -> DataFrame:
+        """The prepared readings of the unseen period, which have no output."""
+        return keep_equal(self.base, "dataset", "test").drop(TARGET)
+
     def aligned(self, readings: DataFrame) -> DataFrame:
         """Join rows that have an area and a time to the side feeds."""
         return align_feeds(readings, {"frequency": self.frequency, "auctions": self.auctions})
@@ -79,8 +92,7 @@ class ModelInputs:
 
     def warm_up(self) -> DataFrame:
         """What remains of each site's last train rows, which fill the first test frames."""
-        train = keep_equal(self.base, "dataset", "train").drop(TARGET)
-        return self.complete(tail_rows(train, ["site_id"], "ts", WARM_UP_ROWS))
+        return self.complete(tail_rows(self.train.drop(TARGET), ["site_id"], "ts", WARM_UP_ROWS))
 
     def features(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
         """Lay out rows that have their history: the ``labels``, then the features."""
@@ -90,13 +102,12 @@ class ModelInputs:
 
     def training_steps(self, filters: TargetFilters = TargetFilters()) -> dict[str, DataFrame]:
         """The train rows that are left after each step, in order."""
-        joined = keep_equal(self.base, "dataset", "train")
-        complete = self.complete(joined)
+        complete = self.complete(self.train)
         history = checkpoint(self.features(with_full_history(complete), [*ROW_KEY, TARGET]))
         sigma = keep_within_sigma(history, ["site_id"], TARGET, filters.sigmas, "ts").drop("group_mean", "group_std")
         band = exclude_between(sigma, TARGET, *filters.idle_band)
         final = exclude_between(band, "ts", *filters.shutdown)
-        return {"joined": joined, "complete": complete, "history": history, "sigma": sigma, "band": band, "final": final}
+        return dict(joined=self.train, complete=complete, history=history, sigma=sigma, band=band, final=final)
 
     def training_rows(self, filters: TargetFilters = TargetFilters()) -> DataFrame:
         """The features and the output of every half-hour that is fit to learn from."""
@@ -104,8 +115,7 @@ class ModelInputs:
 
     def scoring_rows(self) -> DataFrame:
         """The features of every complete test half-hour that has a full history."""
-        test = self.complete(keep_equal(self.base, "dataset", "test").drop(TARGET))
-        return self.features(with_full_history(test, [self.warm_up()]), ROW_KEY)
+        return self.features(with_full_history(self.complete(self.test), [self.warm_up()]), ROW_KEY)
 
 
 def with_full_history(rows: DataFrame, warm_up: Sequence[DataFrame] = ()) -> DataFrame:
@@ -136,16 +146,33 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return output.table("scoring_table", ModelInputs.prepare(data_dir, output).scoring_rows())
 
 
-def training_row_funnel(spark: SparkSession, data_dir: str, *, filters: TargetFilters = TargetFilters()) -> DataFrame:
+def training_row_funnel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = TargetFilters()
+) -> DataFrame:
     """Report per battery how many rows survive each step of building the training table."""
     raw = keep_equal(read_feed(spark, data_dir, "site_readings"), "dataset", "train")
-    steps = {"raw": raw} | ModelInputs.prepare(data_dir, Output(spark)).training_steps(filters)
-    rows = stack_by_name(project(table, ["site_id"], {"step": literal(step), "one": "1L"}) for step, table in steps.items())
-    return pivot_sum(rows, ["site_id"], "step", {f"{step}_rows": (step, "one") for step in steps})
+    steps = {"raw": raw} | ModelInputs.prepare(data_dir, Output(spark, output_dir)).training_steps(filters)
+    tallies = (project(rows, ["site_id"], {"step": literal(step), "one": "1L"}) for step, rows in steps.items())
+    return pivot_sum(stack_by_name(tallies), ["site_id"], "step", {f"{step}_rows": (step, "one") for step in steps})
+
+
+def unforecast_half_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the unseen half-hours that will get no forecast, with the reason.
+
+    Forecast ids run on without holes, so the export itself does not show what is missing.
+    """
+    inputs = ModelInputs.prepare(data_dir, Output(spark, output_dir))
+    lacks_weather = " OR ".join(f"{quote(name)} IS NULL" for name in inputs.weather) or "false"
+    reason = f"""CASE WHEN {lacks_weather} THEN 'no weather yet'
+        WHEN {DISPATCH_FEATURES[0]} IS NULL THEN 'no frequency features' END"""
+    incomplete = project(inputs.aligned(inputs.test), ROW_KEY, {"reason": reason}).where("reason IS NOT NULL")
+    framed = with_input_history(inputs.complete(inputs.test), SITES, [inputs.warm_up()])
+    early = project(framed.where(f"frame_rows < {LONGEST_FRAME}"), ROW_KEY, {"reason": "'history too short'"})
+    return incomplete.unionByName(early)
 
 
 def _store_training_table(data_dir: str, output: Output, filters: TargetFilters, *, reuse: bool) -> DataFrame:
-    feeds = feed_fingerprint(output.spark, data_dir, "site_readings", "freq_samples", "auction_results", "public_holidays")
+    feeds = feed_fingerprint(output.spark, data_dir, *_FEEDS)
     return output.stage(
         "training_table", feeds, lambda: ModelInputs.prepare(data_dir, output).training_rows(filters), reuse=reuse
     )

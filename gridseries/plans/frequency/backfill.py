@@ -4,59 +4,79 @@ Every step is idempotent and every change to a table is atomic, so a stopped job
 running it again with the same output folder.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.response import BATTERY_MW
-from gridseries.functions.slots import DAY, HALF_HOUR, slot_of, slot_start
+from gridseries.functions.slots import DAY, HALF_HOUR, bucket_start, slot_of
 from gridseries.functions.sql import named
-from gridseries.operators.columns import derive, project
-from gridseries.operators.groups import spread
-from gridseries.plans.frequency.features import half_hour_summaries, latest_half_hours, publishable
+from gridseries.operators.columns import derive, project, stack_by_name, with_constants
+from gridseries.operators.groups import latest_per_key, spread
+from gridseries.plans.frequency.features import half_hour_summaries, publishable
 from gridseries.plans.frequency.samples import checked_records, read_samples, usable_samples
+from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output
-from gridseries.sources.scratch import checkpoint, materialize
+from gridseries.sources.scratch import materialize
 from gridseries.sources.stored_table import StoredTable
 
-# Days of samples per partition; lower it until a partition is cheap to rewrite.
+# Days of samples per partition. Shorter ones let a backfill read less of a large store.
 SAMPLE_PARTITION_DAYS = 7
+FEATURE_PARTITION_DAYS = 28
 
 _KEY = ["area_id", "dtm"]
-# Revisions compare field by field, so the greatest is the one that counts.
-_REVISION_TYPE = "struct<fetched_at: timestamp_ntz, response_id: bigint, record_index: int, f: double>"
-
-
-def starting_rows(samples: DataFrame) -> DataFrame:
-    """The store's first rows: one per area and time, with the greatest of disagreeing values."""
-    first = {"f": "max(f)", "first_f": "max(f)", "revision": f"cast(NULL AS {_REVISION_TYPE})"}
-    return samples.groupBy(*_KEY).agg(*named(first))
-
-
-def downloaded_rows(responses: DataFrame) -> DataFrame:
-    """Store rows for the latest downloaded value of each area and time."""
-    revision = "max(struct(fetched_at, response_id, record_index, f))"
-    latest = {"f": f"{revision}.f", "first_f": "double(NULL)", "revision": revision}
-    return usable_samples(checked_records(responses)).groupBy(*_KEY).agg(*named(latest))
+_RECENCY = ["fetched_at", "response_id", "record_index"]
 
 
-def merge_downloads(stored: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Apply downloads to stored rows. Rows remember their revision, so order does not matter."""
-    both = stored.join(project(downloads, _KEY, {"download": "revision"}), _KEY, "full")
-    revision = "greatest(revision, download)"
-    return project(both, _KEY, {"f": f"coalesce({revision}.f, first_f)", "first_f": "first_f", "revision": revision})
+class SampleStore:
+    """The frequency series with one value per area and time.
 
-
-def refresh_features(features: StoredTable, store: StoredTable, downloads: DataFrame, battery_mw: float) -> None:
-    """Recompute only the half-hours that the downloads touch, and upsert them.
-
-    Each area's latest half-hour is recomputed too, as later samples may have finished it.
+    Backfills are small and scattered over all of history, so the bulk of the series is written
+    once and never again. Downloads are upserted into a table of revisions that overrides it.
     """
-    touched = project(downloads, ["area_id"], {"slot": slot_of("dtm", HALF_HOUR)})
-    unfinished = latest_half_hours(features.read()).join(touched.select("area_id").distinct(), "area_id", "left_semi")
-    reopened = project(unfinished, ["area_id"], {"slot": f"{slot_of('ts', HALF_HOUR)} - 1"})
-    affected = materialize(touched.unionByName(reopened).distinct())
-    stored = store.read(store.partitions_of(derive(affected, {"dtm": slot_start("slot", HALF_HOUR)})))
-    samples = derive(stored, {"slot": slot_of("dtm", HALF_HOUR)}).join(affected, ["area_id", "slot"], "left_semi")
+
+    def __init__(self, spark: SparkSession, folder: str, partition_days: int = SAMPLE_PARTITION_DAYS):
+        partition = slot_of("dtm", partition_days * DAY)
+        self.initial = StoredTable(spark, f"{folder}/initial", partition)
+        self.revisions = StoredTable(spark, f"{folder}/revisions", partition)
+
+    def start(self, samples: DataFrame) -> None:
+        """Fill a new store, keeping the greatest of disagreeing values. A started one stays as it is."""
+        if not self.initial.exists:
+            self.initial.append(samples.groupBy(*_KEY).agg(*named({"f": "max(f)"})))
+
+    def merge(self, downloads: DataFrame) -> None:
+        """Upsert downloads. A revision remembers when it was fetched, so their order does not matter."""
+        overridden = self.initial.read(self.initial.partitions_of(downloads)).join(downloads, _KEY, "left_semi")
+        self.revisions.upsert(
+            downloads.join(overridden.withColumnRenamed("f", "initial_f"), _KEY, "left"),
+            lambda stored, new: latest_per_key(stored.unionByName(new), _KEY, _RECENCY),
+        )
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current samples, each with an ``outcome`` of inserted, updated or kept since the start."""
+        wanted = self.initial.partitions | self.revisions.partitions if partitions is None else set(partitions)
+        revised = wanted & self.revisions.partitions
+        untouched = with_constants(self.initial.read(wanted - revised), {"outcome": "kept"})
+        if not revised:
+            return untouched
+        revisions = self.revisions.read(revised)
+        kept = with_constants(self.initial.read(revised).join(revisions, _KEY, "left_anti"), {"outcome": "kept"})
+        outcome = "CASE WHEN initial_f IS NULL THEN 'inserted' WHEN f != initial_f THEN 'updated' ELSE 'kept' END"
+        return stack_by_name([untouched, kept, project(revisions, [*_KEY, "f"], {"outcome": outcome})])
+
+
+def latest_downloads(responses: DataFrame) -> DataFrame:
+    """The last fetched value of each area and time in the responses."""
+    return latest_per_key(usable_samples(checked_records(responses)).select(*_KEY, "f", *_RECENCY), _KEY, _RECENCY)
+
+
+def refresh_features(features: StoredTable, store: SampleStore, downloads: DataFrame, battery_mw: float) -> None:
+    """Recompute only the half-hours that the downloads touch, and upsert them."""
+    affected = materialize(project(downloads, ["area_id"], {"ts": bucket_start("dtm", HALF_HOUR)}).distinct())
+    stored = store.read(store.initial.partitions_of(downloads))
+    samples = derive(stored, {"ts": bucket_start("dtm", HALF_HOUR)}).join(affected, ["area_id", "ts"], "left_semi")
     features.upsert(
         half_hour_summaries(samples, battery_mw),
         lambda old, new: old.join(new, ["area_id", "ts"], "left_anti").unionByName(new),
@@ -70,10 +90,9 @@ def frequency_backfill_merge(
 
     Returns the whole store, with each row marked as inserted, updated or kept since it began.
     """
-    store = _open_store(spark, data_dir, Output(spark, output_dir), partition_days)
-    store.upsert(downloaded_rows(spread(read_feed(spark, data_dir, "freq_responses"))), merge_downloads)
-    outcome = "CASE WHEN first_f IS NULL THEN 'inserted' WHEN f != first_f THEN 'updated' ELSE 'kept' END"
-    return project(store.read(), [*_KEY, "f"], {"outcome": outcome})
+    store = SampleStore(spark, Output(spark, output_dir).path("frequency_store"), partition_days)
+    store.merge(_start_and_download(spark, data_dir, store))
+    return store.read()
 
 
 def frequency_features_refresh(
@@ -84,20 +103,23 @@ def frequency_features_refresh(
     battery_mw: float = BATTERY_MW,
     partition_days: int = SAMPLE_PARTITION_DAYS,
 ) -> DataFrame:
-    """Bring the published frequency features up to date after a backfill, without a rebuild."""
+    """Bring the published frequency features up to date after a backfill, without a rebuild.
+
+    The stored table also holds the half-hours that are still too thin or too recent to publish,
+    so they appear as soon as a backfill completes them.
+    """
     output = Output(spark, output_dir)
-    store = _open_store(spark, data_dir, output, partition_days)
-    features = StoredTable(spark, output.path("feature_store"), slot_of("ts", 4 * partition_days * DAY))
-    if not features.exists:
-        features.append(half_hour_summaries(store.read(), battery_mw))
-    downloads = checkpoint(downloaded_rows(spread(read_feed(spark, data_dir, "freq_responses"))))
-    store.upsert(downloads, merge_downloads)
+    store = SampleStore(spark, output.path("frequency_store"), partition_days)
+    features = StoredTable(spark, output.path("feature_store"), slot_of("ts", FEATURE_PARTITION_DAYS * DAY))
+    downloads = _start_and_download(spark, data_dir, store)
+    before = store.read()
+    with alongside(spark, lambda: store.merge(downloads)):
+        if not features.exists:
+            features.append(half_hour_summaries(before, battery_mw))
     refresh_features(features, store, downloads, battery_mw)
     return publishable(features.read())
 
 
-def _open_store(spark: SparkSession, data_dir: str, output: Output, partition_days: int) -> StoredTable:
-    store = StoredTable(spark, output.path("frequency_store"), slot_of("dtm", partition_days * DAY))
-    if not store.exists:
-        store.append(starting_rows(read_samples(spark, data_dir)))
-    return store
+def _start_and_download(spark: SparkSession, data_dir: str, store: SampleStore) -> DataFrame:
+    with alongside(spark, lambda: store.start(read_samples(spark, data_dir))):
+        return materialize(latest_downloads(spread(read_feed(spark, data_dir, "freq_responses"))))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.functions.calendar import BLOCKS_PER_DAY, efa_block_of, efa_block_start, positional_efa_counters
+from gridseries.functions.calendar import EFA_BLOCK, EFA_LEAD, efa_counters, positional_efa_counters
 from gridseries.functions.numbers import finite
 from gridseries.functions.response import (
     AUCTIONED_SERVICES,
@@ -19,7 +19,7 @@ from gridseries.functions.response import (
     response_percent,
 )
 from gridseries.functions.slots import HALF_HOUR, steps_between
-from gridseries.functions.sql import named
+from gridseries.functions.sql import literal
 from gridseries.operators.columns import derive, project
 from gridseries.operators.grids import aggregate_buckets
 from gridseries.operators.groups import with_group_stats
@@ -65,11 +65,11 @@ def efa_block_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average frequency and demanded response over the four-hour blocks that auctions sell."""
     measures = ["f", *map(percent_column, AUCTIONED_SERVICES)]
     means = {"samples": "count(*)"} | {f"{name}_mean": f"avg({name})" for name in measures}
+    responses = with_responses(read_samples(spark, data_dir), AUCTIONED_SERVICES)
+    blocks = aggregate_buckets(responses, ["area_id"], "dtm", EFA_BLOCK, means, offset=EFA_BLOCK - EFA_LEAD)
     labels = {
-        "block_start": efa_block_start("block"),
-        "efa_date": f"date({efa_block_start('block + 1')})",
-        "efa_block": f"int(block % {BLOCKS_PER_DAY} + 1)",
+        "block_start": "ts",
+        "efa_date": f"date(ts + {literal(EFA_BLOCK)})",
+        "efa_block": f"{efa_counters('ts')['efa_block_count']} + 1",
     }
-    responses = with_responses(read_samples(spark, data_dir), AUCTIONED_SERVICES)
-    blocks = derive(responses, {"block": efa_block_of("dtm")}).groupBy("area_id", "block")
-    return blocks.agg(*named(labels | means)).drop("block")
+    return project(blocks, ["area_id"], labels | {name: name for name in means})

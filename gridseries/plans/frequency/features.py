@@ -24,8 +24,11 @@ from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
 
-_PERCENTS = [percent_column(service) for service in ("DCL", "DCH", "FFR")]
 MODELLED_SERVICES = ("FFR", "DCL", "DCH")
+# A half-hour with fewer samples has no skew, and so no features.
+MIN_SAMPLES = 3
+
+_PERCENTS = [percent_column(service) for service in ("DCL", "DCH", "FFR")]
 
 
 def _statistic_columns() -> dict[str, str]:
@@ -83,7 +86,7 @@ def latest_half_hours(summaries: DataFrame) -> DataFrame:
 def publishable(summaries: DataFrame) -> DataFrame:
     """Drop half-hours too thin to have a skew, and each area's latest. Reads its input twice."""
     finished = summaries.join(latest_half_hours(summaries), ["area_id", "ts"], "left_anti")
-    return finished.where("samples >= 3").drop("samples")
+    return finished.where(f"samples >= {MIN_SAMPLES}").drop("samples")
 
 
 def half_hourly_features(samples: DataFrame, battery_mw: float = BATTERY_MW) -> DataFrame:
@@ -106,3 +109,15 @@ def frequency_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates = {"samples": "count(delta_freq)"} | describe("delta_freq")
     buckets = checkpoint(aggregate_buckets(deviations, ["area_id"], "dtm", HALF_HOUR, aggregates))
     return fill_missing(fill_grid(buckets, ["area_id"], HALF_HOUR), ["samples", "delta_freq_sum"])
+
+
+def frequency_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which months of each area's history lose half-hours, as downloads come by the month."""
+    months = derive(frequency_bucket_stats(spark, data_dir), {"month_start": "trunc(date(ts), 'month')"})
+    completeness = {
+        "half_hours": "count(*)",
+        "empty_half_hours": "count_if(samples = 0)",
+        "thin_half_hours": f"count_if(samples > 0 AND samples < {MIN_SAMPLES})",
+        "usable_share": f"avg(int(samples >= {MIN_SAMPLES}))",
+    }
+    return months.groupBy("area_id", "month_start").agg(*named(completeness))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import quantize
 from gridseries.functions.response import CURVES, DEADBAND_HZ, KNEE_HZ, deviation, response_percent
-from gridseries.functions.slots import DAY, HALF_HOUR, HOUR, MICROSECOND, SECOND, slot_of, slot_start
+from gridseries.functions.slots import DAY, HALF_HOUR, HOUR, MICROSECOND, SECOND, bucket_start, slot_of, slot_start
 from gridseries.functions.sql import literal, named
 from gridseries.operators.columns import derive, project
 from gridseries.operators.groups import join_summary
@@ -40,7 +40,7 @@ def find_gaps(samples: DataFrame) -> DataFrame:
     )
     usual = {"cadence_seconds": "min_by(step, struct(-count, step))"}
     cadences = steps.groupBy("area_id", "step").count().groupBy("area_id").agg(*named(usual))
-    gaps = join_summary(steps.where("step > 1"), materialize(cadences), ["area_id"], spread_by="after")
+    gaps = join_summary(steps.where("step > 1"), cadences, ["area_id"], spread_by="after")
     return project(
         gaps.where("step > cadence_seconds"),
         ["area_id"],
@@ -61,7 +61,7 @@ def find_excursions(samples: DataFrame, threshold_hz: float = KNEE_HZ) -> DataFr
     half-hours are dropped before anything is sorted. Of repeated times, the greatest value counts.
     """
     delta, limit = deviation("f"), literal(float(threshold_hz))
-    slotted = derive(samples, {"slot": slot_of("dtm", HALF_HOUR)})
+    slotted = derive(samples, {"slot": bucket_start("dtm", HALF_HOUR)})
     disturbed = materialize(slotted.where(f"abs({delta}) >= {limit}").select("area_id", "slot").distinct())
     nearby = slotted.join(disturbed, ["area_id", "slot"], "left_semi")
     distinct = nearby.groupBy("area_id", "dtm").agg(*named({"delta": deviation("max(f)")}))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import finite, is_finite, parse_number
 from gridseries.functions.times import parse_iso_time
-from gridseries.operators.columns import derive, project
+from gridseries.operators.columns import derive, derive_once, project
 from gridseries.operators.groups import spread
 from gridseries.sources.csv_files import read_uniform_csv
 from gridseries.sources.feeds import SCHEMAS, read_feed
-from gridseries.sources.output import CSV_OPTIONS, Output
+from gridseries.sources.output import Output
 from gridseries.sources.responses import response_records
 
 
@@ -27,8 +27,8 @@ def checked_records(responses: DataFrame) -> DataFrame:
 
     A bad frequency is only null: the record still says that the time was downloaded.
     """
-    records = derive(response_records(responses, ["dtm", "f"]), {"dtm_text": "dtm"})
-    typed = derive(records, {"dtm": parse_iso_time("dtm"), "f": parse_number("f")})
+    records = response_records(responses, ["dtm", "f"]).withColumnsRenamed({"dtm": "dtm_text", "f": "f_text"})
+    typed = derive_once(records, {"dtm": parse_iso_time("dtm_text"), "f": parse_number("f_text")})
     return derive(typed, {"problem": "coalesce(problem, if(dtm IS NULL, 'unparsable time', NULL))"})
 
 
@@ -58,5 +58,4 @@ def frequency_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str |
     indexed = samples.selectExpr("monotonically_increasing_id()", "area_id", "dtm", finite("f"))
     folder = Output(spark, output_dir).csv("frequency_csv", indexed.toDF("", "area_id", "dtm", "f"))
     schema = f"row_index bigint, {SCHEMAS['freq_samples']}"
-    handed_over = read_uniform_csv(spark, folder, schema, timestampNTZFormat=CSV_OPTIONS["timestampNTZFormat"])
-    return handed_over.drop("row_index")
+    return read_uniform_csv(spark, folder, schema).drop("row_index")

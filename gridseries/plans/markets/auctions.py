@@ -12,11 +12,11 @@ from gridseries.functions.slots import HALF_HOUR, WEEK, slot_before, slot_from
 from gridseries.functions.sql import is_between, is_one_of
 from gridseries.functions.times import parse_iso_date, parse_iso_time, parse_iso_time_to_utc
 from gridseries.operators.align import pivot_sum
-from gridseries.operators.columns import derive, project
+from gridseries.operators.columns import derive, derive_once, project
 from gridseries.operators.grids import expand_slots
 from gridseries.operators.groups import latest_per_key, spread
 from gridseries.operators.series import Series, upsample, with_row_number
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output, accepted
 from gridseries.sources.responses import response_records
@@ -41,7 +41,7 @@ def auction_columns(services: Sequence[str]) -> dict[str, tuple[str, str]]:
 
 def checked_results(results: DataFrame) -> DataFrame:
     """Add the wall-clock ``block_start``, and a ``problem`` where it cannot be read."""
-    timed = derive(results, {"block_start": BLOCK_START})
+    timed = derive_once(results, {"block_start": BLOCK_START})
     return derive(timed, {"problem": "if(block_start IS NULL, 'unparsable delivery_start', NULL)"})
 
 
@@ -67,14 +67,8 @@ def prepare_auctions(spark: SparkSession, data_dir: str, output_dir: str | None
     """Spread the containment auctions onto half-hours, as the forecast uses them."""
     results, output = read_feed(spark, data_dir, "auction_results"), Output(spark, output_dir)
     used = results.where(is_one_of("service", CONTAINMENT_SERVICES))
-    prepared, _ = run_together(
-        spark,
-        [
-            lambda: output.table("prepared_auctions", half_hourly_auctions(results)),
-            lambda: output.quarantine("auction_results", checked_results(used)),
-        ],
-    )
-    return prepared
+    with alongside(spark, lambda: output.quarantine("auction_results", checked_results(used))):
+        return output.table("prepared_auctions", half_hourly_auctions(results))
 
 
 def auction_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +83,8 @@ def auction_utc_slots(spark: SparkSession, data_dir: str, *, zone: str = MARKET_
     """
     results = read_feed(spark, data_dir, "auction_results").where(is_one_of("service", AUCTIONED_SERVICES))
     bounds = {bound: parse_iso_time_to_utc(f"delivery_{bound}", zone) for bound in ("start", "end")}
-    blocks = project(results, ["area_id", "service", "result_id"], _FINITE_MEASURES | bounds)
+    timed = derive_once(spread(results), bounds)
+    blocks = project(timed, ["area_id", "service", "result_id", *bounds], _FINITE_MEASURES)
     slots = expand_slots(blocks, slot_from("`start`", HALF_HOUR), slot_before("`end`", HALF_HOUR), HALF_HOUR, "utc_ts")
     return latest_per_key(slots.drop(*bounds), ["area_id", "service", "utc_ts"], ["result_id"])
 
@@ -131,11 +126,6 @@ def auction_feed_by_service(
     wanted = is_between("delivery_start", first_delivery, last_delivery)
     records = checkpoint(records.where(f"problem IS NOT NULL OR {wanted}"))
     numbered = with_date_number(accepted(records)).where(is_one_of("service", AUCTIONED_SERVICES))
-    stored, _ = run_together(
-        spark,
-        [
-            lambda: output.table("auction_records", numbered, split_by="service"),
-            lambda: output.quarantine("auction_responses", records.select("response_id", "area_id", "problem")),
-        ],
-    )
-    return stored
+    checked = records.select("response_id", "area_id", "problem")
+    with alongside(spark, lambda: output.quarantine("auction_responses", checked)):
+        return output.table("auction_records", numbered, split_by="service")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.numbers import parse_number
 from gridseries.functions.slots import HALF_HOUR
 from gridseries.functions.times import parse_slash_time
-from gridseries.operators.columns import derive, project
+from gridseries.operators.columns import derive, derive_once, project
 from gridseries.operators.filters import split_by_time
 from gridseries.operators.groups import latest_per_key
 from gridseries.operators.series import Series, interpolate, upsample
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output, accepted
 from gridseries.sources.scratch import checkpoint
@@ -25,7 +25,7 @@ PRICE_TIME = parse_slash_time("date_time", day_first=True)
 
 def checked_prices(prices: DataFrame) -> DataFrame:
     """Add ``ts``, and a ``problem`` where it cannot be read."""
-    return derive(derive(prices, {"ts": PRICE_TIME}), {"problem": "if(ts IS NULL, 'unparsable date_time', NULL)"})
+    return derive(derive_once(prices, {"ts": PRICE_TIME}), {"problem": "if(ts IS NULL, 'unparsable date_time', NULL)"})
 
 
 def half_hourly_prices(prices: DataFrame, train_end: datetime = TRAIN_END, test_end: datetime = TEST_END) -> DataFrame:
@@ -34,7 +34,8 @@ def half_hourly_prices(prices: DataFrame, train_end: datetime = TRAIN_END, test_
     Interpolation comes first, so a gap at the end of training can lean on a test price.
     """
     series = Series(("area_id",))
-    typed = project(accepted(checked_prices(prices)), ["area_id", "ts", "price_id"], {"price": parse_number("price_text")})
+    timed = accepted(checked_prices(prices))
+    typed = project(timed, ["area_id", "ts", "price_id"], {"price": parse_number("price_text")})
     current = latest_per_key(typed, ["area_id", "ts"], ["price_id"]).drop("price_id")
     slots = upsample(checkpoint(interpolate(current, series, "price")), series, HALF_HOUR)
     return split_by_time(slots, "ts", train_end, test_end).select("area_id", "ts", "dataset", "price")
@@ -50,11 +51,5 @@ def prepare_day_ahead(
 ) -> DataFrame:
     """Repair day-ahead prices, spread them onto half-hours and write train and test apart."""
     prices, output = read_feed(spark, data_dir, "day_ahead_prices"), Output(spark, output_dir)
-    prepared, _ = run_together(
-        spark,
-        [
-            lambda: output.table("prepared_day_ahead", half_hourly_prices(prices, train_end, test_end), "dataset"),
-            lambda: output.quarantine("day_ahead_prices", checked_prices(prices)),
-        ],
-    )
-    return prepared
+    with alongside(spark, lambda: output.quarantine("day_ahead_prices", checked_prices(prices))):
+        return output.table("prepared_day_ahead", half_hourly_prices(prices, train_end, test_end), split_by="dataset")

@@ -11,10 +11,10 @@ from gridseries.functions.slots import DAY, slot_of
 from gridseries.functions.sql import named
 from gridseries.functions.times import parse_iso_time
 from gridseries.operators.align import pivot_sum
-from gridseries.operators.columns import SchemaError, derive, project, safe_name
+from gridseries.operators.columns import SchemaError, derive, derive_once, project, safe_name
 from gridseries.operators.filters import keep_between, keep_equal
 from gridseries.operators.groups import join_summary, latest_per_key
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output, accepted
 from gridseries.sources.scratch import materialize
@@ -22,13 +22,14 @@ from gridseries.sources.stored_table import StoredTable
 
 GENERATION_TIME = parse_iso_time("local_datetime", fraction=True)
 MAX_MATRIX_COLUMNS = 10_000
+MAX_BROADCAST_AREAS = 2_000
 
 _CELL_KEY = ["area_id", "ts", "unit_name"]
 
 
 def checked_generation(generation: DataFrame, *, need_quantity: bool = False) -> DataFrame:
     """Add ``ts``, the quantity as ``mw``, and a ``problem`` on rows that cannot be placed."""
-    typed = derive(generation, {"ts": GENERATION_TIME, "mw": parse_number("quantity")})
+    typed = derive_once(generation, {"ts": GENERATION_TIME, "mw": parse_number("quantity")})
     problem = f"""CASE
         WHEN ts IS NULL THEN 'unparsable local_datetime'
         WHEN unit_name IS NULL THEN 'no unit_name'
@@ -45,8 +46,8 @@ def metered_cells(generation: DataFrame) -> DataFrame:
 def area_units(cells: DataFrame) -> DataFrame:
     """Each area's units with their safe ``column_name``, flagged where it is empty or shared."""
     units = derive(cells.select("area_id", "unit_name").distinct(), {"column_name": safe_name("unit_name")})
-    uses = units.groupBy("area_id", "column_name").count()
-    return project(units.join(uses, ["area_id", "column_name"]), units.columns, {"name_clash": "count > 1 OR column_name = ''"})
+    counted = units.join(units.groupBy("area_id", "column_name").count(), ["area_id", "column_name"])
+    return project(counted, units.columns, {"name_clash": "count > 1 OR column_name = ''"})
 
 
 def dense_cells(cells: DataFrame, units: DataFrame) -> DataFrame:
@@ -74,12 +75,19 @@ def matrix_rows(cells: DataFrame) -> DataFrame:
     Areas have different units, so a map stands in for the matrix's columns.
     """
     summary = {
-        "generation_units": "count(*)",
         "running_units": "count_if(quantity != 0)",
         "generation_total": "sum(quantity)",
-        "unit_quantities": "map_from_entries(collect_list(struct(unit_name, quantity)))",
+        "metered": "map_from_entries(collect_list(struct(unit_name, quantity)))",
     }
-    return dense_cells(cells, area_units(cells)).groupBy("area_id", "ts").agg(*named(summary))
+    rows = cells.groupBy("area_id", "ts").agg(*named(summary))
+    units = cells.select("area_id", "unit_name").distinct()
+    all_off = units.groupBy("area_id").agg(*named({"off": "map_from_entries(collect_list(struct(unit_name, 0D)))"}))
+    whole = {
+        "generation_units": "bigint(size(off))",
+        "unit_quantities": "map_zip_with(off, metered, (unit, zero, mw) -> coalesce(mw, zero))",
+    }
+    joined = join_summary(rows, all_off, ["area_id"], spread_by="ts", broadcast_rows=MAX_BROADCAST_AREAS)
+    return derive(joined, whole).drop("off", "metered")
 
 
 def prepare_generation(
@@ -98,16 +106,13 @@ def prepare_generation(
         area = cells.selectExpr("min(area_id)").first()[0] if matrix_area is None else matrix_area
         return output.table("generation_matrix", area_matrix(cells, area))
 
-    prepared, *_ = run_together(
+    with alongside(
         spark,
-        [
-            lambda: output.table("prepared_generation", dense_cells(cells, units)),
-            lambda: output.table("generation_name_clashes", units.where("name_clash")),
-            lambda: output.quarantine("unit_generation", checked_generation(generation)),
-            write_matrix,
-        ],
-    )
-    return prepared
+        write_matrix,
+        lambda: output.table("generation_name_clashes", units.where("name_clash")),
+        lambda: output.quarantine("unit_generation", checked_generation(generation)),
+    ):
+        return output.table("prepared_generation", dense_cells(cells, units))
 
 
 def load_batches(table: StoredTable, generation: DataFrame) -> None:
@@ -130,10 +135,11 @@ def generation_batch_upsert(
     again after a stop, or with more batches, neither loses nor doubles a reading.
     """
     generation, output = read_feed(spark, data_dir, "unit_generation"), Output(spark, output_dir)
-    output.quarantine("unit_generation", checked_generation(generation, need_quantity=True))
     table = StoredTable(spark, output.path("generation_readings"), slot_of("ts", partition_days * DAY))
-    for batches in _split_by_batch_date(generation, loads):
-        load_batches(table, batches)
+    checked = checked_generation(generation, need_quantity=True)
+    with alongside(spark, lambda: output.quarantine("unit_generation", checked)):
+        for batches in _split_by_batch_date(generation, loads):
+            load_batches(table, batches)
     return table.read()
 
 

@@ -48,7 +48,9 @@ def feature_groups(features: Sequence[str]) -> dict[str, list[str]]:
     }
 
 
-def time_ordered_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 6) -> DataFrame:
+def time_ordered_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 6
+) -> DataFrame:
     """Score a ridge forecaster on successive periods, each time learning only from the past."""
     examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     times, periods = Ranking(examples.rows.select("ts").distinct(), ["ts"]), folds + 1
@@ -122,10 +124,26 @@ def residual_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     return binned.groupBy("in_dx", "prediction_bin").agg(*named(profile))
 
 
-def cooks_distance(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inputs: Sequence[str] = tuple(HISTORY_INPUTS)) -> DataFrame:
+def feature_contributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the features by how many MW they move a ridge forecast on average.
+
+    For a linear model, a weight times the feature's distance from its mean is that feature's exact
+    Shapley value (Lundberg and Lee 2017).
+    """
+    examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
+    model = linear.ridge(examples.moments)
+    effects = zip(examples.names, model.weights, linear.mean_contributions(model, examples).tolist())
+    ranked = [(*effect, rank) for rank, effect in enumerate(sorted(effects, key=lambda row: (-row[2], row[0])), 1)]
+    return small_table(spark, ranked, "feature string, weight double, mean_contribution double, feature_rank int")
+
+
+def cooks_distance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inputs: Sequence[str] = tuple(HISTORY_INPUTS)
+) -> DataFrame:
     """Find the training rows that sway a least-squares fit on the main inputs most (Cook 1977)."""
     table = read_training_rows(data_dir, Output(spark, output_dir))
-    design = project(table, ROW_KEY, {LABEL: TARGET, FEATURES: array_of(f"double({feature_value(name)})" for name in inputs)})
+    values = array_of(f"double({feature_value(name)})" for name in inputs)
+    design = project(table, ROW_KEY, {LABEL: TARGET, FEATURES: values})
     return influence(Examples(checkpoint(design), ROW_KEY, inputs))
 
 

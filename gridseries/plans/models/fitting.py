@@ -39,7 +39,9 @@ def fit_boosted_trees(
     return compared
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = Forest()) -> DataFrame:
+def fit_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = Forest()
+) -> DataFrame:
     """Fit a random forest on the fit rows and predict all training rows."""
     examples = _split_examples(data_dir, Output(spark, output_dir))
     return forest.fit(examples.where(FIT_ROWS).arranged()).score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
@@ -52,11 +54,14 @@ def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return model.score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
 
 
-def fit_penalized_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = 1.0) -> DataFrame:
+def fit_penalized_linear(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = 1.0
+) -> DataFrame:
     """Fit ridge, lasso and elastic net from one pass, and return their standardized weights."""
     examples = as_examples(read_training_rows(data_dir, Output(spark, output_dir)))
     solvers = {"ridge": linear.ridge, "lasso": linear.lasso, "elastic_net": linear.elastic_net}
-    terms = [(name, *term) for name, fit in solvers.items() for term in fit(examples.moments, penalty).terms(examples.names)]
+    models = {name: solve(examples.moments, penalty) for name, solve in solvers.items()}
+    terms = [(name, *term) for name, model in models.items() for term in model.terms(examples.names)]
     return small_table(spark, terms, f"model string, {_TERMS}")
 
 

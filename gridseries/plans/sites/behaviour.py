@@ -10,10 +10,11 @@ from gridseries.functions.slots import HALF_HOUR, MINUTE, slot_of
 from gridseries.functions.sql import is_one_of, literal, named
 from gridseries.functions.statistics import correlation, regression_scores, slope
 from gridseries.operators.columns import derive, project
+from gridseries.operators.grids import aggregate_buckets, expand_slots
 from gridseries.operators.groups import join_summary, with_group_stats
 from gridseries.operators.intervals import join_active_totals
 from gridseries.plans.frequency.dispatch import half_hourly_dispatch, with_responses
-from gridseries.plans.frequency.features import half_hourly_features
+from gridseries.plans.frequency.features import half_hour_summaries, publishable
 from gridseries.plans.frequency.samples import read_samples
 from gridseries.plans.markets.generation import metered_cells
 from gridseries.plans.sites.readings import TARGET, read_train_outputs
@@ -45,42 +46,18 @@ def compare_with_awards(outputs: DataFrame, awards: DataFrame, samples: DataFram
 
 
 def correlate_with_units(outputs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Correlate each site's output with each generating unit of its area, off times counting as 0.
-
-    Only metered cells are joined. What the zeros add to the sums of squares follows from the
-    site's totals, so the dense matrix is never built.
-    """
-    matched = outputs.join(cells.select("area_id", "ts").distinct(), ["area_id", "ts"])
-    spans = matched.groupBy("site_id", "area_id").agg(
-        *named({"n": "count(*)", "mean_y": f"avg({TARGET})", "var_y": f"var_pop({TARGET})"}),
-        *named({"min_y": f"min({TARGET})", "max_y": f"max({TARGET})"}),
-    )
-    metered = outputs.join(cells, ["area_id", "ts"]).groupBy("site_id", "area_id", "unit_name").agg(
-        *named({"k": "count(*)", "on_mean_y": f"avg({TARGET})", "on_cov": f"covar_pop({TARGET}, quantity)"}),
-        *named({f"on_{stat}": f"{stat}(quantity)" for stat in ("avg", "var_pop", "min", "max")}),
-    )
-    units = cells.select("area_id", "unit_name").distinct()
-    per_area = project(
-        join_summary(spans, units, ["area_id"], "site_id").join(metered, ["site_id", "area_id", "unit_name"], "left"),
-        ["site_id", "unit_name", "n", "mean_y", "var_y", "min_y", "max_y"],
-        {
-            "mean_q": "coalesce(k / n * on_avg, 0)",
-            "var_q": "coalesce(k / n * (on_var_pop + (1 - k / n) * on_avg * on_avg), 0)",
-            "cov": "coalesce(k / n * (on_cov + on_avg * (on_mean_y - mean_y)), 0)",
-            "min_q": "if(k = n, on_min, least(on_min, 0))",
-            "max_q": "if(k = n, on_max, greatest(on_max, 0))",
-        },
-    )
+    """Correlate each site's output with each generating unit of its area, off times counting as 0."""
 
     def pooled(within: str, a: str, b: str) -> str:
-        """A sum of products over all areas that the site has been in."""
+        """A centred sum of products over all areas that the site has been in."""
         between = f"sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n)"
         return f"(sum(n * {within}) + if(count(*) > 1, {between}, 0))"
 
     spread = f"sqrt({pooled('var_y', 'mean_y', 'mean_y')} * {pooled('var_q', 'mean_q', 'mean_q')})"
     defined = "sum(n) >= 3 AND min(min_y) < max(max_y) AND min(min_q) < max(max_q)"
     pearson = f"if({defined}, try_divide({pooled('cov', 'mean_y', 'mean_q')}, {spread}), NULL)"
-    return per_area.groupBy("site_id", "unit_name").agg(*named({"pairs": "sum(n)", "correlation": pearson}))
+    by_unit = _moments_with_zeros(outputs, cells).groupBy("site_id", "unit_name")
+    return by_unit.agg(*named({"pairs": "sum(n)", "correlation": pearson}))
 
 
 def contracted_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +84,20 @@ def dispatch_lag_correlation(spark: SparkSession, data_dir: str, *, lags: tuple[
     # Sites share their area's dispatch, so that smaller side is the one repeated per lag.
     lagged = derive(dispatch, {"lag_slots": f"explode(sequence({lags[0]}, {lags[1]}))"})
     delayed = project(lagged, ["area_id", "lag_slots", "disp_ffr_mw"], {"ts": f"ts + lag_slots * {literal(HALF_HOUR)}"})
-    fit = {"pairs": "count(*)", "correlation": correlation(TARGET, "disp_ffr_mw"), "slope": slope(TARGET, "disp_ffr_mw")}
-    return _known_outputs(spark, data_dir).join(delayed, ["area_id", "ts"]).groupBy("site_id", "lag_slots").agg(*named(fit))
+    fit = {
+        "pairs": "count(*)",
+        "correlation": correlation(TARGET, "disp_ffr_mw"),
+        "slope": slope(TARGET, "disp_ffr_mw"),
+    }
+    pairs = _known_outputs(spark, data_dir).join(delayed, ["area_id", "ts"])
+    return pairs.groupBy("site_id", "lag_slots").agg(*named(fit))
 
 
 def baseline_scores(spark: SparkSession, data_dir: str, *, battery_mw: float = BATTERY_MW) -> DataFrame:
     """Score the physical baseline, a battery that follows the firm-response curve exactly."""
-    features = half_hourly_features(read_samples(spark, data_dir), battery_mw)
-    baseline = project(features, ["area_id", "ts"], {"forecast": f"disp_ffr_percent_mean / 100 * {literal(battery_mw)}"})
+    summaries = half_hour_summaries(read_samples(spark, data_dir))
+    forecast = f"disp_ffr_percent_mean / 100 * {literal(battery_mw)}"
+    baseline = publishable(checkpoint(project(summaries, ["area_id", "ts", "samples"], {"forecast": forecast})))
     pairs = _known_outputs(spark, data_dir).join(baseline, ["area_id", "ts"])
     scores = pairs.groupBy("site_id").agg(*named({"pairs": "count(*)"} | regression_scores(TARGET, "forecast")))
     return with_group_stats(checkpoint(scores), (), {"overall_mae": "sum(mae * pairs) / sum(pairs)"}, "site_id")
@@ -124,6 +107,37 @@ def _known_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_train_outputs(spark, data_dir).where(f"{TARGET} IS NOT NULL").select("site_id", "area_id", "ts", TARGET)
 
 
+def _moments_with_zeros(outputs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The moments of output ``y`` and quantity ``q`` over the ``n`` pairs of each site, area and unit.
+
+    Only the ``k`` times at which a unit was metered are joined. What its zeros add follows from
+    the site's own moments, so the dense matrix is never built.
+    """
+    of_site = {"n": "count(*)", "mean_y": "avg(y)", "var_y": "var_pop(y)", "min_y": "min(y)", "max_y": "max(y)"}
+    while_on = {
+        "k": "count(*)",
+        "on_mean_y": "avg(y)",
+        "on_mean": "avg(quantity)",
+        "on_var": "var_pop(quantity)",
+        "on_cov": "covar_pop(y, quantity)",
+        "on_min": "min(quantity)",
+        "on_max": "max(quantity)",
+    }
+    with_zeros = {
+        "mean_q": "coalesce(k / n * on_mean, 0)",
+        "var_q": "coalesce(k / n * (on_var + (1 - k / n) * on_mean * on_mean), 0)",
+        "cov": "coalesce(k / n * (on_cov + on_mean * (on_mean_y - mean_y)), 0)",
+        "min_q": "if(k = n, on_min, least(on_min, 0))",
+        "max_q": "if(k = n, on_max, greatest(on_max, 0))",
+    }
+    outputs, when, site = outputs.withColumnRenamed(TARGET, "y"), ["area_id", "ts"], ["site_id", "area_id"]
+    sites = outputs.join(cells.select(*when).distinct(), when).groupBy(*site).agg(*named(of_site))
+    metered = outputs.join(cells, when).groupBy(*site, "unit_name").agg(*named(while_on))
+    candidates = join_summary(sites, cells.select("area_id", "unit_name").distinct(), ["area_id"], "site_id")
+    joined = candidates.join(metered, [*site, "unit_name"], "left")
+    return project(joined, ["site_id", "unit_name", *of_site], with_zeros)
+
+
 def _mean_responses(starts: DataFrame, samples: DataFrame) -> DataFrame:
     """Each service's mean response per area over the half-hours from ``since``.
 
@@ -133,9 +147,9 @@ def _mean_responses(starts: DataFrame, samples: DataFrame) -> DataFrame:
     minutes = [row[0] for row in starts.selectExpr("minute(since)").distinct().collect()]
     cell = math.gcd(HALF_HOUR // MINUTE, *minutes) * MINUTE
     percents = [percent_column(service) for service in AUCTIONED_SERVICES]
-    responses = derive(with_responses(samples, AUCTIONED_SERVICES), {"cell": slot_of("dtm", cell)})
-    sums = responses.groupBy("area_id", "cell").agg(*named({"n": "count(*)"} | {name: f"sum({name})" for name in percents}))
+    totals = {"n": "count(*)"} | {name: f"sum({name})" for name in percents}
+    sums = aggregate_buckets(with_responses(samples, AUCTIONED_SERVICES), ["area_id"], "dtm", cell, totals)
     first = slot_of("since", cell)
-    wanted = derive(starts, {"cell": f"explode(sequence({first}, {first} + {HALF_HOUR // cell - 1}))"})
+    wanted = expand_slots(starts, first, f"{first} + {HALF_HOUR // cell - 1}", cell)
     means = {name: f"sum({name}) / sum(n)" for name in percents}
-    return wanted.join(sums, ["area_id", "cell"]).groupBy("area_id", "since").agg(*named(means))
+    return wanted.join(sums, ["area_id", "ts"]).groupBy("area_id", "since").agg(*named(means))

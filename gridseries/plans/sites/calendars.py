@@ -17,6 +17,7 @@ from gridseries.operators.columns import derive, project
 from gridseries.operators.intervals import join_active_totals
 from gridseries.plans.sites.readings import READING_KEY, checked_readings, prepared_readings
 from gridseries.sources.feeds import read_feed
+from gridseries.sources.holidays import read_holidays
 from gridseries.sources.output import accepted
 
 # The closed periods in which the fleet sold dynamic services in place of firm response.
@@ -41,7 +42,7 @@ def with_calendar(df: DataFrame, holidays: DataFrame, rules: CalendarRules = STA
 def calendar_features(spark: SparkSession, data_dir: str, *, rules: CalendarRules = STANDARD_CALENDAR) -> DataFrame:
     """Derive calendar parts, working-time and holiday flags and cyclical encodings per half-hour."""
     readings = accepted(checked_readings(read_feed(spark, data_dir, "site_readings")))
-    return with_calendar(readings.select(*READING_KEY).distinct(), read_feed(spark, data_dir, "public_holidays"), rules)
+    return with_calendar(readings.select(*READING_KEY).distinct(), read_holidays(spark, data_dir), rules)
 
 
 def legacy_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

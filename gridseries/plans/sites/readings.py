@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.numbers import finite
 from gridseries.functions.sql import quote
 from gridseries.functions.times import parse_slash_time
-from gridseries.operators.columns import derive, drop_matching, project, require_columns
+from gridseries.operators.columns import derive, derive_once, drop_matching, project, require_columns
 from gridseries.operators.groups import latest_per_key
 from gridseries.operators.series import Series, forward_fill
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output, accepted
 
@@ -49,8 +49,10 @@ def measure_columns(readings: DataFrame, unused: Sequence[str] = UNUSED_NAME_PAR
 
 def checked_readings(readings: DataFrame) -> DataFrame:
     """Add ``ts``, and a ``problem`` where the dataset or the time is unusable."""
-    timed = derive(require_columns(readings, ["dataset", _TIME_TEXT], "site_readings"), {"ts": READING_TIME})
-    problem = "CASE WHEN dataset NOT IN ('train', 'test') THEN 'unknown dataset' WHEN ts IS NULL THEN 'unparsable time' END"
+    timed = derive_once(require_columns(readings, ["dataset", _TIME_TEXT], "site_readings"), {"ts": READING_TIME})
+    problem = """CASE
+        WHEN dataset NOT IN ('train', 'test') THEN 'unknown dataset'
+        WHEN ts IS NULL THEN 'unparsable time' END"""
     return derive(timed, {"problem": problem})
 
 
@@ -66,7 +68,8 @@ def current_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 def prepared_readings(readings: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """The current readings with each measure filled down, as weather comes only on the hour."""
     measures = measure_columns(readings) if measures is None else measures
-    return forward_fill(current_readings(readings, measures).drop("reading_id"), Series(("site_id", "dataset")), measures)
+    current = current_readings(readings, measures).drop("reading_id")
+    return forward_fill(current, Series(("site_id", "dataset")), measures)
 
 
 def read_train_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +84,5 @@ def prepare_base(
     readings, output = read_feed(spark, data_dir, "site_readings"), Output(spark, output_dir)
     prepared = prepared_readings(readings, measure_columns(readings, unused))
     labels = readings.select("reading_id", "site_id", "area_id", "dataset", _TIME_TEXT)
-    stored, _ = run_together(
-        spark,
-        [
-            lambda: output.table("prepared_base", prepared, split_by="dataset"),
-            lambda: output.quarantine("site_readings", checked_readings(labels)),
-        ],
-    )
-    return stored
+    with alongside(spark, lambda: output.quarantine("site_readings", checked_readings(labels))):
+        return output.table("prepared_base", prepared, split_by="dataset")

@@ -1,5 +1,7 @@
 """The raw input tables and their declared schemas."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.sql import quote
@@ -91,8 +93,12 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
 
 
 def feed_fingerprint(spark: SparkSession, data_dir: str, *feeds: str) -> str:
-    """Text that changes whenever one of the feeds does."""
-    return "\n".join(locate_feed(spark, data_dir, feed)[0].fingerprint() for feed in feeds)
+    """Text that changes whenever one of the feeds changes, appears or disappears."""
+    lines = []
+    for feed in feeds:
+        with suppress(FileNotFoundError):
+            lines.append(locate_feed(spark, data_dir, feed)[0].fingerprint())
+    return "\n".join(lines)
 
 
 def _declared_types(feed: str) -> dict[str, str]:
@@ -104,7 +110,8 @@ def _scan(spark: SparkSession, path: str, file_format: str, feed: str) -> DataFr
     if file_format != "csv":
         return spark.read.format(file_format).load(path)
     declared, inferred = _declared_types(feed), read_uniform_csv(spark, path).dtypes
-    return read_uniform_csv(spark, path, ", ".join(f"{quote(name)} {declared.get(name, kind)}" for name, kind in inferred))
+    schema = ", ".join(f"{quote(name)} {declared.get(name, kind)}" for name, kind in inferred)
+    return read_uniform_csv(spark, path, schema)
 
 
 def _as_feed(scan: DataFrame, file_format: str, feed: str) -> DataFrame:

@@ -13,6 +13,8 @@ from gridseries.sources.scratch import checkpoint
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+MAX_FOLDERS = 32
+
 _PARTITION = "part"
 
 
@@ -46,6 +48,11 @@ class StoredTable:
         """Whether anything has been committed."""
         return self._state["version"] > 0
 
+    @property
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(map(int, self._state["folders"]))
+
     def has_applied(self, batch: int | None) -> bool:
         """Whether the numbered batch is already in the table."""
         return batch is not None and batch <= self._state["batch"]
@@ -63,8 +70,9 @@ class StoredTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without rewriting any."""
-        self.replace(rows, (), batch)
+        """Add rows. Only a partition that has collected many small folders is rewritten, into one."""
+        crowded = [int(part) for part, names in self._state["folders"].items() if len(names) >= MAX_FOLDERS]
+        self.replace(rows.unionByName(self.read(crowded)) if crowded else rows, crowded, batch)
 
     def upsert(self, changes: DataFrame, merge: Merge, batch: int | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``merge(their rows, changes)``.
@@ -102,12 +110,14 @@ class StoredTable:
     def unused_paths(self) -> list[str]:
         """Folders that were superseded or never committed, for a retention job to clear."""
         data = self._folder / "data"
-        present = {f"{data}/{name}/{_PARTITION}={part}" for name in data.names() for part in _partitions_in(data / name)}
+        present = {self._path(name, part) for name in data.names() for part in _partitions_in(data / name)}
         return sorted(present.difference(self._paths(self._state["folders"])))
 
     def _paths(self, partitions: Iterable[str]) -> list[str]:
-        folders = self._state["folders"]
-        return [f"{self._folder}/data/{name}/{_PARTITION}={part}" for part in partitions for name in folders.get(part, ())]
+        return [self._path(name, part) for part in partitions for name in self._state["folders"].get(part, ())]
+
+    def _path(self, change: str, partition: str) -> str:
+        return f"{self._folder}/data/{change}/{_PARTITION}={partition}"
 
 
 def _partitions_in(folder: SharedPath) -> list[str]:

@@ -48,24 +48,29 @@ class LiveForecaster:
     def apply_batch(self, raw: DataFrame, batch: int) -> None:
         """Store a batch of raw test readings and correct the forecasts that it affects."""
         arrived = checkpoint(current_readings(raw, self.inputs.weather).drop("dataset"))
-        self.readings.upsert(arrived, lambda old, new: latest_per_key(old.unionByName(new), ROW_KEY, ["reading_id"]), batch)
-        if not self.forecasts.exists:
+        self.readings.upsert(arrived, _keep_last_sent, batch)
+        if self.forecasts.exists:
+            self._redo(arrived.groupBy("site_id").agg(*named({"since": "min(ts)"})), batch)
+        else:
             self.forecasts.append(self._forecast(forward_fill(arrived, SITES, self.inputs.weather)), batch)
-            return
 
-        starts = arrived.groupBy("site_id").agg(*named({"since": "min(ts)"}))
+    def _redo(self, starts: DataFrame, batch: int) -> None:
+        """Replace the forecasts of the sites in ``starts`` from their time ``since`` on."""
         readings = join_summary(self.readings.read(), starts, ["site_id"], "ts")
         weather = {name: last_known(quote(name), "ts") for name in self.inputs.weather}
         seeds = readings.where("ts < since").groupBy("site_id").agg(*named({"ts": "max(ts)"} | weather))
-        redone = checkpoint(stack_by_name([readings.where("ts >= since"), seeds]))
-        filled = forward_fill(redone, SITES, self.inputs.weather).where("ts >= since")
+        seeded = checkpoint(stack_by_name([readings.where("ts >= since"), seeds]))
+        filled = forward_fill(seeded, SITES, self.inputs.weather).where("ts >= since")
 
         stored = join_summary(self.forecasts.read(), starts, ["site_id"], "ts")
         recent = tail_rows(stored.where("ts < since").select(*ROW_KEY, "area_id"), ["site_id"], "ts", WARM_UP_ROWS)
-        stale = redone.where("ts >= since").select(*ROW_KEY)
+        corrected = self._forecast(filled, self.inputs.aligned(recent))
+
+        # A resent reading can make a half-hour incomplete, so stale rows go even without a successor.
+        stale = seeded.where("ts >= since").select(*ROW_KEY)
         touched = self.forecasts.partitions_of(stale)
         unchanged = self.forecasts.read(touched).join(stale, ROW_KEY, "left_anti")
-        self.forecasts.replace(unchanged.unionByName(self._forecast(filled, self.inputs.aligned(recent))), touched, batch)
+        self.forecasts.replace(unchanged.unionByName(corrected), touched, batch)
 
     def _forecast(self, filled: DataFrame, *earlier: DataFrame) -> DataFrame:
         rows = with_input_history(checkpoint(self.inputs.complete(filled)), SITES, [self.warm_up, *earlier])
@@ -91,6 +96,10 @@ def stream_forecast_scoring(
     return forecaster.forecasts.read().where(f"{PREDICTION} IS NOT NULL").select(*ROW_KEY, PREDICTION)
 
 
+def _keep_last_sent(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return latest_per_key(stored.unionByName(new), ROW_KEY, ["reading_id"])
+
+
 def _load_or_fit(inputs: ModelInputs, output: Output) -> LinearModel:
     spark, folder = output.spark, output.path(BAYESIAN_RIDGE_FOLDER)
     if not saving.is_saved(spark, folder):

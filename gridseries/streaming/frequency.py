@@ -16,7 +16,7 @@ from gridseries.operators.series import Series
 from gridseries.plans.frequency.dispatch import with_responses
 from gridseries.plans.frequency.features import DISPATCH_FEATURES, MODELLED_SERVICES
 from gridseries.plans.frequency.samples import checked_records, usable_samples
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.scratch import checkpoint
 from gridseries.streaming.runner import StreamJob, StreamOptions
 
@@ -31,15 +31,13 @@ def stream_frequency_ingest(
     job = StreamJob(spark, "frequency_ingest", data_dir, output_dir, options)
     table = job.table("samples", "dtm")
 
-    def append_new(records: DataFrame, batch: int) -> None:
-        samples = usable_samples(records).select("area_id", "dtm", "f").distinct()
-        if table.exists:
-            samples = samples.join(table.read(table.partitions_of(samples)), samples.columns, "left_anti")
-        table.append(samples, batch)
-
     def apply_batch(responses: DataFrame, batch: int) -> None:
         records = checkpoint(checked_records(spread(responses)))
-        run_together(spark, [lambda: append_new(records, batch), lambda: job.quarantine("freq_responses", records, batch)])
+        with alongside(spark, lambda: job.quarantine("freq_responses", records, batch)):
+            samples = usable_samples(records).select("area_id", "dtm", "f").distinct()
+            if table.exists:
+                samples = samples.join(table.read(table.partitions_of(samples)), samples.columns, "left_anti")
+            table.append(samples, batch)
 
     job.run(job.feed("freq_responses"), apply_batch)
     return table.read()
@@ -113,7 +111,13 @@ def stream_frequency_events(
     """Group large deviations at most ``gap`` apart into events; a late sample can join two of them."""
     job = StreamJob(spark, "frequency_events", data_dir, output_dir, options)
     table = job.table("events", "first_dtm")
-    summary = {"first_dtm": "min(dtm)", "last_dtm": "max(dtm)", "samples": "count(*)", "f_min": "min(f)", "f_max": "max(f)"}
+    summary = {
+        "first_dtm": "min(dtm)",
+        "last_dtm": "max(dtm)",
+        "samples": "count(*)",
+        "f_min": "min(f)",
+        "f_max": "max(f)",
+    }
 
     def apply_batch(samples: DataFrame, batch: int) -> None:
         # Samples within one gap-long bucket always share an event.
@@ -137,7 +141,8 @@ def join_events(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Join an area's events, or parts of them, that lie at most ``gap`` apart."""
     labelled = label_periods(pieces, Series(("area_id",), "first_dtm", DAY), f"last_dtm + {literal(gap)}")
     pooled = {"last_dtm": "max(last_dtm)", "samples": "sum(samples)", "f_min": "min(f_min)", "f_max": "max(f_max)"}
-    return labelled.groupBy("area_id", "period_start").agg(*named(pooled)).withColumnRenamed("period_start", "first_dtm")
+    events = labelled.groupBy("area_id", "period_start").agg(*named(pooled))
+    return events.withColumnRenamed("period_start", "first_dtm")
 
 
 def _pool_half_hours(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from gridseries.operators.groups import latest_per_key
 from gridseries.plans.frequency.dispatch import with_responses
 from gridseries.plans.frequency.samples import usable_samples
 from gridseries.plans.markets.auctions import BLOCK_KEY, checked_results, current_blocks
-from gridseries.session import run_together
+from gridseries.session import alongside, run_together
 from gridseries.sources.scratch import checkpoint
 from gridseries.streaming.runner import StreamJob, StreamOptions
 
 _IS_AUCTIONED = is_one_of("service", AUCTIONED_SERVICES)
 _PERCENT_SUMS = {percent_column(name): f"sum({percent_column(name)})" for name in AUCTIONED_SERVICES}
+_HALF_HOUR_SUMS = {"samples": "count(*)"} | _PERCENT_SUMS
 
 
 def stream_auction_upsert(
@@ -29,13 +30,8 @@ def stream_auction_upsert(
 
     def apply_batch(results: DataFrame, batch: int) -> None:
         checked = derive(checked_results(results), {"problem": f"if({_IS_AUCTIONED}, problem, 'unknown service')"})
-        run_together(
-            spark,
-            [
-                lambda: table.upsert(current_blocks(results.where(_IS_AUCTIONED)), _keep_newest, batch),
-                lambda: job.quarantine("auction_results", checked, batch),
-            ],
-        )
+        with alongside(spark, lambda: job.quarantine("auction_results", checked, batch)):
+            table.upsert(current_blocks(results.where(_IS_AUCTIONED)), _keep_newest, batch)
 
     job.run(job.feed("auction_results"), apply_batch)
     return table.read()
@@ -50,11 +46,12 @@ def stream_dispatch_price_join(
     on either side are then joined again.
     """
     job = StreamJob(spark, "dispatch_prices", data_dir, output_dir, options)
-    responses, blocks, joined = job.table("responses", "ts"), job.table("blocks", "block_start"), job.table("dispatch", "ts")
+    responses, blocks = job.table("responses", "ts"), job.table("blocks", "block_start")
+    joined = job.table("dispatch", "ts")
 
     def add_samples(rows: DataFrame, batch: int) -> list[int]:
         samples = with_responses(usable_samples(rows), AUCTIONED_SERVICES)
-        sums = checkpoint(aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, {"samples": "count(*)"} | _PERCENT_SUMS))
+        sums = checkpoint(aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, _HALF_HOUR_SUMS))
         responses.upsert(sums, _add_up, batch)
         return joined.partitions_of(sums)
 
@@ -78,7 +75,8 @@ def price_dispatch(responses: DataFrame, blocks: DataFrame) -> DataFrame:
     """Match half-hourly sums of response with the latest block in force for each service."""
     in_force = latest_per_key(_block_slots(blocks), ["area_id", "service", "ts"], ["block_start"])
     branches = " ".join(f"WHEN {literal(name)} THEN {percent_column(name)}" for name in AUCTIONED_SERVICES)
-    matched = derive(in_force.join(responses, ["area_id", "ts"]), {"percent_mean": f"CASE service {branches} END / samples"})
+    mean_response = f"CASE service {branches} END / samples"
+    matched = derive(in_force.join(responses, ["area_id", "ts"]), {"percent_mean": mean_response})
     kept = ["area_id", "service", "ts", "samples", "percent_mean", "cleared_volume", "clearing_price"]
     return project(matched, kept, {"dispatched_mw": "cleared_volume * percent_mean / 100"})
 

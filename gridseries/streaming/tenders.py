@@ -8,7 +8,7 @@ from gridseries.operators.groups import spread
 from gridseries.plans.contracts.ledger import tender_contracts
 from gridseries.plans.contracts.reports import CONTENT_DIGEST, TENDER_MW, combine_reports
 from gridseries.plans.contracts.tabulation import accepted_by_day
-from gridseries.session import run_together
+from gridseries.session import alongside
 from gridseries.sources.csv_files import classify_files
 from gridseries.sources.scratch import checkpoint
 from gridseries.sources.stored_table import StoredTable
@@ -38,9 +38,8 @@ def stream_tender_capacity(
     def apply_batch(files: DataFrame, batch: int) -> None:
         files = spread(files)
         checked = checkpoint(derive(classify_files(files), {"digest": CONTENT_DIGEST}).drop("content"))
-        run_together(
-            spark, [lambda: add_new_files(files, checked, batch), lambda: job.quarantine("tender_files", checked, batch)]
-        )
+        with alongside(spark, lambda: job.quarantine("tender_files", checked, batch)):
+            add_new_files(files, checked, batch)
 
     job.run(job.feed("tender_files"), apply_batch)
     return capacity.read()

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 NUMBERS = [None, nan, inf, -inf, 0.0, -3.5]
 NUMBER_TEXTS = [None, "", "-", "NaN", "Infinity", "49,98", " 12.5 ", "+1e2", "1e999", "1d", "0x1p3", "7\n"]
-SHIFTS = [timedelta(microseconds=1), timedelta(seconds=0.5), timedelta(minutes=7), timedelta(days=-40), timedelta(days=95)]
+SHIFTS = [timedelta(microseconds=1), timedelta(seconds=0.5), timedelta(minutes=7), timedelta(-40), timedelta(95)]
 SLASH_TIMES = [None, "", "31/31/2022 0:00", " 1/2/2022 0:00", "1/2/2022 24:00", "1/2/22 0:00", "30/2/2022 1:00"]
 ISO_TIMES = [
     None,

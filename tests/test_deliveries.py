@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridseries import cli
+from gridseries.functions.response import AUCTIONED_SERVICES
 from gridseries.jobs import all_jobs
 from gridseries.operators.columns import SchemaError
 from gridseries.plans.datasets.alignment import aligned_all_sources, aligned_model_inputs
@@ -45,7 +46,7 @@ def test_ingest_quarantines_responses_and_records(spark, awkward_dir, tmp_path):
 
 def test_each_service_gets_a_table(spark, medium_dir, tmp_path):
     auction_feed_by_service(spark, medium_dir, tmp_path)
-    assert folders_in(tmp_path / "auction_records") == [f"service=D{name}" for name in ("CH", "CL", "MH", "ML", "RH", "RL")]
+    assert folders_in(tmp_path / "auction_records") == sorted(f"service={name}" for name in AUCTIONED_SERVICES)
     assert len(pq.read_table(tmp_path / "quarantine/auction_responses")) > 0
 
 

@@ -54,5 +54,5 @@ def test_distinct_winners(spark, awkward_dir):
     for row in rows:
         group = groups[row.service, row.start_month]
         assert row.contracts == len(group)
-        for estimate, exact in ((row.units, group["unit_name"].nunique()), (row.companies, group["company_name"].nunique())):
+        for estimate, exact in zip((row.units, row.companies), group[["unit_name", "company_name"]].nunique()):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)

@@ -15,7 +15,7 @@ from tests.helpers import at, evaluate
 
 @pytest.mark.parametrize(
     "value",
-    ["it's \\ ${java.version} 100\\%\n", 0.1, -3, True, None, date(2022, 3, 27), at("2022-03-27 01:30"), [0.1, -2e-300]],
+    ["it's \\ ${java.version} 100\\%\n", 0.1, -3, True, None, date(2022, 3, 7), at("2022-03-27 01:30"), [0.1, -2e-300]],
 )
 def test_literals_keep_their_value(spark, value):
     assert spark.range(1).selectExpr(f"{literal(value)} AS {quote('odd `name`.')}").first()[0] == value
@@ -43,13 +43,15 @@ def test_slash_times_follow_their_order_and_survive_clock_changes(spark):
 def test_iso_offsets_are_dropped_or_applied(spark):
     texts = ["2022-07-01T12:00:00.000+01:00", "2022-07-01T12:00:00Z", "2022-10-30T01:30:00", "2022-03-27T01:30:00", "x"]
     wall = evaluate(spark, times.parse_iso_time("x", fraction=True, offset=True), texts, "string")
-    utc = evaluate(spark, times.parse_iso_time_to_utc("x", "Europe/London"), [*texts, texts[1][:-1] + "+99:00"], "string")
-    assert wall == [at("2022-07-01 12:00"), at("2022-07-01 12:00"), at("2022-10-30 01:30"), at("2022-03-27 01:30"), None]
+    texts.append("2022-07-01T12:00:00+99:00")
+    utc = evaluate(spark, times.parse_iso_time_to_utc("x", "Europe/London"), texts, "string")
+    assert wall == [*[at("2022-07-01 12:00")] * 2, at("2022-10-30 01:30"), at("2022-03-27 01:30"), None]
     assert utc == [at("2022-07-01 11:00"), wall[1], at("2022-10-30 00:30"), at("2022-03-27 01:30"), None, None]
 
 
 def test_report_dates_are_day_first_or_spreadsheet_numbers(spark):
-    parsed = evaluate(spark, times.parse_report_date("x"), ["01/10/2021", "44470", "31/02/2021", "4447", "TBC"], "string")
+    texts = ["01/10/2021", "44470", "31/02/2021", "4447", "TBC"]
+    parsed = evaluate(spark, times.parse_report_date("x"), texts, "string")
     assert parsed == [date(2021, 10, 1), date(2021, 10, 1), None, None, None]
 
 
@@ -106,7 +108,8 @@ def test_a_period_ends_at_midnight_unless_its_whole_day_is_asked_for(spark):
     period = [(at("2022-08-05"), at("2022-08-31"))]
     values = [at("2022-08-31 00:00"), at("2022-08-31 00:30"), at("2022-09-01 00:00"), None]
     assert evaluate(spark, calendar.in_periods("x", period), values, "timestamp_ntz") == [1, 0, 0, 0]
-    assert evaluate(spark, calendar.in_periods("x", period, whole_end_day=True), values, "timestamp_ntz") == [1, 1, 0, 0]
+    stretched = calendar.in_periods("x", period, whole_end_day=True)
+    assert evaluate(spark, stretched, values, "timestamp_ntz") == [1, 1, 0, 0]
 
 
 def test_positional_block_counters_start_an_hour_late(spark):
@@ -119,7 +122,8 @@ def test_positional_block_counters_start_an_hour_late(spark):
 def test_statistics_agree_with_pandas(spark, values):
     rows = small_table(spark, [(value,) for value in values], "x double")
     actual = [math.nan if value is None else value for value in rows.agg(*named(statistics.describe("x"))).first()]
-    assert actual == pytest.approx(pd.Series(values, dtype=float).agg(list(statistics.STATISTICS)).tolist(), nan_ok=True)
+    expected = pd.Series(values, dtype=float).agg(list(statistics.STATISTICS))
+    assert actual == pytest.approx(expected.tolist(), nan_ok=True)
 
 
 def test_regression_scores(spark):

@@ -12,6 +12,7 @@ from gridseries.sources.output import small_table
 from tests.helpers import at, rows_of
 
 START = at("2022-10-29")
+BOUNDS = ("opens", "closes")
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_steps_keep_the_offset_of_their_start(table, intervals):
     for unit, opens, closes, mw in intervals:
         for step in range((closes - opens) // HOUR + 1):
             expected[unit, opens + step * HOUR] += mw
-    totals = totals_at_steps(table, ["unit"], ("opens", "closes"), HOUR, {"mw": "mw"})
+    totals = totals_at_steps(table, ["unit"], BOUNDS, HOUR, {"mw": "mw"})
     assert rows_of(totals) == sorted((*key, mw) for key, mw in expected.items())
 
 
@@ -58,7 +59,7 @@ def test_instants_meet_the_intervals_that_hold_them(spark, table, intervals, inc
         return sum(mw for _, _, closes, mw in own if time < closes or (include_end and time == closes)) or None
 
     instants = small_table(spark, points, "unit string, ts timestamp_ntz")
-    joined = join_active_totals(instants, "ts", table, ["unit"], ("opens", "closes"), {"mw": "mw"}, include_end=include_end)
+    joined = join_active_totals(instants, "ts", table, ["unit"], BOUNDS, {"mw": "mw"}, include_end=include_end)
     assert rows_of(joined) == [(*point, total(*point)) for point in points]
 
 
@@ -70,4 +71,5 @@ def test_periods_merge_across_blocks(table, intervals, block):
             period[unit] = opens
         reach[unit] = max(closes, reach.get(unit, closes))
         expected.append((unit, opens, closes, mw, period[unit]))
-    assert rows_of(label_periods(table.where("opens <= closes"), Series(("unit",), "opens", block), "closes")) == expected
+    labelled = label_periods(table.where("opens <= closes"), Series(("unit",), "opens", block), "closes")
+    assert rows_of(labelled) == expected

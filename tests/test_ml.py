@@ -25,7 +25,8 @@ from tests.helpers import frame_of, rows_of
 
 
 def examples_of(spark, x: np.ndarray, y: np.ndarray, partitions: int = 2) -> Examples:
-    rows = small_table(spark, zip(range(len(y)), x.tolist(), y.tolist()), "id long, features array<double>, label double")
+    schema = "id long, features array<double>, label double"
+    rows = small_table(spark, zip(range(len(y)), x.tolist(), y.tolist()), schema)
     return Examples(rows.repartition(partitions), ["id"], [f"x{index}" for index in range(x.shape[1])])
 
 
@@ -56,7 +57,8 @@ def test_any_number_of_groups_get_their_own_model(spark):
         "id", f"id % {groups} AS site", f"array(double(id div {groups})) AS features", "features[0] * site AS label"
     )
     unseen = spark.range(groups + 1).selectExpr("id", "id AS site", "array(10D) AS features")
-    scored = score_by_group(Examples(known, ["id"], ["x"]), Examples(unseen, ["id"], ["x"]), "site", linear.least_squares)
+    known, unseen = (Examples(rows, ["id"], ["x"]) for rows in (known, unseen))
+    scored = score_by_group(known, unseen, "site", linear.least_squares)
     expected = [(site, 3, pytest.approx(10 * site)) for site in range(groups)]
     assert rows_of(scored.select("site", "fit_rows", "prediction")) == [*expected, (groups, 0, None)]
 
@@ -164,4 +166,5 @@ def test_what_was_learned_can_be_loaded_again(spark, planted, tmp_path):
     forest = Forest(trees=2, max_depth=2).fit(examples)
     assert not saving.is_saved(spark, tmp_path / "trees")
     saving.save_model(spark, tmp_path / "trees", forest)
-    assert rows_of(saving.load_model(spark, tmp_path / "trees").score(examples.rows)) == rows_of(forest.score(examples.rows))
+    loaded = saving.load_model(spark, tmp_path / "trees")
+    assert rows_of(loaded.score(examples.rows)) == rows_of(forest.score(examples.rows))

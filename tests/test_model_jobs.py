@@ -184,7 +184,8 @@ def test_imputation_recovers_hidden_weather(spark, medium_dir, tmp_path):
     readings.reset_index().to_parquet(tmp_path / "site_readings.parquet")
 
     cells = frame_of(impute_iterative(spark, tmp_path))
-    assert np.isfinite(cells["filled"]).all() and (cells["filled"] == cells["observed"])[cells["observed"].notna()].all()
+    assert np.isfinite(cells["filled"]).all()
+    assert (cells["filled"] == cells["observed"])[cells["observed"].notna()].all()
     errors = (cells.pivot(index="reading_id", columns="measure", values="filled") - truth.where(hidden)).abs().mean()
     related = truth.columns[(truth.corr().abs() > 0.9).sum() > 1]
     assert len(related) and (errors[related] <= (truth.where(hidden) - truth.mean()).abs().mean()[related] / 2).all()
@@ -252,7 +253,8 @@ def test_the_backtest_learns_only_from_the_past(run, table):
     for fold in range(1, 7):
         fit, test = period < fold, period == fold
         errors = np.abs(ridge_predictions(table.x[fit], table.y[fit], table.x) - table.y)
-        expected.append([fold, fit.sum(), test.sum(), errors[fit].mean(), errors[test].mean(), np.mean(errors[test] ** 2) ** 0.5])
+        rmse = np.mean(errors[test] ** 2) ** 0.5
+        expected.append([fold, fit.sum(), test.sum(), errors[fit].mean(), errors[test].mean(), rmse])
     scores = run("time_ordered_backtest", ["fold"])
     assert scores.pop("first_ts").tolist() == table.keys["ts"].groupby(period).min()[1:].tolist()
     assert_allclose(scores, expected, atol=1e-7)
@@ -270,12 +272,13 @@ def test_the_learning_curve_grows_backwards_in_time(run, table):
 
 def test_feature_groups_are_left_out_in_turn(run, table):
     scores, cut = run("feature_group_importance").set_index("left_out"), len(table.y) * 7 // 10
-    sizes = {"none": 200, "weather": 183, "calendar": 180, "regime": 199, "auction": 172, "frequency": 66, "history": 92}
+    sizes = dict(none=200, weather=183, calendar=180, regime=199, auction=172, frequency=66, history=92)
     assert scores["features"].to_dict() == sizes
     for group, pattern in (("none", "^$"), ("auction", "^clear"), ("frequency", "^(?:f|delta|disp|efa)_")):
         x = table.x.loc[:, ~table.x.columns.str.contains(pattern)]
         error = np.abs(ridge_predictions(x[:cut], table.y[:cut], x[cut:]) - table.y[cut:]).mean()
-        assert_allclose(scores.loc[group, ["test_mae", "mae_increase"]], [error, error - scores["test_mae"]["none"]], atol=1e-7)
+        increase = error - scores["test_mae"]["none"]
+        assert_allclose(scores.loc[group, ["test_mae", "mae_increase"]], [error, increase], atol=1e-7)
 
 
 def test_residual_profile(run, table):
@@ -286,11 +289,20 @@ def test_residual_profile(run, table):
     assert_allclose(run("residual_profile", ["in_dx", "prediction_bin"]), expected, atol=1e-7)
 
 
+def test_feature_contributions(run, table):
+    ranked = run("feature_contributions", ["feature_rank"])
+    terms = standardized(table.x[ranked["feature"]]) * ranked["weight"].to_numpy()
+    assert ranked["mean_contribution"].is_monotonic_decreasing
+    assert_allclose(terms.sum(axis=1) + table.y.mean(), ridge_predictions(table.x, table.y, table.x), atol=1e-7)
+    assert_allclose(ranked["mean_contribution"], np.abs(terms).mean(axis=0), atol=1e-9)
+
+
 def test_cooks_distance(run, table):
     basis, _ = np.linalg.qr(np.column_stack([standardized(table.x[HISTORY_INPUTS]), np.ones(len(table.y))]))
     leverage, residual = np.square(basis).sum(axis=1), table.y - basis @ (basis.T @ table.y)
     distance = residual**2 * leverage / (10 * (residual @ residual) / (len(residual) - 10) * (1 - leverage) ** 2)
-    assert_allclose(run("cooks_distance", KEY).drop(columns=KEY), np.column_stack([residual, leverage, distance]), atol=1e-9)
+    expected = np.column_stack([residual, leverage, distance])
+    assert_allclose(run("cooks_distance", KEY).drop(columns=KEY), expected, atol=1e-9)
 
 
 def test_boosted_trees_beat_the_line(run, table, is_fit, output):

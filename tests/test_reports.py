@@ -17,14 +17,15 @@ from tests.plain_reports import DECIMAL, read_file, read_tenders
 
 # These files, including the damaged ones, are made up for the tests.
 _HEADER = 'Comments ,"Tendered Unit \n(BMU/Unit ID)",Status,Start Date,"Say ""hi""",Only here\r\n'
-_RECORDS = '" a, ""b"" \\\r\nc ",KELDWB-1,Accepted,1/7/2022,"NA"\n\n\r\n,,,\r\n"' + "long ," * 50_000 + '",KELDWB-1,Rejected'
+_RECORDS = '" a, ""b"" \\\r\nc ",KELDWB-1,Accepted,1/7/2022,"NA"\n\n\r\n,,,\r\n'
+_LONG_RECORD = '"' + "long ," * 50_000 + '",KELDWB-1,Rejected'
 ODD_FILES = {
-    "100% mixed é.csv": (_HEADER + _RECORDS).encode(),
+    "100% mixed é.csv": (_HEADER + _RECORDS + _LONG_RECORD).encode(),
     "big endian.csv": "\ufeffStart Date\tStatus\n44470\t\U0001f50b, \n".encode("utf-16-be"),
     "half a pair.csv": "\ufeffStatus\n".encode("utf-16-le") + b"\x00\xd8a\x00",
     "odd length.csv": "\ufeffStatus\n".encode("utf-16-le") + b"a",
     "mark only.csv": b"\xef\xbb\xbf",
-    "header only.csv": b"\nNever filled\n",
+    "header only.csv": b"\nNever filled,,STATUS,${odd}\n",
 }
 
 
@@ -64,8 +65,9 @@ def test_a_units_tenders_are_written_apart_with_every_column(spark, folder, file
         return Counter(frozenset(item for item in record.items() if item[1] is not None) for record in records)
 
     every = [record for file in files.to_pylist() for record in read_file(file["file_name"], file["content"])[2]]
+    of_unit = [record for record in every if record.get(TEXT_HEADINGS["unit_name"]) == "KELDWB-1"]
     for status in ("Accepted", "Rejected"):
-        expected = [row for row in every if (row.get("Status"), row.get(TEXT_HEADINGS["unit_name"])) == (status, "KELDWB-1")]
+        expected = [record for record in of_unit if record.get("Status") == status]
         assert filled(written_records(tmp_path / f"{status.lower()}_tenders")) == filled(expected)
 
 
@@ -76,7 +78,8 @@ def test_the_audit_describes_every_file(spark, folder, files):
         dated = sum(record.get("Start Date") is not None for record in records)
         sizes = [None] * 4 if header is None else [len(header), len(records), dated, len(used - set(header))]
         first = pc.min(files.filter(pc.field("content") == file["content"])["file_id"]).as_py()
-        expected.append((file["file_id"], file["file_name"], outcome, *sizes, None if first == file["file_id"] else first))
+        copy_of = None if first == file["file_id"] else first
+        expected.append((file["file_id"], file["file_name"], outcome, *sizes, copy_of))
     assert rows_of(reports.tender_file_audit(spark, folder)) == sorted(expected)
 
 
@@ -111,7 +114,11 @@ def test_a_stopped_tabulation_resumes_to_the_same_tables(spark, folder, files, t
     result = tabulation.contract_tabulation_run(spark, folder, tmp_path)
 
     tenders = read_tenders(files)
-    tables = {"ledger": "contract_ledger", "service_counts": "daily_service_counts", "active_capacity": "daily_active_capacity"}
+    tables = {
+        "ledger": "contract_ledger",
+        "service_counts": "daily_service_counts",
+        "active_capacity": "daily_active_capacity",
+    }
     for table, statement in tables.items():
         assert_same(pq.read_table(tmp_path / table), stated(folder, statement, tender_bids=tenders))
     counts = pq.read_table(tmp_path / "service_counts").to_pandas()
@@ -124,7 +131,7 @@ def test_reports_can_come_from_a_plain_folder(spark, tmp_path):
     (tmp_path / "tender_files").mkdir()
     for name, content in ODD_FILES.items():
         (tmp_path / "tender_files" / name).write_bytes(content)
-    records = file_records(read_folder(spark, tmp_path / "tender_files"), {"start": "Start Date"}).where("start IS NOT NULL")
+    records = file_records(read_folder(spark, tmp_path / "tender_files"), {"start": "Start Date"})
     expected = [("100% mixed é.csv", "1/7/2022"), ("big endian.csv", "44470")]
-    assert rows_of(records.select("file_name", "start")) == expected
+    assert rows_of(records.select("file_name", "start").dropna()) == expected
     assert rows_of(reports.tender_reports_combine(spark, tmp_path).select("file_name", "start_date")) == expected

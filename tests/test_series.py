@@ -83,7 +83,8 @@ def test_row_history_spans_gaps(table, frame, series):
 def test_clock_history_stops_at_gaps(table, frame, series):
     actual = frame_of(with_clock_history(table, series, ["dense"]), ["key", "ts"])
     expected = pd.concat(
-        expected_history(rows.set_index("ts")["dense"].asfreq("30min")).loc[rows["ts"]] for _, rows in frame.groupby("key")
+        expected_history(rows.set_index("ts")["dense"].asfreq("30min")).loc[rows["ts"]]
+        for _, rows in frame.groupby("key")
     )
     assert expected["dense_sum_24h"].notna().any()
     np.testing.assert_allclose(np.stack(actual["history"]), expected, atol=1e-12)

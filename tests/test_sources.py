@@ -9,6 +9,7 @@ from gridseries.operators.columns import SchemaError
 from gridseries.plans.markets.acceptances import load_acceptances
 from gridseries.sources.feeds import conform, read_feed
 from gridseries.sources.files import SharedPath
+from gridseries.sources.holidays import read_holidays
 from gridseries.sources.output import Output, small_table
 from gridseries.sources.responses import response_records
 from gridseries.sources.scratch import checkpoint_root, scratch_folder
@@ -40,6 +41,12 @@ def test_a_feed_can_be_csv_with_an_index_column(spark, tmp_path):
         read_feed(spark, tmp_path, "dc_awards")
 
 
+def test_bank_holidays_stand_in_for_an_absent_feed(spark, tmp_path):
+    days = rows_of(read_holidays(spark, tmp_path).where("year(holiday_date) = 2021").select("holiday_date"))
+    expected = ["01-01", "04-02", "04-05", "05-03", "05-31", "08-30", "12-27", "12-28"]
+    assert [f"{day:%m-%d}" for (day,) in days] == expected
+
+
 def test_acceptances_take_their_types_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('unit,accepted_at,mw\n"A, ""1""\nB",2022-03-27 01:30:00,5\n')
     (tmp_path / "b.csv").write_text("unit,accepted_at,mw\nC,,2.5\n")
@@ -72,7 +79,8 @@ def test_every_unusable_response_gets_a_reason(spark):
 def test_a_split_table_replaces_all_earlier_parts(spark, tmp_path):
     output, schema = Output(spark, tmp_path), "dataset string, x int"
     output.table("rows", small_table(spark, [("train", 1), ("test", 2)], schema), split_by="dataset")
-    assert rows_of(output.table("rows", small_table(spark, [("train", 3)], schema), split_by="dataset")) == [("train", 3)]
+    replaced = output.table("rows", small_table(spark, [("train", 3)], schema), split_by="dataset")
+    assert rows_of(replaced) == [("train", 3)]
     assert output.table("rows", small_table(spark, [], schema), split_by="dataset").columns == ["dataset", "x"]
 
 
@@ -118,6 +126,14 @@ def test_a_change_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path,
     assert StoredTable(spark, tmp_path).read().count() == 2
 
 
+def test_appends_do_not_pile_up_small_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridseries.sources.stored_table.MAX_FOLDERS", 2)
+    table = StoredTable(spark, tmp_path, "0")
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 1
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path, "0"), StoredTable(spark, tmp_path, "0")
     first.append(spark.range(1))

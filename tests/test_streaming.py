@@ -82,7 +82,8 @@ def test_copies_of_a_report_count_once_across_batches(spark, awkward_dir, tmp_pa
 
 def test_a_late_sample_joins_events_across_partitions(spark, tmp_path):
     def events_after(*times):
-        deliver(tmp_path, "freq_samples", pa.Table.from_pylist([{"area_id": 1, "dtm": time, "f": 49.5} for time in times]))
+        samples = [{"area_id": 1, "dtm": time, "f": 49.5} for time in times]
+        deliver(tmp_path, "freq_samples", pa.Table.from_pylist(samples))
         options = StreamOptions(partition_days=1)
         return rows_of(frequency.stream_frequency_events(spark, tmp_path, tmp_path / "out", options=options))
 
