@@ -17,7 +17,7 @@ FEATURES_AND_LABEL = f"concat({FEATURES}, array({LABEL}))"
 SEED = 123
 
 # Trees run a job per level. Fewer rows per task and scheduling dominates; more and memory does.
-_MIN_ROWS_PER_TASK = 16_000
+_MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
@@ -64,13 +64,14 @@ class Examples:
         """The examples that meet a condition."""
         return Examples(self.rows.where(condition), self.key, self.names, moments)
 
-    def arranged(self) -> "Examples":
+    def arranged(self, concurrent_fits: int = 1) -> "Examples":
         """Store the rows in an order and layout set by their keys.
 
-        MLlib samples by position, so this is what makes its fits repeatable.
+        MLlib samples by position, so this is what makes its fits repeatable. The number of
+        partitions leaves each of the ``concurrent_fits`` its share of the cores.
         """
         count = self.rows.count()
-        busy_cores = min(math.ceil(count / _MIN_ROWS_PER_TASK), parallelism(self.rows))
+        busy_cores = min(math.ceil(count / _MIN_ROWS_PER_TASK), parallelism(self.rows) // concurrent_fits)
         tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK), 1)
         rows = checkpoint(self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key))
         return Examples(rows, self.key, self.names, self._moments)

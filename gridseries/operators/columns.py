@@ -1,10 +1,9 @@
 """Choosing, naming, filling and stacking columns."""
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import starmap
+from itertools import chain, count, starmap
 
 from pyspark.sql import DataFrame
 
@@ -73,14 +72,23 @@ def safe_name(text: str) -> str:
     return f"regexp_replace({text}, {literal(UNSAFE_NAME_CHARACTERS)}, '')"
 
 
+def distinct_safe_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Apply :func:`safe_name` to column names, numbering those that would otherwise be equal.
+
+    Spark's column names ignore case, and so does this.
+    """
+    taken, distinct = {name.lower() for name in reserved}, []
+    for name in names:
+        stem = re.sub(UNSAFE_NAME_CHARACTERS, "", name) or "unnamed"
+        candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        distinct.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
+        taken.add(distinct[-1].lower())
+    return distinct
+
+
 def sanitize_names(df: DataFrame) -> DataFrame:
-    """Apply :func:`safe_name` to the column names; fail if one vanishes or two become equal."""
-    names = [re.sub(UNSAFE_NAME_CHARACTERS, "", name) for name in df.columns]
-    uses = Counter(name.lower() for name in names)
-    clashing = [old for old, new in zip(df.columns, names) if not new or uses[new.lower()] > 1]
-    if clashing:
-        raise SchemaError(f"these columns have no safe name of their own: {clashing}")
-    return df.toDF(*names)
+    """Give every column a safe name of its own."""
+    return df.toDF(*distinct_safe_names(df.columns))
 
 
 def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -63,6 +63,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by the keys into at least one partition per core.
+
+    Spark merges partitions that are small in bytes, which leaves cores idle when each row is
+    about to cost much work or to stand for many rows.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return df.repartition(max(configured, parallelism(df)), *map(quote, keys))
+
+
 def parallelism(df: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism

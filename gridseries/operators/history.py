@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gridseries.functions.slots import HALF_HOUR, slot_of
 from gridseries.functions.sql import array_of, named, quote, struct_of
 from gridseries.operators.columns import derive, project, stack_by_name
-from gridseries.operators.groups import partition_by, tail_rows
+from gridseries.operators.groups import partition_by, spread_keys, tail_rows
 from gridseries.operators.series import BLOCK, Series
 
 # Lags and trailing frames in half-hours, by the suffix of their features.
@@ -27,6 +27,7 @@ LONGEST_FRAME = max(length for length, _ in FRAMES.values())
 WARM_UP_ROWS = LONGEST_FRAME - 1
 
 _SPAN = math.gcd(*(length for length, _ in FRAMES.values()))
+_COMBINERS = {"sum": "a + b", "max": "greatest(a, b)", "min": "least(a, b)"}
 
 
 def history_names(inputs: Sequence[str]) -> list[str]:
@@ -55,7 +56,8 @@ def with_row_history(
     earlier = [project(rows, place, values | {BLOCK: str(block)}) for block, rows in enumerate(warm_up, -len(warm_up))]
     lead_in = _lead_in(stack_by_name([*earlier, project(blocked, [*place, "_row0", BLOCK], {})]), series)
     order = f"{partition_by(series.block_keys)} ORDER BY {quote(series.time)}, _place"
-    featured = _with_features(stack_by_name([blocked, lead_in]), df.columns, order, "ROWS")
+    rows = spread_keys(stack_by_name([blocked, lead_in]), series.block_keys)
+    featured = _with_features(rows, df.columns, order, "ROWS")
     return featured.where(f"{quote(series.time)} IS NOT NULL")
 
 
@@ -67,7 +69,7 @@ def with_clock_history(df: DataFrame, series: Series, inputs: Sequence[str]) ->
     block_slots = max(series.block // HALF_HOUR, 1)
     slotted = derive(df, {"_row0": array_of(inputs), "_slot": slot_of(quote(series.time), HALF_HOUR)})
     reached = f"sequence(_slot div {block_slots}, (_slot + {WARM_UP_ROWS}) div {block_slots})"
-    copies = derive(slotted, {BLOCK: f"explode({reached})"})
+    copies = spread_keys(derive(slotted, {BLOCK: f"explode({reached})"}), series.block_keys)
     order = f"{partition_by(series.block_keys)} ORDER BY _slot"
     featured = _with_features(copies, [*df.columns, BLOCK, "_slot"], order, "RANGE")
     return featured.where(f"{BLOCK} = _slot div {block_slots}").drop(BLOCK, "_slot")
@@ -104,47 +106,46 @@ def _with_features(rows: DataFrame, keep: Sequence[str], order: str, unit: str)
         | {f"_lag{back}": f"first(_row0) {frame(back, back)}" for back in LAGS.values()}
         | {f"_count{length}": f"count(*) {frame(length - 1)}" for length, _ in FRAMES.values()},
     )
-    span = ", ".join(
-        f"{_for_each_input(_combine(statistic, [f'_row{back}[i]' for back in range(_SPAN)]))} AS {statistic}"
-        for statistic in ("sum", "max", "min")
-    )
+    last_rows = [f"_row{back}" for back in range(_SPAN)]
+    span = ", ".join(f"{_combine(statistic, last_rows)} AS {statistic}" for statistic in _COMBINERS)
     spans = derive(
         derive(recent, {"_span0": f"struct({span})"}),
         {f"_span{back}": f"lag(_span0, {back}) OVER ({order})" for back in range(_SPAN, LONGEST_FRAME, _SPAN)},
     )
-    frames = derive(spans, {name: _for_each_input(value) for name, value in _frame_totals().items()})
-    features = array_of(feature for _, feature in sorted(_features().items()))
-    history = f"flatten({_for_each_input(features)})"
-    return project(frames, keep, {"frame_rows": f"int(_count{LONGEST_FRAME})", "history": history})
+    unknown = "array_repeat(double(NULL), size(_row0))"
+    arrays = {f"_{suffix}": f"coalesce({value}, {unknown})" for suffix, value in sorted(_features().items())}
+    by_feature = derive(derive(spans, _frame_totals()), arrays)
+    of_one_input = array_of(f"one.{name}" for name in arrays)
+    history = f"flatten(transform(arrays_zip({', '.join(arrays)}), one -> {of_one_input}))"
+    return project(by_feature, keep, {"frame_rows": f"int(_count{LONGEST_FRAME})", "history": history})
 
 
 def _frame_totals() -> dict[str, str]:
-    """The sum and extremes of input ``i`` over each frame, from its spans; null if it lacks rows."""
+    """The inputs' sums and extremes over each frame, from its spans; null if it lacks rows."""
     totals = {}
     for length, statistics in FRAMES.values():
-        for statistic in (name for name in statistics if name != "avg"):
-            spans = [f"_span{back}.{statistic}[i]" for back in range(0, length, _SPAN)]
+        for statistic in (name for name in statistics if name in _COMBINERS):
+            spans = [f"_span{back}.{statistic}" for back in range(0, length, _SPAN)]
             totals[f"_{statistic}{length}"] = f"if(_count{length} = {length}, {_combine(statistic, spans)}, NULL)"
     return totals
 
 
 def _features() -> dict[str, str]:
-    """The features of input ``i``, whose current ``value`` is given, by suffix."""
-    features = {f"lag_{suffix}": f"_lag{back}[i]" for suffix, back in LAGS.items()}
+    """Each feature by its suffix, as an array with one value per input."""
+    features = {f"lag_{suffix}": f"_lag{back}" for suffix, back in LAGS.items()}
     for suffix, (length, statistics) in FRAMES.items():
-        total = f"_sum{length}[i]"
+        total = f"_sum{length}"
+        rolled = {"sum": total, "avg": f"transform({total}, a -> a / {length})"}
         # A null value makes the sum null by itself, but the extremes would skip it.
-        rolled = {name: f"if({total} IS NULL, NULL, _{name}{length}[i])" for name in ("max", "min")}
-        rolled |= {"sum": total, "avg": f"{total} / {length}"}
+        for extreme in ("max", "min"):
+            rolled[extreme] = f"zip_with({total}, _{extreme}{length}, (a, b) -> if(a IS NULL, NULL, b))"
         features |= {f"{statistic}_{suffix}": rolled[statistic] for statistic in statistics}
-    return features | {f"diff{back}": f"value - _lag{back}[i]" for back in LAGS.values()}
-
-
-def _for_each_input(expression: str) -> str:
-    return f"transform(_row0, (value, i) -> {expression})"
+    return features | {f"diff{back}": f"zip_with(_row0, _lag{back}, (a, b) -> a - b)" for back in LAGS.values()}
 
 
-def _combine(statistic: str, parts: Sequence[str]) -> str:
-    if statistic == "sum" or len(parts) == 1:
-        return f"({' + '.join(parts)})"
-    return f"{'greatest' if statistic == 'max' else 'least'}({', '.join(parts)})"
+def _combine(statistic: str, arrays: Sequence[str]) -> str:
+    """Combine arrays element by element, pairwise to keep the expression shallow."""
+    if len(arrays) == 1:
+        return arrays[0]
+    halves = (_combine(statistic, half) for half in (arrays[: len(arrays) // 2], arrays[len(arrays) // 2 :]))
+    return f"zip_with({', '.join(halves)}, (a, b) -> {_COMBINERS[statistic]})"

@@ -10,7 +10,7 @@ from gridseries.functions.slots import DAY, MICROSECOND, slot_of, slot_start, st
 from gridseries.functions.sql import named, quote
 from gridseries.operators.columns import derive, project
 from gridseries.operators.grids import expand_slots
-from gridseries.operators.groups import parallelism, partition_by
+from gridseries.operators.groups import partition_by, spread_keys
 from gridseries.operators.series import BEFORE, SO_FAR, Series
 
 SLOTS_PER_SWEEP = 2048
@@ -45,8 +45,7 @@ def active_segments(
     changes = edges.groupBy(*keys, "_sweep", "first_slot").agg(
         *named({"_active": "sum(_sign)"} | {name: f"sum(_sign * {quote(name)})" for name in measures})
     )
-    # Few segments can stand for many slots, so their small size must not shrink the task count.
-    changes = changes.repartition(parallelism(changes), *keys, "_sweep")
+    changes = spread_keys(changes, [*keys, "_sweep"])
     order = f"{partition_by([*keys, '_sweep'])} ORDER BY first_slot"
     # Rounding clears the trace that adding and removing a fraction leaves behind.
     totals = {

@@ -17,6 +17,7 @@ from gridseries.sources.csv_files import (
     file_records,
     parse_files,
     place_of,
+    typed_records,
 )
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output
@@ -90,6 +91,11 @@ def tender_reports_combine(spark: SparkSession, data_dir: str, output_dir: str |
     return tenders
 
 
+def tender_reports_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack all reports by heading with every column, typed by inference, for questions beyond the ledger."""
+    return typed_records(read_reports(spark, data_dir))
+
+
 def unit_tenders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unit: str = "KELDWB-1"
 ) -> DataFrame:

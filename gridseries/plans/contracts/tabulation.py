@@ -86,7 +86,7 @@ def contract_tabulation_run(spark: SparkSession, data_dir: str, output_dir: str
     """Tabulate contracts from report files and awards into tenders, ledger, counts and capacity.
 
     A restart reuses the tables that were finished from the same inputs. Returns daily capacity
-    beside that day's contract counts.
+    beside the firm-response contracts at that midnight and the other contracts counted that day.
     """
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
     inputs = feed_fingerprint(spark, data_dir, "tender_files", "dc_awards")
@@ -101,7 +101,10 @@ def contract_tabulation_run(spark: SparkSession, data_dir: str, output_dir: str
         ],
     )
     awards = " + ".join(f"coalesce({name}, 0)" for name in _SERVICE_COUNTS if name != "ffr")
-    per_day = {"ffr_contracts": "sum(ffr)", "award_instants": f"sum({awards})"}
+    per_day = {
+        "ffr_contracts": "sum(ffr) FILTER (WHERE ts = cast(calendar_date AS timestamp_ntz))",
+        "award_instants": f"sum({awards})",
+    }
     daily = derive(counts, {"calendar_date": "date(ts)"}).groupBy("calendar_date").agg(*named(per_day))
     return fill_missing(capacity.join(daily, "calendar_date", "left"), per_day)
 

@@ -1,7 +1,5 @@
 """Metered output of power stations, fetched in overlapping daily batches."""
 
-from collections import Counter
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from gridseries.functions.slots import DAY, slot_of
 from gridseries.functions.sql import named
 from gridseries.functions.times import parse_iso_time
 from gridseries.operators.align import pivot_sum
-from gridseries.operators.columns import SchemaError, derive, derive_once, project, safe_name
+from gridseries.operators.columns import SchemaError, derive, derive_once, distinct_safe_names, project, safe_name
 from gridseries.operators.filters import keep_between, keep_equal
 from gridseries.operators.groups import join_summary, latest_per_key
 from gridseries.session import alongside
@@ -60,12 +58,12 @@ def dense_cells(cells: DataFrame, units: DataFrame) -> DataFrame:
 def area_matrix(cells: DataFrame, area_id: int | None) -> DataFrame:
     """One area's matrix with a column per unit. Units whose safe names clash get numbered columns."""
     own = keep_equal(cells, "area_id", area_id)
-    names = project(own.select("unit_name").distinct(), ["unit_name"], {"column_name": safe_name("unit_name")})
-    units = names.orderBy("unit_name").take(MAX_MATRIX_COLUMNS + 1)
+    names = own.select("unit_name").distinct().orderBy("unit_name")
+    units = [row.unit_name for row in names.take(MAX_MATRIX_COLUMNS + 1)]
     if len(units) > MAX_MATRIX_COLUMNS:
         raise SchemaError(f"area {area_id} has over {MAX_MATRIX_COLUMNS} units; use its cells in long form")
-    headings = _distinct_names(unit.column_name or "unit" for unit in units)
-    columns = {heading: (unit.unit_name, "quantity") for heading, unit in zip(headings, units)}
+    headings = distinct_safe_names(units, reserved=["area_id", "ts"])
+    columns = {heading: (unit, "quantity") for heading, unit in zip(headings, units)}
     return pivot_sum(own, ["area_id", "ts"], "unit_name", columns) if units else own.select("area_id", "ts")
 
 
@@ -153,16 +151,3 @@ def _split_by_batch_date(generation: DataFrame, parts: int) -> list[DataFrame]:
         keep_between(generation, "batch_date", first + timedelta(start), first + timedelta(end - 1))
         for start, end in zip(cuts, cuts[1:])
     ]
-
-
-def _distinct_names(names: Iterable[str]) -> list[str]:
-    """Number repeated names; Spark's column names ignore case."""
-    taken, repeats, distinct = {"area_id", "ts"}, Counter(), []
-    for name in names:
-        candidate = name
-        while candidate.lower() in taken:
-            repeats[name] += 1
-            candidate = f"{name}_{repeats[name] + 1}"
-        taken.add(candidate.lower())
-        distinct.append(candidate)
-    return distinct

@@ -31,7 +31,7 @@ def fit_boosted_trees(
     presets = {name: preset.changed(settings or {}) for name, preset in BOOSTING_PRESETS.items()}
     output = Output(spark, output_dir)
     examples = _split_examples(data_dir, output)
-    fit_rows = examples.where(FIT_ROWS).arranged()
+    fit_rows = examples.where(FIT_ROWS).arranged(concurrent_fits=len(presets))
     models = run_together(spark, [partial(preset.fit, fit_rows) for preset in presets.values()])
     scored = one_row_per_model(checkpoint(score_all(examples.rows, dict(zip(presets, models)))), list(presets))
     compared = scored.selectExpr("model", *ACTUAL_AND_PREDICTED)

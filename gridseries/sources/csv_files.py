@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, matches
-from gridseries.functions.sql import is_one_of, literal, named
-from gridseries.operators.columns import SchemaError, derive, project, safe_name
+from gridseries.functions.sql import is_one_of, literal, named, quote
+from gridseries.operators.columns import SchemaError, derive, distinct_safe_names, project, safe_name
 
 # A header line, and quotes inside a field written twice.
 CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -95,7 +95,8 @@ def file_records(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     Columns are matched by exact heading and are null where a file lacks them. Each row is tagged
     with ``file_id``, ``file_name`` and its ``record_number``, counted from 1.
     """
-    places = f"transform({literal(list(headings.values()))}, heading -> {place_of('heading')})"
+    wanted = f"cast({literal(list(headings.values()))} AS array<string>)"
+    places = f"transform({wanted}, heading -> {place_of('heading')})"
     located = project(parse_files(files), ["file_id", "file_name", "records"], {"_places": places})
     records = _explode_records(located)
     values = {name: field_value(f"get(_record, _places[{index}])") for index, name in enumerate(headings)}
@@ -132,6 +133,16 @@ def discover_schema(files: DataFrame) -> DataFrame:
     return per_file.groupBy("heading").agg(*named(summary))
 
 
+def typed_records(files: DataFrame) -> DataFrame:
+    """Every record with every column that some file has, under safe names and with inferred types."""
+    headings = distinct_headings(files)
+    types = dict(discover_schema(files).select("heading", "inferred_type").collect())
+    tags = ["file_id", "record_number", "file_name"]
+    columns = dict(zip(distinct_safe_names(headings, reserved=tags), headings))
+    casts = {name: f"cast({quote(name)} AS {types[heading]})" for name, heading in columns.items()}
+    return project(file_records(files, columns), tags, casts)
+
+
 def place_of(heading: str) -> str:
     """The 0-based place of a heading in a parsed file's ``header``, or -1."""
     return f"int(array_position(header, {heading}) - 1)"

@@ -10,7 +10,7 @@ from gridseries.functions.slots import DAY, HALF_HOUR, HOUR, MINUTE, WEEK, slot_
 from gridseries.functions.sql import literal, named
 from gridseries.operators.columns import derive
 from gridseries.operators.grids import aggregate_buckets
-from gridseries.operators.groups import parallelism, spread
+from gridseries.operators.groups import spread, spread_keys
 from gridseries.operators.intervals import label_periods
 from gridseries.operators.series import Series
 from gridseries.plans.frequency.dispatch import with_responses
@@ -89,7 +89,7 @@ def stream_rolling_dispatch(
     def apply_batch(samples: DataFrame, batch: int) -> None:
         half_hours = aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, summary)
         # Neighbouring half-hours share most windows, so together they combine before the shuffle.
-        neighbours = half_hours.repartition(parallelism(samples), "area_id", *named({"week": slot_of("ts", WEEK)}))
+        neighbours = spread_keys(derive(half_hours, {"week": slot_of("ts", WEEK)}), ["area_id", "week"])
         lengths = derive(neighbours, {"window_hours": f"explode({literal(list(window_hours))})"})
         ends = derive(lengths, {"ahead": f"explode(sequence(1, window_hours * {HOUR // HALF_HOUR}))"})
         windows = _pool_windows(derive(ends, {"window_end": f"ts + ahead * {literal(HALF_HOUR)}"}))

@@ -21,8 +21,7 @@ def test_columns_are_dropped_by_any_part_of_their_name(spark):
 
 def test_names_are_sanitized_but_never_merged(spark):
     assert columns.sanitize_names(with_names(spark, "T_A-1", "é b.2\n")).columns == ["T_A1", "b2"]
-    with pytest.raises(SchemaError, match="a-1"):
-        columns.sanitize_names(with_names(spark, "a-1", "A.1"))
+    assert columns.sanitize_names(with_names(spark, "a-1", "A.1", "%")).columns == ["a1", "A1_2", "unnamed"]
 
 
 def test_awkward_names_can_be_filled_renamed_and_checked(spark):

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -122,9 +123,19 @@ def test_a_stopped_tabulation_resumes_to_the_same_tables(spark, folder, files, t
     for table, statement in tables.items():
         assert_same(pq.read_table(tmp_path / table), stated(folder, statement, tender_bids=tenders))
     counts = pq.read_table(tmp_path / "service_counts").to_pandas()
-    daily = counts.groupby(counts.pop("ts").dt.date).sum()
-    for day, ffr, awards in rows_of(result.select("calendar_date", "ffr_contracts", "award_instants")):
-        assert (ffr, ffr + awards) == ((daily["ffr"][day], daily.loc[day].sum()) if day in daily.index else (0, 0))
+    ffr = counts.set_index("ts")["ffr"].fillna(0)
+    others = counts.drop(columns=["ts", "ffr"]).sum(axis=1).groupby(counts["ts"].dt.date).sum()
+    for day, at_midnight, instants in rows_of(result.select("calendar_date", "ffr_contracts", "award_instants")):
+        assert (at_midnight, instants) == (ffr.get(pd.Timestamp(day), 0), others.get(day, 0))
+
+
+def test_all_columns_load_with_their_inferred_types(spark, folder, files):
+    table, tenders = reports.tender_reports_all_columns(spark, folder), read_tenders(files)
+    types = dict(table.dtypes)
+    assert types.items() >= {("FramefromweekdayHHmm", "bigint"), ("AvailabilityFeeh", "double"), ("Status", "string")}
+    assert {"Neverfilled", "STATUS_2", "unnamed"} <= types.keys()
+    loaded = table.selectExpr("file_id", "record_number", "PrimaryResponsemax05HzMW AS primary_05_mw")
+    assert_same(loaded, tenders.select(loaded.columns))
 
 
 def test_reports_can_come_from_a_plain_folder(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns just what the statement does."""
 
+from inspect import signature
+
 import pytest
 
 from gridseries.jobs import all_jobs
@@ -9,8 +11,15 @@ from tests.helpers import assert_same, stated
 JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
 
 
+@pytest.fixture(scope="module")
+def shared_output(tmp_path_factory):
+    return tmp_path_factory.mktemp("datasets")
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, awkward_dir, name):
-    expected = stated(awkward_dir, name)
+def test_job_matches_its_statement(spark, awkward_dir, shared_output, name):
+    job, expected = JOBS[name], stated(awkward_dir, name)
+    # The jobs that start from the prepared feeds share a folder, and so prepare them only once.
+    shares = job.__module__.split(".")[2] in ("datasets", "models") and "output_dir" in signature(job).parameters
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward_dir), expected)
+    assert_same(job(spark, awkward_dir, shared_output) if shares else job(spark, awkward_dir), expected)
