@@ -136,6 +136,8 @@ class Forest:
         return model.ensemble.featureImportances.toArray()
 
 
+DEFAULT_FOREST = Forest()
+
 # The two tuned presets. MLlib grows trees level by level, so the limit of 149 leaves in
 # "leafwise" becomes the greatest depth that stays within it.
 BOOSTING_PRESETS = {

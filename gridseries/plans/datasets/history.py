@@ -31,12 +31,15 @@ HISTORY_FEATURES = history_names(sorted(HISTORY_INPUTS))
 PACKED_FEATURES = {"frequency_stats": FREQUENCY_STATISTICS, "history": HISTORY_FEATURES}
 
 
-def feature_value(name: str) -> str:
+def column_of(feature: str) -> str:
+    """The column that holds a feature: its own, or one of the arrays."""
+    return next((column for column, elements in PACKED_FEATURES.items() if feature in elements), feature)
+
+
+def feature_value(feature: str) -> str:
     """The SQL for a feature, whether it is a column or an element of one of the arrays."""
-    for column, elements in PACKED_FEATURES.items():
-        if name in elements:
-            return f"{column}[{elements.index(name)}]"
-    return quote(name)
+    column = column_of(feature)
+    return quote(feature) if column == feature else f"{column}[{PACKED_FEATURES[column].index(feature)}]"
 
 
 def with_input_history(aligned: DataFrame, series: Series, warm_up: Sequence[DataFrame] = ()) -> DataFrame:

@@ -46,6 +46,9 @@ class TargetFilters:
     shutdown: tuple[datetime, datetime] = (datetime(2022, 4, 30), datetime(2022, 6, 1))
 
 
+DEFAULT_FILTERS = TargetFilters()
+
+
 @dataclass(frozen=True)
 class ModelInputs:
     """The prepared feeds, and the steps that turn them into features.
@@ -100,18 +103,22 @@ class ModelInputs:
         last = {"in_dx": in_periods("ts", DYNAMIC_PERIODS), "history": "history"}
         return project(with_calendar(rows, self.holidays), [*labels, *self.weather, "frequency_stats", *plain], last)
 
-    def training_steps(self, filters: TargetFilters = TargetFilters()) -> dict[str, DataFrame]:
-        """The train rows that are left after each step, in order."""
-        complete = self.complete(self.train)
-        history = checkpoint(self.features(with_full_history(complete), [*ROW_KEY, TARGET]))
+    def training_steps(self, filters: TargetFilters, only: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The train rows that are left after each step, in order.
+
+        ``only`` names the feature columns to compute, where not all of them are needed.
+        """
+        complete, labels = self.complete(self.train), [*ROW_KEY, TARGET]
+        featured = self.features(with_full_history(complete), labels)
+        history = checkpoint(featured if only is None else project(featured, [*labels, *only], {}))
         sigma = keep_within_sigma(history, ["site_id"], TARGET, filters.sigmas, "ts").drop("group_mean", "group_std")
         band = exclude_between(sigma, TARGET, *filters.idle_band)
         final = exclude_between(band, "ts", *filters.shutdown)
         return dict(joined=self.train, complete=complete, history=history, sigma=sigma, band=band, final=final)
 
-    def training_rows(self, filters: TargetFilters = TargetFilters()) -> DataFrame:
+    def training_rows(self, filters: TargetFilters = DEFAULT_FILTERS, only: Sequence[str] | None = None) -> DataFrame:
         """The features and the output of every half-hour that is fit to learn from."""
-        return self.training_steps(filters)["final"]
+        return self.training_steps(filters, only)["final"]
 
     def scoring_rows(self) -> DataFrame:
         """The features of every complete test half-hour that has a full history."""
@@ -124,7 +131,7 @@ def with_full_history(rows: DataFrame, warm_up: Sequence[DataFrame] = ()) -> Dat
 
 
 def training_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = TargetFilters()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = DEFAULT_FILTERS
 ) -> DataFrame:
     """Build the model-ready training table from the raw feeds.
 
@@ -133,11 +140,14 @@ def training_table(
     return _store_training_table(data_dir, Output(spark, output_dir), filters, reuse=False)
 
 
-def read_training_rows(data_dir: str, output: Output) -> DataFrame:
-    """The training table for a model job. Jobs that share an output folder build it only once."""
+def read_training_rows(data_dir: str, output: Output, needed: Sequence[str] | None = None) -> DataFrame:
+    """The training table for a model job, with at least the ``needed`` feature columns.
+
+    Jobs that share an output folder build it only once.
+    """
     if output.is_kept:
-        return _store_training_table(data_dir, output, TargetFilters(), reuse=True)
-    return ModelInputs.prepare(data_dir, output).training_rows()
+        return _store_training_table(data_dir, output, DEFAULT_FILTERS, reuse=True)
+    return ModelInputs.prepare(data_dir, output).training_rows(only=needed)
 
 
 def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -147,11 +157,11 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def training_row_funnel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = TargetFilters()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = DEFAULT_FILTERS
 ) -> DataFrame:
     """Report per battery how many rows survive each step of building the training table."""
     raw = keep_equal(read_feed(spark, data_dir, "site_readings"), "dataset", "train")
-    steps = {"raw": raw} | ModelInputs.prepare(data_dir, Output(spark, output_dir)).training_steps(filters)
+    steps = {"raw": raw} | ModelInputs.prepare(data_dir, Output(spark, output_dir)).training_steps(filters, only=())
     tallies = (project(rows, ["site_id"], {"step": literal(step), "one": "1L"}) for step, rows in steps.items())
     return pivot_sum(stack_by_name(tallies), ["site_id"], "step", {f"{step}_rows": (step, "one") for step in steps})
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.ml import linear, saving
 from gridseries.ml.examples import LABEL, PREDICTION, Examples
 from gridseries.ml.grouped import score_by_group
-from gridseries.ml.trees import BOOSTING_PRESETS, Forest
+from gridseries.ml.trees import BOOSTING_PRESETS, DEFAULT_FOREST, Forest
 from gridseries.ml.validation import one_row_per_model, score_all
 from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs, read_training_rows
 from gridseries.plans.models.features import as_examples, with_subset
@@ -40,7 +40,7 @@ def fit_boosted_trees(
 
 
 def fit_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = Forest()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = DEFAULT_FOREST
 ) -> DataFrame:
     """Fit a random forest on the fit rows and predict all training rows."""
     examples = _split_examples(data_dir, Output(spark, output_dir))

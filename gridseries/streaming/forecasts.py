@@ -22,7 +22,7 @@ from gridseries.session import LOG, run_together
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
 from gridseries.sources.stored_table import StoredTable
-from gridseries.streaming.runner import StreamJob, StreamOptions
+from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class LiveForecaster:
 
 
 def stream_forecast_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Forecast battery output with the saved Bayesian ridge as test half-hours arrive.
 

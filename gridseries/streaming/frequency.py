@@ -18,14 +18,14 @@ from gridseries.plans.frequency.features import DISPATCH_FEATURES, MODELLED_SERV
 from gridseries.plans.frequency.samples import checked_records, usable_samples
 from gridseries.session import alongside
 from gridseries.sources.scratch import checkpoint
-from gridseries.streaming.runner import StreamJob, StreamOptions
+from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 WINDOW_HOURS = (4, 12, 24)
 EVENT_GAP = 10 * MINUTE
 
 
 def stream_frequency_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Append the samples of arriving responses, dropping those that retries and overlaps repeat."""
     job = StreamJob(spark, "frequency_ingest", data_dir, output_dir, options)
@@ -49,7 +49,7 @@ def stream_frequency_dispatch(
     output_dir: str | None = None,
     *,
     battery_mw: float = BATTERY_MW,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep half-hourly frequency statistics and dispatch current; a late sample corrects its half-hour."""
     job = StreamJob(spark, "frequency_dispatch", data_dir, output_dir, options)
@@ -75,7 +75,7 @@ def stream_rolling_dispatch(
     output_dir: str | None = None,
     *,
     window_hours: Sequence[int] = WINDOW_HOURS,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep trailing figures of firm response current, for windows that end on every half-hour.
 
@@ -106,7 +106,7 @@ def stream_frequency_events(
     *,
     threshold_hz: float = KNEE_HZ,
     gap: timedelta = EVENT_GAP,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Group large deviations at most ``gap`` apart into events; a late sample can join two of them."""
     job = StreamJob(spark, "frequency_events", data_dir, output_dir, options)

@@ -14,7 +14,7 @@ from gridseries.plans.frequency.samples import usable_samples
 from gridseries.plans.markets.auctions import BLOCK_KEY, checked_results, current_blocks
 from gridseries.session import alongside, run_together
 from gridseries.sources.scratch import checkpoint
-from gridseries.streaming.runner import StreamJob, StreamOptions
+from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 _IS_AUCTIONED = is_one_of("service", AUCTIONED_SERVICES)
 _PERCENT_SUMS = {percent_column(name): f"sum({percent_column(name)})" for name in AUCTIONED_SERVICES}
@@ -22,7 +22,7 @@ _HALF_HOUR_SUMS = {"samples": "count(*)"} | _PERCENT_SUMS
 
 
 def stream_auction_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Keep the current result of every auction block; an older result never replaces a newer one."""
     job = StreamJob(spark, "auction_upsert", data_dir, output_dir, options)
@@ -38,7 +38,7 @@ def stream_auction_upsert(
 
 
 def stream_dispatch_price_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Follow market-wide dispatch and its price while samples and results arrive in any order.
 

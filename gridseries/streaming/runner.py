@@ -27,6 +27,9 @@ class StreamOptions:
     interval: str | None = None
 
 
+DEFAULT_OPTIONS = StreamOptions()
+
+
 class StreamJob:
     """The feeds, tables and progress of one stream, kept in its own part of the output folder."""
 

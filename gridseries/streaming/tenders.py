@@ -12,13 +12,13 @@ from gridseries.session import alongside
 from gridseries.sources.csv_files import classify_files
 from gridseries.sources.scratch import checkpoint
 from gridseries.sources.stored_table import StoredTable
-from gridseries.streaming.runner import StreamJob, StreamOptions
+from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 _MEASURES = {"tenders": "1"} | {name: name for name in TENDER_MW}
 
 
 def stream_tender_capacity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Add each arriving report to the daily accepted capacity, unless its bytes were seen before."""
     job = StreamJob(spark, "tender_capacity", data_dir, output_dir, options)

@@ -130,12 +130,17 @@ def test_a_stopped_tabulation_resumes_to_the_same_tables(spark, folder, files, t
 
 
 def test_all_columns_load_with_their_inferred_types(spark, folder, files):
-    table, tenders = reports.tender_reports_all_columns(spark, folder), read_tenders(files)
-    types = dict(table.dtypes)
-    assert types.items() >= {("FramefromweekdayHHmm", "bigint"), ("AvailabilityFeeh", "double"), ("Status", "string")}
-    assert {"Neverfilled", "STATUS_2", "unnamed"} <= types.keys()
-    loaded = table.selectExpr("file_id", "record_number", "PrimaryResponsemax05HzMW AS primary_05_mw")
-    assert_same(loaded, tenders.select(loaded.columns))
+    table = reports.tender_reports_all_columns(spark, folder)
+    expected = [
+        (file["file_id"], number, record.get("Status"), frame and int(frame), fee and float(fee))
+        for file in files.to_pylist()
+        for number, record in enumerate(read_file(file["file_name"], file["content"])[2], 1)
+        for frame, fee in [(record.get("Frame from \n(weekday, HHmm)"), record.get("Availability Fee (£/h)"))]
+    ]
+    some = table.select("file_id", "record_number", "Status", "FramefromweekdayHHmm", "AvailabilityFeeh")
+    assert [kind for _, kind in some.dtypes[2:]] == ["string", "bigint", "double"]
+    assert rows_of(some) == sorted(expected)
+    assert {"Neverfilled", "STATUS_2", "unnamed"} <= set(table.columns)
 
 
 def test_reports_can_come_from_a_plain_folder(spark, tmp_path):
