@@ -15,6 +15,7 @@ from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
 from gridseries.ml.scaling import PowerTransform, PrincipalComponents, yeo_johnson
 from gridseries.ml.selection import flag_outliers
+from gridseries.ml.stack import fit_stack
 from gridseries.ml.trees import BOOSTING_PRESETS, Boosting, Forest
 from gridseries.ml.tuning import draw_trials
 from gridseries.ml.validation import LEARNERS, Folds
@@ -110,6 +111,18 @@ def test_a_fold_is_predicted_without_its_own_rows(spark, planted):
         np.testing.assert_allclose(predicted["ridge"][own], model.predict(x[own]), atol=1e-6)
 
 
+def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted):
+    def wild(examples):
+        model = linear.ridge(examples.moments)
+        return replace(model, weights=[1000 * weight for weight in model.weights])
+
+    examples = examples_of(spark, *planted)
+    stack, _ = fit_stack(examples, [], {"wild": wild, "ridge": LEARNERS["ridge"], "linear": LEARNERS["linear"]})
+    scored = frame_of(stack.score(examples))
+    errors = scored[["prediction", "ridge"]].sub(scored["label"], axis=0).abs().mean()
+    assert errors["prediction"] < 1.1 * errors["ridge"]
+
+
 def test_unseen_levels_get_zeros_or_the_overall_mean(spark):
     values = {"few": "few", "many": "many"}
     rows = spark.range(60).selectExpr("id % 2 AS few", "id % 30 AS many", "double(id) AS y")
