@@ -10,6 +10,7 @@ from datetime import datetime
 from types import UnionType
 
 from gridseries.jobs import Job, all_jobs
+from gridseries.operators.columns import SchemaError
 from gridseries.session import LOG, start_session
 from gridseries.sources.output import Output
 
@@ -28,7 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = _settings(job, given)
     if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = given["output"]
-    result = job(spark, given["input"], **settings)
+    try:
+        result = job(spark, given["input"], **settings)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"gridseries: error: {error}") from error
     output = Output(spark, given["output"])
     if given["save_result"]:
         rows = output.table(f"results/{name}", result).count()

@@ -54,5 +54,5 @@ def keep_within_sigma(df: DataFrame, keys: Sequence[str], column: str, sigmas: f
         "group_mean": f"if({varies(value)}, avg({value}), min({value}))",
         "group_std": f"stddev_samp({value})",
     }
-    judged = with_group_stats(df, keys, stats, spread_by)
-    return judged.where(f"abs({value} - group_mean) <= {literal(float(sigmas))} * group_std")
+    with_stats = with_group_stats(df, keys, stats, spread_by)
+    return with_stats.where(f"abs({value} - group_mean) <= {literal(float(sigmas))} * group_std")

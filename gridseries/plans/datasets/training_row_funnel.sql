@@ -8,5 +8,5 @@ WITH received AS (
 SELECT site_id, raw_rows, joined_rows, count(ts) AS complete_rows, count(*) FILTER (has_history) AS history_rows,
     count(*) FILTER (is_ordinary) AS sigma_rows, count(*) FILTER (is_active) AS band_rows,
     count(*) FILTER (is_final) AS final_rows
-FROM received LEFT JOIN $judged_train_rows USING (site_id)
+FROM received LEFT JOIN $flagged_train_rows USING (site_id)
 GROUP BY site_id, raw_rows, joined_rows

@@ -1,5 +1,5 @@
 -- The train rows that pass every filter, with their 200 features.
-WITH numbered AS MATERIALIZED $judged_train_rows
+WITH numbered AS MATERIALIZED $flagged_train_rows
 SELECT site_id, ts, battery_output, * EXCLUDE (
     site_id, ts, battery_output, dataset, area_id, unit_name,
     series, i, center, spread, has_history, is_ordinary, is_active, is_final)

@@ -18,6 +18,7 @@ from gridseries.functions.sql import array_of, literal, named
 from gridseries.functions.statistics import STATISTICS, describe
 from gridseries.operators.columns import derive, fill_missing, project
 from gridseries.operators.grids import aggregate_buckets, fill_grid
+from gridseries.operators.groups import join_summary
 from gridseries.plans.frequency.dispatch import with_responses
 from gridseries.plans.frequency.samples import read_samples
 from gridseries.sources.feeds import read_feed
@@ -78,14 +79,13 @@ def pack_statistics(features: DataFrame) -> DataFrame:
     return project(features, labels, {"frequency_stats": array_of(FREQUENCY_STATISTICS)} | plain)
 
 
-def latest_half_hours(summaries: DataFrame) -> DataFrame:
-    """Each area's last ``ts``, whose half-hour may be unfinished."""
-    return summaries.groupBy("area_id").agg(*named({"ts": "max(ts)"}))
-
-
 def publishable(summaries: DataFrame) -> DataFrame:
-    """Drop half-hours too thin to have a skew, and each area's latest. Reads its input twice."""
-    finished = summaries.join(latest_half_hours(summaries), ["area_id", "ts"], "left_anti")
+    """Drop half-hours too thin to have a skew, and each area's latest, which may be unfinished.
+
+    The summaries are read twice.
+    """
+    latest = summaries.groupBy("area_id").agg(*named({"ts": "max(ts)"}))
+    finished = join_summary(summaries, latest, ["area_id", "ts"], spread_by="ts", how="left_anti")
     return finished.where(f"samples >= {MIN_SAMPLES}").drop("samples")
 
 

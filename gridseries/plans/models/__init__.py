@@ -1 +1 @@
-"""Jobs that prepare features, fit and judge forecasters, and forecast."""
+"""Jobs that prepare features, fit and evaluate forecasters, and forecast."""

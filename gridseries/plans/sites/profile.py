@@ -58,8 +58,8 @@ def output_sigma_filter(spark: SparkSession, data_dir: str, *, sigmas: float = 2
     readings = read_feed(spark, data_dir, "site_readings").select("reading_id", "site_id", "dataset", TARGET)
     train = readings.where(f"dataset = 'train' AND {is_finite(TARGET)}")
     kept = keep_within_sigma(train, ["site_id"], TARGET, sigmas, spread_by="reading_id")
-    judged = kept.selectExpr(*readings.columns, "group_mean AS output_mean", "group_std AS output_std")
-    return stack_by_name([judged, readings.where("dataset = 'test'").drop(TARGET)])
+    with_stats = kept.selectExpr(*readings.columns, "group_mean AS output_mean", "group_std AS output_std")
+    return stack_by_name([with_stats, readings.where("dataset = 'test'").drop(TARGET)])
 
 
 def idle_output_runs(spark: SparkSession, data_dir: str, *, band: tuple[float, float] = IDLE_BAND) -> DataFrame:

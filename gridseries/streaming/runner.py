@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.slots import DAY, slot_of
 from gridseries.sources.feeds import stream_feed
+from gridseries.sources.files import SharedPath
 from gridseries.sources.output import Output
 from gridseries.sources.stored_table import StoredTable
 
@@ -36,6 +37,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, options: StreamOptions):
         self.output = Output(spark, Output(spark, output_dir).path(name))
         self._spark, self._data_dir, self._options = spark, data_dir, options
+        self._progress = self.output.path("progress")
 
     def feed(self, name: str) -> DataFrame:
         """A feed as a stream."""
@@ -47,7 +49,15 @@ class StreamJob:
 
     def table(self, name: str, time: str) -> StoredTable:
         """A stored table partitioned by one of its times."""
-        return StoredTable(self._spark, self.output.path(name), self.period_of(time))
+        return self.partitioned_table(name, self.period_of(time))
+
+    def partitioned_table(self, name: str, partition: str) -> StoredTable:
+        """A stored table that this stream writes."""
+        table = StoredTable(self._spark, self.output.path(name), partition)
+        # Without its progress, the stream would number its batches anew and count old files again.
+        if table.exists and not SharedPath(self._spark, self._progress).exists():
+            raise FileNotFoundError(f"{self._progress} is gone, so the stream needs a new output folder")
+        return table
 
     def quarantine(self, feed: str, checked: DataFrame, batch: int) -> None:
         """Set aside a batch's unusable rows; a replay replaces them."""
@@ -56,7 +66,7 @@ class StreamJob:
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``apply_batch``, resuming where the last run stopped."""
         interval = self._options.interval
-        writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self.output.path("progress"))
+        writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self._progress)
         query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()

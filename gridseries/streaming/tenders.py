@@ -11,7 +11,6 @@ from gridseries.plans.contracts.tabulation import accepted_by_day
 from gridseries.session import alongside
 from gridseries.sources.csv_files import classify_files
 from gridseries.sources.scratch import checkpoint
-from gridseries.sources.stored_table import StoredTable
 from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 _MEASURES = {"tenders": "1"} | {name: name for name in TENDER_MW}
@@ -22,8 +21,8 @@ def stream_tender_capacity(
 ) -> DataFrame:
     """Add each arriving report to the daily accepted capacity, unless its bytes were seen before."""
     job = StreamJob(spark, "tender_capacity", data_dir, output_dir, options)
-    capacity = StoredTable(spark, job.output.path("capacity"), "year(calendar_date)")
-    seen = StoredTable(spark, job.output.path("seen_files"), "0")
+    capacity = job.partitioned_table("capacity", "year(calendar_date)")
+    seen = job.partitioned_table("seen_files", "0")
 
     def add_new_files(files: DataFrame, checked: DataFrame, batch: int) -> None:
         readable = checked.where("outcome IN ('utf8', 'utf16')")

@@ -128,6 +128,12 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, small_dir, tmp_pat
     assert doubled == pytest.approx(2 * pc.sum(stated(small_dir, "dispatch_mw")["disp_dcl_mw"]).as_py())
 
 
+def test_the_command_line_names_a_missing_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    with pytest.raises(SystemExit, match="freq_samples"):
+        cli.main(["dispatch_mw", "--input", str(tmp_path), "--output", str(tmp_path)])
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,6 +1,7 @@
 """Feeds, outputs and stored tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -97,6 +98,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert first != second and second.startswith(checkpoint_root(spark))
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_an_upsert_rewrites_only_touched_partitions_and_skips_replays(spark, tmp_path):
     def totals(*rows):
         return small_table(spark, rows, "key long, total long")

@@ -92,6 +92,20 @@ def test_a_late_sample_joins_events_across_partitions(spark, tmp_path):
     assert events_after(between) == [(1, before, after, 3, 49.5, 49.5)]
 
 
+def test_a_stream_refuses_tables_whose_progress_is_gone(spark, small_dir, tmp_path):
+    job = StreamJob(spark, "frequency_dispatch", small_dir, tmp_path, StreamOptions())
+    job.table("half_hours", "ts").append(spark.range(1).selectExpr("timestamp_ntz '2022-01-01 00:00:00' AS ts"))
+    with pytest.raises(FileNotFoundError, match="needs a new output folder"):
+        frequency.stream_frequency_dispatch(spark, small_dir, tmp_path)
+
+
+def test_reports_stream_from_a_plain_folder(spark, tmp_path):
+    (tmp_path / "tender_files").mkdir()
+    for name in ("july.csv", "july (1).csv"):
+        (tmp_path / "tender_files" / name).write_text("Status,Start Date,End Date\nAccepted,1/7/2022,2/7/2022\n")
+    assert [row[1] for row in rows_of(stream_tender_capacity(spark, tmp_path))] == [1, 1]
+
+
 def test_late_and_resent_readings_correct_their_forecasts(spark, awkward_dir, tmp_path):
     for feed in ("freq_samples", "auction_results", "public_holidays"):
         deliver(tmp_path, feed, read_table(awkward_dir, feed))
