@@ -96,7 +96,8 @@ class DualSearch:
                     break
                 candidates = np.concatenate([candidates[~splits], data.children(candidates[splits])])
             if is_leaf:
-                self._scan(group, rows, candidates)
+                for part in np.array_split(rows, -(-len(rows) // _LEAF_SIZE)):
+                    self._scan(part, candidates)
             else:
                 pending += [(np.array([child]), candidates) for child in queries.children(group)]
 
@@ -112,14 +113,17 @@ class DualSearch:
         order = np.argsort(-bounds)
         return nodes[order[bounds[order] + self._slack >= self.scores[rows, -1].min()]]
 
-    def _scan(self, group: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> None:
-        """Score growing runs of the best leaves, pruning the rest anew after each."""
-        budget = _FIRST_SCAN
-        while len(leaves):
-            count = np.searchsorted(np.cumsum(self._data.sizes[leaves]), budget) + 1
-            for part in np.array_split(rows, -(-len(rows) // _LEAF_SIZE)):
-                self._score(part, self._data.members(leaves[:count]))
-            leaves, budget = self._unpruned(group, rows, leaves[count:]), 4 * budget
+    def _scan(self, rows: np.ndarray, leaves: np.ndarray) -> None:
+        """Score growing runs of the best leaves. At this last level each query is a node of its own."""
+        vectors, data = self._queries.reals[rows], self._data
+        bounds = vectors @ data.centres[leaves].T + np.outer(np.linalg.norm(vectors, axis=1), data.radii[leaves])
+        waiting, budget = np.arange(len(leaves)), _FIRST_SCAN
+        while (may_win := bounds[:, waiting] + self._slack >= self.scores[rows, -1:]).any():
+            is_wanted = may_win.any(axis=0)
+            waiting, may_win = waiting[is_wanted], may_win[:, is_wanted]
+            count = np.searchsorted(np.cumsum(data.sizes[leaves[waiting]]), budget) + 1
+            self._score(rows[may_win[:, :count].any(axis=1)], data.members(leaves[waiting[:count]]))
+            waiting, budget = waiting[count:], 3 * budget
 
     def _score(self, rows: np.ndarray, points: np.ndarray) -> None:
         if self._fits_double:

@@ -36,7 +36,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
             ids = worker_state.value["encoder"].encode(batch["text"])
             yield batch.drop_columns("text").append_column("ids", ids.to_lists())
 
-    return rows.mapInArrow(encode, rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    schema = rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return _numbered_except(rows, "text").mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -51,10 +52,16 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         for batch in slices(batches, "ids", _DECODED_IDS):
             yield batch.append_column("text", _decoded(Ragged.of_lists(batch["ids"]), vocabulary).to_binary())
 
-    decoded = rows.mapInArrow(decode, rows.withColumn("text", F.lit(None).cast("binary")).schema)
+    schema = rows.withColumn("text", F.lit(None).cast("binary")).schema
+    decoded = _numbered_except(rows, "ids").mapInArrow(decode, schema)
     return decoded.withColumn("text", F.expr("make_valid_utf8(string(text))"))
 
 
+def _numbered_except(rows: DataFrame, column: str) -> DataFrame:
+    """``mapInArrow`` trips over dots in the names of its input, and matches its output by position."""
+    return rows.toDF(*(name if name == column else f"_{place}" for place, name in enumerate(rows.columns)))
+
+
 def _decoded(rows: Ragged, vocabulary: PieceVocabulary) -> Ragged:
     is_known = (rows.values >= 0) & (rows.values < len(vocabulary))
     ids = np.where(is_known, rows.values, vocabulary.unknown_id).astype(np.int64)
