@@ -60,7 +60,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates in place of personal data."""
-    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

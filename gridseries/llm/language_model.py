@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.sql import literal
 from gridseries.llm.batches import Ragged, slices
 from gridseries.operators.columns import require_columns
 
@@ -35,7 +34,7 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, examples_per_language: int = 2000) -> "LanguageModel":
         """Learn from whole texts of a bounded, repeatable sample of the rows that have a ``lang`` and a ``text``."""
         require_columns(labelled, ("doc_id", "lang", "text"), "labelled documents")
-        drawn = labelled.where(f"lang != {literal(UNDETERMINED)}").selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
+        drawn = labelled.where(F.col("lang") != UNDETERMINED).selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
         ranked = drawn.selectExpr("lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
         last_draws = dict(ranked.where(f"place <= {examples_per_language}").groupBy("lang").max("draw").collect())
         languages = sorted(last_draws)

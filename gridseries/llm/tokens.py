@@ -88,5 +88,6 @@ def _cuts_before_words(definition: dict) -> bool:
     """Whether the tokenizer starts afresh at the space before every word, as the plain byte-level ones do."""
     splitter = definition.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    takes_spaces = (token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+    added = definition["added_tokens"]
+    takes_spaces = (token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     return bool(is_plain) and not definition.get("normalizer") and not any(takes_spaces)

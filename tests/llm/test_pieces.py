@@ -79,7 +79,8 @@ def test_a_unigram_model_takes_the_best_path():
     pieces = ["▁", *"abc", *(draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=n % 3 + 2)) for n in range(30))]
     model = unigram_model({piece: -draw.randint(64, 640) / 64 for piece in pieces})
     texts = ["".join(draw.choices("aabbcc  xé", k=draw.randint(0, 40))) for _ in range(500)]
-    assert encoded(PieceEncoder(PieceVocabulary(model)), texts) == SentencePieceProcessor(model_proto=model).encode(texts)
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert encoded(PieceEncoder(PieceVocabulary(model)), texts) == expected
 
 
 def test_a_full_word_cache_stays_right():

@@ -18,7 +18,8 @@ from tests.llm.corpus import by_id
 @pytest.mark.parametrize("job", [jobs.document_classes, jobs.embedding_classes, jobs.embedding_neighbours])
 def test_job_matches_its_statement(spark, small_dir, tmp_path, job):
     documents, embeddings = read_table(small_dir, "documents"), read_table(small_dir, "embeddings")
-    copies = [row | {"vec_id": -row["vec_id"] - 1, "embedding": [0, *row["embedding"][1:]]} for row in embeddings.to_pylist()]
+    rows = embeddings.to_pylist()
+    copies = [row | {"vec_id": -row["vec_id"] - 1, "embedding": [0, *row["embedding"][1:]]} for row in rows]
     embeddings = pa.concat_tables([embeddings, pa.Table.from_pylist(copies, embeddings.schema)])
     with duckdb.connect() as connection:
         for name, table in (("documents", documents), ("embeddings", embeddings)):
@@ -35,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     # The email address is made up for the test.
     planted = [None, "1 2 3", first, first, f"{first}!\n{second}", f"{first} and then some", f"{third} jo@example.com"]
     rows = [{"doc_id": 10_000 + number, "text": text} for number, text in enumerate(planted)]
-    pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), tmp_path / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(sample.to_pylist() + rows, sample.schema), tmp_path / "documents.parquet")
 
     docs, texts = spark.read.parquet(str(tmp_path / "documents.parquet")).selectExpr("*", "0 AS kept", "0 AS host"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -64,7 +64,8 @@ def test_lookalikes_are_left_alone(rewritten):
 
 
 def test_surrogates_follow_from_the_key(spark, rewritten):
-    same, other = (replace_personal_data(documents(spark, [TEXTS["contact"]]), key).first() for key in ("key", "k'${2}"))
+    docs = documents(spark, [TEXTS["contact"]])
+    same, other = (replace_personal_data(docs, key).first() for key in ("key", "k'${2}"))
     assert same.text == rewritten["contact"][0] != other.text
 
 

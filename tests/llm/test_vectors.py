@@ -36,7 +36,8 @@ def test_links_in_pairs_chains_and_crowds_are_found(spark, match):
     chain = draw.normal(size=48) + np.cumsum(draw.normal(0, 0.15, (40, 48)), axis=0)
     vectors = draw.permutation(np.vstack([lone, lone[:300] + draw.normal(0, 0.19, (300, 48)), crowd, crowd[:9], chain]))
     labels = (draw.random(len(vectors)) < 0.1).astype(int)
-    is_link = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    is_link = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(is_link, False)
     roots = components(range(len(vectors)), np.argwhere(is_link).tolist())
 
     rows = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
