@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.slots import DAY, MICROSECOND, slot_of, slot_start, steps_between
-from gridseries.functions.sql import named, quote
+from gridseries.functions.sql import named, quote, struct_of
 from gridseries.operators.columns import derive, project
 from gridseries.operators.grids import expand_slots
 from gridseries.operators.groups import partition_by, spread_keys
@@ -15,6 +15,8 @@ from gridseries.operators.series import BEFORE, SO_FAR, Series
 
 SLOTS_PER_SWEEP = 2048
 TOTAL_DECIMALS = 9
+# Adding and removing a value below this leaves a trace that rounding clears.
+LARGE_VALUE = 100_000
 
 
 def active_segments(
@@ -33,6 +35,9 @@ def active_segments(
     An interval adds its measures where it starts and takes them back after it ends, so the work
     grows with the intervals and not with their length or overlap. The running sum restarts
     every ``sweep_slots``, which spreads a hot key over many tasks.
+
+    A very large value would wipe out the digits of the others for the rest of a sweep. Intervals with
+    one stay out of the running sum, and are added only to the segments that they cover.
     """
     values = {name: f"coalesce({value}, 0)" for name, value in measures.items()}
     bounded = project(intervals, keys, {"_first": slots[0], "_last": slots[1]} | values)
@@ -42,17 +47,26 @@ def active_segments(
         f"stack(2, greatest(_first, _sweep * {sweep_slots}), 1,"
         f" least(_last + 1, (_sweep + 1) * {sweep_slots}), -1) AS (first_slot, _sign)",
     )
-    changes = edges.groupBy(*keys, "_sweep", "first_slot").agg(
+    is_large = " OR ".join(f"abs({quote(name)}) >= {LARGE_VALUE}" for name in measures) or "false"
+    marked = derive(edges, {"_large_until": f"if({is_large}, if(_sign > 0, _last, first_slot - 1), NULL)"})
+    changes = marked.groupBy(*keys, "_sweep", "first_slot", "_large_until").agg(
         *named({"_active": "sum(_sign)"} | {name: f"sum(_sign * {quote(name)})" for name in measures})
     )
-    changes = spread_keys(changes, [*keys, "_sweep"])
     order = f"{partition_by([*keys, '_sweep'])} ORDER BY first_slot"
-    # Rounding clears the trace that adding and removing a fraction leaves behind.
+    so_far = f"OVER ({order} {SO_FAR})"
+    starting = f"if(_large_until >= first_slot, {struct_of(['_large_until', *measures])}, NULL)"
+    running = {
+        "last_slot": f"lead(first_slot) OVER ({order}) - 1",
+        "_active": f"sum(_active) {so_far}",
+        "_large": f"collect_list({starting}) {so_far}",
+    } | {name: f"sum(if(_large_until IS NULL, {quote(name)}, 0)) {so_far}" for name in measures}
+    swept = project(spread_keys(changes, [*keys, "_sweep"]), [*keys, "first_slot"], running)
     totals = {
-        name: f"round(sum({quote(name)}) OVER ({order} {SO_FAR}), {TOTAL_DECIMALS})" for name in ["_active", *measures]
+        name: f"""aggregate(_large, round({quote(name)}, {TOTAL_DECIMALS}),
+            (total, large) -> total + if(large._large_until >= first_slot, large.{quote(name)}, 0))"""
+        for name in measures
     }
-    segments = project(changes, [*keys, "first_slot"], {"last_slot": f"lead(first_slot) OVER ({order}) - 1"} | totals)
-    return segments.where("_active > 0").drop("_active")
+    return project(swept.where("_active > 0 AND first_slot <= last_slot"), [*keys, "first_slot", "last_slot"], totals)
 
 
 def active_totals(
