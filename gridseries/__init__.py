@@ -1,3 +1,3 @@
 """Spark jobs that turn raw grid feeds into half-hourly forecasts of battery output."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -64,13 +64,15 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
-    """Offer a setting if its type can be typed as one word."""
+    """Offer a setting if its type can be typed as one word or a list of words."""
     kind = typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind
     flag, common = f"--{name.replace('_', '-')}", {"default": argparse.SUPPRESS, "help": f"default: {default}"}
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif kind in _READERS:
         command.add_argument(flag, type=_READERS[kind], **common)
+    elif kind in (tuple[str, ...], Sequence[str]):
+        command.add_argument(flag, nargs="+", **common)
 
 
 def _settings(job: Job, given: dict[str, object]) -> dict[str, object]:

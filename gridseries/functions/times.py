@@ -60,6 +60,11 @@ def parse_report_date(text: str) -> str:
     )
 
 
+def is_malformed(text: str, parsed: str) -> str:
+    """True for text that is neither null nor empty and yet gives no time."""
+    return f"coalesce({text} != '' AND ({parsed}) IS NULL, false)"
+
+
 def or_fail(parsed: str, text: str) -> str:
     """Make a parser strict: null text stays null, but text it cannot read fails the job."""
     failure = f"raise_error(concat('cannot parse \"', {text}, '\"'))"

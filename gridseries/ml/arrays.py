@@ -83,13 +83,14 @@ class Reduction:
     def _summarize_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[int, np.ndarray] = {}
         for batch in filter(len, batches):
-            groups, matrix = batch["group"].to_numpy(), as_matrix(batch["values"])
+            groups, values = batch["group"].to_numpy(), batch["values"]
             keys = np.unique(groups).tolist()
             for key in keys:
                 if key not in states and len(states) == MAX_OPEN_GROUPS:
                     yield _as_batch(states)
                     states = {}
-                self._add(states, key, self.summarize(matrix if len(keys) == 1 else matrix[groups == key]))
+                own = values if len(keys) == 1 else values.filter(groups == key)
+                self._add(states, key, self.summarize(as_matrix(own)))
         if states:
             yield _as_batch(states)
 

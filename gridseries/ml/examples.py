@@ -3,11 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridseries.functions.sql import literal, quote
 from gridseries.ml.moments import Moments, moments_by_group
-from gridseries.operators.groups import parallelism
 from gridseries.sources.scratch import checkpoint
 
 FEATURES = "features"
@@ -64,14 +63,16 @@ class Examples:
         """The examples that meet a condition."""
         return Examples(self.rows.where(condition), self.key, self.names, moments)
 
-    def arranged(self, concurrent_fits: int = 1) -> "Examples":
-        """Store the rows in an order and layout set by their keys.
+    def with_features(self, features: Column, names: Sequence[str] | None = None) -> "Examples":
+        """The same rows with other features, by default under the same names."""
+        return Examples(self.rows.withColumn(FEATURES, features), self.key, names or self.names)
 
-        MLlib samples by position, so this is what makes its fits repeatable. The number of
-        partitions leaves each of the ``concurrent_fits`` its share of the cores.
+    def arranged(self) -> "Examples":
+        """Store the rows in an order and layout set by their keys and their number alone.
+
+        MLlib samples by position, so this is what makes its fits repeatable on any cluster.
         """
         count = self.rows.count()
-        busy_cores = min(math.ceil(count / _MIN_ROWS_PER_TASK), parallelism(self.rows) // concurrent_fits)
-        tasks = max(busy_cores, math.ceil(count / _MAX_ROWS_PER_TASK), 1)
+        tasks = max(math.ceil(math.sqrt(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK), 1)
         rows = checkpoint(self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key))
         return Examples(rows, self.key, self.names, self._moments)

@@ -1,0 +1,49 @@
+"""A forecaster that fills the gaps in its own features."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from gridseries.ml.arrays import map_rows
+from gridseries.ml.examples import FEATURES, PREDICTION, Examples
+from gridseries.ml.imputation import IterativeImputer
+from gridseries.ml.linear import LinearModel, bayesian_ridge
+from gridseries.ml.scaling import PowerTransform, PrincipalComponents
+from gridseries.operators.columns import SchemaError
+
+
+@dataclass(frozen=True)
+class GapTolerantModel:
+    """Imputation, an optional power transform and projection, and a Bayesian ridge on standardized inputs."""
+
+    names: list[str]
+    imputer: IterativeImputer
+    power: PowerTransform | None
+    projection: PrincipalComponents | None
+    forecaster: LinearModel
+
+    @classmethod
+    def fit(cls, examples: Examples, *, power_transform: bool = False, components: int = 0) -> "GapTolerantModel":
+        """Learn each step from what the steps before make of the examples. No ``components`` means no projection."""
+        imputer = IterativeImputer.fit(examples.rows, len(examples.names))
+        prepared, power, projection = examples.with_features(imputer.filled()), None, None
+        if power_transform:
+            power = PowerTransform.fit(prepared)
+            prepared = prepared.with_features(power.transformed())
+        if components:
+            projection = PrincipalComponents.fit(prepared, components)
+            prepared = prepared.with_features(projection.projected(), [f"pc{n + 1}" for n in range(components)])
+        return cls(examples.names, imputer, power, projection, bayesian_ridge(prepared.moments))
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The predictions for a matrix of feature rows, in which NaN is a gap."""
+        for step in filter(None, (self.imputer, self.power, self.projection)):
+            matrix = step.apply(matrix)
+        return self.forecaster.predict(matrix)
+
+    def score(self, examples: Examples) -> DataFrame:
+        """Add a ``prediction`` to each row, after checking that the features are the expected ones."""
+        if examples.names != self.names:
+            raise SchemaError("the features differ from those that the model was fitted on")
+        return examples.rows.withColumn(PREDICTION, map_rows(FEATURES, self.predict))

@@ -12,15 +12,16 @@ from gridseries.ml.linear import LinearModel
 from gridseries.ml.moments import MOMENTS, Moments
 from gridseries.operators.columns import project
 from gridseries.operators.groups import join_summary
+from gridseries.sources.scratch import checkpoint
 
 _MAX_BROADCAST_WEIGHTS = 2_000_000
 
 
-def score_by_group(known: Examples, unseen: Examples, group: str, solve: Callable[[Moments], LinearModel]) -> DataFrame:
-    """Add to each unseen row its group's ``fit_rows`` and ``prediction``; null without known rows.
+def fit_by_group(known: Examples, group: str, solve: Callable[[Moments], LinearModel]) -> DataFrame:
+    """Each group's ``fit_rows``, and its ``intercept`` and ``weights`` in the features' own units.
 
-    A group's rows are reduced to moments where they lie, and each model is solved in a task.
-    ``group`` names an integer column that is never null.
+    A group's rows are reduced to moments where they lie, and each model is solved in a task. Groups may
+    differ in their number of features. ``group`` names an integer column that is never null.
     """
 
     def finish(state: np.ndarray) -> np.ndarray:
@@ -28,13 +29,23 @@ def score_by_group(known: Examples, unseen: Examples, group: str, solve: Callabl
         model = solve(moments)
         return np.concatenate([[moments.count, model.raw_intercept], model.raw_weights])
 
-    width = len(known.names)
-    models = MOMENTS.per_group(known.rows, FEATURES_AND_LABEL, quote(group), finish).selectExpr(
+    return MOMENTS.per_group(known.rows, FEATURES_AND_LABEL, quote(group), finish).selectExpr(
         f"`group` AS {quote(group)}",
-        "bigint(result[0]) AS _rows",
-        "result[1] AS _base",
-        f"slice(result, 3, {width}) AS _weights",
+        "bigint(result[0]) AS fit_rows",
+        "result[1] AS intercept",
+        "slice(result, 3, size(result)) AS weights",
     )
-    joined = join_summary(unseen.rows, models, [group], struct_of(unseen.key), "left", _MAX_BROADCAST_WEIGHTS // width)
-    scores = {"fit_rows": "coalesce(_rows, 0)", PREDICTION: f"_base + {dot_product('_weights', FEATURES)}"}
+
+
+def apply_by_group(models: DataFrame, unseen: Examples, group: str) -> DataFrame:
+    """Add to each row its group's ``fit_rows`` and ``prediction``; null without a model. ``models`` is read twice."""
+    widest = models.selectExpr("coalesce(max(size(weights)), 1)").first()[0]
+    needed = models.select(group, "fit_rows", "intercept", "weights")
+    joined = join_summary(unseen.rows, needed, [group], struct_of(unseen.key), "left", _MAX_BROADCAST_WEIGHTS // widest)
+    scores = {"fit_rows": "coalesce(fit_rows, 0)", PREDICTION: f"intercept + {dot_product('weights', FEATURES)}"}
     return project(joined, unseen.rows.columns, scores)
+
+
+def score_by_group(known: Examples, unseen: Examples, group: str, solve: Callable[[Moments], LinearModel]) -> DataFrame:
+    """Fit each group's model on its known rows and apply it to its unseen ones."""
+    return apply_by_group(checkpoint(fit_by_group(known, group, solve)), unseen, group)

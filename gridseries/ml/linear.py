@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from gridseries.ml.arrays import Reduction, map_rows
 from gridseries.ml.examples import FEATURES, FEATURES_AND_LABEL, PREDICTION, Examples
 from gridseries.ml.moments import Moments
+from gridseries.session import LOG
 
 # Directions with less than this share of the largest eigenvalue are rounding noise.
 RANK_TOLERANCE = 1e-12
@@ -90,6 +91,8 @@ def elastic_net(moments: Moments, penalty: float = 1.0, l1_share: float = 0.5, m
             largest_step = max(largest_step, abs(step))
         if largest_step < 1e-9:
             break
+    else:
+        LOG.warning("the elastic net has not converged after %d sweeps", max_sweeps)
     return _model(moments, weights)
 
 
@@ -152,6 +155,8 @@ def huber(
             break
         coefficients = np.linalg.lstsq(system[:, :-1] + scale * penalties, system[:, -1], rcond=RANK_TOLERANCE)[0]
         scale = max(np.sqrt(clipped_squares / moments.count), smallest_scale)
+    else:
+        LOG.warning("the Huber fit has not converged after %d passes", max_passes)
     _, coefficients, scale = best
     return _model(moments, coefficients[:-1], intercept=coefficients[-1], scale=scale)
 

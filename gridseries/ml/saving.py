@@ -4,7 +4,7 @@ import json
 import uuid
 from dataclasses import asdict, fields, is_dataclass
 from datetime import UTC, datetime
-from typing import TypeVar
+from typing import TypeVar, get_args
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
@@ -59,7 +59,12 @@ def load(spark: SparkSession, folder: str, kind: type[Fitted]) -> Fitted:
 
 def restore(kind: type[Fitted], state: dict) -> Fitted:
     """The inverse of ``dataclasses.asdict``."""
-    nested = {field.name: restore(field.type, state[field.name]) for field in fields(kind) if is_dataclass(field.type)}
+    nested = {
+        field.name: restore(part, state[field.name])
+        for field in fields(kind)
+        for part in get_args(field.type) or [field.type]
+        if is_dataclass(part) and state[field.name] is not None
+    }
     return kind(**state | nested)
 
 

@@ -8,14 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from gridseries.functions.sql import literal
-from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples, random_draw
+from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples
 from gridseries.ml.linear import LinearModel, ridge
-from gridseries.operators.columns import derive
-from gridseries.session import LOG
 
 _VECTOR = "_vector"
-_WATCHED = "_watched"
 
 
 @dataclass(frozen=True)
@@ -33,21 +29,17 @@ class TreeModel:
 class Boosting:
     """Settings of gradient-boosted regression trees with squared error.
 
-    MLlib runs a Spark job per level of each tree, so boosting watches a slice of the fit rows and
-    stops when it no longer pays. MLlib gives its first tree full weight, and so needs far fewer
-    trees than a booster that starts from the mean.
+    Every tree is grown and every row is used. MLlib runs a Spark job per level of each tree, so a
+    preset takes about two thousand jobs however small the table is.
 
     Attributes:
-        trees: The most trees to grow.
+        trees: The number of trees.
         learning_rate: The weight of each tree after the first.
         max_depth: The most splits from root to leaf.
         min_leaf_rows: The fewest rows in a leaf.
         row_share: The share of rows that each tree sees.
         feature_share: The share of features that each split chooses from.
         bins: The most split points per feature.
-        watch_share: The share of rows watched for stopping; 0 grows all ``trees``.
-        min_gain: Stop when a tree cuts the watched error by a smaller share than
-            ``min_gain * learning_rate``.
         seed: Seeds the sampling of rows and features.
     """
 
@@ -58,8 +50,6 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     bins: int = 32
-    watch_share: float = 0.1
-    min_gain: float = 0.1
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -77,10 +67,7 @@ class Boosting:
 
     def fit(self, examples: Examples) -> TreeModel | LinearModel:
         """Fit the trees. Without any rows, the result is a model that predicts 0."""
-        watched = f"{random_draw(examples.key, 'stopping', self.seed)} < {literal(float(self.watch_share))}"
-        rows = derive(examples.rows, {_WATCHED: watched})
-        count, watched_count = rows.selectExpr("count(*)", f"count_if({_WATCHED})").first()
-        if not count:
+        if examples.rows.isEmpty():
             return ridge(examples.moments)
         booster = GBTRegressor(
             featuresCol=_VECTOR,
@@ -93,14 +80,7 @@ class Boosting:
             maxBins=self.bins,
             seed=self.seed,
         )
-        if 0 < watched_count < count:
-            booster.setParams(validationIndicatorCol=_WATCHED, validationTol=self.min_gain * self.learning_rate)
-        elif self.watch_share:
-            # A handful of rows cannot show that a second tree helps.
-            booster.setMaxIter(1)
-        ensemble = booster.fit(_with_vector(rows))
-        LOG.info("boosting kept %d of at most %d trees on %d rows", ensemble.getNumTrees, self.trees, count)
-        return TreeModel(ensemble)
+        return TreeModel(booster.fit(_with_vector(examples.rows)))
 
 
 @dataclass(frozen=True)

@@ -42,11 +42,14 @@ def split_by_time(df: DataFrame, time: str, train_end: datetime, test_end: datet
     return derive(df.where(f"{quote(time)} <= {literal(test_end)}"), {"dataset": dataset})
 
 
-def keep_within_sigma(df: DataFrame, keys: Sequence[str], column: str, sigmas: float, spread_by: str) -> DataFrame:
+def keep_within_sigma(
+    df: DataFrame, keys: Sequence[str], column: str, sigmas: float, spread_by: str, narrow: DataFrame | None = None
+) -> DataFrame:
     """Keep the rows within ``sigmas`` sample deviations of their key's mean.
 
     The statistics are taken once, before any removal, and come back as ``group_mean`` and
     ``group_std``. A lone value has no deviation and goes; several equal values all stay.
+    ``narrow`` may give the same keys and values more cheaply, so that ``df`` is read only once.
     """
     value = quote(column)
     stats = {
@@ -54,5 +57,5 @@ def keep_within_sigma(df: DataFrame, keys: Sequence[str], column: str, sigmas: f
         "group_mean": f"if({varies(value)}, avg({value}), min({value}))",
         "group_std": f"stddev_samp({value})",
     }
-    with_stats = with_group_stats(df, keys, stats, spread_by)
+    with_stats = with_group_stats(df, keys, stats, spread_by, narrow)
     return with_stats.where(f"abs({value} - group_mean) <= {literal(float(sigmas))} * group_std")

@@ -52,9 +52,11 @@ def join_summary(
     return dealt.join(copies.hint("broadcast" if is_small else "merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def with_group_stats(df: DataFrame, keys: Sequence[str], stats: Mapping[str, str], spread_by: str) -> DataFrame:
-    """Put aggregates of each key on all of its rows. ``df`` is read twice."""
-    return join_summary(df, df.groupBy(*keys).agg(*named(stats)), keys, spread_by)
+def with_group_stats(
+    df: DataFrame, keys: Sequence[str], stats: Mapping[str, str], spread_by: str, source: DataFrame | None = None
+) -> DataFrame:
+    """Put aggregates of each key on all of its rows. They come from ``source``, or else from reading ``df`` twice."""
+    return join_summary(df, (source or df).groupBy(*keys).agg(*named(stats)), keys, spread_by)
 
 
 def spread(df: DataFrame) -> DataFrame:

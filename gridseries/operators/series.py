@@ -85,12 +85,13 @@ def with_previous(df: DataFrame, series: Series, columns: Sequence[str] = ()) ->
     return shifted.where(f"{time} IS NOT NULL").drop(BLOCK)
 
 
-def with_row_number(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
-    """Number each series' rows in time order from ``start``, without holes."""
+def with_row_number(df: DataFrame, series: Series, name: str, start: int = 0, ties: Sequence[str] = ()) -> DataFrame:
+    """Number each series' rows in time order from ``start``, without holes. Equal times go by ``ties``."""
     blocked = series.in_blocks(df)
     sizes = blocked.groupBy(*series.block_keys).count()
     offsets = project(sizes, series.block_keys, {"_offset": f"coalesce(sum(count) {series.over_blocks(BEFORE)}, 0)"})
-    number = f"_offset + row_number() {series.over_rows()} + {start - 1}"
+    order = ", ".join(map(quote, [series.time, *ties]))
+    number = f"_offset + row_number() OVER ({partition_by(series.block_keys)} ORDER BY {order}) + {start - 1}"
     return project(blocked.join(offsets, series.block_keys), df.columns, {name: number})
 
 

@@ -10,6 +10,7 @@ from gridseries.operators.filters import keep_equal, split_by_key
 from gridseries.operators.groups import join_summary, spread
 from gridseries.session import alongside
 from gridseries.sources.csv_files import (
+    MAX_HEADINGS,
     classify_files,
     discover_schema,
     distinct_headings,
@@ -91,21 +92,26 @@ def tender_reports_combine(spark: SparkSession, data_dir: str, output_dir: str |
     return tenders
 
 
-def tender_reports_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def tender_reports_all_columns(spark: SparkSession, data_dir: str, *, max_headings: int = MAX_HEADINGS) -> DataFrame:
     """Stack all reports by heading with every column, typed by inference, for questions beyond the ledger."""
-    return typed_records(read_reports(spark, data_dir))
+    return typed_records(read_reports(spark, data_dir), max_headings)
 
 
 def unit_tenders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unit: str = "KELDWB-1"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unit: str = "KELDWB-1",
+    max_headings: int = MAX_HEADINGS,
 ) -> DataFrame:
     """Collect one unit's tenders and write the accepted and the rejected ones as separate CSV.
 
-    The files hold every column of every report, aligned by heading.
+    The files hold every column of every report, aligned by heading. Over ``max_headings`` is an error.
     """
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
     with alongside(spark, lambda: report_unreadable(files, output)):
-        headings = distinct_headings(files) or list(TEXT_HEADINGS.values())
+        headings = distinct_headings(files, max_headings) or list(TEXT_HEADINGS.values())
     every_column = {f"column_{index}": heading for index, heading in enumerate(headings)}
     records = file_records(files, TEXT_HEADINGS | NOTE_HEADINGS | every_column)
     own = checkpoint(keep_equal(records, "unit_name", unit).where(is_one_of("status", [ACCEPTED, REJECTED])))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridseries.functions.response import BATTERY_MW
 from gridseries.operators.align import SideTable, align_on_time
 from gridseries.operators.columns import derive
 from gridseries.plans.frequency.features import (
@@ -18,7 +19,7 @@ from gridseries.plans.frequency.features import (
 from gridseries.plans.frequency.samples import usable_samples
 from gridseries.plans.markets.auctions import CONTAINMENT_SERVICES, auction_columns, half_hourly_auctions
 from gridseries.plans.markets.day_ahead import half_hourly_prices
-from gridseries.plans.markets.generation import matrix_rows, metered_cells
+from gridseries.plans.markets.generation import matrix_rows, metered_cells, unit_features
 from gridseries.plans.sites.readings import READING_KEY, TARGET, prepared_readings
 from gridseries.session import LOG, run_together
 from gridseries.sources.feeds import feed_fingerprint, read_feed
@@ -29,35 +30,45 @@ MODEL_SIDES = ("frequency", "auctions")
 
 
 class _Preparation(NamedTuple):
-    """A raw feed, the costly step whose result is stored, and a cheap one applied on reading."""
+    """A raw feed, the costly step whose result is stored, a cheap one applied on reading, and its settings."""
 
     feed: str
     build: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    settings: str = ""
 
 
-_PREPARATIONS = {
-    "base": _Preparation("site_readings", prepared_readings),
-    "frequency": _Preparation(
-        "freq_samples", lambda raw: pack_statistics(half_hour_summaries(usable_samples(raw))), publishable
-    ),
-    "auctions": _Preparation("auction_results", half_hourly_auctions),
-    "day_ahead": _Preparation(
-        "day_ahead_prices",
-        half_hourly_prices,
-        lambda prices: prices.selectExpr("area_id", "ts", "price AS day_ahead_price"),
-    ),
-    "generation": _Preparation("unit_generation", lambda raw: matrix_rows(metered_cells(raw))),
-}
+def _preparations(battery_mw: float = BATTERY_MW) -> dict[str, _Preparation]:
+    def summaries(samples: DataFrame) -> DataFrame:
+        return pack_statistics(half_hour_summaries(usable_samples(samples), battery_mw))
 
+    def priced(prices: DataFrame) -> DataFrame:
+        return prices.selectExpr("area_id", "ts", "price AS day_ahead_price")
 
-def prepare_feeds(data_dir: str, output: Output, names: Sequence[str]) -> dict[str, DataFrame]:
+    return {
+        "base": _Preparation("site_readings", prepared_readings),
+        "frequency": _Preparation("freq_samples", summaries, publishable, f"battery_mw={float(battery_mw)}"),
+        "auctions": _Preparation("auction_results", half_hourly_auctions),
+        "day_ahead": _Preparation("day_ahead_prices", half_hourly_prices, priced),
+        "generation": _Preparation("unit_generation", lambda raw: matrix_rows(metered_cells(raw))),
+        "units": _Preparation("unit_generation", lambda raw: unit_features(metered_cells(raw))),
+    }
+
+
+def raw_feeds(names: Sequence[str]) -> list[str]:
+    """The raw feed behind each prepared one."""
+    return [_preparations()[name].feed for name in names]
+
+
+def prepare_feeds(
+    data_dir: str, output: Output, names: Sequence[str], battery_mw: float = BATTERY_MW
+) -> dict[str, DataFrame]:
     """Prepare and store the named feeds side by side, reusing those that an earlier run finished."""
     spark = output.spark
 
     def prepare(name: str) -> DataFrame:
-        feed, build, finish = _PREPARATIONS[name]
-        built_from = feed_fingerprint(spark, data_dir, feed)
+        feed, build, finish, settings = _preparations(battery_mw)[name]
+        built_from = f"{feed_fingerprint(spark, data_dir, feed)} {settings}"
         return finish(output.stage(f"prepared/{name}", built_from, lambda: build(read_feed(spark, data_dir, feed))))
 
     return dict(zip(names, run_together(spark, [partial(prepare, name) for name in names])))
@@ -102,8 +113,8 @@ def aligned_all_sources(
 ) -> DataFrame:
     """Join each battery's half-hours to any of the four side feeds; one switched off is not read.
 
-    The written table has every column, and each unit's generation in ``unit_quantities``. The
-    returned one has the headline columns of each feed.
+    The written table has every column, and each metered unit's generation in ``unit_quantities``;
+    a unit that is not in that map was off. The returned one has the headline columns of each feed.
     """
     headlines = {
         "frequency": (frequency, DISPATCH_FEATURES),

@@ -1,6 +1,6 @@
 """The recent past of dispatch and auction series, per area."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,30 +31,44 @@ HISTORY_FEATURES = history_names(sorted(HISTORY_INPUTS))
 PACKED_FEATURES = {"frequency_stats": FREQUENCY_STATISTICS, "history": HISTORY_FEATURES}
 
 
-def column_of(feature: str) -> str:
+def packed_features(table: DataFrame) -> dict[str, list[str]]:
+    """The array columns of a feature table with the names of their elements, which ``history`` carries along."""
+    fields = (field for field in table.schema if field.name in PACKED_FEATURES)
+    return {field.name: field.metadata.get("elements", PACKED_FEATURES[field.name]) for field in fields}
+
+
+def column_of(feature: str, packed: Mapping[str, list[str]] = PACKED_FEATURES) -> str:
     """The column that holds a feature: its own, or one of the arrays."""
-    return next((column for column, elements in PACKED_FEATURES.items() if feature in elements), feature)
+    return next((column for column, elements in packed.items() if feature in elements), feature)
 
 
-def feature_value(feature: str) -> str:
+def feature_value(feature: str, packed: Mapping[str, list[str]] = PACKED_FEATURES) -> str:
     """The SQL for a feature, whether it is a column or an element of one of the arrays."""
-    column = column_of(feature)
-    return quote(feature) if column == feature else f"{column}[{PACKED_FEATURES[column].index(feature)}]"
+    column = column_of(feature, packed)
+    return quote(feature) if column == feature else f"{column}[{packed[column].index(feature)}]"
 
 
-def with_input_history(aligned: DataFrame, series: Series, warm_up: Sequence[DataFrame] = ()) -> DataFrame:
-    """Add ``history``, the 108 features of the nine inputs in order of name, and ``frame_rows``."""
-    return with_row_history(aligned, series, [feature_value(name) for name in sorted(HISTORY_INPUTS)], warm_up)
+def with_input_history(
+    aligned: DataFrame, series: Series, warm_up: Sequence[DataFrame] = (), inputs: Sequence[str] = HISTORY_INPUTS
+) -> DataFrame:
+    """Add ``history``, the twelve features of each input in order of name, and ``frame_rows``."""
+    inputs = sorted(inputs)
+    featured = with_row_history(aligned, series, [f"double({feature_value(name)})" for name in inputs], warm_up)
+    return featured.withMetadata("history", {"elements": history_names(inputs)})
 
 
-def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive 108 lags, differences and rolling figures per area, as an array in order of name."""
-    feeds = prepare_feeds(data_dir, Output(spark), MODEL_SIDES)
-    aligned = align_feeds(feeds.pop("frequency"), feeds)
+def area_history(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``history`` of the nine inputs over each area's half-hours that have frequency features."""
+    aligned = align_feeds(feeds["frequency"], {"auctions": feeds["auctions"]})
     inputs = project(aligned, ["area_id", "ts"], {name: feature_value(name) for name in HISTORY_INPUTS})
     return with_row_history(inputs, Series(("area_id",)), sorted(HISTORY_INPUTS)).drop("frame_rows")
 
 
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive 108 lags, differences and rolling figures per area, as an array in order of name."""
+    return area_history(prepare_feeds(data_dir, Output(spark), MODEL_SIDES))
+
+
 def history_features_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive lags and rolling figures of dispatch by the clock, so that none reaches across a gap."""
     dispatch = half_hourly_dispatch(read_samples(spark, data_dir))

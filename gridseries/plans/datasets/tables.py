@@ -1,24 +1,32 @@
-"""The training and scoring tables, which share their 200 features."""
+"""The training and scoring tables, which share their features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.calendar import in_periods
 from gridseries.functions.sql import literal, quote
+from gridseries.ml import saving
 from gridseries.operators.align import pivot_sum
 from gridseries.operators.columns import project, stack_by_name
-from gridseries.operators.filters import drop_incomplete, exclude_between, keep_equal, keep_within_sigma
+from gridseries.operators.filters import drop_incomplete, exclude_between, keep_equal, keep_within_sigma, split_by_key
 from gridseries.operators.groups import tail_rows
 from gridseries.operators.history import LONGEST_FRAME, WARM_UP_ROWS
-from gridseries.operators.series import Series
-from gridseries.plans.datasets.alignment import AUCTION_FEATURES, MODEL_SIDES, align_feeds, prepare_feeds
+from gridseries.operators.series import Series, with_row_number
+from gridseries.plans.datasets.alignment import AUCTION_FEATURES, align_feeds, prepare_feeds, raw_feeds
 from gridseries.plans.datasets.history import with_input_history
+from gridseries.plans.datasets.settings import (
+    DEFAULT_FEATURES,
+    DEFAULT_FILTERS,
+    FeatureSettings,
+    TargetFilters,
+    settings_from_json,
+    settings_to_json,
+)
 from gridseries.plans.frequency.features import BLOCK_COUNTERS, DISPATCH_FEATURES
-from gridseries.plans.sites.calendars import CALENDAR_FEATURES, DYNAMIC_PERIODS, with_calendar
-from gridseries.plans.sites.profile import IDLE_BAND
+from gridseries.plans.markets.generation import UNIT_QUANTITIES
+from gridseries.plans.sites.calendars import CALENDAR_FEATURES, with_award_flag, with_calendar
 from gridseries.plans.sites.readings import READING_KEY, TARGET
 from gridseries.sources.feeds import feed_fingerprint, read_feed
 from gridseries.sources.holidays import read_holidays
@@ -28,25 +36,14 @@ from gridseries.sources.scratch import checkpoint
 ROW_KEY = ["site_id", "ts"]
 SITES = Series(("site_id",))
 
-_FEEDS = ("site_readings", "freq_samples", "auction_results", "public_holidays")
-
-
-@dataclass(frozen=True)
-class TargetFilters:
-    """Which outputs a model should not learn from.
-
-    Attributes:
-        sigmas: Outputs further than this many deviations from their site's mean are spikes.
-        idle_band: Outputs in this closed range come from a battery that was not responding.
-        shutdown: A closed range of time in which the fleet was out of service.
-    """
-
-    sigmas: float = 4.0
-    idle_band: tuple[float, float] = IDLE_BAND
-    shutdown: tuple[datetime, datetime] = (datetime(2022, 4, 30), datetime(2022, 6, 1))
-
-
-DEFAULT_FILTERS = TargetFilters()
+# The features of each side feed. A row of a side is whole or absent, so the last one speaks for all.
+_SIDE_FEATURES = {
+    "frequency": ["frequency_stats", *DISPATCH_FEATURES, *BLOCK_COUNTERS],
+    "auctions": AUCTION_FEATURES,
+    "day_ahead": ["day_ahead_price"],
+    "units": [UNIT_QUANTITIES],
+}
+_SETTINGS_FOLDER = "table_settings"
 
 
 @dataclass(frozen=True)
@@ -57,16 +54,22 @@ class ModelInputs:
     them, while outputs are filtered afterwards, so frames still see those half-hours.
     """
 
+    settings: FeatureSettings
     base: DataFrame
-    frequency: DataFrame
-    auctions: DataFrame
+    sides: Mapping[str, DataFrame]
     holidays: DataFrame
+    awards: DataFrame | None
 
     @classmethod
-    def prepare(cls, data_dir: str, output: Output) -> "ModelInputs":
-        """Prepare the raw feeds, or pick up those that an earlier run left in ``output``."""
-        feeds = prepare_feeds(data_dir, output, ["base", *MODEL_SIDES])
-        return cls(**feeds, holidays=read_holidays(output.spark, data_dir))
+    def prepare(cls, data_dir: str, output: Output, settings: FeatureSettings | None = None) -> "ModelInputs":
+        """Prepare the raw feeds, or pick up those that an earlier run left in ``output``.
+
+        The settings default to those of the folder's training table.
+        """
+        settings = settings or _saved_settings(output)[0]
+        feeds = prepare_feeds(data_dir, output, ["base", *settings.sides], settings.battery_mw)
+        awards = read_feed(output.spark, data_dir, "dc_awards") if settings.periods_from_awards else None
+        return cls(settings, feeds.pop("base"), feeds, read_holidays(output.spark, data_dir), awards)
 
     @property
     def weather(self) -> list[str]:
@@ -85,59 +88,90 @@ class ModelInputs:
 
     def aligned(self, readings: DataFrame) -> DataFrame:
         """Join rows that have an area and a time to the side feeds."""
-        return align_feeds(readings, {"frequency": self.frequency, "auctions": self.auctions})
+        return align_feeds(readings, self.sides)
 
     def complete(self, readings: DataFrame) -> DataFrame:
         """Join prepared readings to the side feeds and keep the rows that lack nothing."""
-        # A frequency row is whole or absent, so one of its columns speaks for all fifty.
-        needed = [*self.weather, *([TARGET] if TARGET in readings.columns else []), DISPATCH_FEATURES[0]]
-        return drop_incomplete(self.aligned(readings), needed)
+        needed = [*self.weather, *([TARGET] if TARGET in readings.columns else [])]
+        return drop_incomplete(self.aligned(readings), [*needed, *(_SIDE_FEATURES[side][-1] for side in self.sides)])
 
     def warm_up(self) -> DataFrame:
         """What remains of each site's last train rows, which fill the first test frames."""
         return self.complete(tail_rows(self.train.drop(TARGET), ["site_id"], "ts", WARM_UP_ROWS))
 
+    def with_history(self, complete: DataFrame, warm_up: Sequence[DataFrame] = ()) -> DataFrame:
+        """Add each site's ``history`` and ``frame_rows``. The rows are read twice."""
+        return with_input_history(complete, SITES, warm_up, self.settings.history_inputs)
+
     def features(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
         """Lay out rows that have their history: the ``labels``, then the features."""
-        plain = [*DISPATCH_FEATURES, *BLOCK_COUNTERS, *AUCTION_FEATURES, *CALENDAR_FEATURES]
-        last = {"in_dx": in_periods("ts", DYNAMIC_PERIODS), "history": "history"}
-        return project(with_calendar(rows, self.holidays), [*labels, *self.weather, "frequency_stats", *plain], last)
-
-    def training_steps(self, filters: TargetFilters, only: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        from_sides = [name for side, names in _SIDE_FEATURES.items() if side in self.sides for name in names]
+        in_dx = "under_award" if self.awards else in_periods("ts", self.settings.periods)
+        flagged = with_award_flag(rows, self.awards) if self.awards else rows
+        dated = with_calendar(flagged, self.holidays, self.settings.calendar)
+        last = {"in_dx": in_dx, "history": "history"}
+        return project(dated, [*labels, *self.weather, *from_sides, *CALENDAR_FEATURES], last)
+
+    def framed(self, complete: DataFrame, labels: Sequence[str], warm_up: Sequence[DataFrame] = ()) -> DataFrame:
+        """The labels and features of the complete rows whose frames are full."""
+        return self.features(self.with_history(complete, warm_up).where(f"frame_rows = {LONGEST_FRAME}"), labels)
+
+    def training_steps(
+        self, filters: TargetFilters, only: Sequence[str] | None = None, labels: Sequence[str] = ()
+    ) -> dict[str, DataFrame]:
         """The train rows that are left after each step, in order.
 
-        ``only`` names the feature columns to compute, where not all of them are needed.
+        The feeds are joined once, and the output's statistics come from three columns of that, so the wide
+        features are computed only on their way out. ``only`` names the feature columns to compute, where not
+        all of them are needed, and ``labels`` further columns to keep.
         """
-        complete, labels = self.complete(self.train), [*ROW_KEY, TARGET]
-        featured = self.features(with_full_history(complete), labels)
-        history = checkpoint(featured if only is None else project(featured, [*labels, *only], {}))
-        sigma = keep_within_sigma(history, ["site_id"], TARGET, filters.sigmas, "ts").drop("group_mean", "group_std")
-        band = exclude_between(sigma, TARGET, *filters.idle_band)
-        final = exclude_between(band, "ts", *filters.shutdown)
-        return dict(joined=self.train, complete=complete, history=history, sigma=sigma, band=band, final=final)
-
-    def training_rows(self, filters: TargetFilters = DEFAULT_FILTERS, only: Sequence[str] | None = None) -> DataFrame:
+        labels, complete = [*ROW_KEY, *labels, TARGET], self.complete(self.train)
+        complete = checkpoint(complete.select(*labels) if only == () else complete)
+        numbered = with_row_number(complete.select(*labels), SITES, "_place")
+        narrow = numbered.where(f"_place >= {WARM_UP_ROWS}").drop("_place")
+        history = narrow if only == () else self.framed(complete, labels)
+        history = history.select(*labels, *only) if only else history
+        return dict(joined=self.train, complete=complete, history=history, **filter_outputs(history, filters, narrow))
+
+    def training_rows(
+        self, filters: TargetFilters = DEFAULT_FILTERS, only: Sequence[str] | None = None, labels: Sequence[str] = ()
+    ) -> DataFrame:
         """The features and the output of every half-hour that is fit to learn from."""
-        return self.training_steps(filters, only)["final"]
+        return self.training_steps(filters, only, labels)["final"]
 
-    def scoring_rows(self) -> DataFrame:
+    def scoring_rows(self, labels: Sequence[str] = ()) -> DataFrame:
         """The features of every complete test half-hour that has a full history."""
-        return self.features(with_full_history(self.complete(self.test), [self.warm_up()]), ROW_KEY)
+        tail = tail_rows(self.train.drop(TARGET), ["site_id"], "ts", WARM_UP_ROWS)
+        parts = split_by_key(checkpoint(self.complete(tail.unionByName(self.test))), "dataset", ["train", "test"])
+        return self.framed(parts["test"], [*ROW_KEY, *labels], [parts["train"]])
 
 
-def with_full_history(rows: DataFrame, warm_up: Sequence[DataFrame] = ()) -> DataFrame:
-    """Add the history features per site and drop the rows whose frames are not yet full."""
-    return with_input_history(rows, SITES, warm_up).where(f"frame_rows = {LONGEST_FRAME}")
+def filter_outputs(rows: DataFrame, filters: TargetFilters, narrow: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The rows left after removing spikes, then idle outputs, then the shutdown."""
+    sigma = keep_within_sigma(rows, ["site_id"], TARGET, filters.sigmas, "ts", narrow).drop("group_mean", "group_std")
+    band = exclude_between(sigma, TARGET, *filters.idle_band)
+    return dict(sigma=sigma, band=band, final=exclude_between(band, "ts", *filters.shutdown))
 
 
 def training_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, filters: TargetFilters = DEFAULT_FILTERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features: FeatureSettings = DEFAULT_FEATURES,
+    filters: TargetFilters = DEFAULT_FILTERS,
 ) -> DataFrame:
     """Build the model-ready training table from the raw feeds.
 
-    Model jobs with the same output folder use this table for as long as the feeds are unchanged.
+    Model jobs with the same output folder use this table for as long as the feeds are unchanged, and its
+    settings for the scoring table and for any rebuild.
     """
-    return _store_training_table(data_dir, Output(spark, output_dir), filters, reuse=False)
+    output = Output(spark, output_dir)
+    table = _stored_training_table(data_dir, output, features, filters, reuse=False)
+    if output.is_kept:
+        version = saving.new_version(spark, output.path(_SETTINGS_FOLDER))
+        saving.write_state(version, {"settings": settings_to_json(features, filters)})
+    return table
 
 
 def read_training_rows(data_dir: str, output: Output, needed: Sequence[str] | None = None) -> DataFrame:
@@ -146,12 +180,12 @@ def read_training_rows(data_dir: str, output: Output, needed: Sequence[str] | No
     Jobs that share an output folder build it only once.
     """
     if output.is_kept:
-        return _store_training_table(data_dir, output, DEFAULT_FILTERS, reuse=True)
-    return ModelInputs.prepare(data_dir, output).training_rows(only=needed)
+        return _stored_training_table(data_dir, output, *_saved_settings(output), reuse=True)
+    return checkpoint(ModelInputs.prepare(data_dir, output).training_rows(only=needed))
 
 
 def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the same features for unseen half-hours, warmed up with the end of training."""
+    """Build the training table's features for unseen half-hours, warmed up with the end of training."""
     output = Output(spark, output_dir)
     return output.table("scoring_table", ModelInputs.prepare(data_dir, output).scoring_rows())
 
@@ -173,16 +207,27 @@ def unforecast_half_hours(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs = ModelInputs.prepare(data_dir, Output(spark, output_dir))
     lacks_weather = " OR ".join(f"{quote(name)} IS NULL" for name in inputs.weather) or "false"
-    reason = f"""CASE WHEN {lacks_weather} THEN 'no weather yet'
-        WHEN {DISPATCH_FEATURES[0]} IS NULL THEN 'no frequency features' END"""
+    lacks_side = (f"WHEN {_SIDE_FEATURES[side][-1]} IS NULL THEN 'no {side} features'" for side in inputs.sides)
+    reason = f"CASE WHEN {lacks_weather} THEN 'no weather yet' {' '.join(lacks_side)} END"
     incomplete = project(inputs.aligned(inputs.test), ROW_KEY, {"reason": reason}).where("reason IS NOT NULL")
-    framed = with_input_history(inputs.complete(inputs.test), SITES, [inputs.warm_up()])
+    framed = inputs.with_history(inputs.complete(inputs.test), [inputs.warm_up()])
     early = project(framed.where(f"frame_rows < {LONGEST_FRAME}"), ROW_KEY, {"reason": "'history too short'"})
     return incomplete.unionByName(early)
 
 
-def _store_training_table(data_dir: str, output: Output, filters: TargetFilters, *, reuse: bool) -> DataFrame:
-    feeds = feed_fingerprint(output.spark, data_dir, *_FEEDS)
-    return output.stage(
-        "training_table", feeds, lambda: ModelInputs.prepare(data_dir, output).training_rows(filters), reuse=reuse
-    )
+def _stored_training_table(
+    data_dir: str, output: Output, features: FeatureSettings, filters: TargetFilters, *, reuse: bool
+) -> DataFrame:
+    def build() -> DataFrame:
+        return ModelInputs.prepare(data_dir, output, features).training_rows(filters)
+
+    feeds = [*raw_feeds(["base", *features.sides]), "public_holidays", *["dc_awards"] * features.periods_from_awards]
+    built_from = f"{feed_fingerprint(output.spark, data_dir, *feeds)}\n{settings_to_json(features, filters)}"
+    return output.stage("training_table", built_from, build, reuse=reuse)
+
+
+def _saved_settings(output: Output) -> tuple[FeatureSettings, TargetFilters]:
+    folder = output.path(_SETTINGS_FOLDER)
+    if not saving.is_saved(output.spark, folder):
+        return DEFAULT_FEATURES, DEFAULT_FILTERS
+    return settings_from_json(saving.read_state(saving.latest_version(output.spark, folder))["settings"])

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.response import BATTERY_MW
 from gridseries.functions.slots import DAY, HALF_HOUR, bucket_start, slot_of
 from gridseries.functions.sql import named
-from gridseries.operators.columns import derive, project, stack_by_name, with_constants
+from gridseries.operators.columns import derive, project
 from gridseries.operators.groups import latest_per_key, spread
 from gridseries.plans.frequency.features import half_hour_summaries, publishable
 from gridseries.plans.frequency.samples import checked_records, read_samples, usable_samples
 from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
 from gridseries.sources.output import Output
-from gridseries.sources.scratch import materialize
-from gridseries.sources.stored_table import StoredTable
+from gridseries.sources.scratch import checkpoint, materialize
+from gridseries.sources.stored_table import Merge, StoredTable
 
 # Days of samples per partition. Shorter ones let a backfill read less of a large store.
 SAMPLE_PARTITION_DAYS = 7
 FEATURE_PARTITION_DAYS = 28
+MAX_UNFOLDED_REVISIONS = 500_000
 
 _KEY = ["area_id", "dtm"]
 _RECENCY = ["fetched_at", "response_id", "record_index"]
@@ -32,39 +33,66 @@ _RECENCY = ["fetched_at", "response_id", "record_index"]
 class SampleStore:
     """The frequency series with one value per area and time.
 
-    Backfills are small and scattered over all of history, so the bulk of the series is written
-    once and never again. Downloads are upserted into a table of revisions that overrides it.
+    Backfills are small and scattered over all of history. Downloads are therefore upserted into a table of
+    revisions, each stamped with the version in which it last changed a value, and readers lay those over the
+    series. Once there are too many to broadcast, they are folded into the partitions that they touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_days: int = SAMPLE_PARTITION_DAYS):
         partition = slot_of("dtm", partition_days * DAY)
-        self.initial = StoredTable(spark, f"{folder}/initial", partition)
-        self.revisions = StoredTable(spark, f"{folder}/revisions", partition)
+        self.series = StoredTable(spark, f"{folder}/series", partition)
+        self.revisions = StoredTable(spark, f"{folder}/revisions", partition, Merge(_KEY))
+
+    @property
+    def version(self) -> int:
+        """The number of merges that brought anything new."""
+        return self.revisions.version
 
     def start(self, samples: DataFrame) -> None:
         """Fill a new store, keeping the greatest of disagreeing values. A started one stays as it is."""
-        if not self.initial.exists:
-            self.initial.append(samples.groupBy(*_KEY).agg(*named({"f": "max(f)"})))
+        if not self.series.exists:
+            self.series.add(samples.groupBy(*_KEY).agg(*named({"f": "max(f)", "outcome": "'kept'"})), folded=0)
 
     def merge(self, downloads: DataFrame) -> None:
         """Upsert downloads. A revision remembers when it was fetched, so their order does not matter."""
-        overridden = self.initial.read(self.initial.partitions_of(downloads)).join(downloads, _KEY, "left_semi")
-        self.revisions.upsert(
-            downloads.join(overridden.withColumnRenamed("f", "initial_f"), _KEY, "left"),
-            lambda stored, new: latest_per_key(stored.unionByName(new), _KEY, _RECENCY),
-        )
+        overridden = self.series.read_near(downloads, _KEY).join(downloads, _KEY, "left_semi")
+        compared = downloads.join(overridden.selectExpr(*_KEY, "f AS initial_f"), _KEY, "left")
+        stamp = f"if(f <=> initial_f, 0, {self.version + 1})"
+        revised = {"initial_f": "initial_f", "changed_in": stamp}
+        if self.revisions.exists:
+            known = self.revisions.read_near(downloads, _KEY).selectExpr(*_KEY, "struct(*) AS known")
+            is_newer = f"({', '.join(_RECENCY)}) > ({', '.join(f'known.{name}' for name in _RECENCY)})"
+            compared = checkpoint(compared.join(known, _KEY, "left").where(f"known IS NULL OR {is_newer}"))
+            revised = {
+                "initial_f": "if(known IS NULL, initial_f, known.initial_f)",
+                "changed_in": f"if(known IS NULL, {stamp}, if(f = known.f, known.changed_in, {self.version + 1}))",
+            }
+        if not (self.revisions.exists and compared.isEmpty()):
+            self.revisions.add(project(compared, downloads.columns, revised))
+
+        folded = self.series.notes["folded"]
+        if self.changes_since(folded).count() > MAX_UNFOLDED_REVISIONS:
+            touched = self.revisions.partitions_since(folded)
+            self.series.replace(self.read(touched), touched, folded=self.version)
+
+    def changes_since(self, version: int, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The revisions that added a sample or changed its value after a version."""
+        written = self.revisions.partitions_since(version)
+        wanted = written if partitions is None else written.intersection(partitions)
+        return self.revisions.read(wanted).where(f"changed_in > {version}")
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current samples, each with an ``outcome`` of inserted, updated or kept since the start."""
-        wanted = self.initial.partitions | self.revisions.partitions if partitions is None else set(partitions)
-        revised = wanted & self.revisions.partitions
-        untouched = with_constants(self.initial.read(wanted - revised), {"outcome": "kept"})
-        if not revised:
-            return untouched
-        revisions = self.revisions.read(revised)
-        kept = with_constants(self.initial.read(revised).join(revisions, _KEY, "left_anti"), {"outcome": "kept"})
+        wanted = self.series.partitions | self.revisions.partitions if partitions is None else set(partitions)
+        series, folded = self.series.read(wanted), self.series.notes["folded"]
+        if folded == self.version:
+            return series
+        changes = self.changes_since(folded, wanted)
+        keys = changes.select(*_KEY)
+        is_small = keys.count() <= MAX_UNFOLDED_REVISIONS
+        kept = series.join(keys.hint("broadcast") if is_small else keys, _KEY, "left_anti")
         outcome = "CASE WHEN initial_f IS NULL THEN 'inserted' WHEN f != initial_f THEN 'updated' ELSE 'kept' END"
-        return stack_by_name([untouched, kept, project(revisions, [*_KEY, "f"], {"outcome": outcome})])
+        return kept.unionByName(project(changes, [*_KEY, "f"], {"outcome": outcome}))
 
 
 def latest_downloads(responses: DataFrame) -> DataFrame:
@@ -72,15 +100,27 @@ def latest_downloads(responses: DataFrame) -> DataFrame:
     return latest_per_key(usable_samples(checked_records(responses)).select(*_KEY, "f", *_RECENCY), _KEY, _RECENCY)
 
 
-def refresh_features(features: StoredTable, store: SampleStore, downloads: DataFrame, battery_mw: float) -> None:
-    """Recompute only the half-hours that the downloads touch, and upsert them."""
-    affected = materialize(project(downloads, ["area_id"], {"ts": bucket_start("dtm", HALF_HOUR)}).distinct())
-    stored = store.read(store.initial.partitions_of(downloads))
-    samples = derive(stored, {"ts": bucket_start("dtm", HALF_HOUR)}).join(affected, ["area_id", "ts"], "left_semi")
-    features.upsert(
-        half_hour_summaries(samples, battery_mw),
-        lambda old, new: old.join(new, ["area_id", "ts"], "left_anti").unionByName(new),
-    )
+def open_stores(output: Output, partition_days: int = SAMPLE_PARTITION_DAYS) -> tuple[SampleStore, StoredTable]:
+    """The samples in an output folder, and the half-hourly summaries that follow them."""
+    partition = slot_of("ts", FEATURE_PARTITION_DAYS * DAY)
+    features = StoredTable(output.spark, output.path("feature_store"), partition, Merge(["area_id", "ts"]))
+    return SampleStore(output.spark, output.path("frequency_store"), partition_days), features
+
+
+def refresh_features(features: StoredTable, store: SampleStore, battery_mw: float) -> None:
+    """Recompute the half-hours whose samples changed since the features last absorbed the store.
+
+    A new table, or one that was built for another battery size, is computed whole.
+    """
+    if features.notes.get("battery_mw") != battery_mw:
+        summaries = half_hour_summaries(store.read(), battery_mw)
+        features.replace(summaries, features.partitions, absorbed=store.version, battery_mw=battery_mw)
+    elif features.notes["absorbed"] < store.version:
+        changes, half_hour = store.changes_since(features.notes["absorbed"]), {"ts": bucket_start("dtm", HALF_HOUR)}
+        affected = materialize(project(changes, ["area_id"], half_hour).distinct())
+        samples = derive(store.read(store.series.partitions_of(changes)), half_hour)
+        summaries = half_hour_summaries(samples.join(affected, ["area_id", "ts"], "left_semi"), battery_mw)
+        features.add(summaries, absorbed=store.version)
 
 
 def frequency_backfill_merge(
@@ -90,8 +130,8 @@ def frequency_backfill_merge(
 
     Returns the whole store, with each row marked as inserted, updated or kept since it began.
     """
-    store = SampleStore(spark, Output(spark, output_dir).path("frequency_store"), partition_days)
-    store.merge(_start_and_download(spark, data_dir, store))
+    store, _ = open_stores(Output(spark, output_dir), partition_days)
+    store.merge(start_and_download(store, spark, data_dir))
     return store.read()
 
 
@@ -108,18 +148,16 @@ def frequency_features_refresh(
     The stored table also holds the half-hours that are still too thin or too recent to publish,
     so they appear as soon as a backfill completes them.
     """
-    output = Output(spark, output_dir)
-    store = SampleStore(spark, output.path("frequency_store"), partition_days)
-    features = StoredTable(spark, output.path("feature_store"), slot_of("ts", FEATURE_PARTITION_DAYS * DAY))
-    downloads = _start_and_download(spark, data_dir, store)
-    before = store.read()
-    with alongside(spark, lambda: store.merge(downloads)):
-        if not features.exists:
-            features.append(half_hour_summaries(before, battery_mw))
-    refresh_features(features, store, downloads, battery_mw)
+    store, features = open_stores(Output(spark, output_dir), partition_days)
+    downloads = start_and_download(store, spark, data_dir)
+    if not features.exists:
+        refresh_features(features, store, battery_mw)
+    store.merge(downloads)
+    refresh_features(features, store, battery_mw)
     return publishable(features.read())
 
 
-def _start_and_download(spark: SparkSession, data_dir: str, store: SampleStore) -> DataFrame:
+def start_and_download(store: SampleStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the store if it is new, and meanwhile parse the responses."""
     with alongside(spark, lambda: store.start(read_samples(spark, data_dir))):
         return materialize(latest_downloads(spread(read_feed(spark, data_dir, "freq_responses"))))

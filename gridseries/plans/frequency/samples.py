@@ -7,9 +7,10 @@ from gridseries.functions.times import parse_iso_time
 from gridseries.operators.columns import derive, derive_once, project
 from gridseries.operators.groups import spread
 from gridseries.sources.csv_files import read_uniform_csv
-from gridseries.sources.feeds import SCHEMAS, read_feed
+from gridseries.sources.feeds import SCHEMAS, read_feed, require_readable_times
 from gridseries.sources.output import Output
 from gridseries.sources.responses import response_records
+from gridseries.sources.scratch import materialize
 
 
 def usable_samples(samples: DataFrame) -> DataFrame:
@@ -32,15 +33,22 @@ def checked_records(responses: DataFrame) -> DataFrame:
     return derive(typed, {"problem": "coalesce(problem, if(dtm IS NULL, 'unparsable time', NULL))"})
 
 
-def frequency_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def frequency_feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Flatten saved API responses into typed frequency samples, repeats included.
 
     Parsing dominates the cost, so one pass writes both ``frequency_records/table=samples`` and
-    ``frequency_records/table=quarantine``, which gives the reason for each rejection.
+    ``frequency_records/table=quarantine``, which gives the reason for each rejection. With
+    ``strict``, a malformed time fails the job before anything is written.
     """
+    records = checked_records(spread(read_feed(spark, data_dir, "freq_responses")))
+    if strict:
+        records = materialize(records)
+        require_readable_times(records, "freq_responses", "dtm_text", "dtm")
     columns = ["response_id", "record_index", "area_id", "dtm", "f"]
     routed = project(
-        checked_records(spread(read_feed(spark, data_dir, "freq_responses"))),
+        records,
         [*columns, "problem"],
         {"dtm_text": "if(dtm IS NULL, dtm_text, NULL)", "table": "if(problem IS NULL, 'samples', 'quarantine')"},
     )

@@ -6,14 +6,15 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from gridseries.sources.csv_files import read_uniform_csv
 
 
-def load_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+def load_acceptances(spark: SparkSession, data_dir: str, *, multi_line: bool = False) -> DataFrame:
     """Load a folder of acceptance CSV files, taking names from the header and types from the rows.
 
     The export has no fixed layout. Its times are read as wall-clock times, like those of all feeds.
+    Set ``multi_line`` if quoted values hold line breaks; a file can then not be split between tasks.
     """
-    options = {"pathGlobFilter": "*.csv", "multiLine": "true", "enforceSchema": "false"}
+    options = {"pathGlobFilter": "*.csv", "multiLine": str(multi_line), "enforceSchema": "false"}
     fields = [
         StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field
-        for field in read_uniform_csv(spark, folder, **options).schema
+        for field in read_uniform_csv(spark, data_dir, **options).schema
     ]
-    return read_uniform_csv(spark, folder, StructType(fields).toDDL(), **options)
+    return read_uniform_csv(spark, data_dir, StructType(fields).toDDL(), **options)

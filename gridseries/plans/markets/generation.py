@@ -1,28 +1,31 @@
 """Metered output of power stations, fetched in overlapping daily batches."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import parse_number
 from gridseries.functions.slots import DAY, slot_of
-from gridseries.functions.sql import named
+from gridseries.functions.sql import named, quote
 from gridseries.functions.times import parse_iso_time
-from gridseries.operators.align import pivot_sum
-from gridseries.operators.columns import SchemaError, derive, derive_once, distinct_safe_names, project, safe_name
+from gridseries.operators.columns import derive, derive_once, distinct_safe_names, project, safe_name
 from gridseries.operators.filters import keep_between, keep_equal
-from gridseries.operators.groups import join_summary, latest_per_key
+from gridseries.operators.groups import join_summary
 from gridseries.session import alongside
-from gridseries.sources.feeds import read_feed
+from gridseries.sources.feeds import read_feed, require_readable_times
 from gridseries.sources.output import Output, accepted
-from gridseries.sources.scratch import materialize
-from gridseries.sources.stored_table import StoredTable
+from gridseries.sources.scratch import checkpoint, materialize
+from gridseries.sources.stored_table import Merge, StoredTable
 
 GENERATION_TIME = parse_iso_time("local_datetime", fraction=True)
-MAX_MATRIX_COLUMNS = 10_000
-MAX_BROADCAST_AREAS = 2_000
+UNITS_PER_TABLE = 1_000
+UNIT_QUANTITIES = "unit_quantities"
 
 _CELL_KEY = ["area_id", "ts", "unit_name"]
+_QUANTITY_MAP = {UNIT_QUANTITIES: "map_from_entries(sort_array(collect_list(struct(unit_name, quantity))))"}
+_LATEST_READING = Merge(["area_id", "unit_name", "ts"], order=["batch_date", "quantity"])
 
 
 def checked_generation(generation: DataFrame, *, need_quantity: bool = False) -> DataFrame:
@@ -55,54 +58,65 @@ def dense_cells(cells: DataFrame, units: DataFrame) -> DataFrame:
     return project(filled, [*_CELL_KEY, "column_name", "name_clash"], {"quantity": "coalesce(quantity, 0D)"})
 
 
-def area_matrix(cells: DataFrame, area_id: int | None) -> DataFrame:
-    """One area's matrix with a column per unit. Units whose safe names clash get numbered columns."""
+def area_matrices(cells: DataFrame, area_id: int | None, width: int = UNITS_PER_TABLE) -> Iterator[DataFrame]:
+    """One area's matrix with a column per unit, as tables of at most ``width`` units in order of name.
+
+    Every table has all of the area's times. Units whose safe names clash in a table get numbered columns.
+    A reading goes straight to its place in the row, so the work does not grow with rows times units.
+    """
     own = keep_equal(cells, "area_id", area_id)
-    names = own.select("unit_name").distinct().orderBy("unit_name")
-    units = [row.unit_name for row in names.take(MAX_MATRIX_COLUMNS + 1)]
-    if len(units) > MAX_MATRIX_COLUMNS:
-        raise SchemaError(f"area {area_id} has over {MAX_MATRIX_COLUMNS} units; use its cells in long form")
-    headings = distinct_safe_names(units, reserved=["area_id", "ts"])
-    columns = {heading: (unit, "quantity") for heading, unit in zip(headings, units)}
-    return pivot_sum(own, ["area_id", "ts"], "unit_name", columns) if units else own.select("area_id", "ts")
+    times = checkpoint(own.select("area_id", "ts").distinct())
+    names = own.select("unit_name").distinct().orderBy("unit_name").toLocalIterator()
+    groups = batched((row.unit_name for row in names), width)
+    for units in chain([next(groups, ())], groups):
+        readings = keep_between(own, "unit_name", min(units, default=None), max(units, default=None))
+        wide = readings.groupBy("ts").pivot("unit_name", list(units)).sum("quantity")
+        headings = distinct_safe_names(units, reserved=times.columns)
+        filled = {heading: f"coalesce({quote(heading)}, 0D)" for heading in headings}
+        yield project(times.join(wide.toDF("ts", *headings), "ts", "left"), times.columns, filled)
 
 
 def matrix_rows(cells: DataFrame) -> DataFrame:
-    """One row per area and time, with every unit's quantity in a map and three summaries of it.
+    """One row per area and time, with the metered units' quantities in a map and three summaries of it.
 
-    Areas have different units, so a map stands in for the matrix's columns.
+    Areas have different units, so a map stands in for the matrix's columns. A unit that is not in it was off.
     """
-    summary = {
-        "running_units": "count_if(quantity != 0)",
-        "generation_total": "sum(quantity)",
-        "metered": "map_from_entries(collect_list(struct(unit_name, quantity)))",
-    }
-    rows = cells.groupBy("area_id", "ts").agg(*named(summary))
-    units = cells.select("area_id", "unit_name").distinct()
-    all_off = units.groupBy("area_id").agg(*named({"off": "map_from_entries(collect_list(struct(unit_name, 0D)))"}))
-    whole = {
-        "generation_units": "bigint(size(off))",
-        "unit_quantities": "map_zip_with(off, metered, (unit, zero, mw) -> coalesce(mw, zero))",
-    }
-    joined = join_summary(rows, all_off, ["area_id"], spread_by="ts", broadcast_rows=MAX_BROADCAST_AREAS)
-    return derive(joined, whole).drop("off", "metered")
+    summary = {"running_units": "count_if(quantity != 0)", "generation_total": "sum(quantity)"}
+    rows = cells.groupBy("area_id", "ts").agg(*named(summary | _QUANTITY_MAP))
+    units = cells.groupBy("area_id").agg(*named({"generation_units": "count(DISTINCT unit_name)"}))
+    return join_summary(rows, units, ["area_id"], spread_by="ts")
+
+
+def unit_features(cells: DataFrame) -> DataFrame:
+    """One row per area and time, with a map of every one of the area's units in order of name."""
+    return dense_cells(cells, area_units(cells)).groupBy("area_id", "ts").agg(*named(_QUANTITY_MAP))
 
 
 def prepare_generation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matrix_area: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    matrix_area: int | None = None,
+    units_per_table: int = UNITS_PER_TABLE,
+    strict: bool = False,
 ) -> DataFrame:
     """Stack generation batches into each area's time-by-unit matrix, one row per cell.
 
-    Also writes the units whose column names clash, and the matrix of ``matrix_area`` (by default
-    the lowest) with a column per unit.
+    Also writes the units whose column names clash, and the matrix of ``matrix_area`` (by default the lowest)
+    with a column per unit. A wider one than ``units_per_table`` continues in ``generation_matrix_2`` and so
+    on. With ``strict``, a malformed time fails the job.
     """
     generation, output = read_feed(spark, data_dir, "unit_generation"), Output(spark, output_dir)
+    if strict:
+        require_readable_times(generation, "unit_generation", "local_datetime", GENERATION_TIME)
     cells = metered_cells(generation)
     units = area_units(cells)
 
-    def write_matrix() -> DataFrame:
+    def write_matrix() -> None:
         area = cells.selectExpr("min(area_id)").first()[0] if matrix_area is None else matrix_area
-        return output.table("generation_matrix", area_matrix(cells, area))
+        for number, matrix in enumerate(area_matrices(cells, area, units_per_table), 1):
+            output.table("generation_matrix" if number == 1 else f"generation_matrix_{number}", matrix)
 
     with alongside(
         spark,
@@ -115,13 +129,8 @@ def prepare_generation(
 
 def load_batches(table: StoredTable, generation: DataFrame) -> None:
     """Upsert raw batches. The latest batch wins whatever the order of loading, so repeats are safe."""
-
-    def latest(readings: DataFrame) -> DataFrame:
-        return latest_per_key(readings, ["area_id", "unit_name", "ts"], ["batch_date", "quantity"])
-
-    readings = accepted(checked_generation(generation, need_quantity=True))
-    changes = latest(readings.selectExpr("area_id", "unit_name", "ts", "mw AS quantity", "batch_date"))
-    table.upsert(changes, lambda stored, new: latest(stored.unionByName(new)))
+    checked = accepted(checked_generation(generation, need_quantity=True))
+    table.add(_LATEST_READING.apply(checked.selectExpr("area_id", "unit_name", "ts", "mw AS quantity", "batch_date")))
 
 
 def generation_batch_upsert(
@@ -133,7 +142,7 @@ def generation_batch_upsert(
     again after a stop, or with more batches, neither loses nor doubles a reading.
     """
     generation, output = read_feed(spark, data_dir, "unit_generation"), Output(spark, output_dir)
-    table = StoredTable(spark, output.path("generation_readings"), slot_of("ts", partition_days * DAY))
+    table = StoredTable(spark, output.path("generation_readings"), slot_of("ts", partition_days * DAY), _LATEST_READING)
     checked = checked_generation(generation, need_quantity=True)
     with alongside(spark, lambda: output.quarantine("unit_generation", checked)):
         for batches in _split_by_batch_date(generation, loads):

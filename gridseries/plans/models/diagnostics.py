@@ -15,7 +15,13 @@ from gridseries.operators.columns import derive, project
 from gridseries.operators.history import history_names
 from gridseries.operators.ranking import Ranking
 from gridseries.plans.datasets.alignment import AUCTION_FEATURES
-from gridseries.plans.datasets.history import HISTORY_FEATURES, HISTORY_INPUTS, column_of, feature_value
+from gridseries.plans.datasets.history import (
+    HISTORY_FEATURES,
+    HISTORY_INPUTS,
+    column_of,
+    feature_value,
+    packed_features,
+)
 from gridseries.plans.datasets.tables import ROW_KEY, read_training_rows
 from gridseries.plans.frequency.features import BLOCK_COUNTERS, DISPATCH_FEATURES, FREQUENCY_STATISTICS
 from gridseries.plans.models.features import as_examples
@@ -142,7 +148,7 @@ def cooks_distance(
 ) -> DataFrame:
     """Find the training rows that sway a least-squares fit on the main inputs most (Cook 1977)."""
     table = read_training_rows(data_dir, Output(spark, output_dir), needed=sorted(set(map(column_of, inputs))))
-    values = array_of(f"double({feature_value(name)})" for name in inputs)
+    values = array_of(f"double({feature_value(name, packed_features(table))})" for name in inputs)
     design = project(table, ROW_KEY, {LABEL: TARGET, FEATURES: values})
     return influence(Examples(checkpoint(design), ROW_KEY, inputs))
 

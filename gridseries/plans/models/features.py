@@ -8,9 +8,10 @@ from gridseries.functions.calendar import calendar_parts
 from gridseries.functions.sql import array_of, quote
 from gridseries.ml.examples import FEATURES, LABEL, Examples, holdout_subset
 from gridseries.operators.columns import derive, project
-from gridseries.plans.datasets.history import PACKED_FEATURES, feature_value
+from gridseries.plans.datasets.history import feature_value, packed_features
 from gridseries.plans.datasets.tables import ROW_KEY
 from gridseries.plans.frequency.features import BLOCK_COUNTERS
+from gridseries.plans.markets.generation import UNIT_QUANTITIES
 from gridseries.plans.sites.readings import TARGET
 
 CATEGORICAL_FEATURES = [*calendar_parts("ts"), *BLOCK_COUNTERS, "in_dx"]
@@ -20,20 +21,22 @@ SUBSET = holdout_subset(ROW_KEY)
 def as_examples(table: DataFrame, *, without: Collection[str] = (), carry: Collection[str] = ()) -> Examples:
     """Gather a training or scoring table's features, but for the columns ``without``, into one array.
 
-    The key, the label if there is one, and the columns to ``carry`` come along.
+    The key, the label if there is one, and the columns to ``carry`` come along. Unit quantities
+    differ by area and are left out.
     """
-    plain = [name for name in table.columns if name not in (*ROW_KEY, TARGET, *PACKED_FEATURES, *without)]
-    parts = [array_of(f"double({quote(name)})" for name in plain), *PACKED_FEATURES]
+    packed = packed_features(table)
+    plain = [name for name in table.columns if name not in (*ROW_KEY, TARGET, UNIT_QUANTITIES, *packed, *without)]
+    parts = [array_of(f"double({quote(name)})" for name in plain), *packed]
     label = {LABEL: TARGET} if TARGET in table.columns else {}
     rows = project(table, dict.fromkeys([*ROW_KEY, *carry]), label | {FEATURES: f"concat({', '.join(parts)})"})
-    return Examples(rows, ROW_KEY, [*plain, *(name for names in PACKED_FEATURES.values() for name in names)])
+    return Examples(rows, ROW_KEY, [*plain, *(name for names in packed.values() for name in names)])
 
 
 def as_table(examples: Examples, layout: DataFrame) -> DataFrame:
     """Undo :func:`as_examples`, putting the features back in the column order of ``layout``."""
-    columns = {TARGET: LABEL}
+    columns, packed = {TARGET: LABEL}, packed_features(layout)
     for column in layout.columns:
-        if elements := PACKED_FEATURES.get(column):
+        if elements := packed.get(column):
             columns[column] = f"slice({FEATURES}, {examples.names.index(elements[0]) + 1}, {len(elements)})"
         elif column in examples.names:
             columns[column] = f"{FEATURES}[{examples.names.index(column)}]"
@@ -49,4 +52,5 @@ def with_subset(examples: Examples) -> Examples:
 
 def only_features(table: DataFrame, names: Collection[str]) -> DataFrame:
     """The training table with just the named features, each as a column of its own."""
-    return project(table, [*ROW_KEY, TARGET], {name: feature_value(name) for name in names})
+    packed = packed_features(table)
+    return project(table, [*ROW_KEY, TARGET], {name: feature_value(name, packed) for name in names})

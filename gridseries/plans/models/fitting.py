@@ -13,7 +13,7 @@ from gridseries.ml.validation import one_row_per_model, score_all
 from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs, read_training_rows
 from gridseries.plans.models.features import as_examples, with_subset
 from gridseries.plans.sites.readings import TARGET
-from gridseries.session import run_together
+from gridseries.session import LOG, run_together
 from gridseries.sources.output import Output, small_table
 from gridseries.sources.scratch import checkpoint
 
@@ -30,8 +30,8 @@ def fit_boosted_trees(
     """Fit both boosted-tree presets, with any changed ``settings``, and set them beside actual output."""
     presets = {name: preset.changed(settings or {}) for name, preset in BOOSTING_PRESETS.items()}
     output = Output(spark, output_dir)
-    examples = _split_examples(data_dir, output)
-    fit_rows = examples.where(FIT_ROWS).arranged(concurrent_fits=len(presets))
+    examples = split_examples(data_dir, output)
+    fit_rows = examples.where(FIT_ROWS).arranged()
     models = run_together(spark, [partial(preset.fit, fit_rows) for preset in presets.values()])
     scored = one_row_per_model(checkpoint(score_all(examples.rows, dict(zip(presets, models)))), list(presets))
     compared = scored.selectExpr("model", *ACTUAL_AND_PREDICTED)
@@ -43,13 +43,13 @@ def fit_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = DEFAULT_FOREST
 ) -> DataFrame:
     """Fit a random forest on the fit rows and predict all training rows."""
-    examples = _split_examples(data_dir, Output(spark, output_dir))
+    examples = split_examples(data_dir, Output(spark, output_dir))
     return forest.fit(examples.where(FIT_ROWS).arranged()).score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
 
 
 def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit least squares on the fit rows, despite constant and copied features, and predict all rows."""
-    examples = _split_examples(data_dir, Output(spark, output_dir))
+    examples = split_examples(data_dir, Output(spark, output_dir))
     model = linear.least_squares(examples.where(FIT_ROWS).moments)
     return model.score(examples.rows).selectExpr(*ACTUAL_AND_PREDICTED)
 
@@ -82,11 +82,23 @@ def fit_bayesian_ridge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fit_site_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a ridge forecaster for each battery from its own rows, and forecast its unseen half-hours."""
-    inputs = ModelInputs.prepare(data_dir, Output(spark, output_dir))
-    training, scoring = run_together(spark, [inputs.training_rows, lambda: checkpoint(inputs.scoring_rows())])
+    output = Output(spark, output_dir)
+    inputs = ModelInputs.prepare(data_dir, output)
+    tables = [lambda: read_training_rows(data_dir, output), lambda: checkpoint(inputs.scoring_rows())]
+    training, scoring = run_together(spark, tables)
     scored = score_by_group(as_examples(training), as_examples(scoring), "site_id", linear.ridge)
     return scored.select(*ROW_KEY, "fit_rows", PREDICTION)
 
 
-def _split_examples(data_dir: str, output: Output) -> Examples:
+def split_examples(data_dir: str, output: Output) -> Examples:
+    """The training rows, each marked as 'fit' or 'holdout'."""
     return with_subset(as_examples(read_training_rows(data_dir, output)))
+
+
+def load_or_fit_ridge(data_dir: str, output: Output) -> linear.LinearModel:
+    """The saved Bayesian ridge, fitted first if there is none."""
+    spark, folder = output.spark, output.path(BAYESIAN_RIDGE_FOLDER)
+    if not saving.is_saved(spark, folder):
+        LOG.info("no saved model in %s; fitting one", folder)
+        saving.save(spark, folder, linear.bayesian_ridge(as_examples(read_training_rows(data_dir, output)).moments))
+    return saving.load(spark, folder, linear.LinearModel)

@@ -39,6 +39,13 @@ def with_calendar(df: DataFrame, holidays: DataFrame, rules: CalendarRules = STA
     return project(flagged, df.columns, features)
 
 
+def with_award_flag(readings: DataFrame, awards: DataFrame) -> DataFrame:
+    """Add ``under_award``: 1 when an award of the row's unit covers ``ts``, both ends included, else 0."""
+    bounds = ("delivery_start", "delivery_end")
+    counted = join_active_totals(readings, "ts", awards, ["unit_name"], bounds, {"awards": "1"}, include_end=True)
+    return project(counted, readings.columns, {"under_award": "int(awards IS NOT NULL)"})
+
+
 def calendar_features(spark: SparkSession, data_dir: str, *, rules: CalendarRules = STANDARD_CALENDAR) -> DataFrame:
     """Derive calendar parts, working-time and holiday flags and cyclical encodings per half-hour."""
     readings = accepted(checked_readings(read_feed(spark, data_dir, "site_readings")))
@@ -54,18 +61,10 @@ def service_period_flag(
     spark: SparkSession, data_dir: str, *, periods: Sequence[tuple[datetime, datetime]] = DYNAMIC_PERIODS
 ) -> DataFrame:
     """Flag the half-hours in a dynamic-service period, by the fixed list and by the unit's awards."""
-    awarded = join_active_totals(
-        prepared_readings(read_feed(spark, data_dir, "site_readings"), measures=()),
-        "ts",
-        read_feed(spark, data_dir, "dc_awards"),
-        ["unit_name"],
-        ("delivery_start", "delivery_end"),
-        {"awards": "1"},
-        include_end=True,
-    )
+    readings = prepared_readings(read_feed(spark, data_dir, "site_readings"), measures=())
     flags = {
         "in_dx": in_periods("ts", periods),
         "in_dx_whole_day": in_periods("ts", periods, whole_end_day=True),
-        "under_award": "int(awards IS NOT NULL)",
+        "under_award": "under_award",
     }
-    return project(awarded, READING_KEY, flags)
+    return project(with_award_flag(readings, read_feed(spark, data_dir, "dc_awards")), READING_KEY, flags)

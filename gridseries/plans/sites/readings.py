@@ -11,8 +11,9 @@ from gridseries.operators.columns import derive, derive_once, drop_matching, pro
 from gridseries.operators.groups import latest_per_key
 from gridseries.operators.series import Series, forward_fill
 from gridseries.session import alongside
-from gridseries.sources.feeds import read_feed
+from gridseries.sources.feeds import read_feed, require_readable_times
 from gridseries.sources.output import Output, accepted
+from gridseries.sources.scratch import checkpoint
 
 TARGET = "battery_output"
 READING_KEY = ["site_id", "dataset", "ts"]
@@ -34,22 +35,22 @@ UNUSED_NAME_PARTS = (
     "generationtime",
 )
 
-_TIME_TEXT = "utc_settlement_datetime"
+TIME_TEXT = "utc_settlement_datetime"
 # Train files put the month first and test files the day.
 READING_TIME = f"""CASE dataset
-    WHEN 'train' THEN {parse_slash_time(_TIME_TEXT, day_first=False)}
-    WHEN 'test' THEN {parse_slash_time(_TIME_TEXT, day_first=True)} END"""
+    WHEN 'train' THEN {parse_slash_time(TIME_TEXT, day_first=False)}
+    WHEN 'test' THEN {parse_slash_time(TIME_TEXT, day_first=True)} END"""
 
 
 def measure_columns(readings: DataFrame, unused: Sequence[str] = UNUSED_NAME_PARTS) -> list[str]:
     """The weather and output columns that remain after pruning by name."""
-    labels = ("reading_id", "site_id", "area_id", "unit_name", "dataset", _TIME_TEXT)
+    labels = ("reading_id", "site_id", "area_id", "unit_name", "dataset", TIME_TEXT)
     return [name for name in drop_matching(readings, unused).columns if name not in labels]
 
 
 def checked_readings(readings: DataFrame) -> DataFrame:
     """Add ``ts``, and a ``problem`` where the dataset or the time is unusable."""
-    timed = derive_once(require_columns(readings, ["dataset", _TIME_TEXT], "site_readings"), {"ts": READING_TIME})
+    timed = derive_once(require_columns(readings, ["dataset", TIME_TEXT], "site_readings"), {"ts": READING_TIME})
     problem = """CASE
         WHEN dataset NOT IN ('train', 'test') THEN 'unknown dataset'
         WHEN ts IS NULL THEN 'unparsable time' END"""
@@ -69,7 +70,8 @@ def prepared_readings(readings: DataFrame, measures: Sequence[str] | None = None
     """The current readings with each measure filled down, as weather comes only on the hour."""
     measures = measure_columns(readings) if measures is None else measures
     current = current_readings(readings, measures).drop("reading_id")
-    return forward_fill(current, Series(("site_id", "dataset")), measures)
+    # Filling reads its input twice, which only a narrow table can afford.
+    return forward_fill(checkpoint(current) if len(measures) > 1 else current, Series(("site_id", "dataset")), measures)
 
 
 def read_train_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +80,21 @@ def read_train_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_base(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unused: Sequence[str] = UNUSED_NAME_PARTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unused: Sequence[str] = UNUSED_NAME_PARTS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Prune the wide readings, parse their times, fill their gaps and write train and test apart."""
+    """Prune the wide readings, parse their times, fill their gaps and write train and test apart.
+
+    With ``strict``, a malformed time fails the job.
+    """
     readings, output = read_feed(spark, data_dir, "site_readings"), Output(spark, output_dir)
-    prepared = prepared_readings(readings, measure_columns(readings, unused))
-    labels = readings.select("reading_id", "site_id", "area_id", "dataset", _TIME_TEXT)
+    if strict:
+        require_readable_times(readings, "site_readings", TIME_TEXT, READING_TIME)
+    labels = readings.select("reading_id", "site_id", "area_id", "dataset", TIME_TEXT)
     with alongside(spark, lambda: output.quarantine("site_readings", checked_readings(labels))):
+        prepared = prepared_readings(readings, measure_columns(readings, unused))
         return output.table("prepared_base", prepared, split_by="dataset")

@@ -103,13 +103,16 @@ def file_records(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     return project(records, ["file_id"], {"record_number": "_index + 1", "file_name": "file_name"} | values)
 
 
-def distinct_headings(files: DataFrame) -> list[str]:
-    """Every heading that some file has, in the order in which they usually appear."""
+def distinct_headings(files: DataFrame, max_headings: int = MAX_HEADINGS) -> list[str]:
+    """Every heading that some file has, in the order in which they usually appear.
+
+    More than ``max_headings`` is an error, since each would become a column.
+    """
     places = parse_files(files).selectExpr("posexplode(coalesce(header, array())) AS (place, heading)")
     ordered = places.groupBy("heading").agg(*named({"place": "avg(place)"})).orderBy("place", "heading")
-    headings = [row.heading for row in ordered.take(MAX_HEADINGS + 1)]
-    if len(headings) > MAX_HEADINGS:
-        raise SchemaError(f"the files have over {MAX_HEADINGS} headings and cannot form one table")
+    headings = [row.heading for row in ordered.take(max_headings + 1)]
+    if len(headings) > max_headings:
+        raise SchemaError(f"the files have over {max_headings} headings; raise max_headings to read them as one table")
     return headings
 
 
@@ -133,9 +136,9 @@ def discover_schema(files: DataFrame) -> DataFrame:
     return per_file.groupBy("heading").agg(*named(summary))
 
 
-def typed_records(files: DataFrame) -> DataFrame:
+def typed_records(files: DataFrame, max_headings: int = MAX_HEADINGS) -> DataFrame:
     """Every record with every column that some file has, under safe names and with inferred types."""
-    headings = distinct_headings(files)
+    headings = distinct_headings(files, max_headings)
     types = dict(discover_schema(files).select("heading", "inferred_type").collect())
     tags = ["file_id", "record_number", "file_name"]
     columns = dict(zip(distinct_safe_names(headings, reserved=tags), headings))

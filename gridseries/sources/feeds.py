@@ -1,16 +1,19 @@
 """The raw input tables and their declared schemas."""
 
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.sql import quote
+from gridseries.functions.times import is_malformed
 from gridseries.operators.columns import SchemaError, derive, require_columns
 from gridseries.session import tune_for_wide_tables
 from gridseries.sources.csv_files import CSV_DIALECT, UNNAMED_INDEX, as_file_rows, read_uniform_csv
 from gridseries.sources.files import SharedPath
 
 _RESPONSES = "response_id bigint, area_id bigint, fetched_at timestamp_ntz, body string"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A feed may have further columns; site_readings has dozens, which are chosen by name pattern.
 SCHEMAS = {
@@ -64,17 +67,27 @@ def locate_feed(spark: SparkSession, data_dir: str, feed: str) -> tuple[SharedPa
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed and check it against its declared schema."""
     path, file_format = locate_feed(spark, data_dir, feed)
-    return _as_feed(_scan(spark, str(path), file_format, feed), file_format, feed)
+    return _as_feed(_scan(spark, path, file_format, feed), file_format, feed)
 
 
-def stream_feed(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int) -> DataFrame:
-    """Read a feed as a stream of its files, checked against its declared schema."""
+def stream_feed(
+    spark: SparkSession, data_dir: str, feed: str, files_per_batch: int, measures: Sequence[str] = ()
+) -> DataFrame:
+    """Read a feed as a stream of its files, of which there need be none yet.
+
+    The stream has the feed's declared columns and any further ``measures``, which are doubles.
+    """
+    tune_for_wide_tables(spark)
     path, file_format = locate_feed(spark, data_dir, feed)
-    reader = spark.readStream.format(file_format).schema(_scan(spark, str(path), file_format, feed).schema)
+    types = _declared_types(feed) | dict.fromkeys(measures, "double")
+    schema = _csv_schema(spark, path, types) if file_format == "csv" else _as_schema(types)
+    reader = spark.readStream.format(file_format).schema(_BINARY_FILES if file_format == "binaryFile" else schema)
     # A file stream takes a folder or a glob, so a lone file is named by a one-choice glob.
     folder, _, name = str(path).rpartition("/")
     source = f"{folder}/{{{name}}}" if path.is_file() else str(path)
-    return _as_feed(reader.load(source, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT), file_format, feed)
+    # A header that differs from the schema fails the stream, unless it starts with an index that has no name.
+    options = CSV_DIALECT | {"maxFilesPerTrigger": files_per_batch, "enforceSchema": quote(UNNAMED_INDEX) in schema}
+    return _as_feed(reader.load(source, **options), file_format, feed)
 
 
 def conform(df: DataFrame, feed: str) -> DataFrame:
@@ -92,6 +105,13 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
     return derive(df, {name: f"cast({quote(name)} AS {kind})" for name, kind in differing.items()}) if differing else df
 
 
+def require_readable_times(rows: DataFrame, feed: str, text: str, parsed: str) -> None:
+    """Fail, naming the feed and the least such text, if any time is malformed. Missing times pass."""
+    count, least = rows.where(is_malformed(text, parsed)).selectExpr("count(*)", f"min({text})").first()
+    if count:
+        raise SchemaError(f"{feed} has {count} malformed times, such as {least!r}")
+
+
 def feed_fingerprint(spark: SparkSession, data_dir: str, *feeds: str) -> str:
     """Text that changes whenever one of the feeds changes, appears or disappears."""
     lines = []
@@ -105,13 +125,23 @@ def _declared_types(feed: str) -> dict[str, str]:
     return dict(field.split() for field in SCHEMAS[feed].split(","))
 
 
-def _scan(spark: SparkSession, path: str, file_format: str, feed: str) -> DataFrame:
+def _as_schema(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in types.items())
+
+
+def _csv_schema(spark: SparkSession, path: SharedPath, types: Mapping[str, str]) -> str:
+    """The types in the order of the files' header, which is all that is read. Other columns are text."""
+    header = spark.read.options(**CSV_DIALECT).csv(str(path)).columns if path.size() else types
+    return _as_schema({name: types.get(name, "string") for name in header})
+
+
+def _scan(spark: SparkSession, path: SharedPath, file_format: str, feed: str) -> DataFrame:
     tune_for_wide_tables(spark)
     if file_format != "csv":
-        return spark.read.format(file_format).load(path)
-    declared, inferred = _declared_types(feed), read_uniform_csv(spark, path).dtypes
-    schema = ", ".join(f"{quote(name)} {declared.get(name, kind)}" for name, kind in inferred)
-    return read_uniform_csv(spark, path, schema)
+        return spark.read.format(file_format).load(str(path))
+    # Only the readings have measures that no schema names, and so need a pass to find their types.
+    inferred = dict(read_uniform_csv(spark, path).dtypes) if feed == "site_readings" else {}
+    return read_uniform_csv(spark, path, _csv_schema(spark, path, inferred | _declared_types(feed)))
 
 
 def _as_feed(scan: DataFrame, file_format: str, feed: str) -> DataFrame:

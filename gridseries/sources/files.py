@@ -39,6 +39,14 @@ class SharedPath:
         found = self._system.globStatus(self._path)
         return SharedPath(self._spark, found[len(found) - 1].getPath().toString()) if found else None
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def delete(self) -> None:
+        """Remove a file or folder that the caller has made."""
+        self._system.delete(self._path, True)
+
     def fingerprint(self) -> str:
         """Text that changes when the file or folder is rewritten or grows."""
         contents = self._system.getContentSummary(self._path)

@@ -2,119 +2,221 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridseries.operators.columns import derive
+from gridseries.functions.sql import is_between, named, quote
+from gridseries.operators.columns import derive, project, stack_by_name
+from gridseries.operators.groups import latest_per_key
 from gridseries.sources.files import SharedPath
-from gridseries.sources.scratch import checkpoint
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# The number of the change that last wrote a row.
+VERSION = "_version"
+# A partition's newest folders are merged once this many are of similar size.
+FOLDERS_PER_MERGE = 8
+# Superseded files outlast this many further changes, for the sake of readers that are under way.
+KEPT_VERSIONS = 64
 
-MAX_FOLDERS = 32
+_PARTITION, _DELETED = "part", "_deleted"
 
-_PARTITION = "part"
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows with the same keys combine. The rule must not depend on how the rows are grouped.
+
+    Attributes:
+        keys: The columns that identify a row. They must decide its partition.
+        aggregates: The SQL that pools each other column. Without any, one whole row wins.
+        order: The columns whose greatest values win; by default the row written last does.
+    """
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = (VERSION,)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        if not self.aggregates:
+            return latest_per_key(rows, self.keys, self.order)
+        marks = {name: f"max({name})" for name in (VERSION, _DELETED) if name in rows.columns}
+        return rows.groupBy(*self.keys).agg(*named({**self.aggregates, **marks}))
 
 
 class StoredTable:
-    """A table with one writer, in which a change rewrites only the partitions that it touches.
+    """A table with one writer, in which a change costs what it brings and not what the table holds.
 
-    A change writes new folders and then a small commit file that lists the current folders of
-    every partition. Nothing is overwritten, so readers see a change whole or not at all.
+    A change adds a folder of its own rows to each partition that it touches, and then a small commit file
+    that lists the current folders. Readers so see a change whole or not at all, and merge the partitions
+    that have several folders. Small folders are merged for good in tiers, so a row is rewritten only a
+    logarithmic number of times.
 
-    A change may carry a ``batch`` number. One that is not above the last number committed is
-    skipped, which makes replaying a streaming batch harmless.
+    A change may carry a ``batch`` number. One that is not above the last number committed is skipped, which
+    makes replaying a streaming batch harmless. It may also carry ``notes``, which are committed with it.
 
     Args:
         spark: The session to read with.
         folder: Where the table lies.
-        partition: A SQL expression that gives each row's partition as an integer. Readers may
-            leave it out; writers must give the one that the table was created with.
+        partition: A SQL expression that gives each row's partition as an integer. Readers may leave it out;
+            writers must give the one that the table was created with.
+        merge: The rule of a new table. Without one, rows are only ever appended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: str | None = None):
-        self._spark = spark
-        self._folder = SharedPath(spark, folder)
-        self._state = {"version": 0, "batch": -1, "partition": partition, "schema": None, "folders": {}}
-        if latest := (self._folder / "commits/*.json").last_match():
-            self._state = json.loads(latest.read_text())
+    def __init__(self, spark: SparkSession, folder: str, partition: str | None = None, merge: Merge | None = None):
+        self._spark, self._folder = spark, SharedPath(spark, folder)
+        self._state = {"version": 0, "batch": -1, "partition": partition, "folders": {}, "notes": {}}
+        self._state["merge"] = merge and asdict(merge)
+        if latest := self._latest_commit():
+            self._state |= json.loads(latest.read_text())
         if partition not in (None, self._state["partition"]):
             raise ValueError(f"{folder} is partitioned by {self._state['partition']}, not by {partition}")
+        # What this writer has made, with the last version that used it.
+        self._made: dict[str, int] = {}
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._state["version"]
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._state["version"] > 0
+        return self.version > 0
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """The latest value of each note."""
+        return self._state["notes"]
 
     @property
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        return set(map(int, self._state["folders"]))
+        return self.partitions_since(0)
+
+    def partitions_since(self, version: int) -> set[int]:
+        """The partitions that were written after a version."""
+        return {int(part) for part, names in self._state["folders"].items() if int(names[-1].split("-")[0]) > version}
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether the numbered batch is already in the table."""
-        return batch is not None and batch <= self._state["batch"]
+        return self.exists and batch is not None and batch <= self._state["batch"]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which the rows belong."""
         return sorted(row[0] for row in rows.selectExpr(self._state["partition"]).distinct().collect())
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
+    def read(self, partitions: Iterable[int] | None = None, *, versions: bool = False) -> DataFrame:
+        """The current rows, of all partitions or of some. Filters on keys reach the files."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._folder}")
-        schema = StructType.fromJson(self._state["schema"])
-        paths = self._paths(self._state["folders"] if partitions is None else map(str, set(partitions)))
-        return self._spark.read.schema(schema).parquet(*paths)
+        wanted = self.partitions if partitions is None else self.partitions.intersection(partitions)
+        rows = self._merged({part: self._state["folders"][part] for part in map(str, wanted)})
+        return rows.where(f"{_DELETED} IS NULL").drop(_DELETED, *([] if versions else [VERSION]))
+
+    def read_near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows in the partitions of ``rows``, and within their range in each of the columns."""
+        ends = [f"{end}({quote(column)})" for column in columns for end in ("min", "max")]
+        partitions, *bounds = rows.selectExpr(f"collect_set({self._state['partition']})", *ends).first()
+        in_range = map(is_between, map(quote, columns), bounds[::2], bounds[1::2])
+        return self.read(partitions).where(" AND ".join(in_range))
+
+    def add(
+        self, rows: DataFrame, batch: int | None = None, *, deleted: DataFrame | None = None, **notes: object
+    ) -> None:
+        """Append rows, or, in a table with a merge rule, upsert at most one per key.
+
+        Where the row written last wins, ``deleted`` may give other keys, whose rows go.
+        """
+        if self.has_applied(batch):
+            return
+        written = [self._stamped(rows), *([self._stamped(deleted, "true")] if deleted else [])]
+        due = {part: run for part, names in self._state["folders"].items() if (run := self._due_run(part, names))}
+        changes = stack_by_name([*written, self._scan(due)] if due else written)
+        self._commit(self._apply_merge(changes) if due else changes, due, batch, notes)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. Only a partition that has collected many small folders is rewritten, into one."""
-        crowded = [int(part) for part, names in self._state["folders"].items() if len(names) >= MAX_FOLDERS]
-        self.replace(rows.unionByName(self.read(crowded)) if crowded else rows, crowded, batch)
+    def replace(self, rows: DataFrame, partitions: Iterable[int], batch: int | None = None, **notes: object) -> None:
+        """Empty the partitions and add the rows, as one change."""
+        if not self.has_applied(batch):
+            emptied = {part: self._state["folders"].get(part, []) for part in map(str, partitions)}
+            self._commit(self._stamped(rows), emptied, batch, notes)
 
-    def upsert(self, changes: DataFrame, merge: Merge, batch: int | None = None) -> None:
-        """Replace the partitions that ``changes`` touch by ``merge(their rows, changes)``.
+    def unused_paths(self) -> list[str]:
+        """Folders and commits that were superseded or never committed.
 
-        ``changes`` has the table's columns and one row per key.
+        A writer clears away only what it made itself, so those of earlier runs are left to a retention job.
         """
-        if not self.exists:
-            self.append(changes, batch)
-        elif not self.has_applied(batch):
-            changes = checkpoint(changes)
-            touched = self.partitions_of(changes)
-            self.replace(merge(self.read(touched), changes), touched, batch)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[int], batch: int | None = None) -> None:
-        """Empty the partitions and add the rows, as one change."""
-        if self.has_applied(batch):
-            return
-        version = self._state["version"] + 1
-        name = f"{version:010d}-{uuid.uuid4().hex}"
-        written = self._folder / f"data/{name}"
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        data, commits = self._folder / "data", self._folder / "commits"
+        present = {self._path(name, part) for name in data.names() for part in _partitions_in(data / name)}
+        old_commits = [f"{commits}/{name}" for name in commits.names() if name < f"{self.version:010d}"]
+        return sorted(present.difference(self._paths(self._state["folders"]))) + old_commits
+
+    def _stamped(self, rows: DataFrame, deleted: str = "boolean(NULL)") -> DataFrame:
+        return derive(rows, {VERSION: f"{self.version + 1}L", _DELETED: deleted})
+
+    def _scan(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"]).add(VERSION, "long").add(_DELETED, "boolean")
+        return self._spark.read.schema(schema).parquet(*self._paths(folders))
+
+    def _apply_merge(self, rows: DataFrame) -> DataFrame:
+        return project(Merge(**self._state["merge"]).apply(rows), rows.columns, {}) if self._state["merge"] else rows
+
+    def _merged(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The rows of some partitions. Only those with several folders are shuffled."""
+        layered = {part: names for part, names in folders.items() if len(names) > 1 and self._state["merge"]}
+        plain = self._scan({part: names for part, names in folders.items() if part not in layered})
+        return plain.unionByName(self._apply_merge(self._scan(layered))) if layered else plain
+
+    def _due_run(self, partition: str, names: Sequence[str]) -> Sequence[str]:
+        """The longest run of newest folders that is long enough to merge and whose oldest does not dwarf it."""
+        if len(names) < FOLDERS_PER_MERGE:
+            return []
+        sizes = [SharedPath(self._spark, self._path(name, partition)).size() for name in names]
+        starts = range(len(names) - FOLDERS_PER_MERGE + 1)
+        return next((names[start:] for start in starts if sizes[start] <= 2 * sum(sizes[start + 1 :])), [])
+
+    def _commit(self, rows: DataFrame, dropped: Mapping[str, Sequence[str]], batch: int | None, notes: Mapping) -> None:
+        version = self.version + 1
+        name, commit = f"{version:010d}-{uuid.uuid4().hex}", f"commits/{version:010d}.json"
+        written, schema = self._folder / f"data/{name}", rows.drop(VERSION, _DELETED).schema
+        # Rebalancing gives a small partition one file and splits a large one over many tasks. Sorting lets
+        # readers skip most of a file by its statistics.
+        order = self._state["merge"]["keys"] if self._state["merge"] else schema.names[:2]
         placed = derive(rows, {_PARTITION: self._state["partition"]}).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(str(written))
+        placed.sortWithinPartitions(_PARTITION, *order).write.partitionBy(_PARTITION).parquet(str(written))
 
-        emptied = set(map(str, partitions))
-        folders = {part: names for part, names in self._state["folders"].items() if part not in emptied}
+        folders = {
+            part: left
+            for part, names in self._state["folders"].items()
+            if (left := [old for old in names if old not in dropped.get(part, ())])
+        }
         for part in _partitions_in(written):
             folders[part] = [*folders.get(part, ()), name]
-        state = self._state | {"version": version, "schema": rows.schema.jsonValue(), "folders": folders}
-        if batch is not None:
-            state["batch"] = batch
-        (self._folder / f"commits/{version:010d}.json").create_text(json.dumps(state))
+        state = self._state | {"version": version, "schema": schema.jsonValue(), "folders": folders}
+        state |= {"notes": {**self.notes, **notes}} | ({} if batch is None else {"batch": batch})
+        if (latest := self._latest_commit()) and str(latest)[-len(commit) :] >= commit:
+            raise FileExistsError(f"another writer has changed {self._folder}")
+        (self._folder / commit).create_text(json.dumps(state))
         self._state = state
-
-    def unused_paths(self) -> list[str]:
-        """Folders that were superseded or never committed, for a retention job to clear."""
-        data = self._folder / "data"
-        present = {self._path(name, part) for name in data.names() for part in _partitions_in(data / name)}
-        return sorted(present.difference(self._paths(self._state["folders"])))
-
-    def _paths(self, partitions: Iterable[str]) -> list[str]:
-        return [self._path(name, part) for part in partitions for name in self._state["folders"].get(part, ())]
+        self._made |= {f"data/{name}": version, commit: version}
+        self._expire()
+
+    def _expire(self) -> None:
+        """Delete the files that this writer made and that no recent version uses."""
+        current = {f"data/{name}" for names in self._state["folders"].values() for name in names}
+        for path, last_used in list(self._made.items()):
+            if path in current:
+                self._made[path] = self.version
+            elif last_used < self.version - KEPT_VERSIONS:
+                (self._folder / path).delete()
+                del self._made[path]
+
+    def _latest_commit(self) -> SharedPath | None:
+        return (self._folder / "commits/*.json").last_match()
+
+    def _paths(self, folders: Mapping[str, Sequence[str]]) -> list[str]:
+        return [self._path(name, part) for part, names in folders.items() for name in names]
 
     def _path(self, change: str, partition: str) -> str:
         return f"{self._folder}/data/{change}/{_PARTITION}={partition}"

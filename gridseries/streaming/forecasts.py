@@ -1,35 +1,39 @@
 """Forecasting while raw half-hours arrive."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.functions.sql import named, quote
-from gridseries.ml import saving
+from gridseries.functions.slots import DAY
+from gridseries.functions.sql import literal, named, quote
 from gridseries.ml.examples import PREDICTION
-from gridseries.ml.linear import LinearModel, bayesian_ridge
+from gridseries.ml.linear import LinearModel
 from gridseries.operators.columns import project, stack_by_name
-from gridseries.operators.filters import keep_equal
-from gridseries.operators.groups import join_summary, latest_per_key, tail_rows
+from gridseries.operators.filters import keep_between, keep_equal
+from gridseries.operators.groups import join_summary, tail_rows
 from gridseries.operators.history import LONGEST_FRAME, WARM_UP_ROWS
 from gridseries.operators.series import forward_fill, last_known
-from gridseries.plans.datasets.history import with_input_history
 from gridseries.plans.datasets.tables import ROW_KEY, SITES, ModelInputs
 from gridseries.plans.models.features import as_examples
-from gridseries.plans.models.fitting import BAYESIAN_RIDGE_FOLDER
+from gridseries.plans.models.fitting import load_or_fit_ridge
 from gridseries.plans.sites.readings import current_readings
-from gridseries.session import LOG, run_together
+from gridseries.session import run_together
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
-from gridseries.sources.stored_table import StoredTable
+from gridseries.sources.stored_table import Merge, StoredTable
 from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
+LOOK_BACK = 3 * DAY
+
 
 @dataclass(frozen=True)
 class LiveForecaster:
     """Redoes each site's forecasts from the earliest half-hour that a batch brings.
 
-    Earlier half-hours contribute only their last known weather and their last 47 complete rows.
+    Earlier half-hours contribute only their last known weather and their last 47 complete rows. Those
+    are looked for in the last few days, and further back only for the sites that lack them there.
 
     Attributes:
         inputs: The side feeds, known in advance.
@@ -48,32 +52,31 @@ class LiveForecaster:
     def apply_batch(self, raw: DataFrame, batch: int) -> None:
         """Store a batch of raw test readings and correct the forecasts that it affects."""
         arrived = checkpoint(current_readings(raw, self.inputs.weather).drop("dataset"))
-        self.readings.upsert(arrived, _keep_last_sent, batch)
+        self.readings.add(arrived, batch)
         if self.forecasts.exists:
-            self._redo(arrived.groupBy("site_id").agg(*named({"since": "min(ts)"})), batch)
+            self._redo(checkpoint(arrived.groupBy("site_id").agg(*named({"since": "min(ts)"}))), batch)
         else:
-            self.forecasts.append(self._forecast(forward_fill(arrived, SITES, self.inputs.weather)), batch)
+            self.forecasts.add(self._forecast(forward_fill(arrived, SITES, self.inputs.weather)), batch)
 
     def _redo(self, starts: DataFrame, batch: int) -> None:
         """Replace the forecasts of the sites in ``starts`` from their time ``since`` on."""
-        readings = join_summary(self.readings.read(), starts, ["site_id"], "ts")
         weather = {name: last_known(quote(name), "ts") for name in self.inputs.weather}
+        knows_weather = " AND ".join(["count(*) > 0", *(f"count({quote(name)}) > 0" for name in weather)])
+        readings = _with_lead_in(self.readings, starts, knows_weather)
         seeds = readings.where("ts < since").groupBy("site_id").agg(*named({"ts": "max(ts)"} | weather))
-        seeded = checkpoint(stack_by_name([readings.where("ts >= since"), seeds]))
+        seeded = stack_by_name([readings.where("ts >= since"), seeds])
         filled = forward_fill(seeded, SITES, self.inputs.weather).where("ts >= since")
 
-        stored = join_summary(self.forecasts.read(), starts, ["site_id"], "ts")
+        stored = _with_lead_in(self.forecasts, starts, f"count(*) >= {WARM_UP_ROWS}")
         recent = tail_rows(stored.where("ts < since").select(*ROW_KEY, "area_id"), ["site_id"], "ts", WARM_UP_ROWS)
-        corrected = self._forecast(filled, self.inputs.aligned(recent))
-
+        corrected = checkpoint(self._forecast(filled, self.inputs.aligned(recent)))
+        outdated = stored.where("ts >= since").select(*corrected.columns)
         # A resent reading can make a half-hour incomplete, so stale rows go even without a successor.
-        stale = seeded.where("ts >= since").select(*ROW_KEY)
-        touched = self.forecasts.partitions_of(stale)
-        unchanged = self.forecasts.read(touched).join(stale, ROW_KEY, "left_anti")
-        self.forecasts.replace(unchanged.unionByName(corrected), touched, batch)
+        stale = outdated.select(*ROW_KEY).join(corrected, ROW_KEY, "left_anti")
+        self.forecasts.add(corrected.exceptAll(outdated), batch, deleted=stale)
 
     def _forecast(self, filled: DataFrame, *earlier: DataFrame) -> DataFrame:
-        rows = with_input_history(checkpoint(self.inputs.complete(filled)), SITES, [self.warm_up, *earlier])
+        rows = self.inputs.with_history(checkpoint(self.inputs.complete(filled)), [self.warm_up, *earlier])
         extras = ["area_id", "frame_rows"]
         examples = as_examples(self.inputs.features(rows, [*ROW_KEY, *extras]), without=extras, carry=extras)
         prediction = f"if(frame_rows = {LONGEST_FRAME}, {PREDICTION}, NULL)"
@@ -89,20 +92,26 @@ def stream_forecast_scoring(
     """
     output = Output(spark, output_dir)
     inputs = ModelInputs.prepare(data_dir, output)
-    model, warm_up = run_together(spark, [lambda: _load_or_fit(inputs, output), lambda: checkpoint(inputs.warm_up())])
+    preparations = [lambda: load_or_fit_ridge(data_dir, output), lambda: checkpoint(inputs.warm_up())]
+    model, warm_up = run_together(spark, preparations)
     job = StreamJob(spark, "forecast_scoring", data_dir, output.folder, options)
-    forecaster = LiveForecaster(inputs, warm_up, model, job.table("readings", "ts"), job.table("forecasts", "ts"))
-    job.run(keep_equal(job.feed("site_readings"), "dataset", "test"), forecaster.apply_batch)
+    readings = job.table("readings", "ts", Merge(ROW_KEY, order=["reading_id"]))
+    forecaster = LiveForecaster(inputs, warm_up, model, readings, job.table("forecasts", "ts", Merge(ROW_KEY)))
+    job.run(keep_equal(job.feed("site_readings", inputs.weather), "dataset", "test"), forecaster.apply_batch)
     return forecaster.forecasts.read().where(f"{PREDICTION} IS NOT NULL").select(*ROW_KEY, PREDICTION)
 
 
-def _keep_last_sent(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(new), ROW_KEY, ["reading_id"])
+def _with_lead_in(table: StoredTable, starts: DataFrame, is_enough: str) -> DataFrame:
+    """Each site's rows from its time ``since`` on, and earlier ones of which the aggregate ``is_enough`` holds."""
 
+    def rows_of(sites: DataFrame, partitions: Iterable[int]) -> DataFrame:
+        bounds = sites.selectExpr("min(site_id)", "max(site_id)").first()
+        return join_summary(keep_between(table.read(partitions), "site_id", *bounds), sites, ["site_id"], "ts")
 
-def _load_or_fit(inputs: ModelInputs, output: Output) -> LinearModel:
-    spark, folder = output.spark, output.path(BAYESIAN_RIDGE_FOLDER)
-    if not saving.is_saved(spark, folder):
-        LOG.info("no saved model in %s; fitting one", folder)
-        saving.save(spark, folder, bayesian_ridge(as_examples(inputs.training_rows()).moments))
-    return saving.load(spark, folder, LinearModel)
+    horizon = starts.selectExpr(f"coalesce(min(since) - {literal(LOOK_BACK)}, {literal(datetime.max)}) AS ts")
+    [period], is_recent = table.partitions_of(horizon), f"ts >= {literal(horizon.first().ts)}"
+    recent = checkpoint(rows_of(starts, (part for part in table.partitions if part >= period)).where(is_recent))
+    served = recent.where("ts < since").groupBy("site_id").agg(*named({"is_enough": is_enough})).where("is_enough")
+    lacking = starts.join(served, "site_id", "left_anti")
+    older = rows_of(lacking, (part for part in table.partitions if part <= period)).where(f"NOT {is_recent}")
+    return recent.unionByName(checkpoint(older))

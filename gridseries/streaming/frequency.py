@@ -9,6 +9,7 @@ from gridseries.functions.response import BATTERY_MW, KNEE_HZ, deviation, dispat
 from gridseries.functions.slots import DAY, HALF_HOUR, HOUR, MINUTE, WEEK, slot_of
 from gridseries.functions.sql import literal, named
 from gridseries.operators.columns import derive
+from gridseries.operators.filters import keep_between
 from gridseries.operators.grids import aggregate_buckets
 from gridseries.operators.groups import spread, spread_keys
 from gridseries.operators.intervals import label_periods
@@ -18,11 +19,24 @@ from gridseries.plans.frequency.features import DISPATCH_FEATURES, MODELLED_SERV
 from gridseries.plans.frequency.samples import checked_records, usable_samples
 from gridseries.session import alongside
 from gridseries.sources.scratch import checkpoint
+from gridseries.sources.stored_table import Merge, StoredTable
 from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 WINDOW_HOURS = (4, 12, 24)
 EVENT_GAP = 10 * MINUTE
 
+_EVENT_KEY = ["area_id", "last_dtm"]
+_POOLED_WINDOWS = Merge(
+    ["area_id", "window_hours", "window_end"],
+    {
+        "samples": "sum(samples)",
+        "ffr_percent_sum": "sum(ffr_percent_sum)",
+        "ffr_percent_mean": "sum(ffr_percent_sum) / sum(samples)",
+        "ffr_percent_min": "min(ffr_percent_min)",
+        "ffr_percent_max": "max(ffr_percent_max)",
+    },
+)
+
 
 def stream_frequency_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DEFAULT_OPTIONS
@@ -36,8 +50,8 @@ def stream_frequency_ingest(
         with alongside(spark, lambda: job.quarantine("freq_responses", records, batch)):
             samples = usable_samples(records).select("area_id", "dtm", "f").distinct()
             if table.exists:
-                samples = samples.join(table.read(table.partitions_of(samples)), samples.columns, "left_anti")
-            table.append(samples, batch)
+                samples = samples.join(table.read_near(samples, ["area_id", "dtm"]), samples.columns, "left_anti")
+            table.add(samples, batch)
 
     job.run(job.feed("freq_responses"), apply_batch)
     return table.read()
@@ -53,7 +67,9 @@ def stream_frequency_dispatch(
 ) -> DataFrame:
     """Keep half-hourly frequency statistics and dispatch current; a late sample corrects its half-hour."""
     job = StreamJob(spark, "frequency_dispatch", data_dir, output_dir, options)
-    table = job.table("half_hours", "ts")
+    table = job.table("half_hours", "ts", _pooled_half_hours())
+    if table.notes.get("battery_mw", battery_mw) != battery_mw:
+        raise ValueError(f"the stored dispatch is that of {table.notes['battery_mw']} MW; use a new output folder")
     summary = {
         "samples": "count(*)",
         "f_mean": "avg(f)",
@@ -63,7 +79,7 @@ def stream_frequency_dispatch(
     } | {mw_column(name): dispatched_mw(f"sum({percent_column(name)})", battery_mw) for name in MODELLED_SERVICES}
 
     def apply_batch(samples: DataFrame, batch: int) -> None:
-        table.upsert(aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, summary), _pool_half_hours, batch)
+        table.add(aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, summary), batch, battery_mw=battery_mw)
 
     job.run(with_responses(usable_samples(job.feed("freq_samples")), MODELLED_SERVICES), apply_batch)
     return table.read()
@@ -82,7 +98,7 @@ def stream_rolling_dispatch(
     Samples are summed per half-hour first, and only those sums are repeated into their windows.
     """
     job = StreamJob(spark, "rolling_dispatch", data_dir, output_dir, options)
-    table = job.table("windows", "window_end")
+    table = job.table("windows", "window_end", _POOLED_WINDOWS)
     percent = percent_column("FFR")
     summary = {"samples": "count(*)"} | {f"ffr_percent_{stat}": f"{stat}({percent})" for stat in ("sum", "min", "max")}
 
@@ -92,8 +108,7 @@ def stream_rolling_dispatch(
         neighbours = spread_keys(derive(half_hours, {"week": slot_of("ts", WEEK)}), ["area_id", "week"])
         lengths = derive(neighbours, {"window_hours": f"explode({literal(list(window_hours))})"})
         ends = derive(lengths, {"ahead": f"explode(sequence(1, window_hours * {HOUR // HALF_HOUR}))"})
-        windows = _pool_windows(derive(ends, {"window_end": f"ts + ahead * {literal(HALF_HOUR)}"}))
-        table.upsert(windows, lambda stored, new: _pool_windows(stored.unionByName(new)), batch)
+        table.add(_POOLED_WINDOWS.apply(derive(ends, {"window_end": f"ts + ahead * {literal(HALF_HOUR)}"})), batch)
 
     job.run(with_responses(usable_samples(job.feed("freq_samples")), ["FFR"]), apply_batch)
     return table.read()
@@ -110,7 +125,7 @@ def stream_frequency_events(
 ) -> DataFrame:
     """Group large deviations at most ``gap`` apart into events; a late sample can join two of them."""
     job = StreamJob(spark, "frequency_events", data_dir, output_dir, options)
-    table = job.table("events", "first_dtm")
+    table = job.table("events", "last_dtm", Merge(_EVENT_KEY))
     summary = {
         "first_dtm": "min(dtm)",
         "last_dtm": "max(dtm)",
@@ -122,15 +137,13 @@ def stream_frequency_events(
     def apply_batch(samples: DataFrame, batch: int) -> None:
         # Samples within one gap-long bucket always share an event.
         pieces = checkpoint(aggregate_buckets(samples, ["area_id"], "dtm", gap, summary).drop("ts"))
-        touched: list[int] = []
-        if table.exists:
-            times = pieces.selectExpr("explode(array(first_dtm, last_dtm)) AS first_dtm")
-            reach = f"{job.period_of(f'first_dtm - {literal(gap)}')} AND {job.period_of(f'last_dtm + {literal(gap)}')}"
-            near = " OR ".join(f"{period} BETWEEN {reach}" for period in table.partitions_of(times)) or "false"
-            # A stored event is filed under its start, which may lie long before the new samples.
-            touched = table.partitions_of(table.read().where(near).unionByName(pieces))
-            pieces = table.read(touched).unionByName(pieces)
-        table.replace(join_events(pieces, gap), touched, batch)
+        if not table.exists:
+            table.add(join_events(pieces, gap), batch)
+            return
+        earlier = checkpoint(_events_near(table, pieces, gap))
+        events = checkpoint(join_events(earlier.unionByName(pieces), gap))
+        absorbed = earlier.select(*_EVENT_KEY).join(events, _EVENT_KEY, "left_anti")
+        table.add(events.exceptAll(earlier), batch, deleted=absorbed)
 
     large = f"abs({deviation('f')}) >= {literal(float(threshold_hz))}"
     job.run(usable_samples(job.feed("freq_samples")).where(large), apply_batch)
@@ -145,26 +158,28 @@ def join_events(pieces: DataFrame, gap: timedelta) -> DataFrame:
     return events.withColumnRenamed("period_start", "first_dtm")
 
 
-def _pool_half_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine a half-hour's two summaries, using the exact update for the variance of a union."""
+def _events_near(table: StoredTable, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored events that the pieces could join. Events are filed under their end, so older ones are skipped."""
+    ends = f"min(first_dtm) - {literal(gap)} AS last_dtm", f"max(last_dtm) + {literal(gap)}"
+    reach = pieces.selectExpr(*ends, "min(area_id)", "max(area_id)")
+    earliest, latest, *areas = reach.first()
+    [first] = table.partitions_of(reach)
+    events = table.read(partition for partition in table.partitions if first is not None and partition >= first)
+    overlapping = events.where(f"last_dtm >= {literal(earliest)} AND first_dtm <= {literal(latest)}")
+    return keep_between(overlapping, "area_id", *areas)
+
+
+def _pooled_half_hours() -> Merge:
+    """Combines the summaries of a half-hour, adding the variance between their means to that within them."""
+    offset = deviation("f_mean")
     within = "coalesce(sum(f_std * f_std * (samples - 1)), 0)"
-    between = "pow(max(f_mean) - min(f_mean), 2) * min(samples) * max(samples) / sum(samples)"
+    scatter = f"sum(samples * pow({offset}, 2)) - pow(sum(samples * ({offset})), 2) / sum(samples)"
+    between = f"if(min(f_mean) = max(f_mean), 0, greatest({scatter}, 0))"
     pooled = {
         "samples": "sum(samples)",
         "f_mean": "sum(f_mean * samples) / sum(samples)",
         "f_min": "min(f_min)",
         "f_max": "max(f_max)",
         "f_std": f"sqrt(try_divide({within} + {between}, sum(samples) - 1))",
-    } | {name: f"sum({name})" for name in DISPATCH_FEATURES}
-    return stored.unionByName(new).groupBy("area_id", "ts").agg(*named(pooled))
-
-
-def _pool_windows(parts: DataFrame) -> DataFrame:
-    pooled = {
-        "samples": "sum(samples)",
-        "ffr_percent_sum": "sum(ffr_percent_sum)",
-        "ffr_percent_mean": "sum(ffr_percent_sum) / sum(samples)",
-        "ffr_percent_min": "min(ffr_percent_min)",
-        "ffr_percent_max": "max(ffr_percent_max)",
     }
-    return parts.groupBy("area_id", "window_hours", "window_end").agg(*named(pooled))
+    return Merge(["area_id", "ts"], pooled | {name: f"sum({name})" for name in DISPATCH_FEATURES})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.calendar import EFA_BLOCK
 from gridseries.functions.response import AUCTIONED_SERVICES, percent_column
 from gridseries.functions.slots import HALF_HOUR, slot_before, slot_from
-from gridseries.functions.sql import is_one_of, literal, named
+from gridseries.functions.sql import is_one_of, literal
 from gridseries.operators.columns import derive, project, stack_by_name
 from gridseries.operators.grids import aggregate_buckets, expand_slots
 from gridseries.operators.groups import latest_per_key
@@ -14,11 +14,15 @@ from gridseries.plans.frequency.samples import usable_samples
 from gridseries.plans.markets.auctions import BLOCK_KEY, checked_results, current_blocks
 from gridseries.session import alongside, run_together
 from gridseries.sources.scratch import checkpoint
+from gridseries.sources.stored_table import Merge
 from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 _IS_AUCTIONED = is_one_of("service", AUCTIONED_SERVICES)
 _PERCENT_SUMS = {percent_column(name): f"sum({percent_column(name)})" for name in AUCTIONED_SERVICES}
 _HALF_HOUR_SUMS = {"samples": "count(*)"} | _PERCENT_SUMS
+_HALF_HOUR_KEY = ["area_id", "ts"]
+_ADDED_UP = Merge(_HALF_HOUR_KEY, {"samples": "sum(samples)"} | _PERCENT_SUMS)
+_NEWEST_RESULT = Merge(BLOCK_KEY, order=["result_id"])
 
 
 def stream_auction_upsert(
@@ -26,12 +30,12 @@ def stream_auction_upsert(
 ) -> DataFrame:
     """Keep the current result of every auction block; an older result never replaces a newer one."""
     job = StreamJob(spark, "auction_upsert", data_dir, output_dir, options)
-    table = job.table("blocks", "block_start")
+    table = job.table("blocks", "block_start", _NEWEST_RESULT)
 
     def apply_batch(results: DataFrame, batch: int) -> None:
         checked = derive(checked_results(results), {"problem": f"if({_IS_AUCTIONED}, problem, 'unknown service')"})
         with alongside(spark, lambda: job.quarantine("auction_results", checked, batch)):
-            table.upsert(current_blocks(results.where(_IS_AUCTIONED)), _keep_newest, batch)
+            table.add(current_blocks(results.where(_IS_AUCTIONED)), batch)
 
     job.run(job.feed("auction_results"), apply_batch)
     return table.read()
@@ -42,30 +46,30 @@ def stream_dispatch_price_join(
 ) -> DataFrame:
     """Follow market-wide dispatch and its price while samples and results arrive in any order.
 
-    Both feeds run as one stream and each keeps a reduced table. The periods that a batch touches
-    on either side are then joined again.
+    Both feeds run as one stream and each keeps a reduced table. The half-hours that a batch
+    touches on either side are then joined again.
     """
     job = StreamJob(spark, "dispatch_prices", data_dir, output_dir, options)
-    responses, blocks = job.table("responses", "ts"), job.table("blocks", "block_start")
-    joined = job.table("dispatch", "ts")
+    responses, blocks = job.table("responses", "ts", _ADDED_UP), job.table("blocks", "block_start", _NEWEST_RESULT)
+    joined = job.table("dispatch", "ts", Merge(["area_id", "service", "ts"]))
 
-    def add_samples(rows: DataFrame, batch: int) -> list[int]:
+    def add_samples(rows: DataFrame, batch: int) -> DataFrame:
         samples = with_responses(usable_samples(rows), AUCTIONED_SERVICES)
         sums = checkpoint(aggregate_buckets(samples, ["area_id"], "dtm", HALF_HOUR, _HALF_HOUR_SUMS))
-        responses.upsert(sums, _add_up, batch)
-        return joined.partitions_of(sums)
+        responses.add(sums, batch)
+        return sums.select(*_HALF_HOUR_KEY)
 
-    def add_results(rows: DataFrame, batch: int) -> list[int]:
+    def add_results(rows: DataFrame, batch: int) -> DataFrame:
         current = checkpoint(current_blocks(rows.where(_IS_AUCTIONED)))
-        blocks.upsert(current, _keep_newest, batch)
-        return joined.partitions_of(_block_slots(current))
+        blocks.add(current, batch)
+        return _block_slots(current).select(*_HALF_HOUR_KEY)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         sampled, priced = run_together(spark, [lambda: add_samples(rows, batch), lambda: add_results(rows, batch)])
-        touched = sorted({*sampled, *priced})
-        # A block that starts late in one period reaches into the next.
-        reaching = blocks.read([*touched, *(period - 1 for period in touched)])
-        joined.replace(price_dispatch(responses.read(touched), reaching), touched, batch)
+        touched = sampled.union(priced)
+        sums = responses.read_near(touched, _HALF_HOUR_KEY).join(touched, _HALF_HOUR_KEY, "left_semi")
+        starts = touched.selectExpr("area_id", f"explode(array(ts - {literal(EFA_BLOCK)}, ts)) AS block_start")
+        joined.add(price_dispatch(sums, blocks.read_near(starts, starts.columns)), batch)
 
     job.run(stack_by_name([job.feed("freq_samples"), job.feed("auction_results")]), apply_batch)
     return joined.read()
@@ -84,11 +88,3 @@ def price_dispatch(responses: DataFrame, blocks: DataFrame) -> DataFrame:
 def _block_slots(blocks: DataFrame) -> DataFrame:
     last = slot_before(f"block_start + {literal(EFA_BLOCK)}", HALF_HOUR)
     return expand_slots(blocks, slot_from("block_start", HALF_HOUR), last, HALF_HOUR)
-
-
-def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(new), BLOCK_KEY, ["result_id"])
-
-
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("area_id", "ts").agg(*named({"samples": "sum(samples)"} | _PERCENT_SUMS))

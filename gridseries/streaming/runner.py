@@ -1,6 +1,6 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.functions.slots import DAY, slot_of
 from gridseries.sources.feeds import stream_feed
 from gridseries.sources.files import SharedPath
-from gridseries.sources.output import Output
-from gridseries.sources.stored_table import StoredTable
+from gridseries.sources.output import Output, small_table
+from gridseries.sources.stored_table import Merge, StoredTable
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class StreamOptions:
 
     Attributes:
         files_per_batch: The most input files in one micro-batch.
-        partition_days: Days per table partition; lower it until a partition is cheap to rewrite.
+        partition_days: Days per table partition; a late row makes readers merge its partition.
         interval: A trigger interval such as ``"1 minute"`` to run until stopped, or ``None`` to
             stop once all present input is processed.
     """
@@ -39,21 +39,17 @@ class StreamJob:
         self._spark, self._data_dir, self._options = spark, data_dir, options
         self._progress = self.output.path("progress")
 
-    def feed(self, name: str) -> DataFrame:
-        """A feed as a stream."""
-        return stream_feed(self._spark, self._data_dir, name, self._options.files_per_batch)
+    def feed(self, name: str, measures: Sequence[str] = ()) -> DataFrame:
+        """A feed as a stream, with its declared columns and any further ``measures``."""
+        return stream_feed(self._spark, self._data_dir, name, self._options.files_per_batch, measures)
 
-    def period_of(self, time: str) -> str:
-        """The number of the partition that holds a time."""
-        return slot_of(time, self._options.partition_days * DAY)
-
-    def table(self, name: str, time: str) -> StoredTable:
+    def table(self, name: str, time: str, merge: Merge | None = None) -> StoredTable:
         """A stored table partitioned by one of its times."""
-        return self.partitioned_table(name, self.period_of(time))
+        return self.partitioned_table(name, slot_of(time, self._options.partition_days * DAY), merge)
 
-    def partitioned_table(self, name: str, partition: str) -> StoredTable:
+    def partitioned_table(self, name: str, partition: str, merge: Merge | None = None) -> StoredTable:
         """A stored table that this stream writes."""
-        table = StoredTable(self._spark, self.output.path(name), partition)
+        table = StoredTable(self._spark, self.output.path(name), partition, merge)
         # Without its progress, the stream would number its batches anew and count old files again.
         if table.exists and not SharedPath(self._spark, self._progress).exists():
             raise FileNotFoundError(f"{self._progress} is gone, so the stream needs a new output folder")
@@ -64,7 +60,10 @@ class StreamJob:
         self.output.quarantine(f"{feed}/batch={batch}", checked)
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Hand each micro-batch and its number to ``apply_batch``, resuming where the last run stopped."""
+        """Hand each micro-batch and its number to ``apply_batch``, resuming where the last run stopped.
+
+        If no file has arrived yet, an empty batch gives the stream's tables their columns.
+        """
         interval = self._options.interval
         writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self._progress)
         query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
@@ -72,3 +71,5 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not SharedPath(self._spark, f"{self._progress}/commits").names():
+            apply_batch(small_table(self._spark, [], stream.schema.toDDL()), -1)

@@ -11,9 +11,13 @@ from gridseries.plans.contracts.tabulation import accepted_by_day
 from gridseries.session import alongside
 from gridseries.sources.csv_files import classify_files
 from gridseries.sources.scratch import checkpoint
+from gridseries.sources.stored_table import Merge
 from gridseries.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
+DIGEST_BUCKETS = 32
+
 _MEASURES = {"tenders": "1"} | {name: name for name in TENDER_MW}
+_ADDED_UP = Merge(["calendar_date"], {name: f"sum({name})" for name in _MEASURES})
 
 
 def stream_tender_capacity(
@@ -21,18 +25,18 @@ def stream_tender_capacity(
 ) -> DataFrame:
     """Add each arriving report to the daily accepted capacity, unless its bytes were seen before."""
     job = StreamJob(spark, "tender_capacity", data_dir, output_dir, options)
-    capacity = job.partitioned_table("capacity", "year(calendar_date)")
-    seen = job.partitioned_table("seen_files", "0")
+    capacity = job.partitioned_table("capacity", "year(calendar_date)", _ADDED_UP)
+    seen = job.partitioned_table("seen_files", f"pmod(xxhash64(digest), {DIGEST_BUCKETS})")
 
     def add_new_files(files: DataFrame, checked: DataFrame, batch: int) -> None:
         readable = checked.where("outcome IN ('utf8', 'utf16')")
         fresh = readable.groupBy("digest").agg(*named({"file_id": "min(file_id)"}))
         if seen.exists:
-            fresh = fresh.join(seen.read(), "digest", "left_anti")
+            fresh = fresh.join(seen.read_near(fresh, ["digest"]), "digest", "left_anti")
         tenders = combine_reports(files.join(fresh, "file_id", "left_semi"))
-        capacity.upsert(accepted_by_day(tender_contracts(tenders), _MEASURES), _add_up, batch)
+        capacity.add(accepted_by_day(tender_contracts(tenders), _MEASURES), batch)
         # Files count as seen only once they are in the totals, so a stop in between loses none.
-        seen.append(fresh, batch)
+        seen.add(fresh, batch)
 
     def apply_batch(files: DataFrame, batch: int) -> None:
         files = spread(files)
@@ -42,7 +46,3 @@ def stream_tender_capacity(
 
     job.run(job.feed("tender_files"), apply_batch)
     return capacity.read()
-
-
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("calendar_date").agg(*named({name: f"sum({name})" for name in _MEASURES}))

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridseries.sources.feeds import SCHEMAS
 from gridseries.sources.output import small_table
@@ -41,6 +43,12 @@ def read_table(folder: str | Path, feed: str) -> pa.Table:
     return pq.read_table(Path(folder) / f"{feed}.parquet")
 
 
+def write_feed(folder: Path, feed: str, rows: Iterable[dict]) -> None:
+    """Write a feed with its declared columns; those that a row leaves out are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[feed]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{feed}.parquet")
+
+
 def run_sql(folder: str | Path, sql: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB over the feeds of a folder, some of which may be replaced."""
     with duckdb.connect() as connection:

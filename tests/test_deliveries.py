@@ -11,12 +11,13 @@ from gridseries.functions.response import AUCTIONED_SERVICES
 from gridseries.jobs import all_jobs
 from gridseries.operators.columns import SchemaError
 from gridseries.plans.datasets.alignment import aligned_all_sources, aligned_model_inputs
+from gridseries.plans.datasets.strict_load import strict_feed_load
 from gridseries.plans.frequency import backfill
 from gridseries.plans.frequency.samples import frequency_csv_handoff, frequency_feed_ingest
 from gridseries.plans.markets import generation
 from gridseries.plans.markets.auctions import auction_feed_by_service
 from gridseries.plans.sites.readings import prepare_base
-from tests.helpers import assert_same, read_table, stated
+from tests.helpers import assert_same, at, read_table, rows_of, stated, write_feed
 
 
 def folders_in(path) -> list[str]:
@@ -118,7 +119,11 @@ def test_alignment_keeps_every_unit_and_reuses_prepared_feeds(spark, small_dir,
     aligned_all_sources(spark, small_dir, tmp_path, day_ahead=False)
     assert prepared < set(tmp_path.glob("prepared/*/*.parquet"))
     matched = pq.read_table(tmp_path / "aligned_all_sources").filter(pc.field("generation_units").is_valid())
-    assert [len(units) for units in matched["unit_quantities"].to_pylist()] == matched["generation_units"].to_pylist()
+    cells = stated(small_dir, "prepare_generation").to_pandas().groupby(["area_id", "ts"])
+    for row in matched.select(["area_id", "ts", "unit_quantities", "generation_units"]).to_pylist():
+        expected, metered = cells.get_group((row["area_id"], row["ts"])), dict(row["unit_quantities"])
+        assert [metered.get(unit, 0) for unit in expected["unit_name"]] == pytest.approx(expected["quantity"].tolist())
+        assert row["generation_units"] == len(expected)
 
 
 def test_the_command_line_runs_a_job_with_its_settings(spark, small_dir, tmp_path, monkeypatch):
@@ -138,3 +143,64 @@ def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_an_area_may_have_any_number_of_units(spark, tmp_path):
+    batch = {"area_id": 1, "batch_date": at("2022-01-01").date()}
+    readings = (
+        batch | {"local_datetime": f"2022-01-01T0{n // 10_000}:00:00", "unit_name": f"U.{n:05}", "quantity": str(n)}
+        for n in range(10_001)
+    )
+    write_feed(tmp_path, "unit_generation", readings)
+    cells = generation.prepare_generation(spark, tmp_path, tmp_path / "out")
+    assert tuple(cells.selectExpr("count(*)", "sum(quantity)").first()) == (20_002, sum(range(10_001)))
+    assert sum(pq.read_table(part).num_columns - 2 for part in tmp_path.glob("out/generation_matrix*")) == 10_001
+    assert pq.read_table(tmp_path / "out/generation_matrix_11").sort_by("ts")["U10000"].to_pylist() == [0, 10_000]
+
+
+def test_features_catch_up_with_merges_by_other_jobs(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "MAX_UNFOLDED_REVISIONS", 1000)
+    responses, output = read_table(medium_dir, "freq_responses"), tmp_path / "out"
+    pq.write_table(read_table(medium_dir, "freq_samples"), tmp_path / "freq_samples.parquet")
+    refresh = backfill.frequency_features_refresh
+    for third, job in enumerate([refresh, backfill.frequency_backfill_merge, refresh]):
+        pq.write_table(responses[third::3], tmp_path / "freq_responses.parquet")
+        features = job(spark, tmp_path, output)
+    assert_same(features, stated(medium_dir, "frequency_features_refresh"))
+    assert len(list(output.glob("frequency_store/series/commits/*.json"))) > 1
+
+    commits = set(output.rglob("commits/*.json"))
+    refresh(spark, tmp_path, output)
+    store = backfill.frequency_backfill_merge(spark, tmp_path, output)
+    assert_same(store, stated(medium_dir, "frequency_backfill_merge"))
+    assert set(output.rglob("commits/*.json")) == commits
+
+    halved = refresh(spark, tmp_path, output, battery_mw=16).select("area_id", "ts", "disp_ffr_mw")
+    assert_same(halved, features.selectExpr("area_id", "ts", "disp_ffr_mw / 2 AS disp_ffr_mw"))
+
+
+def test_a_delivery_with_a_malformed_time_is_refused_whole(spark, tmp_path):
+    # The malformed times and the broken body are made up for the test.
+    times = [("train", "1/13/2022 0:30"), ("train", ""), ("train", None), ("test", "1/13/2022 0:30"), ("test", " x")]
+    site = {"site_id": 4, "area_id": 1}
+    write_feed(tmp_path, "site_readings", (site | {"dataset": d, "utc_settlement_datetime": t} for d, t in times))
+    batch = {"area_id": 1, "batch_date": at("2022-01-02").date(), "local_datetime": "2022-01-02T00:30:00.000"}
+    write_feed(tmp_path, "unit_generation", [batch | {"quantity": "-"}] * 2)
+    bodies = ["<html>", '{"result": {"records": [{"dtm": "2022-02-30T00:00:00"}, {"dtm": "2022-02-01T00:00:00"}, {}]}}']
+    write_feed(tmp_path, "freq_responses", ({"response_id": n, "area_id": 2, "body": b} for n, b in enumerate(bodies)))
+
+    assert rows_of(strict_feed_load(spark, tmp_path, tmp_path / "out")) == [
+        ("freq_responses", 2, "1", "refused", 3, 1, 1, "2022-02-30T00:00:00", 0, None, None),
+        ("site_readings", 1, "4/test", "refused", 2, 0, 2, " x", 0, None, None),
+        ("site_readings", 1, "4/train", "loaded", 3, 2, 0, None, 3, *[at("2022-01-13 00:30")] * 2),
+        ("unit_generation", 1, "2022-01-02", "loaded", 2, 0, 0, None, 2, *[at("2022-01-02 00:30")] * 2),
+    ]
+    assert [len(pq.read_table(feed)) for feed in sorted(tmp_path.glob("out/loaded/*"))] == [0, 3, 2]
+    with pytest.raises(SchemaError, match="site_readings has 2 malformed times, such as ' x'"):
+        strict_feed_load(spark, tmp_path, fail_on_malformed=True)
+
+
+@pytest.mark.parametrize("job", [prepare_base, generation.prepare_generation, frequency_feed_ingest])
+def test_strict_preparation_fails_on_a_malformed_time(spark, awkward_dir, job):
+    with pytest.raises(SchemaError, match="malformed times"):
+        job(spark, awkward_dir, strict=True)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import reduce
+from itertools import permutations, product
 from operator import add
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from gridseries.ml import arrays, linear, saving
 from gridseries.ml.encoding import CategoricalEncoding
 from gridseries.ml.examples import Examples
+from gridseries.ml.explanations import TreeExplainer
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
@@ -17,7 +19,7 @@ from gridseries.ml.scaling import PowerTransform, PrincipalComponents, yeo_johns
 from gridseries.ml.selection import flag_outliers
 from gridseries.ml.stack import fit_stack
 from gridseries.ml.trees import BOOSTING_PRESETS, Boosting, Forest
-from gridseries.ml.tuning import draw_trials
+from gridseries.ml.tuning import best_trial, draw_trials, search
 from gridseries.ml.validation import LEARNERS, Folds
 from gridseries.operators.columns import project
 from gridseries.plans.models.diagnostics import influence
@@ -72,7 +74,7 @@ def test_spikes_pull_least_squares_but_not_huber(spark, planted):
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
-def test_every_learner_copes_with_next_to_no_rows(spark, planted, size):
+def test_every_learner_copes_with_next_to_no_rows(spark, planted, size, short_boosting):
     x, y = planted
     few, unseen = examples_of(spark, x[:size], y[:size], 1), examples_of(spark, x[:5], y[:5], 1)
     for learner in LEARNERS.values():
@@ -80,7 +82,7 @@ def test_every_learner_copes_with_next_to_no_rows(spark, planted, size):
 
 
 def test_trees_do_not_depend_on_the_layout_of_their_rows(spark, planted):
-    booster = Boosting(trees=3, learning_rate=0.3, max_depth=3, row_share=0.7, feature_share=0.6, watch_share=0)
+    booster = Boosting(trees=3, learning_rate=0.3, max_depth=3, row_share=0.7, feature_share=0.6)
     first, second = (booster.fit(examples_of(spark, *planted, partitions).arranged()) for partitions in (1, 5))
     assert first.ensemble.getNumTrees == 3
     assert first.ensemble.toDebugString.split("\n")[1:] == second.ensemble.toDebugString.split("\n")[1:]
@@ -111,7 +113,7 @@ def test_a_fold_is_predicted_without_its_own_rows(spark, planted):
         np.testing.assert_allclose(predicted["ridge"][own], model.predict(x[own]), atol=1e-6)
 
 
-def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted):
+def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted, short_boosting):
     def wild(examples):
         model = linear.ridge(examples.moments)
         return replace(model, weights=[1000 * weight for weight in model.weights])
@@ -131,22 +133,68 @@ def test_unseen_levels_get_zeros_or_the_overall_mean(spark):
     assert rows_of(project(unseen, (), encoding.columns(values))) == [(0, 0, 29.5), (0, 1, 19)]
 
 
-def test_imputation_equals_refitting_on_the_filled_rows(spark):
-    draw = np.random.default_rng(2)
-    truth = draw.normal(size=(500, 1)) * [1, 2, -3] + draw.normal(0, 0.2, (500, 3)) + [10, 0, 5]
+def test_imputation_of_many_features_equals_refitting_on_the_filled_rows(spark):
+    draw, width = np.random.default_rng(2), 30
+    truth = draw.normal(size=(500, 2)) @ draw.normal(size=(2, width)) + draw.normal(5, 0.2, (500, width))
     hidden = draw.random(truth.shape) < 0.15
+    hidden[:, 1] = hidden[:, 0]
     observed = np.where(hidden, np.nan, truth)
     expected = np.where(hidden, np.nanmean(observed, axis=0), truth)
-    for column in [0, 1, 2] * 5:
-        others, gaps = np.column_stack([np.delete(expected, column, 1), np.ones(500)]), hidden[:, column]
-        expected[gaps, column] = others[gaps] @ np.linalg.lstsq(others[~gaps], expected[~gaps, column])[0]
-
-    cells = [(index, *np.where(np.isnan(row), None, row), None) for index, row in enumerate(observed)]
-    table = small_table(spark, cells, "id int, a double, b double, c double, never double")
-    imputer = IterativeImputer.fit(table, ["a", "b", "c", "never"])
-    filled = frame_of(project(table, ["id"], {name: imputer.filled(name) for name in imputer.measures}), ["id"])
-    np.testing.assert_allclose(filled[["a", "b", "c"]], expected, atol=1e-8)
-    assert filled["never"].isna().all()
+    for _ in range(5):
+        models = [linear.ridge(Moments.of(np.roll(expected[~hidden[:, c]], -c - 1, axis=1))) for c in range(width)]
+        for column, (model, gaps) in enumerate(zip(models, hidden.T)):
+            predicted = model.predict(np.roll(expected[gaps], -column - 1, axis=1)[:, :-1])
+            expected[gaps, column] = np.clip(predicted, truth[~gaps, column].min(), truth[~gaps, column].max())
+
+    cells = [(index, [*np.where(np.isnan(row), None, row), None]) for index, row in enumerate(observed)]
+    table = small_table(spark, cells, "id int, features array<double>").repartition(2)
+    imputer = IterativeImputer.fit(table, width + 1)
+    filled = np.stack(frame_of(table.withColumn("features", imputer.filled()), ["id"])["features"])
+    np.testing.assert_allclose(filled[:, :width], expected, atol=1e-8)
+    assert np.abs(expected - truth)[hidden].mean() < 0.25 and imputer.is_known == [True] * width + [False]
+
+
+@pytest.mark.parametrize("size", [3, 600])
+def test_boosting_grows_every_tree_on_every_row(spark, planted, tmp_path, size):
+    x, y = planted
+    model = Boosting(trees=12, learning_rate=0.001, max_depth=2).fit(examples_of(spark, x[:size], y[:size], 1))
+    model.ensemble.save(str(tmp_path / "trees"))
+    roots = spark.read.parquet(str(tmp_path / "trees/data")).where("nodeData.id = 0")
+    assert rows_of(roots.select("nodeData.rawCount")) == [(size,)] * 12
+
+
+@pytest.mark.parametrize("better", [{"trees": 18}, {"learning_rate": 0.4}])
+def test_tree_count_and_learning_rate_decide_a_search(spark, planted, better):
+    slow = Boosting(trees=5, learning_rate=0.05, max_depth=1)
+    trials = [slow, replace(slow, learning_rate=0.04), slow.changed(better)]
+    outcomes = search(Folds(examples_of(spark, *planted), count=2), trials, finalists=1)
+    assert best_trial(outcomes) == 2 and [outcomes[trial].finished for trial in range(3)] == [False, False, True]
+
+
+def test_contributions_equal_shapley_values_over_all_coalitions(spark, tmp_path):
+    x = np.random.default_rng(3).normal(size=(300, 4)) * [1, 1, 1, 0]
+    examples = examples_of(spark, x, x[:, 0] * x[:, 1] + np.abs(x[:, 2]) + x[:, 0], 1)
+    model = Boosting(trees=3, learning_rate=0.3, max_depth=5, min_leaf_rows=5).fit(examples)
+    model.ensemble.save(str(tmp_path / "trees"))
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+
+    def worth(row: np.ndarray, known: set[int], tree: int, number: int = 0) -> float:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return node.prediction
+        left_share = nodes[tree, node.leftChild].rawCount / node.rawCount
+        if node.split.featureIndex in known:
+            left_share = float(row[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0])
+        left, right = (worth(row, known, tree, child) for child in (node.leftChild, node.rightChild))
+        return left_share * left + (1 - left_share) * right
+
+    expected = np.zeros((5, 4))
+    for (place, row), order in product(enumerate(x[:5]), permutations(range(4))):
+        totals = [sum(w * worth(row, set(order[:n]), tree) for tree, w in enumerate([1, 0.3, 0.3])) for n in range(5)]
+        expected[place, list(order)] += np.diff(totals) / 24
+    explainer = TreeExplainer.of(spark, model)
+    np.testing.assert_allclose(explainer.explain(x[:5]), expected, atol=1e-10)
+    assert explainer.base_value == pytest.approx(frame_of(model.score(examples.rows))["prediction"].mean())
 
 
 def test_the_power_transform_has_its_known_special_cases():

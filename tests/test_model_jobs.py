@@ -305,10 +305,13 @@ def test_cooks_distance(run, table):
     assert_allclose(run("cooks_distance", KEY).drop(columns=KEY), expected, atol=1e-9)
 
 
-def test_boosted_trees_beat_the_line(run, table, is_fit, output):
-    predicted = run("fit_boosted_trees", KEY)
-    for model in ("leafwise", "depthwise"):
-        assert_beats_the_line(predicted[predicted["model"] == model], table, is_fit)
+def test_boosted_trees_go_far_beyond_a_single_tree(run, table, is_fit, output):
+    predicted = run("fit_boosted_trees", KEY, settings={"trees": 80})
+    # One tree alone scores 0.84 and 0.70.
+    for model, bound in (("leafwise", 0.65), ("depthwise", 0.49)):
+        own = predicted[predicted["model"] == model]
+        assert_beats_the_line(own, table, is_fit)
+        assert np.abs(own["prediction"] - table.y)[~is_fit].mean() < bound
     assert sum(len(pd.read_csv(part)) for part in output.glob("actual_against_predicted/*.csv")) == len(predicted)
 
 
@@ -329,21 +332,21 @@ def test_cross_validation(run, table, output):
     assert_allclose(scores.loc["validation", "mae"], errors.groupby([predicted["model"], predicted["fold"]]).mean())
 
 
-def test_models_are_ranked_by_error(run, table):
+def test_models_are_ranked_by_error(run, table, short_boosting):
     ranked = run("compare_models", ["model_rank"])
     assert ranked["selected"].tolist() == [True] * 7 + [False] * 2
     assert ranked["mae"].is_monotonic_increasing and (ranked["mae"] <= ranked["rmse"]).all()
     assert ranked["mae"][0] < line_error(table)
 
 
-def test_tuning_chooses_and_saves_the_best_trial(spark, run, table, output):
-    trials = run("tune_model", ["trial"], trials=3, finalists=1)
+def test_tuning_chooses_and_saves_the_best_trial(spark, run, table, output, short_boosting):
+    trials = run("tune_model", ["trial"], trials=12, finalists=1)
     assert trials["cv_mae"].notna().sum() == 2 and trials["cv_mae"].notna()[0]
     assert trials.index[trials["chosen"]].tolist() == [trials["cv_mae"].idxmin()]
     assert trials["cv_mae"].min() < line_error(table) and saving.is_saved(spark, output / "tuned_model")
 
 
-def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unseen, is_fit, output):
+def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unseen, is_fit, output, short_boosting):
     predicted = run("stacked_model_training", KEY)
     assert_beats_the_line(predicted, table, is_fit)
     model, rows = StackedModel.load(spark, output / "stacked_model"), spark.read.parquet(str(output / "training_table"))
@@ -357,3 +360,31 @@ def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unse
     assert forecasts["forecast_id"].tolist() == (unseen.keys.groupby("site_id").cumcount() + 39457).tolist()
     assert forecasts["battery_output"].corr(unseen.x["disp_ffr_percent_mean"]) > 0.6
     assert sum(len(pd.read_csv(part)) for part in output.glob("forecasts/*.csv")) == len(forecasts)
+
+
+@pytest.mark.parametrize("challenger", [{"max_depth": 1}, {"min_leaf_rows": 5, "learning_rate": 0.2}])
+def test_only_a_better_challenger_becomes_current(run, is_fit, output, monkeypatch, short_boosting, challenger):
+    def two_trials(original, *_):
+        return [original, original.changed({"trees": 1, "max_depth": 1}), original.changed(challenger | {"trees": 90})]
+
+    monkeypatch.setattr("gridseries.plans.models.comparison.draw_trials", two_trials)
+    judged = run("challenger_promotion", KEY, finalists=1)
+    errors = judged[~is_fit].filter(like="_prediction").sub(judged["battery_output"], axis=0).abs().mean()
+    promoted = "max_depth" not in challenger
+    assert set(judged["promoted"]) == {promoted} == {errors["challenger_prediction"] < errors["incumbent_prediction"]}
+    winner = "challenger" if promoted else "incumbent"
+    assert_allclose(judged["current_prediction"], judged[f"{winner}_prediction"])
+    assert sorted(pd.read_parquet(output / "challenger_trials")["finished"]) == [False, True]
+
+
+def test_contributions_add_up_to_the_boosted_prediction(run, table, is_fit, output):
+    explained = run("boosted_forecast_explanations", KEY, settings={"trees": 8})
+    contributions = pd.DataFrame(np.stack(explained["contributions"]), columns=sorted(table.x.columns))
+    assert_allclose(explained["base_value"], explained["prediction"][is_fit].mean(), atol=1e-9)
+    assert_allclose(explained["base_value"] + contributions.sum(axis=1), explained["prediction"], atol=1e-9)
+    means = pd.read_parquet(output / "mean_contributions").set_index("feature")["mean_contribution"].sort_index()
+    assert_allclose(means, contributions[~is_fit].abs().mean(), atol=1e-9)
+    assert abs(np.corrcoef(table.x[means.idxmax()], table.y)[0, 1]) > 0.7
+    pairs = pd.read_parquet(output / "feature_dependence").query("feature == 'disp_ffr_percent_sum'").sort_values(KEY)
+    assert_allclose(pairs["value"], table.x["disp_ffr_percent_sum"])
+    assert_allclose(pairs["contribution"], contributions["disp_ffr_percent_sum"])

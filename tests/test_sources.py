@@ -14,12 +14,10 @@ from gridseries.sources.holidays import read_holidays
 from gridseries.sources.output import Output, small_table
 from gridseries.sources.responses import response_records
 from gridseries.sources.scratch import checkpoint_root, scratch_folder
-from gridseries.sources.stored_table import StoredTable
+from gridseries.sources.stored_table import Merge, StoredTable
 from tests.helpers import at, rows_of
 
-
-def add_up(stored, new):
-    return stored.unionByName(new).groupBy("key").sum("total").toDF("key", "total")
+ADDED_UP = Merge(["key"], {"total": "sum(total)"})
 
 
 def test_a_feed_with_wrong_columns_fails_clearly(spark):
@@ -52,7 +50,8 @@ def test_acceptances_take_their_types_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('unit,accepted_at,mw\n"A, ""1""\nB",2022-03-27 01:30:00,5\n')
     (tmp_path / "b.csv").write_text("unit,accepted_at,mw\nC,,2.5\n")
     (tmp_path / "notes.txt").write_text("not a table")
-    assert rows_of(load_acceptances(spark, tmp_path)) == [('A, "1"\nB', at("2022-03-27 01:30"), 5.0), ("C", None, 2.5)]
+    loaded = load_acceptances(spark, tmp_path, multi_line=True)
+    assert rows_of(loaded) == [('A, "1"\nB', at("2022-03-27 01:30"), 5.0), ("C", None, 2.5)]
 
 
 def test_every_unusable_response_gets_a_reason(spark):
@@ -104,20 +103,20 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_upsert_rewrites_only_touched_partitions_and_skips_replays(spark, tmp_path):
+def test_an_upsert_rewrites_nothing_and_skips_replays(spark, tmp_path):
     def totals(*rows):
         return small_table(spark, rows, "key long, total long")
 
     def reopened():
-        return StoredTable(spark, tmp_path, "key div 10")
+        return StoredTable(spark, tmp_path, "key div 10", ADDED_UP)
 
-    reopened().upsert(totals((1, 5), (11, 7)), add_up, batch=0)
+    reopened().add(totals((1, 5), (11, 7)), batch=0)
     untouched = reopened().read([1]).inputFiles()
     for _ in range(2):
-        reopened().upsert(totals((1, 1), (2, 2)), add_up, batch=1)
+        reopened().add(totals((1, 1), (2, 2)), batch=1)
     assert rows_of(StoredTable(spark, tmp_path).read()) == [(1, 6), (2, 2), (11, 7)]
     assert reopened().read([1]).inputFiles() == untouched
-    assert [Path(path).name for path in reopened().unused_paths()] == ["part=0"]
+    assert [Path(path).name for path in reopened().unused_paths()] == ["0000000001.json"]
     with pytest.raises(ValueError, match="partitioned by"):
         StoredTable(spark, tmp_path, "key div 5")
 
@@ -126,7 +125,7 @@ def test_a_change_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path,
     def stop(*_):
         raise InterruptedError
 
-    StoredTable(spark, tmp_path, "0").append(spark.range(2))
+    StoredTable(spark, tmp_path, "0").add(spark.range(2))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(SharedPath, "create_text", stop)
         StoredTable(spark, tmp_path, "0").replace(spark.range(5), [0])
@@ -134,15 +133,29 @@ def test_a_change_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path,
 
 
 def test_appends_do_not_pile_up_small_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gridseries.sources.stored_table.MAX_FOLDERS", 2)
+    monkeypatch.setattr("gridseries.sources.stored_table.FOLDERS_PER_MERGE", 2)
     table = StoredTable(spark, tmp_path, "0")
     for number in range(3):
-        table.append(spark.range(number, number + 1))
+        table.add(spark.range(number, number + 1))
     assert rows_of(table.read()) == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 1
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path, "0"), StoredTable(spark, tmp_path, "0")
-    first.append(spark.range(1))
+    first.add(spark.range(1))
     with pytest.raises(FileExistsError):
-        second.append(spark.range(2))
+        second.add(spark.range(2))
+
+
+def test_small_changes_merge_among_themselves_and_their_remains_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridseries.sources.stored_table.FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr("gridseries.sources.stored_table.KEPT_VERSIONS", 1)
+    StoredTable(spark, tmp_path, "0", Merge(["id"])).add(spark.range(50_000).selectExpr("id", "0 AS value"))
+    table = StoredTable(spark, tmp_path)
+    bulk = set(table.read().inputFiles())
+    for number in range(1, 8):
+        table.add(spark.range(1).selectExpr("id", f"{number} AS value"), deleted=spark.range(number, number + 1))
+    assert rows_of(table.read().where("id < 9")) == [(0, 7), (8, 0)]
+    assert bulk < set(table.read().inputFiles()) and len(list(tmp_path.glob("data/*"))) <= 6
+    # The first commit is another writer's, and so is only listed.
+    assert sorted(int(commit.stem) for commit in tmp_path.glob("commits/*.json")) == [1, 7, 8]

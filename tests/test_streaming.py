@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from gridseries.ml import saving
 from gridseries.ml.linear import LinearModel
 from gridseries.plans.datasets.tables import scoring_table
 from gridseries.plans.models.features import as_examples
+from gridseries.sources.stored_table import Merge, StoredTable
 from gridseries.statements import statement
 from gridseries.streaming import frequency, markets
 from gridseries.streaming.forecasts import stream_forecast_scoring
@@ -94,7 +96,7 @@ def test_a_late_sample_joins_events_across_partitions(spark, tmp_path):
 
 def test_a_stream_refuses_tables_whose_progress_is_gone(spark, small_dir, tmp_path):
     job = StreamJob(spark, "frequency_dispatch", small_dir, tmp_path, StreamOptions())
-    job.table("half_hours", "ts").append(spark.range(1).selectExpr("timestamp_ntz '2022-01-01 00:00:00' AS ts"))
+    job.table("half_hours", "ts").add(spark.range(1).selectExpr("timestamp_ntz '2022-01-01 00:00:00' AS ts"))
     with pytest.raises(FileNotFoundError, match="needs a new output folder"):
         frequency.stream_frequency_dispatch(spark, small_dir, tmp_path)
 
@@ -121,3 +123,53 @@ def test_late_and_resent_readings_correct_their_forecasts(spark, awkward_dir, tm
     expected = model.score(as_examples(scoring_table(spark, tmp_path, output)).rows)
     assert len(list(output.glob("forecast_scoring/forecasts/commits/*.json"))) == 2
     assert_same(forecasts, expected.select(*forecasts.columns))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_written"),
+    [
+        (frequency.stream_frequency_dispatch, "frequency_dispatch/half_hours", 1),
+        (frequency.stream_rolling_dispatch, "rolling_dispatch/windows", 8 + 24 + 48),
+        (frequency.stream_frequency_events, "frequency_events/events", 2),
+    ],
+)
+def test_one_late_sample_costs_only_its_own_rows(spark, tmp_path, monkeypatch, job, table, rows_written):
+    times = np.datetime64("2022-01-01", "us") + np.arange(0, 24 * 90, 6).astype("timedelta64[h]")
+    history = pa.table({"area_id": np.repeat(np.arange(20), 360), "dtm": np.tile(times, 20), "f": [49.5] * 7200})
+    deliver(tmp_path, "freq_samples", history)
+    job(spark, tmp_path, tmp_path / "out")
+
+    scanned, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda self, folders: scanned.append(self.version) or scan(self, folders))
+    deliver(tmp_path, "freq_samples", pa.Table.from_pylist([{"area_id": 7, "dtm": at("2022-02-01 06:05"), "f": 49.4}]))
+    job(spark, tmp_path, tmp_path / "out")
+    written = tmp_path.glob(f"out/{table}/data/0000000002-*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows_written
+    # Only events depend on their stored neighbours; sums are added without a look at the table.
+    assert (1 in scanned) == (job is frequency.stream_frequency_events)
+
+
+def test_the_bounds_of_a_batch_reach_the_stored_files(spark, tmp_path, capsys):
+    table = StoredTable(spark, tmp_path, "id div 100", Merge(["id"]))
+    for _ in range(2):
+        table.add(spark.range(1000))
+    near = table.read_near(spark.range(250, 252), ["id"])
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(id,250), LessThanOrEqual(id,251)" in capsys.readouterr().out
+    assert rows_of(near) == [(250,), (251,)] and len(near.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "csv"])
+def test_a_stream_starts_before_its_first_file(spark, tmp_path, suffix):
+    (tmp_path / f"freq_samples.{suffix}").mkdir()
+    empty = frequency.stream_frequency_dispatch(spark, tmp_path, tmp_path / "out")
+    assert empty.isEmpty()
+    sample = pd.DataFrame({"f": [49.9], "area_id": [1], "dtm": np.array(["2022-01-01T00:10"], "datetime64[us]")})
+    getattr(sample, f"to_{suffix}")(tmp_path / f"freq_samples.{suffix}/first.{suffix}", index=False)
+    filled = frequency.stream_frequency_dispatch(spark, tmp_path, tmp_path / "out")
+    assert filled.dtypes == empty.dtypes and rows_of(filled)[0][:4] == (1, at("2022-01-01"), 1, 49.9)
+
+
+def test_ingest_starts_before_its_first_response(spark, tmp_path):
+    (tmp_path / "freq_responses.parquet").mkdir()
+    assert frequency.stream_frequency_ingest(spark, tmp_path).toArrow().shape == (0, 3)
