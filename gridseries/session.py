@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 LOG = logging.getLogger("gridseries")
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 # None of these changes a result; the library also runs in a session that lacks them.
 RECOMMENDED_SETTINGS = {
