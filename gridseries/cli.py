@@ -17,9 +17,9 @@ from gridseries.sources.output import Output
 _READERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the job named on the command line, by default one of those on the grid feeds."""
+    jobs = jobs or all_jobs()
     given = vars(_parser(jobs).parse_args(argv))
     name, job = given["job"], jobs[given["job"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridseries", description="Forecast battery output from raw grid feeds.")
+    parser = argparse.ArgumentParser(prog="gridseries", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)

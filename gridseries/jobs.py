@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,21 @@ from gridseries import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions of ``(spark, data_dir)``, other than plain readers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``(spark, data_dir)``, other than plain readers."""
+    """Every batch and streaming job on the grid feeds."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_feeds = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_feeds and function.__module__ == found.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
