@@ -20,31 +20,38 @@ from gridseries.llm.tables import dealt_by, stored, texts_of
 
 _SLICE_BYTES = 1 << 19
 # Blocks are sized in shingles, with an allowance for each document's registers.
-_WEIGHT, _FIRST_BLOCK, _CLOSING_BLOCK = "sum(n_shingles + 256)", 1 << 16, 1 << 18
+_WEIGHT, _BLOCK_WEIGHT = "sum(n_shingles + 256)", 1 << 18
+# The first blocks compare all their documents with each other, and so are kept small.
+_FIRST_BLOCK_DOCUMENTS = 32
 
 
 @dataclass(frozen=True)
 class Resemblance:
     """When two documents are near duplicates, and how they are found.
 
-    A pair of similarity s shares no band with probability ``(1 - s ** band_width) ** bands``: five in a
-    million at the default threshold, and far less above it.
+    A pair of similarity s agrees in each band with probability ``s ** band_width``. With the defaults, one
+    pair in 100,000 at the threshold agrees in too few bands, and far fewer above it.
 
     Attributes:
         shingle_words: The words in a shingle.
         threshold: The least Jaccard similarity of two linked shingle sets.
         bands: How many bands of registers a pair may meet in.
         band_width: The registers in a band.
+        min_bands: How many of its bands a document must share. This spares the search the many documents
+            that have only a widespread passage in common.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 40
+    bands: int = 56
     band_width: int = 6
+    min_bands: int = 3
 
     def __post_init__(self):
-        if min(self.shingle_words, self.bands, self.band_width) < 1 or not 0 < self.threshold <= 1:
+        if min(self.shingle_words, self.band_width) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold must lie in (0, 1]")
+        if not 1 <= self.min_bands <= self.bands:
+            raise ValueError("min_bands must lie between 1 and bands")
 
 
 def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -65,7 +72,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
 
     grouped = _band_groups(sets, rule).join(sets.drop("digest"), "doc_id")
     members = stored(texts_of(docs).join(grouped.hint("shuffle_hash"), "doc_id"))
-    blocks = F.expr(f"ceil({_WEIGHT} / {_FIRST_BLOCK}) AS blocks")
+    blocks = F.expr(f"ceil(greatest({_WEIGHT} / {_BLOCK_WEIGHT}, count(*) / {_FIRST_BLOCK_DOCUMENTS})) AS blocks")
     sizes = stored(members.groupBy("group").agg(F.count("*").alias("size"), blocks))
     classes = connected_components(_links(_first_tiles(members.join(sizes, "group")), rule))
 
@@ -103,10 +110,12 @@ def _band_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     banded = sets.selectExpr("doc_id", f"explode({keys}) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
     shared = stored(buckets.where("size > 1").drop("size"))
-    anchored = stored(banded.join(shared.hint("shuffle_hash"), "bucket").select("anchor", "doc_id").distinct())
+    anchored = stored(banded.join(shared.hint("shuffle_hash"), "bucket").groupBy("anchor", "doc_id").count())
+    sharing = stored(anchored.groupBy("doc_id").agg(F.min("anchor").alias("group"), F.sum("count").alias("bands")))
+    candidates = anchored.join(sharing.where(f"bands >= {rule.min_bands}"), "doc_id", "left_semi")
     # Copies meet in many buckets. Following each anchor to its own anchor sends their texts to one group.
-    leaders = stored(anchored.groupBy("doc_id").agg(F.min("anchor")).toDF("anchor", "group"))
-    return anchored.join(leaders, "anchor").select("group", "doc_id").distinct()
+    leaders = sharing.selectExpr("doc_id AS anchor", "`group`")
+    return candidates.join(leaders, "anchor").select("group", "doc_id").distinct()
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -126,8 +135,8 @@ def _closing_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     weights = classed.groupBy("group", "component").agg(F.expr(f"{_WEIGHT} AS weight"))
     layouts = weights.groupBy("group").agg(
         F.expr("max_by(component, struct(weight, component)) AS main"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {_CLOSING_BLOCK}) AS probe_blocks"),
-        F.expr(f"ceil(sum(weight) / {_CLOSING_BLOCK}) AS blocks"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {_BLOCK_WEIGHT}) AS probe_blocks"),
+        F.expr(f"ceil(sum(weight) / {_BLOCK_WEIGHT}) AS blocks"),
     )
     laid_out = classed.join(stored(layouts.where("probe_blocks > 0")), "group")
     as_target = """transform(sequence(0, probe_blocks - 1), block -> named_struct(

@@ -61,8 +61,8 @@ def test_the_joint_estimate_is_unbiased_and_never_rules_out_a_link(own, shared,
 
 @pytest.mark.parametrize(("size", "most_edits"), [(2, 9), (5, 4)])
 def test_classes_are_exact_when_a_group_spans_many_blocks(spark, monkeypatch, size, most_edits):
-    monkeypatch.setattr(module, "_FIRST_BLOCK", 3000)
-    monkeypatch.setattr(module, "_CLOSING_BLOCK", 12000)
+    monkeypatch.setattr(module, "_FIRST_BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(module, "_BLOCK_WEIGHT", 12000)
     draw = random.Random(size)
     family = [words(draw, 100)]
     for _ in range(200):
