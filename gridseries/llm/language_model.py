@@ -32,17 +32,18 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, examples_per_language: int = 2000) -> "LanguageModel":
-        """Learn from whole texts of a bounded, repeatable sample of the rows that have a ``lang`` and a ``text``."""
+        """Learn from the whole texts of a repeatable sample of the rows that have a ``lang``.
+
+        Each language's rows are drawn by their ids, at the rate that gives ``examples_per_language`` on average.
+        """
         require_columns(labelled, ("doc_id", "lang", "text"), "labelled documents")
-        drawn = labelled.where(F.col("lang") != UNDETERMINED).selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
-        ranked = drawn.selectExpr("lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
-        last_draws = dict(ranked.where(f"place <= {examples_per_language}").groupBy("lang").max("draw").collect())
-        languages = sorted(last_draws)
+        sizes = dict(labelled.where(F.col("lang") != UNDETERMINED).groupBy("lang").count().collect())
+        languages = sorted(sizes)
 
         counts = np.zeros((len(languages), _BUCKETS))
         if languages:
-            limits = F.create_map(*(F.lit(item) for entry in last_draws.items() for item in entry))
-            examples = drawn.where(F.col("draw") <= limits[F.col("lang")])
+            size = F.create_map(*(F.lit(item) for entry in sizes.items() for item in entry))[F.col("lang")]
+            examples = labelled.where(F.pmod(F.xxhash64("doc_id"), size) < examples_per_language).select("lang", "text")
             partial = examples.mapInArrow(_count_trigrams, "lang string, bucket bigint, count bigint")
             totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
             rows = np.searchsorted(languages, totals["lang"].to_pylist())
