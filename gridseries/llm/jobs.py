@@ -14,7 +14,7 @@ from gridseries.llm.lines import drop_repeated_lines
 from gridseries.llm.near_duplicates import Resemblance, near_duplicates
 from gridseries.llm.packing import pack_pieces
 from gridseries.llm.piece_vocabulary import PieceVocabulary
-from gridseries.llm.pieces import decode_pieces, encode_pieces
+from gridseries.llm.pieces import encode_pieces
 from gridseries.llm.search import quantized, top_inner_products
 from gridseries.llm.sharding import assign_shards, shard_of
 from gridseries.llm.surrogates import replace_personal_data
@@ -64,12 +64,11 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(docs, surrogate_key(spark))
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     vocabulary = PieceVocabulary(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "xxhash64(ifnull(text, '')) AS digest")
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.selectExpr("doc_id", "ids", "size(ids) AS n_tokens", "xxhash64(text) = digest AS round_trips")
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, verify=True)
+    return encoded.selectExpr("doc_id", "ids", "size(ids) AS n_tokens", "round_trips")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=2))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -87,7 +86,7 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
     """Every document's shard, slot, record size and checksum, and its shard once another is added."""
     data = "binary(coalesce(text, ''))"
     docs = read_table(spark, data_dir, "documents")

@@ -19,13 +19,16 @@ _LATTICE_BYTES, _DECODED_IDS = 1 << 17, 1 << 19
 _VERDICT_SLOTS = 1_048_573
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, *, verify: bool = False) -> DataFrame:
     """Replace ``text`` (and any column ``ids``) by ``ids``, the pieces that SentencePiece itself would give.
 
+    With ``verify``, the same task decodes the ids again, and ``round_trips`` tells whether that gave the text.
+
     Rows are encoded where they lie, one by one, so repeated rows stay and nothing is shuffled. Texts of any
     length are encoded whole; a null or empty text has no ids. An empty table gives an empty one.
     """
-    rows = docs.drop("ids").withColumn("text", F.expr("make_valid_utf8(coalesce(text, ''))"))
+    added = {"ids": F.lit(None).cast("array<int>")} | ({"round_trips": F.lit(None).cast("boolean")} if verify else {})
+    rows = docs.drop(*added).withColumn("text", F.expr("make_valid_utf8(coalesce(text, ''))"))
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
     worker_state = docs.sparkSession.sparkContext.broadcast({})
 
@@ -34,9 +37,13 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
             worker_state.value["encoder"] = PieceEncoder(vocabulary)
         for batch in slices(batches, "text", SLICE_BYTES):
             ids = worker_state.value["encoder"].encode(batch["text"])
-            yield batch.drop_columns("text").append_column("ids", ids.to_lists())
+            encoded = batch.drop_columns("text").append_column("ids", ids.to_lists())
+            if verify:
+                is_same = pc.equal(_decoded(ids, vocabulary).to_binary(), batch["text"].cast(pa.binary()))
+                encoded = encoded.append_column("round_trips", is_same)
+            yield encoded
 
-    schema = rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    schema = rows.drop("text").withColumns(added).schema
     return _numbered_except(rows, "text").mapInArrow(encode, schema)
 
 
