@@ -18,6 +18,7 @@ SEED = 123
 # Trees run a job per level. Fewer rows per task and scheduling dominates; more and memory does.
 _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 250_000
+_MAX_SMALL_TASKS = 16
 
 
 def random_draw(key: Sequence[str], purpose: str, seed: int = SEED) -> str:
@@ -73,6 +74,7 @@ class Examples:
         MLlib samples by position, so this is what makes its fits repeatable on any cluster.
         """
         count = self.rows.count()
-        tasks = max(math.ceil(math.sqrt(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _MAX_ROWS_PER_TASK), 1)
+        small_tasks = min(math.ceil(count / _MIN_ROWS_PER_TASK), _MAX_SMALL_TASKS)
+        tasks = max(small_tasks, math.ceil(count / _MAX_ROWS_PER_TASK), 1)
         rows = checkpoint(self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key))
         return Examples(rows, self.key, self.names, self._moments)
