@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.sql import array_of
 from gridseries.llm.edit_distance import MAX_EDITS, bigram_parity, is_within_edits
+from gridseries.llm.rare_segments import rebucketed
 from gridseries.llm.tables import fold_columns, let, stored, texts_of, unfold_columns
 from gridseries.operators.columns import derive_once
 
@@ -18,6 +19,8 @@ from gridseries.operators.columns import derive_once
 _LENGTH_CLASS = 8
 # Larger buckets are screened by bigram parity, and still larger ones are split into parts.
 _CROWDED, _PART = 8, 512
+# Beyond this many parts, indexing a bucket anew costs less than sending its lines to every part.
+_FEW_PARTS = 16
 
 _LINES = r"split(replace(text, '\r', ''), '\n')"
 _PLACE = ["doc_id", "line_no"]
@@ -139,7 +142,8 @@ def _with_earlier_match(entries: DataFrame, match: LineMatch) -> DataFrame:
     """The places of the lines that are close to an earlier line in one of their buckets.
 
     A semi-join stops at a line's first match and emits no pairs. Among mutual copies nearly every line finds
-    one in its own part; only those that do not go on to the bucket's other parts.
+    one in its own part; only those that do not go on to the bucket's other parts. Where many are left in a
+    large bucket, they share a template, and are looked up by their rarest segments instead.
     """
     is_match = F.expr(f"""
         probe.bucket = other.bucket AND probe.part = other.part AND if(
@@ -148,13 +152,18 @@ def _with_earlier_match(entries: DataFrame, match: LineMatch) -> DataFrame:
             AND (other.doc_id, other.line_no) < (probe.doc_id, probe.line_no),
             {is_within_edits("probe.line", "other.line", match.max_edits)}, false)""")
 
-    def matched(probes: DataFrame) -> DataFrame:
-        return probes.alias("probe").join(entries.alias("other"), is_match, "left_semi").select(*_PLACE)
-
-    nearby = stored(matched(entries))
-    unmatched = entries.where("parts > 1").join(nearby, _PLACE, "left_anti")
-    further = matched(unmatched.withColumn("part", F.expr("explode(array_remove(sequence(0, parts - 1), part))")))
-    return nearby.union(further).distinct()
+    def matched(probes: DataFrame, others: DataFrame) -> DataFrame:
+        return probes.alias("probe").join(others.alias("other"), is_match, "left_semi").select(*_PLACE)
+
+    found = stored(matched(entries, entries))
+    unmatched = stored(entries.where("parts > 1").join(found, _PLACE, "left_anti"))
+    templates = stored(unmatched.where(f"parts > {_FEW_PARTS}").groupBy("bucket").count().where(f"count > {_PART}"))
+    if not templates.isEmpty():
+        seekers, crowd = (rows.join(templates, "bucket", "left_semi") for rows in (unmatched, entries))
+        found = found.union(matched(*rebucketed(seekers, crowd, match.max_edits, _PART)))
+        unmatched = unmatched.join(templates, "bucket", "left_anti")
+    touring = unmatched.withColumn("part", F.expr("explode(array_remove(sequence(0, parts - 1), part))"))
+    return found.union(matched(touring, entries)).distinct()
 
 
 def _rebuilt(judged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from gridseries.llm import lines
 from gridseries.llm.edit_distance import bigram_parity, is_within_edits
 from gridseries.llm.lines import LineMatch, drop_repeated_lines
+from gridseries.llm.rare_segments import rebucketed
 from gridseries.sources.output import small_table
 from tests.helpers import rows_of
 from tests.llm.corpus import by_id, documents, words
@@ -55,9 +56,11 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, limit):
     assert pairs.where(f"bit_count({bigram_parity('a')} ^ {bigram_parity('b')}) > 4 * levenshtein(a, b)").isEmpty()
 
 
+@pytest.mark.parametrize("few_parts", [1, 1000], ids=["by rare segments", "part by part"])
 @pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, min_length=12)])
-def test_every_close_line_is_found_even_in_split_buckets(spark, monkeypatch, match):
+def test_every_close_line_is_found_even_in_split_buckets(spark, monkeypatch, match, few_parts):
     monkeypatch.setattr(lines, "_PART", 4)
+    monkeypatch.setattr(lines, "_FEW_PARTS", few_parts)
     draw = random.Random(3)
     bases = ["_".join(words(draw, 9))[:length] for length in (10, 22, 23, 24, 25, 31, 32, 33, 39, 40)]
     texts = ["\n".join(edited(draw, draw.choice(bases), draw.randint(0, 4)) for _ in range(6)) for _ in range(60)]
@@ -66,6 +69,20 @@ def test_every_close_line_is_found_even_in_split_buckets(spark, monkeypatch, mat
     assert by_id(drop_repeated_lines(documents(spark, texts), match), *RESULT) == expected
 
 
+def test_lines_of_one_template_meet_their_copies_and_few_others(spark):
+    draw = random.Random(4)
+    originals = [f"Posted by {' '.join(words(draw, 4))} in the general forum" for _ in range(1500)]
+    texts = originals + [edited(draw, line, 2) for line in originals]
+    entries = documents(spark, texts).selectExpr(
+        "0L AS bucket", "doc_id", "0 AS line_no", "text AS line", "length(text) AS length"
+    )
+    probes, others = rebucketed(entries.where("doc_id >= 1500"), entries, max_edits=2, part_size=16)
+    met = probes.alias("probe").join(others.alias("other"), ["bucket", "part"]).select("probe.doc_id", "other.doc_id")
+    pairs = [tuple(pair) for pair in met.collect()]
+    assert set(pairs) >= {(1500 + number, number) for number in range(1500)}
+    assert len(pairs) < 10 * len(texts)
+
+
 def test_odd_rows(spark):
     line, long = "a line that is long enough to be compared", "xy" * 100_000
     texts = [None, "", f"{line}\r\n\n  \nend", f"  {line}\n\nown\nown", long, long + "z", "twice", "twice", "no id"]
