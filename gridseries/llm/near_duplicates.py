@@ -23,6 +23,8 @@ _SLICE_BYTES = 1 << 19
 _WEIGHT, _BLOCK_WEIGHT = "sum(n_shingles + 256)", 1 << 18
 # The first blocks compare all their documents with each other, and so are kept small.
 _FIRST_BLOCK_DOCUMENTS = 32
+# Beyond this many blocks of unlinked members, counting a group's shingles costs less than comparing the blocks.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class Resemblance:
         if not 1 <= self.min_bands <= self.bands:
             raise ValueError("min_bands must lie between 1 and bands")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
 
 def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Give each document ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``kept``.
@@ -60,7 +67,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     Equal sets are merged first, and sets that share a band form groups. A group is searched in bounded
     blocks that return only spanning links, which joins any number of mutual copies in linear time. Members
     that remain outside their group's main class are then compared with the whole group, tile by tile, so
-    no candidate is left out.
+    no candidate is left out. Where those are many, counts of shared shingles first rule out the members
+    that cannot reach the threshold with any other class.
 
     A null or wordless text has no shingles and is linked with nothing. Texts of any length are used whole.
     Rows without an id are left out, repeated rows get the same result, and an empty table gives no rows.
@@ -77,7 +85,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     classes = connected_components(_links(_first_tiles(members.join(sizes, "group")), rule))
 
     divided = members.join(sizes.where("blocks > 1"), "group", "left_semi")
-    further = stored(_links(_closing_tiles(divided, classes), rule))
+    further = stored(_links(_closing_tiles(divided, classes, rule), rule))
     if not further.isEmpty():
         classes = connected_components(classes.union(further))
 
@@ -128,17 +136,17 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _closing_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _closing_tiles(members: DataFrame, classes: DataFrame, rule: Resemblance) -> DataFrame:
     """Every block of the members outside their group's main class, beside every block of that group."""
     classed = members.join(classes.toDF("doc_id", "component"), "doc_id", "left")
     classed = stored(classed.withColumn("component", F.coalesce("component", "doc_id")))
-    weights = classed.groupBy("group", "component").agg(F.expr(f"{_WEIGHT} AS weight"))
-    layouts = weights.groupBy("group").agg(
-        F.expr("max_by(component, struct(weight, component)) AS main"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {_BLOCK_WEIGHT}) AS probe_blocks"),
-        F.expr(f"ceil(sum(weight) / {_BLOCK_WEIGHT}) AS blocks"),
-    )
-    laid_out = classed.join(stored(layouts.where("probe_blocks > 0")), "group")
+    layouts = _layouts(classed)
+    crowds = layouts.where(f"probe_blocks > {_FEW_BLOCKS}")
+    if not crowds.isEmpty():
+        thinned = _linkable(classed.join(crowds, "group", "left_semi"), rule)
+        classed = stored(classed.join(crowds, "group", "left_anti").unionByName(thinned))
+        layouts = _layouts(classed)
+    laid_out = classed.join(layouts, "group")
     as_target = """transform(sequence(0, probe_blocks - 1), block -> named_struct(
         'tile', xxhash64(`group`, block, pmod(xxhash64(doc_id), blocks)), 'is_probe', false))"""
     as_probe = """transform(sequence(0, blocks - 1), block -> named_struct(
@@ -147,6 +155,42 @@ def _closing_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "NOT is_probe AS is_target")
 
 
+def _layouts(classed: DataFrame) -> DataFrame:
+    """For each group of several classes, its ``main`` one and the blocks that the others and all of them fill."""
+    weights = classed.groupBy("group", "component").agg(F.expr(f"{_WEIGHT} AS weight"))
+    layouts = weights.groupBy("group").agg(
+        F.expr("max_by(component, struct(weight, component)) AS main"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {_BLOCK_WEIGHT}) AS probe_blocks"),
+        F.expr(f"ceil(sum(weight) / {_BLOCK_WEIGHT}) AS blocks"),
+    )
+    return stored(layouts.where("probe_blocks > 0"))
+
+
+def _linkable(classed: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members of which other classes of their group hold enough shingles for a link.
+
+    Two linked sets each share at least the threshold's part of their shingles. Documents that only fill in
+    the same template fall short of that, and are ruled out without a comparison.
+    """
+
+    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            sets = shingle_sets(batch["text"], rule.shingle_words)
+            shingles = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    held = (
+        classed.select("group", "doc_id", "component", "text")
+        .mapInArrow(with_shingles, "`group` bigint, doc_id bigint, component bigint, shingles array<bigint>")
+        .selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+    )
+    spread = held.groupBy("group", "shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = held.join(stored(spread.where("is_shared")), ["group", "shingle"], "left_semi")
+    counted = classed.join(shared.groupBy("group", "doc_id").count(), ["group", "doc_id"])
+    least = rule.exact_threshold
+    return counted.where(f"count * {least.denominator} >= n_shingles * {least.numerator}").drop("count")
+
+
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, rule)
@@ -161,7 +205,7 @@ def _spanning_links(tile: pa.Table, rule: Resemblance) -> pa.Table:
     shingles, numbers = np.unique(sets.values, return_inverse=True)
     sets, sizes, in_probe = Ragged(numbers, sets.offsets), sets.lengths(), np.zeros(len(shingles), bool)
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), REGISTER).reshape(len(tile), -1)
-    least = Fraction(rule.threshold).limit_denominator()
+    least = rule.exact_threshold
 
     before = tile["component"].to_numpy()
     after, waiting = before.copy(), tile["is_target"].to_numpy() & (sizes > 0)

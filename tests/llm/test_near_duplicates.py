@@ -59,8 +59,9 @@ def test_the_joint_estimate_is_unbiased_and_never_rules_out_a_link(own, shared,
     assert set(plausible) == {similarity >= 0.8}
 
 
-@pytest.mark.parametrize(("size", "most_edits"), [(2, 9), (5, 4)])
-def test_classes_are_exact_when_a_group_spans_many_blocks(spark, monkeypatch, size, most_edits):
+@pytest.mark.parametrize(("size", "most_edits", "few_blocks"), [(2, 9, 0), (5, 4, 1000)])
+def test_classes_are_exact_when_a_group_spans_many_blocks(spark, monkeypatch, size, most_edits, few_blocks):
+    monkeypatch.setattr(module, "_FEW_BLOCKS", few_blocks)
     monkeypatch.setattr(module, "_FIRST_BLOCK_DOCUMENTS", 8)
     monkeypatch.setattr(module, "_BLOCK_WEIGHT", 12000)
     draw = random.Random(size)
@@ -78,6 +79,21 @@ def test_classes_are_exact_when_a_group_spans_many_blocks(spark, monkeypatch, si
     assert by_id(found, "n_shingles", "component_id", "kept") == expected
 
 
+def test_documents_that_only_share_a_template_are_ruled_out_by_counting(spark):
+    template = [f"t{place}" for place in range(80)]
+    texts = [" ".join(template + [f"{doc}_{place}" for place in range(20 + (doc > 1))]) for doc in range(40)]
+    texts += [f"{texts[2]} more", f"{texts[3]} more"]
+    members = documents(spark, texts).selectExpr(
+        "0L AS `group`",
+        "doc_id",
+        "if(doc_id = 41, 3, doc_id) AS component",
+        "size(split(text, ' ')) AS n_shingles",
+        "text",
+    )
+    # The first two share exactly the threshold's part, and the copy of document 3 is in its class already.
+    assert {row.doc_id for row in module._linkable(members, Resemblance(shingle_words=1)).collect()} == {0, 1, 2, 40}
+
+
 def test_odd_rows(spark):
     long = " ".join(words(random.Random(0), 100_000))
     texts = [None, None, "", " \n", "One", "one ", "É", "é", "a b c d e", "a b c d e f", "a b c d", long, long + " x"]
