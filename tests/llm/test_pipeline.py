@@ -1,6 +1,7 @@
 """The stages in order, and the jobs that SQL can state."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -10,9 +11,17 @@ import pytest
 import corpus_pipeline
 from gridseries.llm import jobs
 from gridseries.llm.tables import stored
+from gridseries.sources.output import small_table
 from gridseries.statements import statement
 from tests.helpers import assert_same, read_table
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, with_clashes
+
+
+def english_texts(sample: pa.Table, *lengths: int) -> list[str]:
+    """Unrelated texts of so many words, drawn from the sample's English ones."""
+    english = " ".join(row["text"] for row in sample.to_pylist() if row["lang"] == "en").split()
+    draw = random.Random(0)
+    return [" ".join(draw.choices([word for word in english if word.isalpha()], k=length)) for length in lengths]
 
 
 @pytest.mark.parametrize("job", [jobs.document_classes, jobs.embedding_classes, jobs.embedding_neighbours])
@@ -30,9 +39,7 @@ def test_job_matches_its_statement(spark, small_dir, tmp_path, job):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path):
     sample = read_table(small_dir, "documents")
-    english = " ".join(row["text"] for row in sample.to_pylist() if row["lang"] == "en").split()
-    draw = random.Random(0)
-    first, second, third = (" ".join(draw.choices([w for w in english if w.isalpha()], k=150)) for _ in range(3))
+    first, second, third = english_texts(sample, 150, 150, 150)
     # The email address is made up for the test.
     planted = [None, "1 2 3", first, first, f"{first}!\n{second}", f"{first} and then some", f"{third} jo@example.com"]
     rows = [{"doc_id": 10_000 + number, "text": text} for number, text in enumerate(planted)]
@@ -54,6 +61,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     assert by_id(packed, "piece").keys() == by_id(docs, "lang").keys()
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", [3, 4, 4, 5]),
+        ("line_dedup", [3, 4, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4, 4]),
+        ("pii", [None, 1, 2, 3, 4, 4, 5]),
+        ("packing", [1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, small_dir, name, staying):
+    nameless, long, repeated = english_texts(read_table(small_dir, "documents"), 80, 100_000, 80)
+    rows = [(None, nameless), (1, None), (2, ""), (3, long), (4, repeated), (4, repeated), (5, repeated)]
+    docs = with_clashes(small_table(spark, rows, "doc_id bigint, text string"))
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir)
+    starts = result.where("piece = 0") if name == "packing" else result
+    assert Counter(row.doc_id for row in starts.collect()) == Counter(staying)
+
+
 def test_an_empty_corpus(spark, small_dir, tmp_path):
     pq.write_table(read_table(small_dir, "documents").slice(0, 0), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
