@@ -2,6 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the input folder.
 All but the last return the columns of ``documents``.
+
+Every stage reads texts whole, ignores extra columns and gives an empty table for an empty one. Rows that
+repeat an id are one document, and stay or go together. A null ``lang``, ``source`` or ``n_chars`` removes no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the identified language, and drop documents that have none, such as null or empty ones."""
+    """Set ``lang`` to the identified language, and drop documents that have none, such as null or empty ones.
+
+    Rows without an id go too.
+    """
     model = LanguageModel.fit(read_table(spark, sf_dir, "documents"))
     verdicts = identify_languages(docs.selectExpr("doc_id", "text", "source AS host"), model).where("kept")
     languages = verdicts.groupBy("doc_id").agg(F.min("language").alias("lang"))
@@ -27,12 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and drop documents that are left without any."""
+    """Remove lines that repeat an earlier one, and drop documents that are left without any or have no id."""
     return _with_lengths(drop_repeated_lines(docs).where("n_lines > n_repeated + n_similar"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the one with the smallest id. Documents without words all stay."""
+    """Of near duplicates, keep the one with the smallest id. Documents without words or without an id all stay."""
     copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"))
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
 
@@ -43,7 +49,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row per piece of a document, with its place in a sequence. A null text counts as empty."""
+    """Give one row per piece of a document with an id, and its place in a sequence. A null text counts as empty."""
     return packing_manifest(docs)
 
 
