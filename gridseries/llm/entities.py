@@ -18,6 +18,15 @@ _NUMBERS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
 }
 _NUMBER = rf"(?=[\d+(])(?<!\w|\d\.)(?:{'|'.join(_NUMBERS.values())})(?!\w|\.\d)"
+
+# The length of an international bank account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22,
+    "GR": 27, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
+}
+_IBAN_FORMS = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in _IBAN_LENGTHS.items())
+_IBAN = rf"(?=[A-Z]{{2}}\d)(?<!\w)(?:{_IBAN_FORMS})(?!\w)"
+
 _MAILBOX, _LABEL = rf"[{LETTERS}\d._%+-]", rf"[{LETTERS}\d-]{{1,63}}"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,8}}[{LETTERS}]{{2,24}}"
 
@@ -34,7 +43,9 @@ _PERSON = (
 def has_candidate(text: str) -> str:
     """True when a text holds anything that looks like personal data."""
     email = f"contains({text}, '@') AND {text} RLIKE {literal(_EMAIL)}"
-    return f"coalesce(({email}) OR {text} RLIKE {literal(_NUMBER)} OR {text} RLIKE {literal(_PERSON)}, false)"
+    has_digit = " OR ".join(f"contains({text}, '{digit}')" for digit in range(10))
+    number = f"({has_digit}) AND {text} RLIKE {literal(f'{_IBAN}|{_NUMBER}')}"
+    return f"coalesce(({email}) OR ({number}) OR {text} RLIKE {literal(_PERSON)}, false)"
 
 
 def mention_pattern(text: str) -> str:
@@ -47,7 +58,8 @@ def mention_pattern(text: str) -> str:
     # In descending order, a double-barrelled name is tried before its first half.
     words = f"nullif(array_join(sort_array(array_distinct(split({persons}, ' ')), false), '|'), '')"
     names = f"{literal(r'(?=\p{Lu})(?<!\p{L})(?:')} || {words} || {literal(r')(?!\p{L})')}"
-    return f"concat_ws('|', if(contains({text}, '@'), {literal(_EMAIL)}, NULL), {literal(_NUMBER)}, {names})"
+    email = f"if(contains({text}, '@'), {literal(_EMAIL)}, NULL)"
+    return f"concat_ws('|', {email}, {literal(_IBAN)}, {literal(_NUMBER)}, {names})"
 
 
 def titled_given_names(text: str, titles: str) -> str:
@@ -56,22 +68,30 @@ def titled_given_names(text: str, titles: str) -> str:
 
 
 def kind_of(mention: str) -> str:
-    """``email``, ``name``, ``ip``, ``card``, ``ssn`` or ``phone``; null for digits that fail a card's checksum."""
+    """``email``, ``name``, ``iban``, ``ip``, ``card``, ``ssn`` or ``phone``; null if a card's checksum fails."""
     is_a = {kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in _NUMBERS.items()}
     return f"""CASE WHEN contains({mention}, '@') THEN 'email' WHEN {mention} NOT RLIKE '[0-9]' THEN 'name'
-        WHEN {is_a["card"]} THEN if({luhn_remainder(digits_of(mention))} = 0, 'card', NULL)
+        WHEN {mention} RLIKE '^[A-Z]' THEN 'iban'
+        WHEN {is_a["card"]} THEN if({luhn_remainder(compact(mention))} = 0, 'card', NULL)
         WHEN {is_a["ip"]} THEN 'ip' WHEN {is_a["ssn"]} THEN 'ssn' ELSE 'phone' END"""
 
 
 def entity_of(mention: str, kind: str) -> str:
     """What all ways of writing the same thing have in common."""
     return f"""CASE WHEN {kind} = 'email' THEN lower({mention}) WHEN {kind} IN ('name', 'ip') THEN {mention}
-        WHEN {kind} = 'phone' THEN right({digits_of(mention)}, {_PHONE_DIGITS}) ELSE {digits_of(mention)} END"""
+        WHEN {kind} = 'phone' THEN right({compact(mention)}, {_PHONE_DIGITS}) ELSE {compact(mention)} END"""
+
+
+def compact(number: str) -> str:
+    """Only the digits and capitals of a written number."""
+    return f"regexp_replace({number}, '[^0-9A-Z]', '')"
 
 
-def digits_of(text: str) -> str:
-    """Only the digits of a text."""
-    return f"regexp_replace({text}, '[^0-9]', '')"
+def iban_of(country: str, account: str) -> str:
+    """The account number behind its country and the two check digits of ISO 7064."""
+    step = "(rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97"
+    remainder = f"aggregate(split(concat({account}, {country}, '00'), ''), 0, {step})"
+    return f"concat({country}, lpad(string(98 - {remainder}), 2, '0'), {account})"
 
 
 def luhn_remainder(digits: str) -> str:

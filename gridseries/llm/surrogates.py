@@ -18,9 +18,9 @@ _TRIES_IN_FORMAT = 12
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Rewrite the names, email and IP addresses and phone, card and social security numbers in ``text``.
+    """Rewrite the names, email and IP addresses and phone, card, account and social security numbers in ``text``.
 
-    A surrogate keeps its original's type, layout, script and gender, and card numbers stay valid. Across the
+    A surrogate keeps its original's type, layout, script and gender, and check digits are valid. Across the
     corpus, an entity gets one surrogate however it is written, and no two entities share one. None equals a
     real entity of the corpus, except that common given names are exchanged among themselves.
 
@@ -125,11 +125,13 @@ def _candidate(key: str, attempt: int) -> str:
 
     check_digit = f"(10 - {entities.luhn_remainder('body || 0')}) % 10"
     body = f"left(entity, 1) || {_scrambled('substr(entity, 3)')} || {extra}"
+    account = f"upper({_scrambled('substr(entity, 5)')}) || {extra}"
     return f"""CASE kind
         WHEN 'name' THEN {_name(key, attempt)}
         WHEN 'email' THEN {email}
         WHEN 'ip' THEN concat_ws(':', {ip}, nullif({extra}, ''))
         WHEN 'card' THEN {let("body", body, f"concat(body, {check_digit})")}
+        WHEN 'iban' THEN {let("account", account, entities.iban_of("left(entity, 2)", "account"))}
         WHEN 'phone' THEN overlay({_scrambled("entity")} PLACING {_pick("23456789", "-1")} FROM 3) || {extra}
         ELSE overlay({_scrambled("entity")} PLACING {_pick("1234578", "-1")} FROM 1) || {extra} END"""
 
@@ -159,8 +161,8 @@ def _name(key: str, attempt: int) -> str:
 def _written_like_mention() -> str:
     """The surrogate with its letters in the mention's case, or its digits in place of the mention's last ones."""
     cased = "zip_with(split(surrogate, ''), split(mention, ''), (new, old) -> if(old != lower(old), upper(new), new))"
-    digit = "if(c RLIKE '[0-9]' AND rest <= length(entity), substr(surrogate, length(entity) + 1 - rest, 1), c)"
-    digits_left = f"length({entities.digits_of('substr(mention, i + 1)')})"
+    digit = "if(c RLIKE '[0-9A-Z]' AND rest <= length(entity), substr(surrogate, length(entity) + 1 - rest, 1), c)"
+    digits_left = f"length({entities.compact('substr(mention, i + 1)')})"
     filled = f"transform(split(mention, ''), (c, i) -> {let('rest', digits_left, digit)})"
     return f"""CASE WHEN kind IS NULL THEN mention WHEN kind IN ('name', 'ip') THEN surrogate
         WHEN kind = 'email' THEN array_join({cased}, '')

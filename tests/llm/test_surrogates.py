@@ -13,9 +13,10 @@ TEXTS = {
     "contact": "Write to Jo.Doe7@mail.example.com or ring +1 (274) 555-0102.",
     "contact again": "jo.doe7@mail.example.com, ann@mail.example.com, 274.555.0102",
     "numbers": "4111 1111 1111 1111 4111111111111111 192.0.2.17 078-05-1120",
+    "accounts": "GB82 WEST 1234 5698 7654 32, GB82WEST12345698765432, ES00 4111 1111 1111 1111 0000",
     "people": "Ms. Xanthe Brown met John Smith-Jones. Brown thanked John, said Dr. Brown.",
     "scripts": "Анна Петрова и Иван Петров; Μαρία Παπαδοπούλου",
-    "harmless": "Version 1.2.3.4.5 of Brown Sugar, order 4111111111111112, on 2021-03-04 at 999.1.1.1 @home",
+    "harmless": "Version 1.2.3.4.5 of Brown Sugar, order 4111111111111112, on 2021-03-04 at 999.1.1.1 @home DE12",
 }
 
 
@@ -50,6 +51,14 @@ def test_cards_and_addresses_stay_valid(rewritten):
     assert all(int(octet) < 256 for octet in address.split("."))
 
 
+def test_bank_accounts_keep_their_country_and_get_valid_check_digits(rewritten):
+    text, count = rewritten["accounts"]
+    assert shape(text) == shape(TEXTS["accounts"]) and count == 3 and not re.search("WEST|5698|1111 1111", text)
+    spaced, plain, spanish = text.replace(" ", "").split(",")
+    assert spaced == plain and plain.startswith("GB") and spanish.startswith("ES")
+    assert all(int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1 for iban in (plain, spanish))
+
+
 def test_names_keep_gender_script_and_coreference(rewritten):
     people = re.fullmatch(r"Ms\. (\w+a) (\w+) met (\w+) (\w+)\. \2 thanked \3, said Dr\. \2\.", rewritten["people"][0])
     assert people[3] in GIVEN_NAMES["Latin", "m"] and not re.search("Xanthe|Brown|John|Smith|Jones", people[0])
