@@ -12,6 +12,8 @@ from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples
 from gridseries.ml.linear import LinearModel, ridge
 
 _VECTOR = "_vector"
+# Every task is sent the trees grown since the last checkpoint, which soon costs more than a checkpoint.
+_TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,7 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.bins,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
         return TreeModel(booster.fit(_with_vector(examples.rows)))
