@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.sql import array_of
 from gridseries.llm.edit_distance import MAX_EDITS, bigram_parity, is_within_edits
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.rare_segments import rebucketed
 from gridseries.llm.tables import fold_columns, let, stored, texts_of, unfold_columns
 from gridseries.operators.columns import derive_once
@@ -109,13 +110,13 @@ def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
 
     def keyed(classes: str, *, shifted: bool) -> DataFrame:
         classed = measured.selectExpr("*", f"{classes} AS length_class")
-        return classed.selectExpr("line_hash", f"explode({_segment_keys(match, shifted=shifted)}) AS bucket")
+        return classed.selectExpr("doc_id", "line_hash", f"explode({_segment_keys(match, shifted=shifted)}) AS bucket")
 
     segments = keyed(own_class, shifted=False).groupBy("bucket")
     index = stored(segments.agg(F.min("line_hash").alias("indexed")))
     probes = keyed(f"explode(sequence({least_class}, {own_class}))", shifted=True)
     # Every line probes its own segments too, so one indexed line per bucket brings out all the others.
-    hits = probes.join(index.hint("shuffle_hash"), "bucket").where("line_hash != indexed")
+    hits = salted_join(probes, index, ["bucket"], "doc_id", hint="shuffle_hash").where("line_hash != indexed")
     return stored(hits.selectExpr("bucket", "explode(array(line_hash, indexed)) AS line_hash").distinct())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.sql import array_of
 from gridseries.llm.batches import Ragged, slices
 from gridseries.llm.components import connected_components
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.set_sketch import REGISTER, Comparison, sketch
 from gridseries.llm.shingles import shingle_sets
 from gridseries.llm.tables import dealt_by, stored, texts_of
@@ -90,8 +91,9 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
         classes = connected_components(classes.union(further))
 
     classed_sets = sets.join(classes.toDF("doc_id", "component"), "doc_id", "left")
+    by_digest = classed_sets.selectExpr("digest", "coalesce(component, doc_id) AS component")
     return (
-        sketches.join(classed_sets.selectExpr("digest", "coalesce(component, doc_id) AS component"), "digest", "left")
+        salted_join(sketches, by_digest, ["digest"], "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
         .selectExpr("*", "doc_id = component_id AS kept")
     )
@@ -118,7 +120,8 @@ def _band_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     banded = sets.selectExpr("doc_id", f"explode({keys}) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
     shared = stored(buckets.where("size > 1").drop("size"))
-    anchored = stored(banded.join(shared.hint("shuffle_hash"), "bucket").groupBy("anchor", "doc_id").count())
+    meetings = salted_join(banded, shared, ["bucket"], "doc_id", hint="shuffle_hash")
+    anchored = stored(meetings.groupBy("anchor", "doc_id").count())
     sharing = stored(anchored.groupBy("doc_id").agg(F.min("anchor").alias("group"), F.sum("count").alias("bands")))
     candidates = anchored.join(sharing.where(f"bands >= {rule.min_bands}"), "doc_id", "left_semi")
     # Copies meet in many buckets. Following each anchor to its own anchor sends their texts to one group.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.sql import is_one_of, literal
 from gridseries.llm import entities
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.names import FEMININE_TITLES, GENDERED_ENDINGS, GIVEN_NAMES, MASCULINE_TITLES, SCRIPTS
 from gridseries.llm.tables import fold_columns, let, stored, unfold_columns
 from gridseries.operators.columns import derive_once
@@ -37,7 +38,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = stored(_mentions(cut))
     found = mentions.where("kind IS NOT NULL").groupBy("kind", "entity").agg(F.min("gender").alias("gender"))
 
-    written = mentions.join(choose_surrogates(found, key), ["kind", "entity"], "left").selectExpr(
+    written = salted_join(mentions, choose_surrogates(found, key), ["kind", "entity"], "row_id", "left").selectExpr(
         "row_id", "surrogate", f"struct(place, {_written_like_mention()} AS text) AS filler"
     )
     fillers = written.groupBy("row_id").agg(

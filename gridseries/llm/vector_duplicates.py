@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.sql import quote
 from gridseries.llm.batches import Ragged
 from gridseries.llm.components import connected_components, merge_labels
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.small_world import DEGREE, SmallWorld
 from gridseries.llm.tables import dealt_by, is_finite_vector, stored
 from gridseries.operators.columns import require_columns
@@ -70,7 +71,7 @@ def near_duplicate_vectors(rows: DataFrame, match: VectorMatch = VectorMatch(),
         .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component")
     )
     return (
-        vectors.join(classes, "digest", "left")
+        salted_join(vectors, classes, ["digest"], "vec_id", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
         .selectExpr("*", "vec_id = component_id AS kept")
     )
@@ -87,7 +88,7 @@ def _build_graphs(distinct: DataFrame, match: VectorMatch) -> DataFrame:
         return shard.append_column("links", Ragged.of_lengths(links, np.bincount(owners) * DEGREE).to_lists())
 
     sizes = stored(distinct.groupBy("group").agg(F.ceil(F.count("*") / match.shard_size).alias("shards")))
-    sharded = distinct.join(sizes, "group").selectExpr(
+    sharded = salted_join(distinct, sizes, ["group"], "node").selectExpr(
         "* EXCEPT (digest)", "pmod(xxhash64(node), shards) AS shard", "xxhash64(digest) AS place"
     )
     schema = sharded.withColumn("links", F.lit(None).cast("array<int>")).schema
