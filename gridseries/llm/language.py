@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.sql import array_of, literal, struct_of
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.language_model import UNDETERMINED, LanguageModel
 from gridseries.llm.tables import let, stored
 from gridseries.operators.columns import derive_once, require_columns
@@ -25,11 +26,10 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-# From the widest group of addresses to the narrowest. Each level's prior is smoothed towards the one before.
+# The groups that a host belongs to, the wider first. Many countries register domains under labels such as "co".
 _LEVELS = {
-    "suffix": "if(host LIKE '%.%', '*.' || substring_index(host, '.', -1), NULL)",
-    "domain": "if(host LIKE '%.%', '*.' || substring_index(host, '.', -2), NULL)",
-    "site": "host",
+    "suffix": r"(?<=\.)[^.\d][^.]*+$",
+    "domain": r"(?<![^.])[^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.\d][^.]*+)$",
 }
 
 
@@ -71,23 +71,21 @@ def identify_languages(
             "keys",
             "text_scores",
             f"if({known} BETWEEN 1 AND {len(model.languages) - 1}, int({known}) - 1, NULL) AS declared",
-            *(f"{key} AS {level}" for level, key in _LEVELS.items()),
+            "host",
             f"if(array_min(text_scores) < 0, {_normalized('text_scores')}, NULL) AS vote",
         )
     )
 
     count = len(model.languages)
-    sums = F.expr(f"{array_of(f'coalesce(sum(vote[{place}]), 0)' for place in range(count))} AS votes")
     agreement = F.expr("(coalesce(sum(vote[declared]), 0) + 4) / (count(vote[declared]) + 5)")
-    corpus_votes, trust = scored.agg(sums, agreement).first()
-    addresses = scored.selectExpr(f"explode(array_compact({array_of(_LEVELS)})) AS address", "vote")
-    votes = stored(addresses.groupBy("address").agg(sums))
+    corpus_votes, trust = scored.agg(_summed("vote", count), agreement).first()
+    located = salted_join(scored, _host_votes(scored, count), ["host"], "keys", "left")
 
     trust = (1 - fusion.doubt) * trust + fusion.doubt / count
     declaration = f"CASE WHEN declared = i THEN {trust} WHEN declared != i THEN {(1 - trust) / max(count - 1, 1)} END"
     prior = f"{1 - fusion.doubt} * prior[i] + {fusion.doubt / count}"
     joint = f"transform(text_scores, (score, i) -> score + ln(({prior}) * coalesce({declaration}, 1)))"
-    fused = derive_once(_with_prior(scored, votes, corpus_votes, model, fusion), {"posterior": _normalized(joint)})
+    fused = derive_once(_with_prior(located, corpus_votes, model, fusion), {"posterior": _normalized(joint)})
 
     def best(scores: str) -> str:
         language = f"element_at({literal(model.languages)}, int(array_position({scores}, array_max({scores}))))"
@@ -101,9 +99,21 @@ def identify_languages(
     ).selectExpr("*", f"language != {literal(UNDETERMINED)} AND confidence >= {fusion.min_confidence} AS kept")
 
 
-def _with_prior(
-    scored: DataFrame, votes: DataFrame, corpus_votes: list[float], model: LanguageModel, fusion: Fusion
-) -> DataFrame:
+def _summed(votes: str, count: int) -> Column:
+    return F.expr(array_of(f"coalesce(sum({votes}[{place}]), 0)" for place in range(count)))
+
+
+def _host_votes(scored: DataFrame, count: int) -> DataFrame:
+    """One row per host, with the votes of its own texts, of its domain's and of its suffix's."""
+    levels = (f"nullif(regexp_extract(host, {literal(form)}, 0), '') AS {level}" for level, form in _LEVELS.items())
+    hosts = stored(scored.groupBy("host").agg(_summed("vote", count).alias("host_votes")).selectExpr("*", *levels))
+    for level in _LEVELS:
+        totals = hosts.groupBy(level).agg(_summed("host_votes", count).alias(f"{level}_votes"))
+        hosts = stored(salted_join(hosts, totals, [level], "host", "left"))
+    return hosts
+
+
+def _with_prior(located: DataFrame, corpus_votes: list[float], model: LanguageModel, fusion: Fusion) -> DataFrame:
     """Add ``prior``: Dirichlet smoothing down the levels of the address, without the row's own vote."""
 
     def narrowed(wider: str, level_votes: str) -> str:
@@ -111,16 +121,14 @@ def _with_prior(
         weights = f"zip_with({others}, {wider}, (seen, share) -> seen + {fusion.smoothing} * share)"
         return f"coalesce({_shares(weights)}, {wider})"
 
-    for level in _LEVELS:
-        scored = scored.join(votes.toDF(level, f"{level}_votes"), level, "left")
     even = literal([1 / len(model.languages)] * len(model.languages))
     is_local = array_of(
-        f"coalesce(int(array_contains({literal(['', *SUFFIXES.get(code, ())])}, substr(suffix, 3))), 0)"
+        f"coalesce(int(array_contains({literal(['', *SUFFIXES.get(code, ())])}, suffix)), 0)"
         for code in model.languages
     )
     expected = _shares(f"zip_with({narrowed(even, literal(corpus_votes))}, {is_local}, (share, hint) -> share + hint)")
-    levels = array_of(f"{level}_votes" for level in _LEVELS)
-    return derive_once(scored, {"prior": f"aggregate({levels}, {expected}, (p, v) -> {narrowed('p', 'v')})"})
+    levels = array_of(f"{level}_votes" for level in (*_LEVELS, "host"))
+    return derive_once(located, {"prior": f"aggregate({levels}, {expected}, (p, v) -> {narrowed('p', 'v')})"})
 
 
 def _shares(weights: str) -> str:

@@ -52,6 +52,14 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spa
     assert all(found[number] == verdict for number, verdict in enumerate(cases.values()) if number != undecided)
 
 
+def test_a_domain_under_a_second_level_label_has_a_prior_of_its_own(spark, model):
+    hosts = [(EITHER, "new.one.co.uk"), (EITHER, "new.two.co.uk")]
+    hosts += [(GERMAN, "www.one.co.uk"), (FRENCH, "www.two.co.uk")] * 60
+    rows = [(number, *row) for number, row in enumerate(hosts)]
+    found = identify_languages(small_table(spark, rows, "doc_id long, text string, host string"), model)
+    assert by_id(found.where("doc_id < 2"), "language", "kept") == {0: ("de", True), 1: ("fr", True)}
+
+
 def test_odd_rows(spark, model):
     foreign = "".join(random.Random(0).choices("абвгдежз ", k=300))
     texts = [None, "", "12 + 3!", foreign, "1 " * 300_000 + FRENCH, GERMAN, GERMAN, FRENCH.upper(), EITHER]
