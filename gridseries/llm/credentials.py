@@ -42,6 +42,8 @@ _VALUE_LENGTH = f"length(regexp_extract(matched, {literal(_ASSIGNMENT)}, 2))"
 _LOOKS_RANDOM = """matched RLIKE '[a-z]' AND matched RLIKE '[A-Z]' AND matched RLIKE '[0-9]'
     AND size(array_distinct(split(matched, ''))) >= 16"""
 _SIGNS = (":", "=")
+# The parts of "scheme://user:password@host". Brackets and braces mark a placeholder.
+_URL_USER, _URL_PASSWORD = r"[\w.%+-]{0,64}", r"[^\s/@<>{}]{1,256}"
 
 DETECTORS = (
     Detector("assign", "secret", _ASSIGNMENT, accepts=f"{_VALUE_LENGTH} >= 6", clues=_SIGNS),
@@ -78,6 +80,30 @@ DETECTORS = (
         is_weak=True,
         clues=("://",),
     ),
+    Detector("url_user", "identifier", rf"(?<=://)(?!:){_URL_USER}(?=:{_URL_PASSWORD}@)", is_weak=True, clues=("://",)),
+    Detector(
+        "url_password",
+        "secret",
+        rf"(?<=:)(?<=://{_URL_USER}:){_URL_PASSWORD}(?=@)",
+        is_weak=True,
+        accepts="matched RLIKE '[^*]'",
+        clues=("://",),
+    ),
+    Detector(
+        "url_host",
+        "endpoint",
+        rf"(?<=@)(?<=://{_URL_USER}:{_URL_PASSWORD}@)[\w.-]*\w(?::\d+)?",
+        is_weak=True,
+        clues=("://",),
+    ),
+    Detector(
+        "bearer",
+        "secret",
+        r"[Bb]earer [\w.~+/-]{12,}+=*",
+        is_weak=True,
+        accepts="matched RLIKE '[0-9]'",
+        clues=("Bearer ", "bearer "),
+    ),
 )
 
 _SCOPE_END = Detector("scope_end", "", r"\n[\x20\t\r]*\n", clues=("\n",))
@@ -117,14 +143,14 @@ def _matches(detector: Detector) -> str:
 
 
 def _parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Every accepted match with its span and the number of its paragraph. Only lengths are shuffled."""
+    """Every accepted match with its span and the number of its paragraph. Only distinct lengths are shuffled."""
     candidates = f"flatten({array_of(map(_matches, detectors))})"
     marks = let("parts", candidates, f"if(size(parts) = 0, parts, concat(parts, {_matches(_SCOPE_END)}))")
     is_scope_end = f"kind = {literal(_SCOPE_END.kind)}"
     return (
         texts.selectExpr("doc_id", f"inline({marks})")
-        .repartition("doc_id")
         .distinct()
+        .repartition("doc_id")
         .selectExpr("*", "sum(advance) OVER (PARTITION BY doc_id, kind ORDER BY place) AS `end`")
         .selectExpr("*", f"count_if({is_scope_end}) OVER (PARTITION BY doc_id ORDER BY `end`) AS scope")
         .where(f"is_accepted AND NOT {is_scope_end}")

@@ -23,6 +23,13 @@ def strong_spans(text: str) -> list[str]:
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
+def findings(spark, texts: list[str]) -> dict[str, list[tuple]]:
+    found = {text: [] for text in texts}
+    for row in find_credentials(documents(spark, texts), reach=40).orderBy("start").collect():
+        found[texts[row.doc_id]].append((row.kind, texts[row.doc_id][row.start : row.end], row.is_linked))
+    return found
+
+
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
     cases = {
         f"😀 {ACCESS} and {BARE_KEY}": [("access", ACCESS, True), ("bare_key", BARE_KEY, True)],
@@ -39,10 +46,26 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"client_id: {BARE_KEY[:16] + BARE_KEY[17:]}": [],
         f"{'ab' * 200} login=me": [("hex", "ab" * 200, True), ("account", "login=me", True)],
     }
-    texts, found = list(cases), {text: [] for text in cases}
-    for row in find_credentials(documents(spark, texts), reach=40).orderBy("start").collect():
-        found[texts[row.doc_id]].append((row.kind, texts[row.doc_id][row.start : row.end], row.is_linked))
-    assert found == cases
+    assert findings(spark, list(cases)) == cases
+
+
+def test_the_parts_of_an_address_or_a_request_complement_each_other(spark):
+    cases = {
+        "https://ann:madeUp%21@git.example:8443/repo": [
+            ("url_user", "ann", True),
+            ("url_password", "madeUp%21", True),
+            ("url_host", "git.example:8443", True),
+        ],
+        "redis://:madeUp@db.example.": [("url_password", "madeUp", True), ("url_host", "db.example", True)],
+        "https://ann:****@git.example https://ann:${PASS}@git.example https://git.example:80/a@b": [],
+        "Bearer madeUp0123456789 https://api.example/v1": [
+            ("bearer", "Bearer madeUp0123456789", True),
+            ("service_url", "https://api.example/v1", True),
+        ],
+        "Bearer madeUp0123456789": [],
+        "bearer responsibilities https://api.example/v1": [],
+    }
+    assert findings(spark, list(cases)) == cases
 
 
 def test_the_job_agrees_with_plain_regular_expressions(spark, tmp_path):
