@@ -3,7 +3,16 @@
 from itertools import chain
 
 from gridseries.functions.sql import literal
-from gridseries.llm.names import FEMININE_TITLES, GIVEN_NAMES, MASCULINE_TITLES, NEUTRAL_TITLES, SCRIPTS
+from gridseries.llm.names import (
+    ARTICLES,
+    FEMININE_TITLES,
+    GIVEN_NAMES,
+    MASCULINE_TITLES,
+    NEUTRAL_TITLES,
+    PARTICLES,
+    SCRIPTS,
+    STREET_WORDS,
+)
 
 LETTERS = "".join(script.characters for script in SCRIPTS)
 
@@ -27,39 +36,69 @@ _IBAN_LENGTHS = {
 _IBAN_FORMS = "|".join(rf"{country}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for country, length in _IBAN_LENGTHS.items())
 _IBAN = rf"(?=[A-Z]{{2}}\d)(?<!\w)(?:{_IBAN_FORMS})(?!\w)"
 
+# Global, private and link-local IPv6 addresses, and hardware (MAC) addresses.
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
+_IPV6 = f"(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+_DEVICE = rf"(?={_HEX}{{2,4}}+:)(?<!\w|\b{_HEX}{{2}}:)(?:{_IPV6}|{_HEX}{{2}}(?::{_HEX}{{2}}){{5}})(?!:?\w)"
+
 _MAILBOX, _LABEL = rf"[{LETTERS}\d._%+-]", rf"[{LETTERS}\d-]{{1,63}}"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,8}}[{LETTERS}]{{2,24}}"
 
 _TITLE = f"(?:{FEMININE_TITLES}|{MASCULINE_TITLES}|{NEUTRAL_TITLES})"
 _NAME = rf"(?!{_TITLE} )(?=\p{{Lu}})[{LETTERS}]++(?:['’-]\p{{Lu}}\p{{L}}++)?(?<=\p{{Ll}})"
 _GIVEN = f"(?:{'|'.join(chain.from_iterable(GIVEN_NAMES.values()))})"
-# The look-ahead spares all but adjacent capitalized words the long list of names.
+_PARTICLE, _ARTICLE = (f"(?:(?:{'|'.join(words)}) )" for words in (PARTICLES, ARTICLES))
+# A monarch's numeral at the end of a sentence is no initial.
+_BEFORE_SURNAME = rf"(?:(?![IVX])\p{{Lu}}\. ?){{0,3}}(?:{_PARTICLE}{_ARTICLE}?)?"
+# The look-ahead spares all but nearby capitalized words the long list of names.
 _PERSON = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})(?<!\p{L})"
-    rf"(?:{_TITLE} |(?={_GIVEN} {_NAME}))({_NAME}(?: {_NAME}){{0,2}})"
+    r"(?=\p{Lu}\p{Ll}++\.? (?:[a-z]{2,3} ){0,2}\p{Lu})(?<!\p{L})"
+    rf"(?:{_TITLE} |(?={_GIVEN} {_BEFORE_SURNAME}{_NAME}))((?:{_GIVEN} )?{_BEFORE_SURNAME}{_NAME}(?: {_NAME}){{0,2}})"
+)
+_NAME_PAIR = rf"(?=\p{{Lu}})(?<!\p{{L}})(?=({_NAME} {_NAME}))"
+_NAMED_MAILBOX = rf"(?<!{_MAILBOX})([{LETTERS}]{{2,}}+[._][{LETTERS}]{{2,}}+)\d*+@"
+
+_HOUSE = rf"(?=\d)(?!{_NUMBER})\d{{1,5}}[A-Za-z]?"
+_PLACE = f"{_PARTICLE}?{_ARTICLE}?{_NAME}(?: {_NAME}){{0,2}}"
+_WAY = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_FORMS = (
+    f"{_HOUSE}(?: (?:{_NAME} ){{1,3}}{_WAY['en']}|,? {_WAY['fr']} {_PLACE})",
+    rf"(?:{_WAY['es']} {_PLACE},?|\p{{Lu}}\p{{Ll}}{{2,30}}{_WAY['de']}) {_HOUSE}",
 )
+_STREET = rf"(?=[\d\p{{Lu}}])(?<![\p{{L}}\d])(?:{'|'.join(_STREET_FORMS)})(?![\p{{L}}\d])"
 
 
 def has_candidate(text: str) -> str:
     """True when a text holds anything that looks like personal data."""
     email = f"contains({text}, '@') AND {text} RLIKE {literal(_EMAIL)}"
     has_digit = " OR ".join(f"contains({text}, '{digit}')" for digit in range(10))
-    number = f"({has_digit}) AND {text} RLIKE {literal(f'{_IBAN}|{_NUMBER}')}"
-    return f"coalesce(({email}) OR ({number}) OR {text} RLIKE {literal(_PERSON)}, false)"
+    number = f"({has_digit}) AND {text} RLIKE {literal(f'{_IBAN}|{_NUMBER}|{_STREET}')}"
+    device = f"contains({text}, ':') AND {text} RLIKE {literal(_DEVICE)}"
+    return f"coalesce(({email}) OR ({number}) OR ({device}) OR {text} RLIKE {literal(_PERSON)}, false)"
 
 
 def mention_pattern(text: str) -> str:
     """The pattern of all mentions in this text.
 
-    A name is recognized after a title or from a known given name. Each of its words is then a mention
-    wherever it stands in the text, so a later surname on its own is caught too.
+    A name is recognized after a title, from a known given name, or where an email address in the text spells
+    it. Each of its words is then a mention wherever it stands in the text, also on its own or in capitals.
     """
-    persons = f"array_join(regexp_extract_all({text}, {literal(_PERSON)}, 1), ' ')"
+    persons = f"array_join(concat(regexp_extract_all({text}, {literal(_PERSON)}, 1), {_spelled_names(text)}), ' ')"
+    forms = f"flatten(transform(regexp_extract_all({persons}, {literal(_NAME)}, 0), name -> array(name, upper(name))))"
     # In descending order, a double-barrelled name is tried before its first half.
-    words = f"nullif(array_join(sort_array(array_distinct(split({persons}, ' ')), false), '|'), '')"
+    words = f"nullif(array_join(sort_array(array_distinct({forms}), false), '|'), '')"
     names = f"{literal(r'(?=\p{Lu})(?<!\p{L})(?:')} || {words} || {literal(r')(?!\p{L})')}"
     email = f"if(contains({text}, '@'), {literal(_EMAIL)}, NULL)"
-    return f"concat_ws('|', {email}, {literal(_IBAN)}, {literal(_NUMBER)}, {names})"
+    return f"concat_ws('|', {email}, {literal(f'{_DEVICE}|{_IBAN}|{_NUMBER}|{_STREET}')}, {names})"
+
+
+def _spelled_names(text: str) -> str:
+    """The pairs of capitalized words that the text also holds as a mailbox, such as ``given.surname@``."""
+    mailboxes = f"regexp_extract_all({text}, {literal(_NAMED_MAILBOX)}, 1)"
+    spelled = f"transform({mailboxes}, mailbox -> initcap(translate(mailbox, '._', '  ')))"
+    pairs = f"regexp_extract_all({text}, {literal(_NAME_PAIR)}, 1)"
+    return f"if(contains({text}, '@'), array_intersect({spelled}, {pairs}), array())"
 
 
 def titled_given_names(text: str, titles: str) -> str:
@@ -68,9 +107,11 @@ def titled_given_names(text: str, titles: str) -> str:
 
 
 def kind_of(mention: str) -> str:
-    """``email``, ``name``, ``iban``, ``ip``, ``card``, ``ssn`` or ``phone``; null if a card's checksum fails."""
-    is_a = {kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in _NUMBERS.items()}
-    return f"""CASE WHEN contains({mention}, '@') THEN 'email' WHEN {mention} NOT RLIKE '[0-9]' THEN 'name'
+    """The type of a mention, such as ``email`` or ``street``; null if a card's checksum fails."""
+    forms = _NUMBERS | {"street": _STREET}
+    is_a = {kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in forms.items()}
+    return f"""CASE WHEN contains({mention}, '@') THEN 'email' WHEN contains({mention}, ':') THEN 'device'
+        WHEN {mention} NOT RLIKE '[0-9]' THEN 'name' WHEN {is_a["street"]} THEN 'street'
         WHEN {mention} RLIKE '^[A-Z]' THEN 'iban'
         WHEN {is_a["card"]} THEN if({luhn_remainder(compact(mention))} = 0, 'card', NULL)
         WHEN {is_a["ip"]} THEN 'ip' WHEN {is_a["ssn"]} THEN 'ssn' ELSE 'phone' END"""
@@ -78,7 +119,8 @@ def kind_of(mention: str) -> str:
 
 def entity_of(mention: str, kind: str) -> str:
     """What all ways of writing the same thing have in common."""
-    return f"""CASE WHEN {kind} = 'email' THEN lower({mention}) WHEN {kind} IN ('name', 'ip') THEN {mention}
+    return f"""CASE WHEN {kind} IN ('email', 'street', 'device') THEN lower({mention})
+        WHEN {kind} = 'name' THEN initcap({mention}) WHEN {kind} = 'ip' THEN {mention}
         WHEN {kind} = 'phone' THEN right({compact(mention)}, {_PHONE_DIGITS}) ELSE {compact(mention)} END"""
 
 

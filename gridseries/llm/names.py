@@ -1,4 +1,4 @@
-"""Word lists and alphabets for recognizing and making up personal names."""
+"""Word lists and alphabets for recognizing and making up the names of people and streets."""
 
 from dataclasses import dataclass
 
@@ -41,3 +41,15 @@ NEUTRAL_TITLES = r"(?:Dr|Prof)\.?"
 
 # Endings of surnames and patronymics that tell gender, which a made-up name keeps.
 GENDERED_ENDINGS = "ова ева ина ская вна ов ев ин ский вич ου ος ης ας ová ska ski dóttir".split()
+
+# Small words that stand within names. In a person's name, an article must follow a particle.
+PARTICLES = "al bin da de del di van von".split()
+ARTICLES = "den der des du la le".split()
+
+# Words for a street: after its name in English, before it in French and Spanish, and joined to it in German.
+STREET_WORDS = {
+    "en": "Avenue Boulevard Drive Lane Road Square Street Ave Blvd Rd St".split(),
+    "fr": "allée avenue boulevard chemin place quai rue".split(),
+    "es": "Avenida Calle Camino Paseo Plaza".split(),
+    "de": "allee gasse platz strasse straße weg".split(),
+}

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from gridseries.functions.sql import is_one_of, literal
 from gridseries.llm import entities
 from gridseries.llm.hot_keys import salted_join
-from gridseries.llm.names import FEMININE_TITLES, GENDERED_ENDINGS, GIVEN_NAMES, MASCULINE_TITLES, SCRIPTS
+from gridseries.llm.names import (
+    ARTICLES,
+    FEMININE_TITLES,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    MASCULINE_TITLES,
+    PARTICLES,
+    SCRIPTS,
+    STREET_WORDS,
+)
 from gridseries.llm.tables import fold_columns, let, stored, unfold_columns
 from gridseries.operators.columns import derive_once
 
@@ -19,8 +28,9 @@ _TRIES_IN_FORMAT = 12
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Rewrite the names, email and IP addresses and phone, card, account and social security numbers in ``text``.
+    """Rewrite the personal data in ``text``.
 
+    That is names; street, email, IP and hardware addresses; and phone, card, account and social security numbers.
     A surrogate keeps its original's type, layout, script and gender, and check digits are valid. Across the
     corpus, an entity gets one surrogate however it is written, and no two entities share one. None equals a
     real entity of the corpus, except that common given names are exchanged among themselves.
@@ -127,8 +137,12 @@ def _candidate(key: str, attempt: int) -> str:
     check_digit = f"(10 - {entities.luhn_remainder('body || 0')}) % 10"
     body = f"left(entity, 1) || {_scrambled('substr(entity, 3)')} || {extra}"
     account = f"upper({_scrambled('substr(entity, 5)')}) || {extra}"
+    # The first group of a device's address tells its type.
+    hex_digit = f"if(c = ':' OR i < instr(entity, ':'), c, {_pick('0123456789abcdef', 'i')})"
     return f"""CASE kind
         WHEN 'name' THEN {_name(key, attempt)}
+        WHEN 'street' THEN {_street()} || {extra}
+        WHEN 'device' THEN array_join(transform(split(entity, ''), (c, i) -> {hex_digit}), '') || {extra}
         WHEN 'email' THEN {email}
         WHEN 'ip' THEN concat_ws(':', {ip}, nullif({extra}, ''))
         WHEN 'card' THEN {let("body", body, f"concat(body, {check_digit})")}
@@ -159,12 +173,28 @@ def _name(key: str, attempt: int) -> str:
     return f"coalesce(try_element_at(map({', '.join(map(literal, exchanges))}), entity), {made_up})"
 
 
+def _street() -> str:
+    """Another house number and a pronounceable name of the same length, around the same word for a street."""
+    place = "word_no, i"
+    letters = " ".join(
+        f"WHEN c RLIKE '[{s.characters}]' THEN if(i % 2 = 0, {_pick(s.consonants, place)}, {_pick(s.vowels, place)})"
+        for s in SCRIPTS
+    )
+    character = f"CASE WHEN c RLIKE '[0-9]' THEN {_pick('123456789', place)} {letters} ELSE c END"
+    made_up = f"array_join(transform(split(word, ''), (c, i) -> {character}), '')"
+    stays = is_one_of("word", map(str.lower, chain(PARTICLES, ARTICLES, *STREET_WORDS.values())))
+    words = f"split(entity, '(?<= )|(?=[ ,])|(?=(?:{'|'.join(STREET_WORDS['de'])}) )')"
+    return f"array_join(transform({words}, (word, word_no) -> if({stays}, word, {made_up})), '')"
+
+
 def _written_like_mention() -> str:
     """The surrogate with its letters in the mention's case, or its digits in place of the mention's last ones."""
     cased = "zip_with(split(surrogate, ''), split(mention, ''), (new, old) -> if(old != lower(old), upper(new), new))"
     digit = "if(c RLIKE '[0-9A-Z]' AND rest <= length(entity), substr(surrogate, length(entity) + 1 - rest, 1), c)"
     digits_left = f"length({entities.compact('substr(mention, i + 1)')})"
     filled = f"transform(split(mention, ''), (c, i) -> {let('rest', digits_left, digit)})"
-    return f"""CASE WHEN kind IS NULL THEN mention WHEN kind IN ('name', 'ip') THEN surrogate
-        WHEN kind = 'email' THEN array_join({cased}, '')
+    return f"""CASE WHEN kind IS NULL THEN mention WHEN kind = 'ip' THEN surrogate
+        WHEN kind = 'name' THEN if(mention = upper(mention), upper(surrogate), surrogate)
+        WHEN kind = 'device' THEN if(mention = entity, surrogate, upper(surrogate))
+        WHEN kind IN ('email', 'street') THEN array_join({cased}, '')
         ELSE array_join({filled}, '') || substr(surrogate, length(entity) + 1) END"""

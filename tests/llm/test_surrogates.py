@@ -1,5 +1,6 @@
 """Surrogates. Every name, address and number in this file is made up for the test."""
 
+import ipaddress
 import re
 
 import pytest
@@ -16,6 +17,12 @@ TEXTS = {
     "accounts": "GB82 WEST 1234 5698 7654 32, GB82WEST12345698765432, ES00 4111 1111 1111 1111 0000",
     "people": "Ms. Xanthe Brown met John Smith-Jones. Brown thanked John, said Dr. Brown.",
     "scripts": "Анна Петрова и Иван Петров; Μαρία Παπαδοπούλου",
+    "longer names": "John Q. Orlet, Maria de la Vessa and Mr. T. van Ruim. ORLET: Frau Kemp den Brief",
+    "spelled": "Thanks To Zelkie Quarn (zelkie.quarn7@example.org), as Quarn wrote",
+    "streets": "221B Elm Tree Road; 12, rue de la Tourbe; Calle Verde 3; Erlenstraße 15a; 221B Elm Tree Road",
+    "devices": "2001:db8::8a2e:370:7334 2001:DB8::8A2E:370:7334 2001:db8:0:1:2:3:4:5 fe80::1 MAC:00:00:5e:00:53:af",
+    "no names": "Der Herr der Burg gab Peter den Ball. He served Henry V. The war went on.",
+    "no addresses": "At 12:30:45, std::fe80 took 3 Elm trees to Main Street by a::b, key aa:bb:cc:dd:ee:ff:00:11",
     "harmless": "Version 1.2.3.4.5 of Brown Sugar, order 4111111111111112, on 2021-03-04 at 999.1.1.1 @home DE12",
 }
 
@@ -68,8 +75,36 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert set(others[0].split()) & set(TEXTS["scripts"].split()) == {"и"}
 
 
-def test_lookalikes_are_left_alone(rewritten):
-    assert rewritten["harmless"] == (TEXTS["harmless"], 0)
+def test_names_are_followed_past_initials_and_particles_and_into_capitals(rewritten):
+    text, _ = rewritten["longer names"]
+    names = re.fullmatch(r"\w+ Q\. (\w+), \w+ de la \w+ and Mr\. T\. van \w+\. (\w+): Frau \w+ den Brief", text)
+    assert names[2] == names[1].upper() and not re.search("(?i)John|Orlet|Maria|Vessa|Ruim|Kemp", text)
+
+
+def test_an_unlisted_name_is_found_where_a_mailbox_spells_it(rewritten):
+    text, count = rewritten["spelled"]
+    assert re.fullmatch(r"Thanks To \w+ (\w+) \(\S+\.org\), as \1 wrote", text)
+    assert count == 4 and not re.search("(?i)zelkie|quarn", text)
+
+
+def test_street_addresses_keep_their_layout_and_their_word_for_a_street(rewritten):
+    text, count = rewritten["streets"]
+    assert shape(text) == shape(TEXTS["streets"]) and count == 5
+    assert re.fullmatch(r"(.+ Road); .+ rue de la .+; Calle .+; .+straße .+; \1", text)
+    assert not re.search("221B|Elm|Tree|Tourbe|Verde|Erlen", text)
+
+
+def test_device_addresses_stay_valid_and_of_their_type(rewritten):
+    text, count = rewritten["devices"]
+    short, capitals, full, local, hardware = text.split()
+    assert count == 5 and capitals == short.upper() and not set(text.split()) & set(TEXTS["devices"].split())
+    assert [ipaddress.IPv6Address(address).is_link_local for address in (short, full, local)] == [False, False, True]
+    assert re.fullmatch("MAC:00(:[0-9a-f]{2}){5}", hardware)
+
+
+@pytest.mark.parametrize("name", ["harmless", "no names", "no addresses"])
+def test_lookalikes_are_left_alone(rewritten, name):
+    assert rewritten[name] == (TEXTS[name], 0)
 
 
 def test_surrogates_follow_from_the_key(spark, rewritten):
