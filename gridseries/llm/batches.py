@@ -100,3 +100,5 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         starts = np.flatnonzero(np.diff(totals // size, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            # Arrow's allocator would keep what the part needed, even while the worker is idle.
+            pa.default_memory_pool().release_unused()

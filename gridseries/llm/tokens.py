@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -8,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridseries.llm.batches import Ragged, ranges, slices
 from gridseries.llm.tables import texts_of
 from gridseries.llm.words import SLICE_BYTES, WordCache
 
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL, _WORDS_PER_RUN, _CACHE_BYTES = 64, 64, 1 << 22
 # The first UTF-8 bytes of every white-space character, among others.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -59,20 +61,28 @@ class TokenEncoder:
     """A ``tokenizers`` tokenizer that encodes each distinct word once, where that cannot change the ids."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, and each further thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._widths = _byte_widths(json.loads(tokenizer_json))
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_whole) if _cuts_before_words(json.loads(tokenizer_json)) else None
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens around them."""
-        if self._cache is None:
+        if self._widths is None:
             return self._encode_whole(texts)
         data = Ragged.of_texts(texts)
-        starts_word = data.values == 0x20
-        starts_word[:-1] &= ~_MAY_START_SPACE[data.values[1:]]
-        starts_word[data.offsets[1:][data.lengths() > 0] - 1] = False
-        return self._cache.encode(data, starts_word)
+        return self._cache.encode(data, _starts_word(data))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Encode runs of words as one text, which halves their cost, and part the ids by the bytes they cover."""
+        data = Ragged.of_texts(words)
+        starts_run = np.append(~_starts_word(data)[data.offsets[:-1]], True)
+        starts_run[::_WORDS_PER_RUN] = True
+        ids = self._encode_whole(Ragged(data.values, data.offsets[starts_run]).to_binary().cast(pa.string())).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._widths[ids]), data.offsets, side="right"))
 
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         ids, lengths = [], []
@@ -84,6 +94,26 @@ class TokenEncoder:
         return Ragged.of_lengths(np.concatenate(ids), lengths)
 
 
+def _starts_word(texts: Ragged) -> np.ndarray:
+    """A mask of the spaces that something other than white space follows in the same text."""
+    is_start = texts.values == 0x20
+    is_start[:-1] &= ~_MAY_START_SPACE[texts.values[1:]]
+    is_start[texts.offsets[1:][texts.lengths() > 0] - 1] = False
+    return is_start
+
+
+def _byte_widths(definition: dict) -> np.ndarray | None:
+    """How many bytes each id covers, or None unless the tokenizer is a plain byte-level one."""
+    model = definition["model"]
+    is_marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spells_every_byte = model.get("type") == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    if is_marked or not spells_every_byte or not _cuts_before_words(definition):
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    widths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
+
+
 def _cuts_before_words(definition: dict) -> bool:
     """Whether the tokenizer starts afresh at the space before every word, as the plain byte-level ones do."""
     splitter = definition.get("pre_tokenizer") or {}
