@@ -63,7 +63,7 @@ def restore(kind: type[Fitted], state: dict) -> Fitted:
         field.name: restore(part, state[field.name])
         for field in fields(kind)
         for part in get_args(field.type) or [field.type]
-        if is_dataclass(part) and state[field.name] is not None
+        if is_dataclass(part) and state.get(field.name) is not None
     }
     return kind(**state | nested)
 

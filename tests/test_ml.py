@@ -17,7 +17,7 @@ from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
 from gridseries.ml.scaling import PowerTransform, PrincipalComponents, yeo_johnson
 from gridseries.ml.selection import flag_outliers
-from gridseries.ml.stack import fit_stack
+from gridseries.ml.stack import PreparationSteps, StackedModel, fit_stack
 from gridseries.ml.trees import BOOSTING_PRESETS, Boosting, Forest
 from gridseries.ml.tuning import best_trial, draw_trials, search
 from gridseries.ml.validation import LEARNERS, Folds
@@ -125,6 +125,20 @@ def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted, short
     assert errors["prediction"] < 1.1 * errors["ridge"]
 
 
+def test_a_saved_stack_fills_transforms_and_projects_its_own_features(spark, planted, tmp_path):
+    x, y = planted
+    # The first feature can be told from its copy.
+    gappy = np.column_stack([np.where(np.arange(len(y)) % 5, x[:, 0], None), x[:, 1:]])
+    examples, steps = examples_of(spark, gappy, y), PreparationSteps(1, impute=True, power_transform=True, components=9)
+    stack, _ = fit_stack(examples, [], {"ridge": LEARNERS["ridge"]}, LEARNERS["ridge"], steps)
+    stack.save(spark, str(tmp_path))
+    loaded = StackedModel.load(spark, str(tmp_path))
+    assert loaded.preparation == stack.preparation and len(loaded.preparation.power.powers) == 3
+    assert loaded.preparation.apply(examples).names == ["pc1", "pc2", "pc3"]
+    scored = frame_of(loaded.score(examples).where("id % 5 = 0"))
+    assert (scored["prediction"] - scored["label"]).abs().mean(skipna=False) < 0.25
+
+
 def test_unseen_levels_get_zeros_or_the_overall_mean(spark):
     values = {"few": "few", "many": "many"}
     rows = spark.range(60).selectExpr("id % 2 AS few", "id % 30 AS many", "double(id) AS y")
