@@ -81,8 +81,7 @@ class DualSearch:
         self._queries, self._data, self._barred = queries, data, barred
         self.best, self.products = np.full((len(barred), k), -1), 0
         self.scores = np.full((len(barred), k), NO_SCORE)
-        largest = (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
-        self._slack, self._fits_double = 1e-9 * largest, largest < 2**52
+        self._slack = 1e-9 * (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
 
         pending = [(np.array([0]), np.array([0]))]
         while pending:
@@ -125,11 +124,23 @@ class DualSearch:
             self._score(rows[may_win[:, :count].any(axis=1)], data.members(leaves[waiting[:count]]))
             waiting, budget = waiting[count:], 3 * budget
 
+    def _exact_products(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The inner products, by the cheapest arithmetic that the vectors' lengths allow."""
+        left, right = self._queries.reals[rows], self._data.reals[points]
+        largest = np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max()
+        if largest < 2**52:
+            return (left @ right.T).astype(np.int64)
+        left, right = self._queries.points[rows], self._data.points[points]
+        if largest < 2**62:
+            return left @ right.T
+        products = left.astype(object) @ right.T.astype(object)
+        products[self._barred[rows, None] == points] = 0
+        if np.abs(products).max() >= 2**63:
+            raise OverflowError("an inner product does not fit into 64 bits; quantize with a smaller scale")
+        return products.astype(np.int64)
+
     def _score(self, rows: np.ndarray, points: np.ndarray) -> None:
-        if self._fits_double:
-            scores = (self._queries.reals[rows] @ self._data.reals[points].T).astype(np.int64)
-        else:
-            scores = self._queries.points[rows] @ self._data.points[points].T
+        scores = self._exact_products(rows, points)
         self.products += scores.size
         scores[self._barred[rows, None] == points] = NO_SCORE
 

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from gridseries.llm.credentials import DETECTORS, find_credentials
 from gridseries.llm.language import identify_languages
 from gridseries.llm.language_model import LanguageModel
 from gridseries.llm.lines import drop_repeated_lines
+from gridseries.llm.manifest import Manifest, folded, leaf_digest, siblings
+from gridseries.llm.mixing import Mix, cycling_weights, plan_mix
 from gridseries.llm.near_duplicates import Resemblance, near_duplicates
 from gridseries.llm.packing import pack_pieces
 from gridseries.llm.piece_vocabulary import PieceVocabulary
@@ -18,10 +21,12 @@ from gridseries.llm.pieces import encode_pieces
 from gridseries.llm.search import quantized, top_inner_products
 from gridseries.llm.sharding import assign_shards, shard_of
 from gridseries.llm.surrogates import replace_personal_data
-from gridseries.llm.tables import read_table
+from gridseries.llm.tables import read_table, stored
 from gridseries.llm.tokens import token_pieces
 from gridseries.llm.vector_duplicates import near_duplicate_vectors
 from gridseries.llm.web_pages import declared_language, host_of, prose_of
+from gridseries.llm.whitening import Whitening
+from gridseries.operators.columns import derive_once
 from gridseries.session import LOG
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
@@ -132,3 +137,56 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that equal or nearly equal an earlier line of the corpus."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree by language, put to the test by a tampering drill.
+
+    The drill lower-cases A to Z in a third of the texts, chosen by a checksum of the id. Each such leaf makes a
+    version of the tree, whose root is ``folded_root``; the other leaves are folded along their proofs as they are.
+    """
+    described = ["doc_id", "source", "lang", "n_chars"]
+    tampered = leaf_digest([*described, f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"])
+    new_leaf = f"if(crc32(string(doc_id)) % 3 = 0, {tampered}, NULL) AS new_leaf"
+    docs = read_table(spark, data_dir, "documents")
+    leaves = stored(docs.selectExpr("doc_id", "lang", f"{leaf_digest([*described, 'text'])} AS leaf", new_leaf))
+    manifest = Manifest.build(leaves, key="doc_id", group="lang")
+
+    digests = f"sha2({siblings('path')}, 256) AS proof_sha256", f"{folded('leaf', 'path')} AS refolded"
+    proofs = manifest.proofs().selectExpr("* EXCEPT (path)", *digests)
+    versions = manifest.versions(leaves).selectExpr("tree", "position", "root AS new_root")
+    drilled = proofs.join(versions, ["tree", "position"], "left").selectExpr(
+        "key AS doc_id", "leaf", "subroot", "root", "proof_sha256", "coalesce(new_root, refolded) AS folded_root"
+    )
+    return drilled.withColumn("verified", F.expr("folded_root = root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = 16) -> DataFrame:
+    """Every embedding's leading whitened components, from its entries at six fractional bits and far from zero.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of the number ``n`` of
+    distinct vectors. It is null where that exceeds 64 bits.
+    """
+    zero = 1_000_000
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), 64)
+    vectors = vectors.withColumn("embedding", F.expr(f"transform(embedding, x -> x + {zero})"))
+    fitted = Whitening.fit(vectors, components, padding=zero)
+    totals = f"cast({literal([str(total) for total in fitted.totals])} AS array<decimal(38)>)"
+    gap = f"try_cast({fitted.count} * cast(coalesce(x, {zero}) AS decimal(19)) - total AS bigint)"
+    gaps = f"zip_with(embedding, {totals}, (x, total) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (squares, gap) -> try_add(squares, try_multiply(gap, gap)))"
+    cells = derive_once(fitted.apply(vectors), {"deviation": deviation}).selectExpr("*", "posexplode(whitened)")
+    return cells.selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{fitted.count}L AS n",
+        "deviation",
+        "col AS whitened",
+        f"double(get({literal(fitted.explained)}, pos)) AS explained",
+        f"{literal(fitted.identity_error)} AS identity_error",
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str, *, mix: Mix = Mix()) -> DataFrame:
+    """How often a mix takes every document, with the sources in order of name weighing 5, 2, 1 and so on again."""
+    return plan_mix(read_table(spark, data_dir, "documents"), cycling_weights([5, 2, 1]), mix).drop("identity")

@@ -13,13 +13,14 @@ from gridseries.operators.columns import require_columns
 def quantized(rows: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``embedding`` with each component x as the integer ``floor(scale * x)``.
 
-    Vectors that are null or not wholly finite are left out, and so are those so long that a score might
-    not fit into 64 bits.
+    Vectors that are null or not wholly finite are left out. A component that needs over 64 bits fails the job.
     """
     require_columns(rows, ("vec_id", "embedding"), "embeddings")
-    squares = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))"
-    usable = rows.where(f"{is_finite_vector('embedding')} AND {squares} < 9e18")
-    return usable.selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS embedding")
+    scaled = f"{scale} * double(x)"
+    too_large = "raise_error(format_string('component %s of vector %s does not fit into 64 bits', x, vec_id))"
+    component = f"if({scaled} >= -pow(2, 63) AND {scaled} < pow(2, 63), floor({scaled}), {too_large})"
+    usable = rows.where(is_finite_vector("embedding"))
+    return usable.selectExpr("vec_id", f"transform(embedding, x -> {component}) AS embedding")
 
 
 def top_inner_products(
@@ -33,7 +34,8 @@ def top_inner_products(
 
     Ties go to the smaller id. A query never finds its own id, and gets fewer rows when there are fewer
     candidates. A shorter vector counts as padded with zeros. Rows with a null id, vector or component take no
-    part, a repeated id counts once, and an empty table gives no rows.
+    part, a repeated id counts once, other columns are ignored, and an empty table gives no rows. Vectors of any
+    length are scored exactly, and a score that needs over 64 bits fails the job.
     """
     if min(k, query_block, data_block) < 1:
         raise ValueError("k and the block sizes must be positive")

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from gridseries.llm.cover_tree import CoverTree, DualSearch
 from gridseries.llm.search import quantized, top_inner_products
@@ -80,11 +81,21 @@ def test_the_top_k_is_exact_across_blocks_and_ties(spark, width, spread):
 
 
 def test_odd_vectors_take_no_part_in_a_search(spark):
-    vectors = [[0.5, -0.001], None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0], [0.0, 0.0], [1.0], []]
+    vectors = [[0.5, -0.001], None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [2e7, 0.0], [0.0, 0.0], [1.0], []]
     rows = [(number, vector, None) for number, vector in [*enumerate(vectors), (7, [1.0]), (None, [9.0, 9.0])]]
     usable = quantized(embeddings(spark, rows), 256)
     found = top_inner_products(usable.where("vec_id < 6"), usable, 5)
-    assert rows_of(found) == [(0, 1, 7, 128 * 256), (0, 2, 6, 0), (0, 3, 8, 0)]
+    assert rows_of(found) == [
+        *[(0, 1, 5, 128 * 5_120_000_000), (0, 2, 7, 128 * 256), (0, 3, 6, 0), (0, 4, 8, 0)],
+        *[(5, 1, 7, 256 * 5_120_000_000), (5, 2, 0, 128 * 5_120_000_000), (5, 3, 6, 0), (5, 4, 8, 0)],
+    ]
+
+
+@pytest.mark.parametrize("length", [2e7, 1e30], ids=["a score", "a component"])
+def test_only_a_number_beyond_64_bits_fails_a_search(spark, length):
+    usable = quantized(embeddings(spark, [(0, [length], None), (1, [length], None)]), 256)
+    with pytest.raises(PySparkException, match="does not fit into 64 bits"):
+        top_inner_products(usable, usable, 5).collect()
 
 
 def test_empty_tables(spark):
