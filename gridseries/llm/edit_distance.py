@@ -6,18 +6,19 @@ from gridseries.llm.tables import let
 MAX_EDITS = 30
 
 
-def is_within_edits(a: str, b: str, limit: int) -> str:
+def is_within_edits(a: str, b: str, limit: int, allowed: str | None = None) -> str:
     """True when at most ``limit`` insertions, deletions and substitutions of characters turn one into the other.
 
     Common ends are cut off first. The rest is compared by the bit-parallel recurrence of Myers (1999), in the
     diagonal band of Hyyrö (2003): one machine word holds a column of the band, however long the strings are.
+    ``allowed`` is an expression for a pair's own limit, if that may be lower.
     """
     pair = f"named_struct('a', {a}, 'b', {b})"
     middles = f"aggregate(array(1, 2), {pair}, (pair, side) -> {_cut_and_turned('pair')})"
     # The shared dot keeps both arrays from being empty.
     characters = "named_struct('a', split('.' || middle.a, ''), 'b', split('.' || middle.b, ''))"
     distance = let("chars", let("middle", middles, characters), _banded_distance("chars.a", "chars.b", limit))
-    return f"if(abs(length({a}) - length({b})) > {limit}, false, {distance} <= {limit})"
+    return f"if(abs(length({a}) - length({b})) > {limit}, false, {distance} <= {allowed or limit})"
 
 
 def bigram_parity(text: str) -> str:

@@ -33,17 +33,21 @@ class LineMatch:
 
     Attributes:
         max_edits: The largest edit distance, in characters.
-        min_length: Shorter lines match only when equal, since a few edits change what they say.
+        chars_per_edit: Up to that, one edit is allowed for every so many characters of the longer line.
     """
 
     max_edits: int = 2
-    min_length: int = 24
+    chars_per_edit: int = 12
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= MAX_EDITS:
             raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}")
-        if self.min_length // _LENGTH_CLASS * _LENGTH_CLASS <= self.max_edits:
-            raise ValueError(f"min_length, rounded down to a multiple of {_LENGTH_CLASS}, must exceed max_edits")
+        if self.chars_per_edit <= max(_LENGTH_CLASS, self.max_edits + 1):
+            raise ValueError(f"chars_per_edit must exceed both {_LENGTH_CLASS} and max_edits + 1")
+
+    def most_edits(self, length: int) -> int:
+        """The furthest that a line of this length can be from a match, which may be longer by as much."""
+        return min(self.max_edits, length // (self.chars_per_edit - 1))
 
 
 def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -86,10 +90,23 @@ def _first_occurrences(lines: DataFrame) -> DataFrame:
 def _segment_keys(match: LineMatch, *, shifted: bool) -> str:
     """The index keys of a line's segments under ``length_class``, or those of the substrings to probe with.
 
-    Some segment i is unchanged with at most i edits before it and ``max_edits - i`` after it. So each is
+    Short lines allow fewer edits, and so are cut into fewer and more telling segments.
+    """
+    cases, length_class = [], 1
+    while (edits := match.most_edits((length_class + 1) * _LENGTH_CLASS - 1)) < match.max_edits:
+        cases.append(f"WHEN {length_class} THEN {_keys_for(edits, shifted=shifted)}")
+        length_class += 1
+    usual = _keys_for(match.max_edits, shifted=shifted)
+    return f"CASE length_class {' '.join(cases)} ELSE {usual} END" if cases else usual
+
+
+def _keys_for(edits: int, *, shifted: bool) -> str:
+    """The keys for lines that may be so many edits apart.
+
+    Some segment i is unchanged with at most i edits before it and ``edits - i`` after it. So each is
     placed from the nearer end of the line, and can have moved by no more than its number from that end.
     """
-    count = match.max_edits + 1
+    count = edits + 1
     width = f"int(length_class * {_LENGTH_CLASS} div {count})"
     keys = []
     for segment in range(count):
@@ -104,9 +121,11 @@ def _segment_keys(match: LineMatch, *, shifted: bool) -> str:
 def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Rows of ``bucket`` and ``line_hash`` for the segments at which different lines meet."""
     measured = derive_once(lines, {"length": "length(line)", "line_hash": "xxhash64(line)"})
-    measured = measured.where(f"length >= {match.min_length}")
+    # A shorter line is allowed no edit with any other, and equal lines are found by their hashes.
+    shortest = match.chars_per_edit - 1
+    measured = measured.where(f"length >= {shortest}")
     own_class = f"length div {_LENGTH_CLASS}"
-    least_class = f"greatest(length - {match.max_edits}, {match.min_length}) div {_LENGTH_CLASS}"
+    least_class = f"greatest(length - {match.max_edits}, {shortest}) div {_LENGTH_CLASS}"
 
     def keyed(classes: str, *, shifted: bool) -> DataFrame:
         classed = measured.selectExpr("*", f"{classes} AS length_class")
@@ -146,12 +165,13 @@ def _with_earlier_match(entries: DataFrame, match: LineMatch) -> DataFrame:
     one in its own part; only those that do not go on to the bucket's other parts. Where many are left in a
     large bucket, they share a template, and are looked up by their rarest segments instead.
     """
+    allowed = f"least({match.max_edits}, greatest(probe.length, other.length) div {match.chars_per_edit})"
     is_match = F.expr(f"""
         probe.bucket = other.bucket AND probe.part = other.part AND if(
             bit_count(probe.parity ^ other.parity) <= {4 * match.max_edits}
             AND abs(probe.length - other.length) <= {match.max_edits}
             AND (other.doc_id, other.line_no) < (probe.doc_id, probe.line_no),
-            {is_within_edits("probe.line", "other.line", match.max_edits)}, false)""")
+            {is_within_edits("probe.line", "other.line", match.max_edits, allowed)}, false)""")
 
     def matched(probes: DataFrame, others: DataFrame) -> DataFrame:
         return probes.alias("probe").join(others.alias("other"), is_match, "left_semi").select(*_PLACE)

@@ -33,8 +33,8 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 
 def brute_force(texts: list[str], match: LineMatch) -> dict[int, tuple]:
     def is_close(a: str, b: str) -> bool:
-        comparable = min(len(a), len(b)) >= match.min_length and abs(len(a) - len(b)) <= match.max_edits
-        return comparable and distance(a, b) <= match.max_edits
+        allowed = min(match.max_edits, max(len(a), len(b)) // match.chars_per_edit)
+        return abs(len(a) - len(b)) <= allowed and distance(a, b) <= allowed
 
     seen, results = set(), {}
     for number, text in enumerate(texts):
@@ -57,12 +57,12 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, limit):
 
 
 @pytest.mark.parametrize("few_parts", [1, 1000], ids=["by rare segments", "part by part"])
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, min_length=12)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, chars_per_edit=9)])
 def test_every_close_line_is_found_even_in_split_buckets(spark, monkeypatch, match, few_parts):
     monkeypatch.setattr(lines, "_PART", 4)
     monkeypatch.setattr(lines, "_FEW_PARTS", few_parts)
     draw = random.Random(3)
-    bases = ["_".join(words(draw, 9))[:length] for length in (10, 22, 23, 24, 25, 31, 32, 33, 39, 40)]
+    bases = ["_".join(words(draw, 9))[:length] for length in (8, 11, 12, 15, 16, 22, 23, 24, 31, 32, 39)]
     texts = ["\n".join(edited(draw, draw.choice(bases), draw.randint(0, 4)) for _ in range(6)) for _ in range(60)]
     expected = brute_force(texts, match)
     assert sum(result[3] for result in expected.values()) > 50
@@ -104,6 +104,13 @@ def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_edits_are_allowed_in_proportion_to_length(spark):
+    firsts = ["All rights reserved.", "abcdefghijklmnopqrstuvwx", "Chapter 1", "Terms of service"]
+    seconds = ["All rights reserved", "abcdefghijklmnopqrstuv", "Chapter 2", "Terms of servicing"]
+    cleaned = by_id(drop_repeated_lines(documents(spark, ["\n".join(firsts), "\n".join(seconds)])), "text")
+    assert cleaned == {0: "\n".join(firsts), 1: "\n".join(seconds[2:])}
+
+
 def test_segments_must_not_be_empty():
-    with pytest.raises(ValueError, match="min_length"):
-        LineMatch(max_edits=2, min_length=7)
+    with pytest.raises(ValueError, match="chars_per_edit"):
+        LineMatch(max_edits=2, chars_per_edit=7)
