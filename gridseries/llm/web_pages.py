@@ -1,17 +1,29 @@
 """What a raw web page says about itself."""
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_PROSE = r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+_CODE = r"<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+_LAYOUT = r"<(nav|footer|aside)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
+_NOT_PROSE = rf"(?is){_CODE}|{_LAYOUT}|<[^<>]*>"
 _HTML_LANGUAGE = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 _META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\bcontent\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 
 
 def prose_of(html: str) -> Column:
-    """A page's text without markup, scripts, menus and footers."""
-    return F.regexp_replace(html, _NOT_PROSE, " ")
+    """A page's text without markup, scripts, menus and footers, and with character references decoded.
+
+    As in a browser, an unclosed script or comment runs to the end, while the text after an unclosed menu shows.
+    """
+
+    def decoded(texts: pa.Array) -> pa.Array:
+        return pa.array([text and unescape(text) for text in texts.to_pylist()], texts.type)
+
+    return F.arrow_udf(decoded, "string")(F.regexp_replace(html, _NOT_PROSE, " "))
 
 
 def declared_language(html: str) -> Column:

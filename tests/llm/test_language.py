@@ -80,13 +80,15 @@ def test_what_a_page_says_about_itself(spark):
         (1, "HTTP://me@A.Example.de.:80/x", '<HTML xml:lang=de-AT><nav>menu</nav><script>"</p>"</script>a&amp;b<!-- c'),
         (2, "no address", """<meta content='fr, en' http-equiv="Content-Language"><p>1 < 2</p>"""),
         (3, None, None),
+        (4, None, "<nav-bar>x</nav-bar><aside>Gr&uuml;&szlig;e<footer>y</footer><p>&#233;t&#xE9;</p>"),
     ]
     clues = host_of("url"), declared_language("html"), prose_of("html")
     found = rows_of(small_table(spark, pages, "id int, url string, html string").select("id", *clues))
     assert [(host, code, prose and prose.split()) for _, host, code, prose in found] == [
-        ("a.example.de", "de", ["a", "b"]),
+        ("a.example.de", "de", ["a&b"]),
         (None, "fr", ["1", "<", "2"]),
         (None, None, None),
+        (None, None, ["x", "Grüße", "été"]),
     ]
 
 
