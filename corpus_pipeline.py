@@ -4,7 +4,7 @@ Each stage is a function of the session, the documents that the stage before kep
 All but the last return the columns of ``documents``.
 
 Every stage reads texts whole, ignores extra columns and gives an empty table for an empty one. Rows that
-repeat an id are one document, and stay or go together. A null ``lang``, ``source`` or ``n_chars`` removes no row.
+repeat an id are one document, of which one row is packed. A null ``lang``, ``source`` or ``n_chars`` removes no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 
 from gridseries.llm.jobs import packing_manifest, surrogate_key
 from gridseries.llm.language import identify_languages
-from gridseries.llm.language_model import LanguageModel
+from gridseries.llm.language_model import UNDETERMINED, LanguageModel
 from gridseries.llm.lines import drop_repeated_lines
 from gridseries.llm.near_duplicates import near_duplicates
 from gridseries.llm.surrogates import replace_personal_data
 from gridseries.llm.tables import read_table, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LABELLED_FOLDER_SETTING = "spark.gridseries.language.labelled"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language, and drop documents that have none, such as null or empty ones.
 
-    Rows without an id go too.
+    Rows without an id go too. The model learns from the labelled documents of the folder that the session's
+    ``spark.gridseries.language.labelled`` names, or else of the input folder. Having no labels is an error.
     """
-    model = LanguageModel.fit(read_table(spark, sf_dir, "documents"))
+    model = LanguageModel.fit(read_table(spark, spark.conf.get(LABELLED_FOLDER_SETTING, None) or sf_dir, "documents"))
+    if model.languages == (UNDETERMINED,) and not docs.isEmpty():
+        raise ValueError(f"no document has a lang to learn from; set {LABELLED_FOLDER_SETTING} to a folder with some")
     verdicts = identify_languages(docs.selectExpr("doc_id", "text", "source AS host"), model).where("kept")
     languages = verdicts.groupBy("doc_id").agg(F.min("language").alias("lang"))
     return docs.drop("lang").join(languages.hint("shuffle_hash"), "doc_id").select(*DOCUMENT_COLUMNS)
@@ -38,9 +42,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the one with the smallest id. Documents without words or without an id all stay."""
+    """Of near duplicates, keep the one with the smallest id. Documents without words or without an id all stay.
+
+    Of the rows that repeat an id, the one with the greatest text stays.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
     copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"))
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = docs.join(copies.union(repeated).hint("shuffle_hash"), "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated.subtract(copies), "doc_id", "left_semi")
+    return single.union(rows.groupBy("doc_id").agg(F.max(F.struct(*DOCUMENT_COLUMNS)).alias("row")).select("row.*"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
