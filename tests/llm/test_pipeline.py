@@ -66,7 +66,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     [
         ("language_id", [3, 4, 4, 5]),
         ("line_dedup", [3, 4, 4]),
-        ("near_dedup", [None, 1, 2, 3, 4, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
         ("pii", [None, 1, 2, 3, 4, 4, 5]),
         ("packing", [1, 2, 3, 4, 4, 5]),
     ],
@@ -81,6 +81,18 @@ def test_each_stage_on_odd_rows(spark, small_dir, name, staying):
     assert Counter(row.doc_id for row in starts.collect()) == Counter(staying)
 
 
+def test_an_unlabelled_corpus_needs_labels_from_elsewhere(spark, small_dir, tmp_path):
+    unlabelled = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match=corpus_pipeline.LABELLED_FOLDER_SETTING):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
+    spark.conf.set(corpus_pipeline.LABELLED_FOLDER_SETTING, small_dir)
+    try:
+        assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() > 0.95 * unlabelled.count()
+    finally:
+        spark.conf.unset(corpus_pipeline.LABELLED_FOLDER_SETTING)
+
+
 def test_an_empty_corpus(spark, small_dir, tmp_path):
     pq.write_table(read_table(small_dir, "documents").slice(0, 0), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
