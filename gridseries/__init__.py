@@ -1,3 +1,10 @@
 """Spark jobs that turn raw grid feeds into half-hourly forecasts of battery output."""
 
-__version__ = "0.2.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.3.0"
+
+# Task functions travel with their job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

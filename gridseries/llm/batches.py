@@ -6,12 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-import gridseries
-
-# Task functions travel with their job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(gridseries)
 
 _ROW_WEIGHT = 1024
 

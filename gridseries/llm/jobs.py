@@ -171,8 +171,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int =
     vectors = quantized(read_table(spark, data_dir, "embeddings"), 64)
     vectors = vectors.withColumn("embedding", F.expr(f"transform(embedding, x -> x + {zero})"))
     fitted = Whitening.fit(vectors, components, padding=zero)
-    totals = f"cast({literal([str(total) for total in fitted.totals])} AS array<decimal(38)>)"
-    gap = f"try_cast({fitted.count} * cast(coalesce(x, {zero}) AS decimal(19)) - total AS bigint)"
+    totals = f"try_cast({literal([str(total) for total in fitted.totals])} AS array<bigint>)"
+    gap = f"try_subtract(try_multiply({fitted.count}L, coalesce(x, {zero})), total)"
     gaps = f"zip_with(embedding, {totals}, (x, total) -> {gap})"
     deviation = f"aggregate({gaps}, 0L, (squares, gap) -> try_add(squares, try_multiply(gap, gap)))"
     cells = derive_once(fitted.apply(vectors), {"deviation": deviation}).selectExpr("*", "posexplode(whitened)")

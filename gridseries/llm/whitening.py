@@ -1,25 +1,28 @@
 """Whitening embeddings along their principal components, with MLlib's distributed block matrices."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.functions.sql import literal, quote, struct_of
+from gridseries.functions.sql import quote, struct_of
+from gridseries.llm.batches import Ragged
 from gridseries.llm.tables import is_finite_vector, stored
 from gridseries.operators.columns import require_columns
-from gridseries.operators.ranking import Ranking
 
-# A block holds about this many numbers, and a task of a product at most this many blocks of each side.
-_BLOCK_CELLS, _BLOCKS_PER_TASK = 1 << 18, 16
+# A block holds at most this many numbers, and a task of a product at most this many blocks of each side.
+_BLOCK_CELLS, _BLOCKS_PER_TASK = 1 << 19, 16
 # An eigenvalue below this share of the largest is rounding noise.
 _RANK_TOLERANCE = 1e-12
+_PRODUCT = "block int, whitened array<double>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,12 +58,12 @@ class Whitening:
             raise ValueError("components must be positive")
         require_columns(rows, ["embedding"], "embeddings")
         distinct = stored(rows.where(is_finite_vector("embedding")).select("embedding").distinct())
-        indexed = Ranking(distinct.withColumn("draw", F.xxhash64("embedding")), ["draw", "embedding"])
-        fitted = cls(indexed.size, _totals(distinct, indexed.size, padding), padding, np.zeros(0), np.zeros((0, 0)), 0.0)
+        count = distinct.count()
+        fitted = cls(count, _totals(distinct, count, padding), padding, np.zeros(0), np.zeros((0, 0)), 0.0)
         if not fitted.totals:
             return fitted
 
-        centred = fitted._centred(indexed)
+        _, centred = fitted._centred(distinct.withColumn("carried", F.lit(0)))
         variances, axes = np.linalg.eigh(_scatter(centred) / fitted.count)
         variances, axes = np.maximum(variances[::-1], 0), axes[:, ::-1]
         kept = min(components, np.count_nonzero(variances > _RANK_TOLERANCE * variances[0]))
@@ -77,37 +80,67 @@ class Whitening:
         return [float(variance / self.variances.sum()) for variance in self.variances[: self.matrix.shape[1]]]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``whitened`` to rows with a ``vec_id`` and an ``embedding``, replacing a column of that name.
+        """Add the array ``whitened`` to rows that have an ``embedding``, replacing a column of that name.
 
-        Rows whose vector is null or not wholly finite are left out. Those with a null or repeated id all stay,
+        Rows whose vector is null or not wholly finite are left out. Repeated rows all stay,
         as do other columns. Entries beyond the fitted dimensions are ignored. An empty table gives an empty one.
         """
-        require_columns(rows, ("vec_id", "embedding"), "embeddings")
+        require_columns(rows, ["embedding"], "embeddings")
         kept, width = [name for name in rows.columns if name.lower() != "whitened"], self.matrix.shape[1]
         usable = rows.where(is_finite_vector("embedding"))
         if not width or usable.isEmpty():
             return usable.selectExpr(*map(quote, kept), "cast(array() AS array<double>) AS whitened")
-        indexed = Ranking(usable.selectExpr("vec_id", f"{struct_of(kept)} AS carried"), ["vec_id"])
-        product = self._centred(indexed, "carried.embedding").multiply(self._as_blocks(rows.sparkSession))
+        blocks, centred = self._centred(usable.selectExpr("embedding", f"{struct_of(kept)} AS carried"))
+        product = centred.multiply(self._as_blocks(rows.sparkSession))
         flat = product.blocks.map(lambda block: (block[0][0], block[1].toArray().ravel().tolist()))
-        starts = f"posexplode(sequence(1, size(cells), {width})) AS (slot, start)"
-        cut = f"block * {product.rowsPerBlock} + slot + 1 AS position", f"slice(cells, start, {width}) AS whitened"
-        whitened = rows.sparkSession.createDataFrame(flat, "block bigint, cells array<double>").selectExpr("*", starts)
-        return indexed.rows.join(stored(whitened.selectExpr(*cut)), "position").select("carried.*", "whitened")
-
-    def _centred(self, indexed: Ranking, column: str = "embedding") -> BlockMatrix:
-        """The vectors less the fitted mean, as a single column of blocks."""
-        width, mean = len(self.totals), literal([total / self.count for total in self.totals])
-        centred = f"transform({mean}, (mean, i) -> coalesce(double(get({column}, i)), {literal(self.padding)}) - mean)"
-        vectors = indexed.rows.select(F.expr("bigint(position - 1)"), array_to_vector(F.expr(centred)).alias("vector"))
-        by_row = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors.toDF("row", "vector")), indexed.size, width)
-        return by_row.toBlockMatrix(max(_BLOCK_CELLS // width, 1), width)
+        whitened = stored(rows.sparkSession.createDataFrame(flat, _PRODUCT, verifySchema=False))
+        by_row = blocks.join(whitened, "block").selectExpr("whitened", "posexplode(carried)")
+        return by_row.selectExpr("col.*", f"slice(whitened, pos * {width} + 1, {width}) AS whitened")
+
+    def _centred(self, rows: DataFrame) -> tuple[DataFrame, BlockMatrix]:
+        """The vectors less the fitted mean as one column of blocks, and a table of what each ``block`` has ``carried``.
+
+        Rows are packed where they lie, without a shuffle. Each partition has a range of block numbers to itself,
+        and what it leaves unused is zero, which adds nothing to any product.
+        """
+        width, mean, padding = len(self.totals), np.array([total / self.count for total in self.totals]), self.padding
+        height = max(min(4 * math.isqrt(self.count), _BLOCK_CELLS // width), 1)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, batch in enumerate(_rebatched(batches, height)):
+                vectors, cells = Ragged.of_lists(pc.list_slice(batch["embedding"], 0, width)), np.zeros((height, width))
+                cells[: len(batch)] = padding
+                cells[: len(batch)][np.arange(width) < vectors.lengths()[:, None]] = vectors.values
+                cells[: len(batch)] -= mean
+                carried = pa.ListArray.from_arrays([0, len(batch)], batch["carried"])
+                yield pa.record_batch({"number": [number], "cells": [cells.tobytes("F")], "carried": carried})
+
+        schema = rows.selectExpr("0L AS number", "binary('') AS cells", "array(carried) AS carried").schema.toNullable()
+        packed = stored(rows.mapInArrow(pack, schema).withColumn("partition", F.spark_partition_id()))
+        partitions, stride = packed.selectExpr("max(partition) + 1", "max(number) + 1").first()
+        blocks = packed.selectExpr(f"int(partition * {stride} + number) AS block", "cells", "carried")
+        numbered = blocks.drop("carried").rdd
+        dense = numbered.map(lambda row: ((row.block, 0), DenseMatrix(height, width, bytes(row.cells))))
+        matrix = BlockMatrix(dense, height, width, partitions * stride * height, width)
+        return blocks, matrix.persist(StorageLevel.DISK_ONLY)
 
     def _as_blocks(self, spark: SparkSession) -> BlockMatrix:
         block = DenseMatrix(*self.matrix.shape, self.matrix.ravel(order="F"))
         return BlockMatrix(spark.sparkContext.parallelize([((0, 0), block)], 1), *self.matrix.shape, *self.matrix.shape)
 
 
+def _rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, of which the last may be short."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        while len(rest) >= size:
+            yield rest[:size]
+            rest = rest[size:]
+    if rest:
+        yield rest
+
+
 def _totals(vectors: DataFrame, count: int, padding: float) -> list[int] | list[float]:
     is_integral = dict(vectors.dtypes)["embedding"].endswith("int>")
     number, summed = (int, "cast(col AS decimal(20))") if is_integral else (float, "double(col)")

@@ -1,5 +1,5 @@
 """Feature preparation and regression models.
 
-Tree ensembles are MLlib's. Everything linear is derived from means and co-moments that Spark
-sums in one pass, so any number of folds, periods or penalties costs a single scan.
+Models learn from summaries that Spark adds up where the rows lie: means and co-moments for everything linear,
+and histograms for boosted trees. So any number of folds, periods, penalties or trials share their scans.
 """

@@ -5,15 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import gridseries
-
-# Task functions travel with their job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(gridseries)
-
 # Partial results of a group are merged in this many lanes before they meet in one place.
 MERGE_LANES = 32
 # A task hands its partial results on once it holds this many.
@@ -48,10 +42,12 @@ class Reduction:
     Attributes:
         summarize: Gives the state of a matrix of rows.
         merge: Combines two states.
+        view: Turns a batch of values into what ``summarize`` takes, if that is not a matrix.
     """
 
     summarize: Callable[[np.ndarray], np.ndarray]
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add
+    view: Callable[[pa.Array], object] = as_matrix
 
     def collect(self, df: DataFrame, values: str, group: str = "0") -> dict[int, np.ndarray]:
         """The state of each group that has rows. The number of groups must be bounded."""
@@ -90,7 +86,7 @@ class Reduction:
                     yield _as_batch(states)
                     states = {}
                 own = values if len(keys) == 1 else values.filter(groups == key)
-                self._add(states, key, self.summarize(as_matrix(own)))
+                self._add(states, key, self.summarize(self.view(own)))
         if states:
             yield _as_batch(states)
 

@@ -1,12 +1,13 @@
 """Labelled rows to learn from, and repeatable ways to divide them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from gridseries.functions.sql import literal, quote
+from gridseries.functions.sql import array_of, literal, quote
 from gridseries.ml.moments import Moments, moments_by_group
+from gridseries.operators.columns import SchemaError, derive
 from gridseries.sources.scratch import checkpoint
 
 FEATURES = "features"
@@ -15,7 +16,7 @@ PREDICTION = "prediction"
 FEATURES_AND_LABEL = f"concat({FEATURES}, array({LABEL}))"
 SEED = 123
 
-# Trees run a job per level. Fewer rows per task and scheduling dominates; more and memory does.
+# Forests run a job per level. Fewer rows per task and scheduling dominates; more and memory does.
 _MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 250_000
 _MAX_SMALL_TASKS = 16
@@ -35,6 +36,11 @@ def holdout_subset(key: Sequence[str], fit_share: float = 0.7, seed: int = SEED)
     return f"if({random_draw(key, 'holdout', seed)} < {literal(fit_share)}, 'fit', 'holdout')"
 
 
+def random_fold(key: Sequence[str], folds: int, seed: int = SEED) -> str:
+    """A row's fold, from 0."""
+    return f"int({random_draw(key, 'folds', seed)} * {folds})"
+
+
 class Examples:
     """Rows with a unique ``key``, an array of ``features`` and a ``label``.
 
@@ -68,6 +74,29 @@ class Examples:
         """The same rows with other features, by default under the same names."""
         return Examples(self.rows.withColumn(FEATURES, features), self.key, names or self.names)
 
+    def with_columns(self, columns: Mapping[str, str]) -> "Examples":
+        """The same rows with the expressions ``{name: SQL}`` as their features."""
+        features = f"cast({array_of(columns.values())} AS array<double>)"
+        return Examples(derive(self.rows, {FEATURES: features}), self.key, list(columns))
+
+    def with_rows(self, rows: DataFrame) -> "Examples":
+        """Other rows with the same key and feature names."""
+        return Examples(rows, self.key, self.names)
+
+    def values_of(self, names: Iterable[str]) -> dict[str, str]:
+        """An expression for each of the named features."""
+        return {name: f"{FEATURES}[{self.names.index(name)}]" for name in names}
+
+    def taking(self, names: Iterable[str]) -> "Examples":
+        """The same rows with only the named features, in that order."""
+        return self.with_columns(self.values_of(names))
+
+    def require_features(self, names: Sequence[str]) -> None:
+        """Fail unless the features are just those that a model was fitted on."""
+        if self.names != list(names):
+            differing = sorted(set(self.names) ^ set(names)) or "their order"
+            raise SchemaError(f"the features differ from those that the model was fitted on: {differing}")
+
     def arranged(self) -> "Examples":
         """Store the rows in an order and layout set by their keys and their number alone.
 

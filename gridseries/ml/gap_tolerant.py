@@ -10,7 +10,6 @@ from gridseries.ml.examples import FEATURES, PREDICTION, Examples
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.linear import LinearModel, bayesian_ridge
 from gridseries.ml.scaling import PowerTransform, PrincipalComponents
-from gridseries.operators.columns import SchemaError
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,5 @@ class GapTolerantModel:
 
     def score(self, examples: Examples) -> DataFrame:
         """Add a ``prediction`` to each row, after checking that the features are the expected ones."""
-        if examples.names != self.names:
-            raise SchemaError("the features differ from those that the model was fitted on")
+        examples.require_features(self.names)
         return examples.rows.withColumn(PREDICTION, map_rows(FEATURES, self.predict))

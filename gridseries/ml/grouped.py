@@ -1,6 +1,8 @@
 """A linear model of its own for each of any number of groups."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,13 +10,21 @@ from pyspark.sql import DataFrame
 from gridseries.functions.numbers import dot_product
 from gridseries.functions.sql import quote, struct_of
 from gridseries.ml.examples import FEATURES, FEATURES_AND_LABEL, PREDICTION, Examples
-from gridseries.ml.linear import LinearModel
+from gridseries.ml.linear import LinearModel, ridge
 from gridseries.ml.moments import MOMENTS, Moments
+from gridseries.ml.wide import wide_ridge
 from gridseries.operators.columns import project
+from gridseries.operators.filters import keep_equal
 from gridseries.operators.groups import join_summary
+from gridseries.session import run_together
+from gridseries.sources.output import small_table
 from gridseries.sources.scratch import checkpoint
 
+# The moments of this many features take 2 MB.
+MAX_DENSE_FEATURES = 512
+
 _MAX_BROADCAST_WEIGHTS = 2_000_000
+_WIDE_FITS_AT_ONCE = 4
 
 
 def fit_by_group(known: Examples, group: str, solve: Callable[[Moments], LinearModel]) -> DataFrame:
@@ -37,6 +47,26 @@ def fit_by_group(known: Examples, group: str, solve: Callable[[Moments], LinearM
     )
 
 
+def ridge_by_group(known: Examples, group: str, max_dense: int = MAX_DENSE_FEATURES) -> DataFrame:
+    """Like :func:`fit_by_group` with a ridge, for groups that have any number of features beyond the named ones.
+
+    Groups with up to ``max_dense`` features share one pass of moments. Each wider one is solved from sparse rows.
+    """
+    named, spark = len(known.names), known.rows.sparkSession
+    is_wide = f"size({FEATURES}) > {max(max_dense, named)}"
+
+    def fit_wide(key: int, width: int) -> tuple:
+        model = wide_ridge(keep_equal(known.rows, group, key), named, width - named)
+        return key, model.extras["fit_rows"], model.raw_intercept, model.raw_weights.tolist()
+
+    models = fit_by_group(known.where(f"NOT {is_wide}"), group, ridge)
+    wide = known.rows.where(is_wide).selectExpr(quote(group), f"size({FEATURES})").distinct()
+    for some in batched(wide.toLocalIterator(), _WIDE_FITS_AT_ONCE):
+        fitted = run_together(spark, [partial(fit_wide, *own) for own in some])
+        models = models.union(checkpoint(small_table(spark, fitted, models.schema.toDDL())))
+    return models
+
+
 def apply_by_group(models: DataFrame, unseen: Examples, group: str) -> DataFrame:
     """Add to each row its group's ``fit_rows`` and ``prediction``; null without a model. ``models`` is read twice."""
     widest = models.selectExpr("coalesce(max(size(weights)), 1)").first()[0]

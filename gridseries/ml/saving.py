@@ -1,22 +1,47 @@
-"""Keeping fitted models and preparations for later use."""
+"""Keeping fitted models and preparations for later use.
+
+A saved version is a folder with one JSON file for the plain values. Trees and lookup tables lie beside it as
+Parquet, and MLlib's forests in MLlib's own format.
+"""
 
 import json
 import uuid
-from dataclasses import asdict, fields, is_dataclass
+from collections.abc import Callable
+from dataclasses import fields, is_dataclass
 from datetime import UTC, datetime
-from typing import TypeVar, get_args
+from functools import partial
+from pkgutil import resolve_name
+from typing import TypeVar
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.ml.linear import LinearModel
-from gridseries.ml.trees import TreeModel
+from gridseries.ml.ensembles import Ensemble
+from gridseries.session import run_together
 from gridseries.sources.files import SharedPath
 
 Fitted = TypeVar("Fitted")
 
 _STATE_FILE = "state.json"
-_ENSEMBLES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+
+# For each kind of part that has a folder of its own: how it is written, and how it is read.
+_FOLDERS: dict[str, tuple[type, Callable, Callable]] = {
+    "table": (
+        DataFrame,
+        lambda spark, path, table: table.write.parquet(path),
+        lambda spark, path: spark.read.parquet(path),
+    ),
+    "trees": (
+        Ensemble,
+        lambda spark, path, model: model.nodes(spark).coalesce(1).write.parquet(path),
+        lambda spark, path: Ensemble.from_nodes(spark.read.parquet(path)),
+    ),
+    "forest": (
+        RandomForestRegressionModel,
+        lambda spark, path, forest: forest.save(path),
+        lambda spark, path: RandomForestRegressionModel.load(path),
+    ),
+}
 
 
 def new_version(spark: SparkSession, folder: str) -> SharedPath:
@@ -48,48 +73,50 @@ def read_state(version: SharedPath) -> dict:
 
 
 def save(spark: SparkSession, folder: str, fitted: object) -> None:
-    """Save a dataclass of plain values, such as a linear model, an encoding or a scaling."""
-    write_state(new_version(spark, folder), asdict(fitted))
+    """Add one of this library's fitted dataclasses, with all that it holds, to ``folder`` as its latest version."""
+    version, parts = new_version(spark, folder), {}
+
+    def state_of(value: object) -> object:
+        for kind, (held, write, _) in _FOLDERS.items():
+            if isinstance(value, held):
+                name = f"{kind}-{len(parts)}"
+                parts[name] = partial(write, spark, str(version / name), value)
+                return {"part": name}
+        if is_dataclass(value):
+            own = {field.name: state_of(getattr(value, field.name)) for field in fields(value)}
+            return {"class": f"{type(value).__module__}:{type(value).__name__}", "fields": own}
+        if isinstance(value, dict):
+            return {"entries": {key: state_of(entry) for key, entry in value.items()}}
+        if isinstance(value, list) and not all(isinstance(item, int | float | str) for item in value):
+            return list(map(state_of, value))
+        return value
+
+    state = state_of(fitted)
+    run_together(spark, parts.values())
+    write_state(version, {"parts": list(parts), "fitted": state})
 
 
 def load(spark: SparkSession, folder: str, kind: type[Fitted]) -> Fitted:
-    """Load the latest object that :func:`save` put in ``folder``."""
-    return restore(kind, read_state(latest_version(spark, folder)))
-
-
-def restore(kind: type[Fitted], state: dict) -> Fitted:
-    """The inverse of ``dataclasses.asdict``."""
-    nested = {
-        field.name: restore(part, state[field.name])
-        for field in fields(kind)
-        for part in get_args(field.type) or [field.type]
-        if is_dataclass(part) and state.get(field.name) is not None
-    }
-    return kind(**state | nested)
-
-
-def save_model(spark: SparkSession, folder: str, model: LinearModel | TreeModel) -> None:
-    """Save a model of either family."""
-    version = new_version(spark, folder)
-    write_state(version, write_model(version / "trees", model))
-
-
-def load_model(spark: SparkSession, folder: str) -> LinearModel | TreeModel:
-    """Load the latest model that :func:`save_model` put in ``folder``."""
+    """Load the latest object that :func:`save` put in ``folder``, or raise ``FileNotFoundError``."""
     version = latest_version(spark, folder)
-    return read_model(version / "trees", read_state(version))
-
-
-def write_model(path: SharedPath, model: LinearModel | TreeModel) -> dict:
-    """Return a model's JSON state; trees go to ``path`` in MLlib's own format."""
-    if isinstance(model, LinearModel):
-        return {"linear": asdict(model)}
-    model.ensemble.save(str(path))
-    return {"ensemble": type(model.ensemble).__name__}
-
-
-def read_model(path: SharedPath, state: dict) -> LinearModel | TreeModel:
-    """The inverse of :func:`write_model`."""
-    if "linear" in state:
-        return LinearModel(**state["linear"])
-    return TreeModel(_ENSEMBLES[state["ensemble"]].load(str(path)))
+    state = read_state(version)
+    names = state.get("parts", [])
+    reads = [partial(_FOLDERS[name.split("-")[0]][2], spark, str(version / name)) for name in names]
+    parts = dict(zip(names, run_together(spark, reads)))
+
+    def restored(state: object) -> object:
+        match state:
+            case {"part": name}:
+                return parts[name]
+            case {"class": name, "fields": own} if name.startswith("gridseries.") and is_dataclass(resolve_name(name)):
+                return resolve_name(name)(**{field: restored(value) for field, value in own.items()})
+            case {"entries": entries}:
+                return {key: restored(entry) for key, entry in entries.items()}
+            case [list() | dict(), *_]:
+                return list(map(restored, state))
+        return state
+
+    fitted = restored(state.get("fitted"))
+    if not isinstance(fitted, kind):
+        raise TypeError(f"{version} does not hold a {kind.__name__} that this version of the library can read")
+    return fitted

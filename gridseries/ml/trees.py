@@ -1,89 +1,27 @@
-"""Boosted trees and random forests, fitted by MLlib."""
+"""Random forests of limited depth, fitted by MLlib."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from gridseries.ml.ensembles import Ensemble
 from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples
-from gridseries.ml.linear import LinearModel, ridge
 
 _VECTOR = "_vector"
-# Every task is sent the trees grown since the last checkpoint, which soon costs more than a checkpoint.
-_TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A fitted MLlib ensemble that scores the ``features`` array."""
+class ForestModel:
+    """A fitted MLlib forest that scores the ``features`` array."""
 
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
+    forest: RandomForestRegressionModel
 
     def score(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
         """Add the model's prediction to each row."""
-        return self.ensemble.transform(_with_vector(rows), {self.ensemble.predictionCol: column}).drop(_VECTOR)
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted regression trees with squared error.
-
-    Every tree is grown and every row is used. MLlib runs a Spark job per level of each tree, so a
-    preset takes about two thousand jobs however small the table is.
-
-    Attributes:
-        trees: The number of trees.
-        learning_rate: The weight of each tree after the first.
-        max_depth: The most splits from root to leaf.
-        min_leaf_rows: The fewest rows in a leaf.
-        row_share: The share of rows that each tree sees.
-        feature_share: The share of features that each split chooses from.
-        bins: The most split points per feature.
-        seed: Seeds the sampling of rows and features.
-    """
-
-    trees: int
-    learning_rate: float
-    max_depth: int
-    min_leaf_rows: int = 1
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    bins: int = 32
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError("trees, max_depth and min_leaf_rows must be positive")
-        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
-            raise ValueError("learning_rate, row_share and feature_share must be above 0 and at most 1")
-
-    def changed(self, settings: Mapping[str, float]) -> "Boosting":
-        """A copy with other settings. A misspelt name is an error, not a silent default."""
-        known = [setting.name for setting in fields(self)]
-        if unknown := sorted(settings.keys() - known):
-            raise ValueError(f"unknown boosting settings {unknown}; choose from {known}")
-        return replace(self, **settings)
-
-    def fit(self, examples: Examples) -> TreeModel | LinearModel:
-        """Fit the trees. Without any rows, the result is a model that predicts 0."""
-        if examples.rows.isEmpty():
-            return ridge(examples.moments)
-        booster = GBTRegressor(
-            featuresCol=_VECTOR,
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=self.bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=self.seed,
-        )
-        return TreeModel(booster.fit(_with_vector(examples.rows)))
+        return self.forest.transform(_with_vector(rows), {self.forest.predictionCol: column}).drop(_VECTOR)
 
 
 @dataclass(frozen=True)
@@ -95,10 +33,10 @@ class Forest:
     min_leaf_rows: int = 10
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> TreeModel | LinearModel:
-        """Fit the forest. Without any rows, the result is a model that predicts 0."""
-        if examples.rows.isEmpty():
-            return ridge(examples.moments)
+    def fit(self, examples: Examples) -> ForestModel | Ensemble:
+        """Fit the forest. Without any rows or features, the result is a model that predicts 0."""
+        if not examples.names or examples.rows.isEmpty():
+            return Ensemble(0.0, ())
         forest = RandomForestRegressor(
             featuresCol=_VECTOR,
             numTrees=self.trees,
@@ -106,27 +44,18 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        return TreeModel(forest.fit(_with_vector(examples.rows)))
+        return ForestModel(forest.fit(_with_vector(examples.rows)))
 
     def importances(self, examples: Examples) -> np.ndarray:
         """Each feature's share of the forest's reduction in squared error; all 0 if it learns nothing."""
         model = self.fit(examples)
-        if isinstance(model, LinearModel):
+        if isinstance(model, Ensemble):
             return np.zeros(len(examples.names))
-        return model.ensemble.featureImportances.toArray()
+        return model.forest.featureImportances.toArray()
 
 
 DEFAULT_FOREST = Forest()
 
-# The two tuned presets. MLlib grows trees level by level, so the limit of 149 leaves in
-# "leafwise" becomes the greatest depth that stays within it.
-BOOSTING_PRESETS = {
-    "leafwise": Boosting(trees=299, learning_rate=0.0258, max_depth=7, min_leaf_rows=71, feature_share=0.507),
-    "depthwise": Boosting(
-        trees=270, learning_rate=0.0789, max_depth=7, min_leaf_rows=2, row_share=0.716, feature_share=0.715
-    ),
-}
-
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(FEATURES))

@@ -1,15 +1,16 @@
 """Per-key steps that never send all of a key's rows to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridseries.functions.sql import named, quote, struct_of
+from gridseries.functions.sql import is_one_of, named, quote, struct_of
 from gridseries.operators.columns import derive, project
 from gridseries.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 SUMMARY_LANES = 32
+MAX_LISTED_KEYS = 1_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,6 +53,15 @@ def join_summary(
     return dealt.join(copies.hint("broadcast" if is_small else "merge"), [*keys, "_lane"], how).drop("_lane")
 
 
+def keys_filter(wanted: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose key is among the wanted. Few keys become a filter that reaches the files."""
+    distinct = wanted.select(key).distinct()
+    listed = [row[0] for row in distinct.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda df: df.where(is_one_of(quote(key), listed))
+    return lambda df: join_summary(df, distinct, [key], spread_by, "left_semi")
+
+
 def with_group_stats(
     df: DataFrame, keys: Sequence[str], stats: Mapping[str, str], spread_by: str, source: DataFrame | None = None
 ) -> DataFrame:

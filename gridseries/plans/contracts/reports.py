@@ -13,9 +13,9 @@ from gridseries.sources.csv_files import (
     MAX_HEADINGS,
     classify_files,
     discover_schema,
-    distinct_headings,
     field_value,
     file_records,
+    headings_of,
     parse_files,
     place_of,
     typed_records,
@@ -111,7 +111,7 @@ def unit_tenders(
     """
     files, output = read_reports(spark, data_dir), Output(spark, output_dir)
     with alongside(spark, lambda: report_unreadable(files, output)):
-        headings = distinct_headings(files, max_headings) or list(TEXT_HEADINGS.values())
+        headings = headings_of(parse_files(files), max_headings) or list(TEXT_HEADINGS.values())
     every_column = {f"column_{index}": heading for index, heading in enumerate(headings)}
     records = file_records(files, TEXT_HEADINGS | NOTE_HEADINGS | every_column)
     own = checkpoint(keep_equal(records, "unit_name", unit).where(is_one_of("status", [ACCEPTED, REJECTED])))

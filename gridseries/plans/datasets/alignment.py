@@ -22,11 +22,13 @@ from gridseries.plans.markets.day_ahead import half_hourly_prices
 from gridseries.plans.markets.generation import matrix_rows, metered_cells, unit_features
 from gridseries.plans.sites.readings import READING_KEY, TARGET, prepared_readings
 from gridseries.session import LOG, run_together
+from gridseries.sources.buckets import Buckets
 from gridseries.sources.feeds import feed_fingerprint, read_feed
 from gridseries.sources.output import Output
 
 AUCTION_FEATURES = list(auction_columns(CONTAINMENT_SERVICES))
 MODEL_SIDES = ("frequency", "auctions")
+BUCKETS_SETTING = "spark.gridseries.feeds.buckets"
 
 
 class _Preparation(NamedTuple):
@@ -63,13 +65,19 @@ def raw_feeds(names: Sequence[str]) -> list[str]:
 def prepare_feeds(
     data_dir: str, output: Output, names: Sequence[str], battery_mw: float = BATTERY_MW
 ) -> dict[str, DataFrame]:
-    """Prepare and store the named feeds side by side, reusing those that an earlier run finished."""
-    spark = output.spark
+    """Prepare and store the named feeds side by side, reusing those that an earlier run finished.
+
+    If the session sets ``spark.gridseries.feeds.buckets``, they are stored in that many buckets by area and time.
+    Every later job then aligns them without a shuffle, which pays once they are too large to broadcast.
+    """
+    spark, count = output.spark, int(output.spark.conf.get(BUCKETS_SETTING, "0"))
+    buckets = Buckets(("area_id", "ts"), count) if count else None
 
     def prepare(name: str) -> DataFrame:
         feed, build, finish, settings = _preparations(battery_mw)[name]
         built_from = f"{feed_fingerprint(spark, data_dir, feed)} {settings}"
-        return finish(output.stage(f"prepared/{name}", built_from, lambda: build(read_feed(spark, data_dir, feed))))
+        raw = partial(read_feed, spark, data_dir, feed)
+        return finish(output.stage(f"prepared/{name}", built_from, lambda: build(raw()), buckets=buckets))
 
     return dict(zip(names, run_together(spark, [partial(prepare, name) for name in names])))
 

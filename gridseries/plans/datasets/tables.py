@@ -28,6 +28,7 @@ from gridseries.plans.frequency.features import BLOCK_COUNTERS, DISPATCH_FEATURE
 from gridseries.plans.markets.generation import UNIT_QUANTITIES
 from gridseries.plans.sites.calendars import CALENDAR_FEATURES, with_award_flag, with_calendar
 from gridseries.plans.sites.readings import READING_KEY, TARGET
+from gridseries.session import run_together
 from gridseries.sources.feeds import feed_fingerprint, read_feed
 from gridseries.sources.holidays import read_holidays
 from gridseries.sources.output import Output
@@ -184,6 +185,13 @@ def read_training_rows(data_dir: str, output: Output, needed: Sequence[str] | No
     return checkpoint(ModelInputs.prepare(data_dir, output).training_rows(only=needed))
 
 
+def read_model_tables(data_dir: str, output: Output) -> list[DataFrame]:
+    """The training table and the scoring table for a model job, built side by side from the same prepared feeds."""
+    inputs = ModelInputs.prepare(data_dir, output)
+    tables = [lambda: read_training_rows(data_dir, output), lambda: checkpoint(inputs.scoring_rows())]
+    return run_together(output.spark, tables)
+
+
 def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table's features for unseen half-hours, warmed up with the end of training."""
     output = Output(spark, output_dir)

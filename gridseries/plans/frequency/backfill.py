@@ -94,6 +94,14 @@ class SampleStore:
         outcome = "CASE WHEN initial_f IS NULL THEN 'inserted' WHEN f != initial_f THEN 'updated' ELSE 'kept' END"
         return kept.unionByName(project(changes, [*_KEY, "f"], {"outcome": outcome}))
 
+    def read_start(self) -> DataFrame:
+        """The samples as they were before any merge. A revision remembers the value that it first replaced."""
+        if not self.revisions.exists:
+            return self.series.read().drop("outcome")
+        revised = self.changes_since(0).selectExpr(*_KEY, "initial_f AS f")
+        untouched = self.series.read().drop("outcome").join(revised, _KEY, "left_anti")
+        return untouched.unionByName(revised.where("f IS NOT NULL"))
+
 
 def latest_downloads(responses: DataFrame) -> DataFrame:
     """The last fetched value of each area and time in the responses."""

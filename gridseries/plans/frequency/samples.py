@@ -1,5 +1,7 @@
 """Getting frequency samples in and out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.numbers import finite, is_finite, parse_number
@@ -8,10 +10,13 @@ from gridseries.operators.columns import derive, derive_once, project
 from gridseries.operators.groups import spread
 from gridseries.sources.csv_files import read_uniform_csv
 from gridseries.sources.feeds import SCHEMAS, read_feed, require_readable_times
+from gridseries.sources.large_json import read_response_files
 from gridseries.sources.output import Output
 from gridseries.sources.responses import response_records
 from gridseries.sources.scratch import materialize
 
+_FIELDS = ["dtm", "f"]
+
 
 def usable_samples(samples: DataFrame) -> DataFrame:
     """The samples that have a time and a finite frequency. Repeats stay."""
@@ -28,9 +33,7 @@ def checked_records(responses: DataFrame) -> DataFrame:
 
     A bad frequency is only null: the record still says that the time was downloaded.
     """
-    records = response_records(responses, ["dtm", "f"]).withColumnsRenamed({"dtm": "dtm_text", "f": "f_text"})
-    typed = derive_once(records, {"dtm": parse_iso_time("dtm_text"), "f": parse_number("f_text")})
-    return derive(typed, {"problem": "coalesce(problem, if(dtm IS NULL, 'unparsable time', NULL))"})
+    return _typed(response_records(responses, _FIELDS))
 
 
 def frequency_feed_ingest(
@@ -46,14 +49,21 @@ def frequency_feed_ingest(
     if strict:
         records = materialize(records)
         require_readable_times(records, "freq_responses", "dtm_text", "dtm")
-    columns = ["response_id", "record_index", "area_id", "dtm", "f"]
-    routed = project(
-        records,
-        [*columns, "problem"],
-        {"dtm_text": "if(dtm IS NULL, dtm_text, NULL)", "table": "if(problem IS NULL, 'samples', 'quarantine')"},
-    )
-    stored = Output(spark, output_dir).table("frequency_records", routed, split_by="table")
-    return stored.where("`table` = 'samples'").select(*columns)
+    labels = ["response_id", "record_index", "area_id"]
+    return _store_records(Output(spark, output_dir), "frequency_records", records, labels)
+
+
+def load_frequency_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split_bytes: int | None = None
+) -> DataFrame:
+    """Flatten one grid's downloads, as JSON files of any size, into typed frequency samples.
+
+    A month at one sample a second has 2.6 million records, too many to parse as one value, so the files in
+    ``data_dir`` are shared out among tasks by byte ranges. ``downloaded_frequency`` gets the samples and the
+    quarantine, as in :func:`frequency_feed_ingest`.
+    """
+    records = _typed(read_response_files(spark, data_dir, _FIELDS, split_bytes=split_bytes, names="*.json"))
+    return _store_records(Output(spark, output_dir), "downloaded_frequency", records, ["source_file", "record_index"])
 
 
 def frequency_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,3 +77,20 @@ def frequency_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str |
     folder = Output(spark, output_dir).csv("frequency_csv", indexed.toDF("", "area_id", "dtm", "f"))
     schema = f"row_index bigint, {SCHEMAS['freq_samples']}"
     return read_uniform_csv(spark, folder, schema).drop("row_index")
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    texts = records.withColumnsRenamed({"dtm": "dtm_text", "f": "f_text"})
+    typed = derive_once(texts, {"dtm": parse_iso_time("dtm_text"), "f": parse_number("f_text")})
+    return derive(typed, {"problem": "coalesce(problem, if(dtm IS NULL, 'unparsable time', NULL))"})
+
+
+def _store_records(output: Output, name: str, records: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Write the samples and the quarantine in one pass, and return the samples."""
+    columns = [*labels, *_FIELDS]
+    routed = project(
+        records,
+        [*columns, "problem"],
+        {"dtm_text": "if(dtm IS NULL, dtm_text, NULL)", "table": "if(problem IS NULL, 'samples', 'quarantine')"},
+    )
+    return output.table(name, routed, split_by="table").where("`table` = 'samples'").select(*columns)

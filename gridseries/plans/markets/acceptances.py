@@ -1,20 +1,32 @@
 """Bid-offer acceptances of the balancing mechanism."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from gridseries.sources.csv_files import read_uniform_csv
+from gridseries.functions.numbers import DECIMAL_PATTERN, matches
+from gridseries.sources.large_csv import NUMBER_TYPES, TAGS, CsvTable, TypeTests
 
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = rf"{_DATE}(?:[ T]\d\d:\d\d.*)?"
 
-def load_acceptances(spark: SparkSession, data_dir: str, *, multi_line: bool = False) -> DataFrame:
-    """Load a folder of acceptance CSV files, taking names from the header and types from the rows.
+
+def _is_real(text: str, pattern: str, kind: str) -> str:
+    return f"if({text} IS NULL, NULL, {matches(text, pattern)} AND try_cast({text} AS {kind}) IS NOT NULL)"
+
+
+_TYPES: TypeTests = {
+    **NUMBER_TYPES,
+    "double": lambda text: matches(text, f"{DECIMAL_PATTERN}|NaN|[+-]?Inf(?:inity)?"),
+    "boolean": lambda text: matches(text, "(?i)true|false"),
+    "date": lambda text: _is_real(text, _DATE, "date"),
+    "timestamp_ntz": lambda text: _is_real(text, _TIME, "timestamp_ntz"),
+}
+
+
+def load_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a folder of acceptance CSV files, taking names from the headers and types from the rows.
 
     The export has no fixed layout. Its times are read as wall-clock times, like those of all feeds.
-    Set ``multi_line`` if quoted values hold line breaks; a file can then not be split between tasks.
+    Files of any size are shared out among tasks, and quoted values may hold line breaks.
     """
-    options = {"pathGlobFilter": "*.csv", "multiLine": str(multi_line), "enforceSchema": "false"}
-    fields = [
-        StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field
-        for field in read_uniform_csv(spark, data_dir, **options).schema
-    ]
-    return read_uniform_csv(spark, data_dir, StructType(fields).toDDL(), **options)
+    table = CsvTable.read(spark, data_dir, missing=[""], names="*.csv").typed(_TYPES)
+    return table.rows.drop(*TAGS).toDF(*table.headings.values())

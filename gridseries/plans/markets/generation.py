@@ -104,8 +104,8 @@ def prepare_generation(
     """Stack generation batches into each area's time-by-unit matrix, one row per cell.
 
     Also writes the units whose column names clash, and the matrix of ``matrix_area`` (by default the lowest)
-    with a column per unit. A wider one than ``units_per_table`` continues in ``generation_matrix_2`` and so
-    on. With ``strict``, a malformed time fails the job.
+    with a column per unit. That is ``generation_matrix``, in which each part has ``units_per_table`` of them.
+    With ``strict``, a malformed time fails the job.
     """
     generation, output = read_feed(spark, data_dir, "unit_generation"), Output(spark, output_dir)
     if strict:
@@ -115,8 +115,7 @@ def prepare_generation(
 
     def write_matrix() -> None:
         area = cells.selectExpr("min(area_id)").first()[0] if matrix_area is None else matrix_area
-        for number, matrix in enumerate(area_matrices(cells, area, units_per_table), 1):
-            output.table("generation_matrix" if number == 1 else f"generation_matrix_{number}", matrix)
+        output.parts("generation_matrix", area_matrices(cells, area, units_per_table))
 
     with alongside(
         spark,

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.functions.sql import literal, named
-from gridseries.ml import linear
 from gridseries.ml.examples import FEATURES, PREDICTION, Examples
-from gridseries.ml.grouped import apply_by_group, fit_by_group
+from gridseries.ml.grouped import apply_by_group, ridge_by_group
 from gridseries.ml.validation import scores_by
 from gridseries.operators.columns import derive, project, stack_by_name, with_constants
 from gridseries.operators.groups import join_summary
@@ -45,7 +44,7 @@ def all_sources_forecast(
     )
     known = _area_examples(_split_by_time(training))
     unseen = _area_examples(with_constants(scoring, {"subset": "test"}))
-    fitted = fit_by_group(known.where(FIT_ROWS), "area_id", linear.ridge)
+    fitted = ridge_by_group(known.where(FIT_ROWS), "area_id")
     described = fitted.join(_feature_names(training, known.names), "area_id")
     models = own.table("models", with_constants(described, {"settings": settings_to_json(features, DEFAULT_FILTERS)}))
 

@@ -1,19 +1,19 @@
 """Fitting single forecasters of battery output."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.ml import linear, saving
+from gridseries.ml.boosting import BOOSTING_PRESETS, fit_boosters
 from gridseries.ml.examples import LABEL, PREDICTION, Examples
 from gridseries.ml.grouped import score_by_group
-from gridseries.ml.trees import BOOSTING_PRESETS, DEFAULT_FOREST, Forest
+from gridseries.ml.trees import DEFAULT_FOREST, Forest
 from gridseries.ml.validation import one_row_per_model, score_all
-from gridseries.plans.datasets.tables import ROW_KEY, ModelInputs, read_training_rows
+from gridseries.plans.datasets.tables import ROW_KEY, read_model_tables, read_training_rows
 from gridseries.plans.models.features import as_examples, with_subset
 from gridseries.plans.sites.readings import TARGET
-from gridseries.session import LOG, run_together
+from gridseries.session import LOG
 from gridseries.sources.output import Output, small_table
 from gridseries.sources.scratch import checkpoint
 
@@ -31,8 +31,7 @@ def fit_boosted_trees(
     presets = {name: preset.changed(settings or {}) for name, preset in BOOSTING_PRESETS.items()}
     output = Output(spark, output_dir)
     examples = split_examples(data_dir, output)
-    fit_rows = examples.where(FIT_ROWS).arranged()
-    models = run_together(spark, [partial(preset.fit, fit_rows) for preset in presets.values()])
+    models = fit_boosters(examples.where(FIT_ROWS), list(presets.values()))
     scored = one_row_per_model(checkpoint(score_all(examples.rows, dict(zip(presets, models)))), list(presets))
     compared = scored.selectExpr("model", *ACTUAL_AND_PREDICTED)
     output.csv("actual_against_predicted", compared)
@@ -82,10 +81,7 @@ def fit_bayesian_ridge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fit_site_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a ridge forecaster for each battery from its own rows, and forecast its unseen half-hours."""
-    output = Output(spark, output_dir)
-    inputs = ModelInputs.prepare(data_dir, output)
-    tables = [lambda: read_training_rows(data_dir, output), lambda: checkpoint(inputs.scoring_rows())]
-    training, scoring = run_together(spark, tables)
+    training, scoring = read_model_tables(data_dir, Output(spark, output_dir))
     scored = score_by_group(as_examples(training), as_examples(scoring), "site_id", linear.ridge)
     return scored.select(*ROW_KEY, "fit_rows", PREDICTION)
 

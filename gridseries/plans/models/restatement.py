@@ -4,26 +4,28 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.functions.slots import DAY, slot_of
-from gridseries.functions.sql import named
+from gridseries.functions.slots import DAY, HALF_HOUR, bucket_start, slot_of
+from gridseries.functions.sql import literal, named
 from gridseries.ml.examples import PREDICTION
 from gridseries.ml.linear import LinearModel
-from gridseries.operators.columns import derive, project
+from gridseries.operators.columns import project
+from gridseries.operators.groups import keys_filter
 from gridseries.operators.history import LONGEST_FRAME
 from gridseries.operators.series import with_row_number
 from gridseries.plans.datasets.tables import ROW_KEY, SITES, ModelInputs
 from gridseries.plans.frequency.backfill import (
     FEATURE_PARTITION_DAYS,
+    SampleStore,
     open_stores,
     refresh_features,
     start_and_download,
 )
-from gridseries.plans.frequency.features import pack_statistics, publishable
+from gridseries.plans.frequency.features import half_hour_summaries, pack_statistics, publishable
 from gridseries.plans.models.features import as_examples
 from gridseries.plans.models.fitting import load_or_fit_ridge
 from gridseries.sources.output import Output
 from gridseries.sources.scratch import checkpoint
-from gridseries.sources.stored_table import VERSION, Merge, StoredTable
+from gridseries.sources.stored_table import Merge, StoredTable
 
 # A forecast that moves by fewer MW than this differs only by the order in which sums were taken.
 _UNCHANGED_MW = 1e-9
@@ -33,7 +35,7 @@ def forecast_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge a frequency backfill, then correct the forecasts that it affects and add those that it makes possible.
 
     The saved Bayesian ridge is never refitted. ``first_prediction`` is the forecast from before any backfill,
-    and is null for a half-hour that had none. Each table records which version of the one before it has
+    and is null for a half-hour that had none. Each table records which version of the samples it has
     absorbed, so a stopped run, or a backfill merged by another job, is caught up by the next run.
     """
     output = Output(spark, output_dir)
@@ -46,29 +48,35 @@ def forecast_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     downloads = start_and_download(store, spark, data_dir)
     if not forecasts.exists:
         refresh_features(features, store, battery_mw)
-        first = _forecast(model, _with_frequency(inputs, features).scoring_rows())
-        first = first.selectExpr(*ROW_KEY, f"{PREDICTION} AS first_prediction", PREDICTION)
-        forecasts.add(first, absorbed=features.version)
+        starting = checkpoint(half_hour_summaries(store.read_start(), battery_mw)) if store.version else features.read()
+        first = _forecast(model, _with_frequency(inputs, starting).scoring_rows())
+        forecasts.add(first.selectExpr(*ROW_KEY, f"{PREDICTION} AS first_prediction", PREDICTION), absorbed=0)
     store.merge(downloads)
     refresh_features(features, store, battery_mw)
-    if forecasts.notes["absorbed"] < features.version:
-        restate(forecasts, features, inputs, model)
+    if forecasts.notes["absorbed"] < store.version:
+        restate(forecasts, store, features, inputs, model)
     return forecasts.read()
 
 
-def restate(forecasts: StoredTable, features: StoredTable, inputs: ModelInputs, model: LinearModel) -> None:
-    """Redo the forecasts that the newer features can reach, and upsert those that differ.
+def restate(
+    forecasts: StoredTable, store: SampleStore, features: StoredTable, inputs: ModelInputs, model: LinearModel
+) -> None:
+    """Redo the forecasts that the newer samples can reach, and upsert those that differ.
 
-    A site's complete rows are counted off into stretches as long as the longest frame, with the warm-up as
-    stretch -1. A change reaches its own stretch and the next, and each needs the one before as its lead-in.
+    Only the sites of the changed areas are read. A site's complete rows are counted off into stretches as long
+    as the longest frame, with the warm-up as stretch -1. A change reaches its own stretch and the next, and each
+    needs the one before as its lead-in.
     """
-    inputs, stretch = _with_frequency(inputs, features), ["site_id", "stretch"]
+    changes, stretch = store.changes_since(forecasts.notes["absorbed"]), ["site_id", "stretch"]
+    # Features describe the half-hour before their time.
+    revised = project(changes, ["area_id"], {"ts": f"{bucket_start('dtm', HALF_HOUR)} + {literal(HALF_HOUR)}"})
+    revised = checkpoint(revised.distinct())
+    inputs, summaries = _narrowed(inputs, features.read(), revised)
     warm_up, complete = checkpoint(inputs.warm_up()), inputs.complete(inputs.test)
     numbered = with_row_number(checkpoint(complete.select(*ROW_KEY, "area_id")), SITES, "place")
     places = checkpoint(project(numbered, [*ROW_KEY, "area_id"], {"stretch": f"place div {LONGEST_FRAME}"}))
     every_place = places.unionByName(project(warm_up, [*ROW_KEY, "area_id"], {"stretch": "-1L"}))
-    half_hours = _changed_half_hours(features, forecasts.notes["absorbed"])
-    changed = every_place.join(half_hours, ["area_id", "ts"], "left_semi")
+    changed = every_place.join(_with_newly_finished(revised, summaries), ["area_id", "ts"], "left_semi")
     around = changed.selectExpr("site_id", "posexplode(sequence(stretch - 1, stretch + 1)) AS (step, stretch)")
     wanted = checkpoint(places.join(around.groupBy(*stretch).agg(*named({"is_reached": "any(step > 0)"})), stretch))
 
@@ -76,18 +84,26 @@ def restate(forecasts: StoredTable, features: StoredTable, inputs: ModelInputs,
     published = forecasts.read_near(wanted, ROW_KEY).withColumnRenamed(PREDICTION, "published")
     compared = redone.join(wanted.where("is_reached"), ROW_KEY, "left_semi").join(published, ROW_KEY, "left")
     differing = compared.where(f"published IS NULL OR abs({PREDICTION} - published) > {_UNCHANGED_MW}")
-    forecasts.add(differing.select(*ROW_KEY, "first_prediction", PREDICTION), absorbed=features.version)
+    forecasts.add(differing.select(*ROW_KEY, "first_prediction", PREDICTION), absorbed=store.version)
 
 
-def _changed_half_hours(features: StoredTable, version: int) -> DataFrame:
-    """The half-hours written after a version, and each such area's latest other one, which may now be published."""
-    rows = derive(features.read(versions=True), {"is_new": f"{VERSION} > {version}"})
-    areas = rows.groupBy("area_id").agg(*named({"ts": "max(if(is_new, NULL, ts))", "is_new": "any(is_new)"}))
-    return rows.select(*areas.columns).unionByName(areas).where("is_new")
+def _narrowed(inputs: ModelInputs, summaries: DataFrame, revised: DataFrame) -> tuple[ModelInputs, DataFrame]:
+    """The inputs and summaries of the sites in the revised areas, with any other areas that those have been in."""
+    touched = inputs.base.transform(keys_filter(revised, "area_id", "ts"))
+    base = inputs.base.transform(keys_filter(touched, "site_id", "ts"))
+    in_their_areas = keys_filter(base, "area_id", "ts")
+    sides, summaries = {name: in_their_areas(side) for name, side in inputs.sides.items()}, in_their_areas(summaries)
+    return _with_frequency(replace(inputs, base=base, sides=sides), summaries), summaries
 
 
-def _with_frequency(inputs: ModelInputs, features: StoredTable) -> ModelInputs:
-    return replace(inputs, sides={**inputs.sides, "frequency": publishable(pack_statistics(features.read()))})
+def _with_newly_finished(revised: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The revised half-hours and each area's latest other one, which was held back if it was the very last."""
+    others = summaries.join(revised, ["area_id", "ts"], "left_anti")
+    return revised.unionByName(others.groupBy("area_id").agg(*named({"ts": "max(ts)"})))
+
+
+def _with_frequency(inputs: ModelInputs, summaries: DataFrame) -> ModelInputs:
+    return replace(inputs, sides={**inputs.sides, "frequency": publishable(pack_statistics(summaries))})
 
 
 def _forecast(model: LinearModel, table: DataFrame) -> DataFrame:

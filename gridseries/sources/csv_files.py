@@ -3,10 +3,10 @@
 Spark's CSV reader binds every file of a scan to one header by position and to one encoding.
 Here each file is a row of ``(file_id, file_name, content)`` and is decoded and split with its
 own header, using built-in functions only. Files are spread over tasks and must each fit in
-one; use :func:`read_uniform_csv` for large machine-written files.
+one. Larger ones are read by :func:`read_uniform_csv` or, if they may hold quoted line breaks, by ``large_csv``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,11 +79,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     lines = derive(decoded, {"_lines": f"array_remove({found}, '')"})
 
     def fields(line: str) -> str:
-        return f"regexp_extract_all(concat({line}, {_by_separator(str)}), {_by_separator(_field_pattern)})"
+        return f"regexp_extract_all(concat({line}, {_by_separator(str)}), {_by_separator(field_pattern)})"
 
     header = f"flatten(transform(slice(_lines, 1, 1), line -> {fields('line')}))"
     parts = {
-        "header": f"transform({header}, field -> {_unquote('field')})",
+        "header": f"transform({header}, field -> {unquote('field')})",
         "records": f"transform(slice(_lines, 2, size(_lines)), line -> {fields('line')})",
     }
     return project(lines, [*files.columns, "outcome", "problem"], parts)
@@ -103,12 +103,12 @@ def file_records(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     return project(records, ["file_id"], {"record_number": "_index + 1", "file_name": "file_name"} | values)
 
 
-def distinct_headings(files: DataFrame, max_headings: int = MAX_HEADINGS) -> list[str]:
-    """Every heading that some file has, in the order in which they usually appear.
+def headings_of(files: DataFrame, max_headings: int = MAX_HEADINGS) -> list[str]:
+    """Every heading in some file's ``header``, in the order in which they usually appear.
 
     More than ``max_headings`` is an error, since each would become a column.
     """
-    places = parse_files(files).selectExpr("posexplode(coalesce(header, array())) AS (place, heading)")
+    places = files.selectExpr("posexplode(coalesce(header, array())) AS (place, heading)")
     ordered = places.groupBy("heading").agg(*named({"place": "avg(place)"})).orderBy("place", "heading")
     headings = [row.heading for row in ordered.take(max_headings + 1)]
     if len(headings) > max_headings:
@@ -138,7 +138,7 @@ def discover_schema(files: DataFrame) -> DataFrame:
 
 def typed_records(files: DataFrame, max_headings: int = MAX_HEADINGS) -> DataFrame:
     """Every record with every column that some file has, under safe names and with inferred types."""
-    headings = distinct_headings(files, max_headings)
+    headings = headings_of(parse_files(files), max_headings)
     types = dict(discover_schema(files).select("heading", "inferred_type").collect())
     tags = ["file_id", "record_number", "file_name"]
     columns = dict(zip(distinct_safe_names(headings, reserved=tags), headings))
@@ -151,10 +151,21 @@ def place_of(heading: str) -> str:
     return f"int(array_position(header, {heading}) - 1)"
 
 
-def field_value(field: str) -> str:
+def field_value(field: str, missing: Sequence[str] = MISSING_TEXTS) -> str:
     """A raw field's text, untrimmed, or null if it stands for a missing value."""
-    missing = [form for text in MISSING_TEXTS for form in (text, f'"{text}"')]
-    return f"if({is_one_of(field, missing)}, NULL, {_unquote(field)})"
+    forms = [form for text in missing for form in (text, f'"{text}"')]
+    return f"if({is_one_of(field, forms)}, NULL, {unquote(field)})"
+
+
+def unquote(field: str) -> str:
+    """A raw field's text without its outer quotes, and with doubled ones single."""
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
+
+
+def field_pattern(separator: str) -> str:
+    """Matches a raw field, as group 1, and the separator after it."""
+    return rf"((?:{_QUOTED})?+[^{separator}]*+){separator}"
 
 
 def _explode_records(parsed: DataFrame) -> DataFrame:
@@ -162,20 +173,11 @@ def _explode_records(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", "posexplode(coalesce(records, array())) AS (_index, _record)").drop("records")
 
 
-def _unquote(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
-
-
 def _by_separator(text_for: Callable[[str], str]) -> str:
     tab, comma = literal(text_for("\t")), literal(text_for(","))
     return f"if(outcome = 'utf16', {tab}, {comma})"
 
 
-def _field_pattern(separator: str) -> str:
-    return rf"((?:{_QUOTED})?+[^{separator}]*+){separator}"
-
-
 def _record_pattern(separator: str) -> str:
     field = rf"(?:{_QUOTED})?+(?:[^{separator}\r\n]++|\r(?!\n))*+"
     return rf"({field}(?:{separator}{field})*+)(?:\r?\n|\z)"

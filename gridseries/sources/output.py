@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gridseries import __version__
 from gridseries.operators.columns import project
+from gridseries.sources.buckets import Buckets
 from gridseries.sources.csv_files import CSV_DIALECT
 from gridseries.sources.files import SharedPath
 from gridseries.sources.scratch import scratch_folder
@@ -52,6 +53,12 @@ class Output:
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return project(stored, df.columns, {}) if split_by else stored
 
+    def parts(self, name: str, tables: Iterable[DataFrame]) -> None:
+        """Write tables as ``part=1`` and so on of one folder, which keeps no part of an earlier run."""
+        self.table(name, self.spark.range(0).selectExpr("id", "0 AS part"), split_by="part")
+        for number, table in enumerate(tables, 1):
+            self.table(f"{name}/part={number}", table)
+
     def csv(self, name: str, df: DataFrame) -> str:
         """Write CSV files, each with a header, and return their folder."""
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
@@ -61,17 +68,25 @@ class Output:
         """Set aside the rows that have a ``problem``, which says why they cannot be used."""
         return self.table(f"quarantine/{feed}", checked.where("problem IS NOT NULL"))
 
-    def stage(self, name: str, built_from: str, build: Callable[[], DataFrame], *, reuse: bool = True) -> DataFrame:
+    def stage(
+        self,
+        name: str,
+        built_from: str,
+        build: Callable[[], DataFrame],
+        *,
+        reuse: bool = True,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Write a table unless an earlier run finished it from the same inputs and settings.
 
         ``built_from`` describes those. It is recorded only after the last row is stored, so a
         half-written or outdated table is always built again.
         """
         stamp = SharedPath(self.spark, f"{self.path(name)}/{_STAMP}")
-        built_from = f"gridseries {__version__}\n{built_from}"
+        built_from = f"gridseries {__version__}\n{built_from}\n{buckets or ''}"
         if reuse and stamp.exists() and stamp.read_text() == built_from:
-            return self.spark.read.parquet(self.path(name))
-        stored = self.table(name, build())
+            return buckets.read(self.spark, self.path(name)) if buckets else self.spark.read.parquet(self.path(name))
+        stored = buckets.write(build(), self.path(name)) if buckets else self.table(name, build())
         stamp.create_text(built_from)
         return stored
 

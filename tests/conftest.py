@@ -1,12 +1,10 @@
 """The Spark session and the input folders that all tests share."""
 
-import math
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import SparkSession
 
 from gridseries.session import start_session
@@ -52,13 +50,3 @@ def awkward_dir(medium_dir: str, tmp_path_factory: pytest.TempPathFactory) -> st
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_feeds(Path(medium_dir), folder)
     return str(folder)
-
-
-@pytest.fixture
-def short_boosting(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Grow a thirtieth of the trees, for tests of what is built around a dozen boosted fits or more."""
-
-    def booster(**settings) -> GBTRegressor:
-        return GBTRegressor(**settings | {"maxIter": math.ceil(settings["maxIter"] / 30)})
-
-    monkeypatch.setattr("gridseries.ml.trees.GBTRegressor", booster)

@@ -89,7 +89,8 @@ def test_a_version_equals_a_rebuilt_tree_and_copies_only_one_path(spark):
         rebuilt = build(spark, [*leaves[:place], (key, group, new_leaf), *leaves[place + 1 :]], shape)
         version = versions.where(f"key = {key}")
         nodes = manifest.nodes_of(version)
-        assert rows_of(nodes.select(*ADDRESS, "digest")) == rows_of(rebuilt.nodes.where(f"tree != '{CROWN}' OR level > 0"))
+        expected = rebuilt.nodes.where(f"tree != '{CROWN}' OR level > 0")
+        assert rows_of(nodes.select(*ADDRESS, "digest")) == rows_of(expected)
         assert nodes.where("NOT is_shared").count() == 1 + ancestors
         assert version.first().root == rebuilt.proofs().first().root != manifest.proofs().first().root
 

@@ -42,7 +42,8 @@ def test_prefix_sums_run_across_ranges_and_through_copies(spark, many_ranges):
     draw = random.Random(0)
     rows = [(draw.choice(["hot", "hot", f"g{draw.randrange(50)}"]), place, place % 7) for place in range(900)]
     rows += [("hot", 450, 450 % 7)] * 400
-    summed = with_prefix_sums(small_table(spark, rows, "g string, place int, v long").repartition(5), "g", ["place"], "v")
+    table = small_table(spark, rows, "g string, place int, v long").repartition(5)
+    summed = with_prefix_sums(table, "g", ["place"], "v")
     expected = []
     for group in {group for group, _, _ in rows}:
         own = sorted(row for row in rows if row[0] == group)
@@ -64,7 +65,8 @@ def test_copies_are_the_boundaries_that_a_walk_crosses(spark, many_ranges):
     planned = plan.selectExpr("*", *draws).orderBy("size", "draw").collect()
     for source, target in targets.items():
         own = [row for row in planned if row.source == source]
-        reached = [Fraction(own[0].offset, 10**12) + step * target / Fraction(sizes[source]) for step in range(len(own) + 1)]
+        offset, rate = Fraction(own[0].offset, 10**12), target / Fraction(sizes[source])
+        reached = [offset + step * rate for step in range(len(own) + 1)]
         assert [row.copies for row in own] == [math.floor(b) - math.floor(a) for a, b in zip(reached, reached[1:])]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(float(target)) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= own[-1].size and max(row.copies for row in own) <= 3
@@ -105,5 +107,5 @@ def test_the_job_shares_out_all_words(spark, medium_dir):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     targets = exact_targets(sizes, dict(zip(in_order, cycle([5, 2, 1]))))
     for source, own in frame_of(mixed_documents(spark, medium_dir)).groupby("source"):
-        assert own["size"].sum() == sizes[source] and own["target"].tolist() == pytest.approx([targets[source]] * len(own))
+        assert own["size"].sum() == sizes[source] and own["target"].unique() == pytest.approx([targets[source]])
         assert abs(own["taken"].sum() - targets[source]) <= own["size"].max()

@@ -82,13 +82,14 @@ def test_each_stage_on_odd_rows(spark, small_dir, name, staying):
 
 
 def test_an_unlabelled_corpus_needs_labels_from_elsewhere(spark, small_dir, tmp_path):
-    unlabelled = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    labelled = spark.read.parquet(f"{small_dir}/documents.parquet")
+    unlabelled = labelled.selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
     unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
     with pytest.raises(ValueError, match=corpus_pipeline.LABELLED_FOLDER_SETTING):
         corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
     spark.conf.set(corpus_pipeline.LABELLED_FOLDER_SETTING, small_dir)
     try:
-        assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() > 0.95 * unlabelled.count()
+        assert corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).count() > 0.95 * labelled.count()
     finally:
         spark.conf.unset(corpus_pipeline.LABELLED_FOLDER_SETTING)
 

@@ -62,7 +62,7 @@ def test_units_with_clashing_names_keep_their_own_matrix_columns(spark, awkward_
     cells = stated(awkward_dir, "prepare_generation").to_pandas()
     area = int(cells[cells["name_clash"]].groupby("area_id")["unit_name"].nunique().idxmax())
     generation.prepare_generation(spark, awkward_dir, tmp_path, matrix_area=area)
-    matrix = pq.read_table(tmp_path / "generation_matrix").to_pandas().drop(columns=["area_id", "ts"])
+    matrix = pq.read_table(tmp_path / "generation_matrix").to_pandas().drop(columns=["area_id", "ts", "part"])
     totals = cells[cells["area_id"] == area].groupby("unit_name")["quantity"].sum()
     assert matrix.sum().tolist() == pytest.approx(totals.tolist())
     assert area in pq.read_table(tmp_path / "generation_name_clashes")["area_id"].to_pylist()
@@ -154,8 +154,14 @@ def test_an_area_may_have_any_number_of_units(spark, tmp_path):
     write_feed(tmp_path, "unit_generation", readings)
     cells = generation.prepare_generation(spark, tmp_path, tmp_path / "out")
     assert tuple(cells.selectExpr("count(*)", "sum(quantity)").first()) == (20_002, sum(range(10_001)))
-    assert sum(pq.read_table(part).num_columns - 2 for part in tmp_path.glob("out/generation_matrix*")) == 10_001
-    assert pq.read_table(tmp_path / "out/generation_matrix_11").sort_by("ts")["U10000"].to_pylist() == [0, 10_000]
+    parts = {part.name: pq.read_table(part, partitioning=None) for part in tmp_path.glob("out/generation_matrix/part*")}
+    assert sum(part.num_columns - 2 for part in parts.values()) == 10_001
+    assert parts["part=11"].sort_by("ts")["U10000"].to_pylist() == [0, 10_000]
+
+    write_feed(tmp_path, "unit_generation", [batch | {"local_datetime": "2022-01-01T00:00:00", "unit_name": "only"}])
+    generation.prepare_generation(spark, tmp_path, tmp_path / "out")
+    rerun = spark.read.parquet(str(tmp_path / "out/generation_matrix"), mergeSchema=True)
+    assert rerun.columns == ["area_id", "ts", "only", "part"] and rerun.count() == 1
 
 
 def test_features_catch_up_with_merges_by_other_jobs(spark, medium_dir, tmp_path, monkeypatch):

@@ -16,6 +16,7 @@ from gridseries.ml.gap_tolerant import GapTolerantModel
 from gridseries.ml.linear import LinearModel
 from gridseries.plans.datasets.settings import DEFAULT_FILTERS, FeatureSettings, settings_from_json, settings_to_json
 from gridseries.plans.datasets.tables import scoring_table, training_table
+from gridseries.plans.frequency import backfill
 from gridseries.plans.models import restatement
 from gridseries.plans.models.areas import all_sources_forecast
 from gridseries.plans.models.features import as_examples
@@ -127,3 +128,12 @@ def test_restated_forecasts_equal_fresh_ones_after_a_stop_and_two_backfills(spar
     assert_same(restated.drop("first_prediction"), fresh)
     upserted = pq.read_table(max(output.glob("published_forecasts/data/*")))
     assert 0 < len(upserted) == restated.where("NOT first_prediction <=> prediction").count() < len(first)
+
+
+def test_first_forecasts_ignore_a_backfill_that_another_job_has_merged(spark, medium_dir, tmp_path, monkeypatch):
+    fresh = restatement.forecast_restatement(spark, medium_dir, tmp_path / "fresh")
+    assert fresh.where("first_prediction IS NULL").count() and fresh.where("first_prediction != prediction").count()
+    monkeypatch.setattr(backfill, "MAX_UNFOLDED_REVISIONS", 1000)
+    monkeypatch.setattr("gridseries.operators.groups.MAX_LISTED_KEYS", 0)
+    backfill.frequency_backfill_merge(spark, medium_dir, tmp_path / "merged")
+    assert_same(restatement.forecast_restatement(spark, medium_dir, tmp_path / "merged"), fresh)

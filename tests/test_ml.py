@@ -2,26 +2,21 @@
 
 from dataclasses import replace
 from functools import reduce
-from itertools import permutations, product
 from operator import add
 
 import numpy as np
 import pytest
 
 from gridseries.ml import arrays, linear, saving
-from gridseries.ml.encoding import CategoricalEncoding
 from gridseries.ml.examples import Examples
-from gridseries.ml.explanations import TreeExplainer
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
+from gridseries.ml.preparation import PreparationSteps
 from gridseries.ml.scaling import PowerTransform, PrincipalComponents, yeo_johnson
-from gridseries.ml.selection import flag_outliers
-from gridseries.ml.stack import PreparationSteps, StackedModel, fit_stack
-from gridseries.ml.trees import BOOSTING_PRESETS, Boosting, Forest
-from gridseries.ml.tuning import best_trial, draw_trials, search
+from gridseries.ml.stack import StackedModel, fit_stack
+from gridseries.ml.trees import Forest, ForestModel
 from gridseries.ml.validation import LEARNERS, Folds
-from gridseries.operators.columns import project
 from gridseries.plans.models.diagnostics import influence
 from gridseries.sources.output import small_table
 from tests.helpers import frame_of, rows_of
@@ -74,35 +69,13 @@ def test_spikes_pull_least_squares_but_not_huber(spark, planted):
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
-def test_every_learner_copes_with_next_to_no_rows(spark, planted, size, short_boosting):
+def test_every_learner_copes_with_next_to_no_rows(spark, planted, size):
     x, y = planted
     few, unseen = examples_of(spark, x[:size], y[:size], 1), examples_of(spark, x[:5], y[:5], 1)
     for learner in LEARNERS.values():
         assert np.isfinite(frame_of(learner(few).score(unseen.rows))["prediction"]).all()
 
 
-def test_trees_do_not_depend_on_the_layout_of_their_rows(spark, planted):
-    booster = Boosting(trees=3, learning_rate=0.3, max_depth=3, row_share=0.7, feature_share=0.6)
-    first, second = (booster.fit(examples_of(spark, *planted, partitions).arranged()) for partitions in (1, 5))
-    assert first.ensemble.getNumTrees == 3
-    assert first.ensemble.toDebugString.split("\n")[1:] == second.ensemble.toDebugString.split("\n")[1:]
-
-
-def test_boosting_settings_are_checked():
-    preset = BOOSTING_PRESETS["depthwise"]
-    assert preset.changed({"trees": 5}) == replace(preset, trees=5)
-    with pytest.raises(ValueError, match="max_dpeth"):
-        preset.changed({"max_dpeth": 3})
-    with pytest.raises(ValueError, match="row_share"):
-        preset.changed({"row_share": 0})
-
-
-def test_trials_are_distinct_and_repeatable():
-    original = BOOSTING_PRESETS["depthwise"]
-    trials = draw_trials(original, 50)
-    assert len(set(trials)) == 51 and trials[0] == original and trials == draw_trials(original, 50)
-
-
 def test_a_fold_is_predicted_without_its_own_rows(spark, planted):
     x, y = planted
     folds = Folds(examples_of(spark, x, y))
@@ -113,7 +86,7 @@ def test_a_fold_is_predicted_without_its_own_rows(spark, planted):
         np.testing.assert_allclose(predicted["ridge"][own], model.predict(x[own]), atol=1e-6)
 
 
-def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted, short_boosting):
+def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted):
     def wild(examples):
         model = linear.ridge(examples.moments)
         return replace(model, weights=[1000 * weight for weight in model.weights])
@@ -131,22 +104,15 @@ def test_a_saved_stack_fills_transforms_and_projects_its_own_features(spark, pla
     gappy = np.column_stack([np.where(np.arange(len(y)) % 5, x[:, 0], None), x[:, 1:]])
     examples, steps = examples_of(spark, gappy, y), PreparationSteps(1, impute=True, power_transform=True, components=9)
     stack, _ = fit_stack(examples, [], {"ridge": LEARNERS["ridge"]}, LEARNERS["ridge"], steps)
-    stack.save(spark, str(tmp_path))
-    loaded = StackedModel.load(spark, str(tmp_path))
-    assert loaded.preparation == stack.preparation and len(loaded.preparation.power.powers) == 3
+    saving.save(spark, tmp_path, stack)
+    loaded = saving.load(spark, tmp_path, StackedModel)
+    assert rows_of(loaded.preparation.apply(examples).rows) == rows_of(stack.preparation.apply(examples).rows)
+    assert len(loaded.preparation.power.powers) == 3
     assert loaded.preparation.apply(examples).names == ["pc1", "pc2", "pc3"]
     scored = frame_of(loaded.score(examples).where("id % 5 = 0"))
     assert (scored["prediction"] - scored["label"]).abs().mean(skipna=False) < 0.25
 
 
-def test_unseen_levels_get_zeros_or_the_overall_mean(spark):
-    values = {"few": "few", "many": "many"}
-    rows = spark.range(60).selectExpr("id % 2 AS few", "id % 30 AS many", "double(id) AS y")
-    encoding = CategoricalEncoding.fit(rows, values, "y")
-    unseen = small_table(spark, [(1, 4), (9, 99)], "few int, many int")
-    assert rows_of(project(unseen, (), encoding.columns(values))) == [(0, 0, 29.5), (0, 1, 19)]
-
-
 def test_imputation_of_many_features_equals_refitting_on_the_filled_rows(spark):
     draw, width = np.random.default_rng(2), 30
     truth = draw.normal(size=(500, 2)) @ draw.normal(size=(2, width)) + draw.normal(5, 0.2, (500, width))
@@ -168,49 +134,6 @@ def test_imputation_of_many_features_equals_refitting_on_the_filled_rows(spark):
     assert np.abs(expected - truth)[hidden].mean() < 0.25 and imputer.is_known == [True] * width + [False]
 
 
-@pytest.mark.parametrize("size", [3, 600])
-def test_boosting_grows_every_tree_on_every_row(spark, planted, tmp_path, size):
-    x, y = planted
-    model = Boosting(trees=12, learning_rate=0.001, max_depth=2).fit(examples_of(spark, x[:size], y[:size], 1))
-    model.ensemble.save(str(tmp_path / "trees"))
-    roots = spark.read.parquet(str(tmp_path / "trees/data")).where("nodeData.id = 0")
-    assert rows_of(roots.select("nodeData.rawCount")) == [(size,)] * 12
-
-
-@pytest.mark.parametrize("better", [{"trees": 18}, {"learning_rate": 0.4}])
-def test_tree_count_and_learning_rate_decide_a_search(spark, planted, better):
-    slow = Boosting(trees=5, learning_rate=0.05, max_depth=1)
-    trials = [slow, replace(slow, learning_rate=0.04), slow.changed(better)]
-    outcomes = search(Folds(examples_of(spark, *planted), count=2), trials, finalists=1)
-    assert best_trial(outcomes) == 2 and [outcomes[trial].finished for trial in range(3)] == [False, False, True]
-
-
-def test_contributions_equal_shapley_values_over_all_coalitions(spark, tmp_path):
-    x = np.random.default_rng(3).normal(size=(300, 4)) * [1, 1, 1, 0]
-    examples = examples_of(spark, x, x[:, 0] * x[:, 1] + np.abs(x[:, 2]) + x[:, 0], 1)
-    model = Boosting(trees=3, learning_rate=0.3, max_depth=5, min_leaf_rows=5).fit(examples)
-    model.ensemble.save(str(tmp_path / "trees"))
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
-
-    def worth(row: np.ndarray, known: set[int], tree: int, number: int = 0) -> float:
-        node = nodes[tree, number]
-        if node.leftChild < 0:
-            return node.prediction
-        left_share = nodes[tree, node.leftChild].rawCount / node.rawCount
-        if node.split.featureIndex in known:
-            left_share = float(row[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0])
-        left, right = (worth(row, known, tree, child) for child in (node.leftChild, node.rightChild))
-        return left_share * left + (1 - left_share) * right
-
-    expected = np.zeros((5, 4))
-    for (place, row), order in product(enumerate(x[:5]), permutations(range(4))):
-        totals = [sum(w * worth(row, set(order[:n]), tree) for tree, w in enumerate([1, 0.3, 0.3])) for n in range(5)]
-        expected[place, list(order)] += np.diff(totals) / 24
-    explainer = TreeExplainer.of(spark, model)
-    np.testing.assert_allclose(explainer.explain(x[:5]), expected, atol=1e-10)
-    assert explainer.base_value == pytest.approx(frame_of(model.score(examples.rows))["prediction"].mean())
-
-
 def test_the_power_transform_has_its_known_special_cases():
     values = np.array([[-3.0], [0.0], [3.0]])
     np.testing.assert_allclose(yeo_johnson(values, np.array([1.0])), values)
@@ -218,12 +141,6 @@ def test_the_power_transform_has_its_known_special_cases():
     np.testing.assert_allclose(yeo_johnson(values, np.array([2.0])).ravel(), [-np.log(4), 0, 7.5])
 
 
-def test_tied_outliers_go_by_key(spark):
-    x = np.array([[0.0]] * 24 + [[9.0]] * 5)
-    flagged = flag_outliers(examples_of(spark, x, np.zeros(len(x))), ["id"])
-    assert rows_of(flagged.where("removed").select("id")) == [(24,), (25,)]
-
-
 def test_influence_is_undefined_for_exact_fits_and_lone_points(spark):
     x = np.array([[0.0, 0], [1, 0], [2, 0], [3, 0], [4, 1]])
     exact = frame_of(influence(examples_of(spark, x, 2 * x[:, 0])))
@@ -240,6 +157,8 @@ def test_what_was_learned_can_be_loaded_again(spark, planted, tmp_path):
 
     forest = Forest(trees=2, max_depth=2).fit(examples)
     assert not saving.is_saved(spark, tmp_path / "trees")
-    saving.save_model(spark, tmp_path / "trees", forest)
-    loaded = saving.load_model(spark, tmp_path / "trees")
+    saving.save(spark, tmp_path / "trees", forest)
+    loaded = saving.load(spark, tmp_path / "trees", ForestModel)
     assert rows_of(loaded.score(examples.rows)) == rows_of(forest.score(examples.rows))
+    with pytest.raises(TypeError, match="does not hold a LinearModel"):
+        saving.load(spark, tmp_path / "trees", linear.LinearModel)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,12 +12,14 @@ from numpy.testing import assert_allclose
 
 from gridseries.jobs import all_jobs
 from gridseries.ml import saving
+from gridseries.ml.boosting import BOOSTING_PRESETS
 from gridseries.ml.stack import StackedModel
 from gridseries.operators.columns import SchemaError
 from gridseries.plans.datasets.history import HISTORY_INPUTS, PACKED_FEATURES
 from gridseries.plans.models.features import CATEGORICAL_FEATURES, as_examples
 from gridseries.plans.models.preparation import IMPUTED_MEASURES, impute_iterative
 from tests.helpers import frame_of, read_table
+from tests.plain_trees import expected_isolation
 
 KEY = ["ts", "site_id"]
 
@@ -134,7 +137,9 @@ def test_collinear_features(run, table):
 
 def test_outlier_rows(run, table, output):
     scored = run("drop_outlier_rows", KEY)
-    assert_allclose(scored["anomaly_score"], np.square(standardized(table.x)).sum(axis=1), atol=1e-5)
+    distances = np.square(standardized(table.x)).sum(axis=1)
+    assert distances[scored["removed"]].mean() > 2 * distances[~scored["removed"]].mean()
+    assert (scored["anomaly_score"].groupby([table.x[name] for name in table.x]).nunique() == 1).all()
     assert scored["removed"].sum() == len(scored) // 10
     assert scored["anomaly_score"][scored["removed"]].min() >= scored["anomaly_score"][~scored["removed"]].max()
     assert_allclose(Table.of(pd.read_parquet(output / "inlier_training_table")).x, table.x[~scored["removed"]])
@@ -306,9 +311,9 @@ def test_cooks_distance(run, table):
 
 
 def test_boosted_trees_go_far_beyond_a_single_tree(run, table, is_fit, output):
-    predicted = run("fit_boosted_trees", KEY, settings={"trees": 80})
+    predicted = run("fit_boosted_trees", KEY)
     # One tree alone scores 0.84 and 0.70.
-    for model, bound in (("leafwise", 0.65), ("depthwise", 0.49)):
+    for model, bound in (("leafwise", 0.45), ("depthwise", 0.40)):
         own = predicted[predicted["model"] == model]
         assert_beats_the_line(own, table, is_fit)
         assert np.abs(own["prediction"] - table.y)[~is_fit].mean() < bound
@@ -332,24 +337,28 @@ def test_cross_validation(run, table, output):
     assert_allclose(scores.loc["validation", "mae"], errors.groupby([predicted["model"], predicted["fold"]]).mean())
 
 
-def test_models_are_ranked_by_error(run, table, short_boosting):
+def test_models_are_ranked_by_error(run, table):
     ranked = run("compare_models", ["model_rank"])
     assert ranked["selected"].tolist() == [True] * 7 + [False] * 2
     assert ranked["mae"].is_monotonic_increasing and (ranked["mae"] <= ranked["rmse"]).all()
     assert ranked["mae"][0] < line_error(table)
 
 
-def test_tuning_chooses_and_saves_the_best_trial(spark, run, table, output, short_boosting):
-    trials = run("tune_model", ["trial"], trials=12, finalists=1)
-    assert trials["cv_mae"].notna().sum() == 2 and trials["cv_mae"].notna()[0]
+def test_tuning_chooses_and_saves_the_best_trial(spark, run, table, output):
+    trials = run("tune_model", ["trial"])
+    assert len(trials) == 51 and trials["cv_mae"].notna().sum() == 3 and trials["cv_mae"].notna()[0]
     assert trials.index[trials["chosen"]].tolist() == [trials["cv_mae"].idxmin()]
     assert trials["cv_mae"].min() < line_error(table) and saving.is_saved(spark, output / "tuned_model")
 
 
-def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unseen, is_fit, output, short_boosting):
+def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unseen, is_fit, output):
     predicted = run("stacked_model_training", KEY)
     assert_beats_the_line(predicted, table, is_fit)
-    model, rows = StackedModel.load(spark, output / "stacked_model"), spark.read.parquet(str(output / "training_table"))
+    assert np.abs(predicted["prediction"] - table.y)[~is_fit].mean() < 0.5
+    model = saving.load(spark, output / "stacked_model", StackedModel)
+    boosted = model.bases["leafwise"], model.bases["depthwise"], model.meta
+    assert [len(part.trees) for part in boosted] == [299, 270, 299]
+    rows = spark.read.parquet(str(output / "training_table"))
     assert_allclose(frame_of(model.score(as_examples(rows)), KEY)["prediction"], predicted["prediction"], atol=1e-9)
     assert set(pd.read_parquet(output / "stacked_model_scores")["subset"]) == {"fit", "holdout", "out_of_fold"}
     with pytest.raises(SchemaError, match="in_dx"):
@@ -362,10 +371,10 @@ def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unse
     assert sum(len(pd.read_csv(part)) for part in output.glob("forecasts/*.csv")) == len(forecasts)
 
 
-@pytest.mark.parametrize("challenger", [{"max_depth": 1}, {"min_leaf_rows": 5, "learning_rate": 0.2}])
-def test_only_a_better_challenger_becomes_current(run, is_fit, output, monkeypatch, short_boosting, challenger):
+@pytest.mark.parametrize("challenger", [{"max_depth": 1}, {"min_leaf_rows": 20, "learning_rate": 0.06}])
+def test_only_a_better_challenger_becomes_current(run, is_fit, output, monkeypatch, challenger):
     def two_trials(original, *_):
-        return [original, original.changed({"trees": 1, "max_depth": 1}), original.changed(challenger | {"trees": 90})]
+        return [original, original.changed({"trees": 1, "max_depth": 1}), original.changed(challenger | {"trees": 150})]
 
     monkeypatch.setattr("gridseries.plans.models.comparison.draw_trials", two_trials)
     judged = run("challenger_promotion", KEY, finalists=1)
@@ -378,7 +387,7 @@ def test_only_a_better_challenger_becomes_current(run, is_fit, output, monkeypat
 
 
 def test_contributions_add_up_to_the_boosted_prediction(run, table, is_fit, output):
-    explained = run("boosted_forecast_explanations", KEY, settings={"trees": 8})
+    explained = run("boosted_forecast_explanations", KEY)
     contributions = pd.DataFrame(np.stack(explained["contributions"]), columns=sorted(table.x.columns))
     assert_allclose(explained["base_value"], explained["prediction"][is_fit].mean(), atol=1e-9)
     assert_allclose(explained["base_value"] + contributions.sum(axis=1), explained["prediction"], atol=1e-9)
@@ -388,3 +397,94 @@ def test_contributions_add_up_to_the_boosted_prediction(run, table, is_fit, outp
     pairs = pd.read_parquet(output / "feature_dependence").query("feature == 'disp_ffr_percent_sum'").sort_values(KEY)
     assert_allclose(pairs["value"], table.x["disp_ffr_percent_sum"])
     assert_allclose(pairs["contribution"], contributions["disp_ffr_percent_sum"])
+
+
+def test_published_nodes_can_be_audited_and_scored_with_plain_sql(run, table, output):
+    nodes = run("boosted_model_export", ["model", "tree", "node"])
+    cells = table.x.reset_index(names="id").melt("id", var_name="feature")
+    with duckdb.connect() as connection:
+        connection.register("nodes", nodes).register("cells", cells)
+        visits = connection.sql("""
+            WITH RECURSIVE visit AS (
+                SELECT id, model, tree, node FROM nodes, (SELECT DISTINCT id FROM cells) WHERE node = 0
+                UNION ALL
+                SELECT id, model, tree, (left_node + (value > threshold)::INT)::INT
+                FROM visit JOIN nodes USING (model, tree, node) JOIN cells USING (id, feature))
+            SELECT id, model = 'leafwise' AS is_leafwise, tree, node, leaf_value
+            FROM visit JOIN nodes USING (model, tree, node)""").df()
+    assert_allclose(nodes["base_value"], table.y.mean(), atol=1e-8)
+    assert pd.read_parquet(output / "boosted_settings").set_index("model")["penalty"]["depthwise"] == 5.794
+
+    for name, preset in BOOSTING_PRESETS.items():
+        own = nodes[nodes["model"] == name].set_index(["tree", "node"])
+        splits, leaves = own.dropna(subset="left_node"), own.dropna(subset="leaf_value")
+        score = own["residual_sum"] ** 2 / (own["node_rows"] + preset.penalty)
+        children = [list(zip(splits.index.get_level_values("tree"), splits["left_node"] + side)) for side in (0, 1)]
+        assert len(splits) + len(leaves) == len(own) and leaves["node_rows"].min() >= preset.min_leaf_rows
+        gains = sum(score[side].to_numpy() for side in children) - score[splits.index]
+        assert_allclose(splits["gain"], gains, atol=1e-7)
+        values = preset.learning_rate * leaves["residual_sum"] / (leaves["node_rows"] + preset.penalty)
+        assert_allclose(leaves["leaf_value"], values)
+
+        walked = visits[visits["is_leafwise"] == (name == "leafwise")]
+        steps = walked.dropna().pivot(index="id", columns="tree", values="leaf_value").to_numpy()
+        residuals = (table.y - table.y.mean())[:, None] - steps.cumsum(axis=1)
+        assert steps.shape[1] == preset.trees and np.abs(residuals[:, -1]).mean() < 0.4 * line_error(table)
+        depth = walked.groupby(["id", "tree"]).size().max() - 1
+        if name == "depthwise":
+            assert depth == 7
+            assert_allclose(own.xs(0, level="node")["node_rows"] / len(table.y), preset.row_share, atol=0.03)
+            continue
+        before = pd.Series((residuals + steps)[walked["id"], walked["tree"] - 1], walked.index)
+        recounted = before.groupby([walked["tree"], walked["node"]]).agg(["size", "sum"])
+        assert_allclose(own[["node_rows", "residual_sum"]], recounted, atol=1e-5)
+        assert depth > 7 and splits["gain"].min() > preset.min_gain
+
+
+def test_the_whole_preparation_equals_its_steps_in_pandas(run, table, unseen, is_fit, output):
+    rows = run("feature_preparation_run", KEY)
+    raw, fit = pd.concat([table.x, unseen.x], ignore_index=True), np.append(is_fit, np.zeros(len(unseen.x), bool))
+    assert rows["subset"].tolist() == [*np.where(is_fit, "fit", "holdout"), *["test"] * len(unseen.x)]
+    y, columns = rows["battery_output"][fit], dict(raw.drop(columns=CATEGORICAL_FEATURES))
+    for name in CATEGORICAL_FEATURES:
+        means = y.groupby(raw[name][fit]).mean()
+        one_hot = {f"{name}={level:.0f}": (raw[name] == level).astype(float) for level in means.index}
+        columns |= one_hot if len(means) <= 25 else {name: raw[name].map(means).fillna(y.mean())}
+    encoded = pd.DataFrame(columns)
+    varied = encoded.loc[fit, encoded[fit].var(ddof=0) > 0.05]
+    relevance, similarity, screened = varied.corrwith(y).abs().round(6), varied.corr().abs(), []
+    for name in sorted(varied, key=lambda name: (-relevance[name], name)):
+        screened += [] if (similarity[name][screened] > 0.9).any() else [name]
+
+    names, dropped = list(rows["feature_names"][0]), pd.read_parquet(output / "dropped_columns")
+    assert names == sorted(names) and len(names) == -(-len(screened) // 5)
+    assert dropped.groupby("step")["feature"].agg(set).to_dict() == {
+        "low_variance": set(encoded) - set(varied),
+        "collinear": set(varied) - set(screened),
+        "selection": set(screened) - set(names),
+    }
+    score, kept = rows["anomaly_score"], fit & ~rows["removed"]
+    assert score.corr(pd.Series(expected_isolation(encoded[screened].to_numpy(), fit))) > 0.9
+    assert rows["removed"][fit].sum() == rows["removed"].sum() == fit.sum() // 10
+    assert score[rows["removed"]].min() >= score[kept].max()
+    assert_allclose(np.stack(rows["features"]), standardized(encoded[names], encoded[names][kept]), atol=1e-8)
+    written = pd.read_parquet(output / "model_ready_rows")["subset"].value_counts().to_dict()
+    assert written == {"fit": kept.sum(), "holdout": (~is_fit).sum(), "test": len(unseen.x)}
+
+
+def test_the_band_covers_nine_tenths_of_the_out_of_bag_errors(run, table, unseen, output):
+    rows = run("forest_forecast_bands", KEY)
+    train, test = rows[rows["dataset"] == "train"], rows[rows["dataset"] == "test"].reset_index()
+    errors = np.sort((train["oob_prediction"] - table.y).abs())
+    assert 35 < train["oob_trees"].mean() < 39 and errors.mean() < 0.4 * line_error(table)
+    assert_allclose(rows["upper_mw"] - rows["prediction"], errors[-(-9 * len(errors) // 10) - 1])
+    assert_allclose(rows["upper_mw"] + rows["lower_mw"], 2 * rows["prediction"], atol=1e-12)
+
+    in_bag = (100 * train["prediction"] - train["oob_trees"] * train["oob_prediction"]) / (100 - train["oob_trees"])
+    is_unique = ~table.x.round(6).duplicated(keep=False)
+    assert_allclose(in_bag[is_unique], table.y[is_unique], atol=1e-8)
+    assert set(test["oob_trees"]) == {100} and test["battery_output"].isna().all()
+    assert test["prediction"].corr(unseen.x["disp_ffr_percent_mean"]) > 0.6
+    assert len(pd.read_parquet(output / "banded_forecasts")) == len(test) == len(unseen.x)
+    reported = pd.read_parquet(output / "forest_scores").set_index("subset")["mae"]
+    assert reported["train"] < reported["out_of_bag"] == pytest.approx(errors.mean())

@@ -50,7 +50,7 @@ def test_acceptances_take_their_types_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('unit,accepted_at,mw\n"A, ""1""\nB",2022-03-27 01:30:00,5\n')
     (tmp_path / "b.csv").write_text("unit,accepted_at,mw\nC,,2.5\n")
     (tmp_path / "notes.txt").write_text("not a table")
-    loaded = load_acceptances(spark, tmp_path, multi_line=True)
+    loaded = load_acceptances(spark, tmp_path)
     assert rows_of(loaded) == [('A, "1"\nB', at("2022-03-27 01:30"), 5.0), ("C", None, 2.5)]
 
 
