@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gridseries.ml.arrays import map_rows
 from gridseries.ml.examples import FEATURES, PREDICTION
@@ -54,9 +54,9 @@ class Ensemble:
     trees: tuple[np.ndarray, ...]
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> "Ensemble":
-        """The inverse of :meth:`nodes`."""
-        table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    def from_arrow(cls, nodes: pa.Table) -> "Ensemble":
+        """The inverse of :meth:`to_arrow`, for nodes in any order."""
+        table = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
         if not len(table):
             return cls(0.0, ())
         flat = np.zeros(len(table), NODE)
@@ -65,7 +65,7 @@ class Ensemble:
         roots = np.flatnonzero(table["node"].to_numpy() == 0)
         return cls(table["base_value"][0].as_py(), tuple(np.split(flat, roots[1:])))
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
+    def to_arrow(self) -> pa.Table:
         """One row per ``tree``, from 1, and ``node``. Only splits have a feature, and only leaves a value."""
         flat, sizes = np.concatenate([np.zeros(0, NODE), *self.trees]), np.array(list(map(len, self.trees)), int)
         is_leaf = flat["left"] == 0
@@ -76,7 +76,7 @@ class Ensemble:
             **{name: pa.array(flat[field].copy(), mask=absent.get(field, is_leaf)) for field, name in _COLUMNS.items()},
             "base_value": np.full(len(flat), self.base),
         }
-        return spark.createDataFrame(pa.table(columns | {"node_rows": flat["rows"].astype("i8")}))
+        return pa.table(columns | {"node_rows": flat["rows"].astype("i8")})
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The predictions for a matrix of feature rows. A missing value counts as greater than any threshold."""

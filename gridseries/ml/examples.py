@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 
 from gridseries.functions.sql import array_of, literal, quote
 from gridseries.ml.moments import Moments, moments_by_group
-from gridseries.operators.columns import SchemaError, derive
+from gridseries.operators.columns import SchemaError, derive, require_columns
 from gridseries.sources.scratch import checkpoint
 
 FEATURES = "features"
 LABEL = "label"
 PREDICTION = "prediction"
+FOLD = "fold"
 FEATURES_AND_LABEL = f"concat({FEATURES}, array({LABEL}))"
 SEED = 123
 
@@ -55,6 +56,18 @@ class Examples:
         self.rows, self.key, self.names = rows, list(key), list(names)
         self._moments = moments
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Examples":
+        """The inverse of :meth:`described`."""
+        known = require_columns(rows, [FEATURES], "the table of examples").schema[FEATURES].metadata
+        if "names" not in known:
+            raise SchemaError(f"the metadata of {FEATURES} does not name them; pass Examples(...).described()")
+        return cls(rows, known["key"], known["names"])
+
+    def described(self) -> DataFrame:
+        """The rows with the key and the names in the metadata of ``features``, as ``pyspark.ml`` stages take them."""
+        return self.rows.withMetadata(FEATURES, {"key": self.key, "names": self.names})
+
     @property
     def moments(self) -> Moments:
         """The moments of the features followed by the label, computed on first use."""

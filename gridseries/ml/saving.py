@@ -1,48 +1,23 @@
-"""Keeping fitted models and preparations for later use.
+"""Keeping the successive versions of a fitted model.
 
-A saved version is a folder with one JSON file for the plain values. Trees and lookup tables lie beside it as
-Parquet, and MLlib's forests in MLlib's own format.
+A version is a folder that Spark's own ``load`` can read, with a file that marks it as complete.
 """
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import fields, is_dataclass
 from datetime import UTC, datetime
-from functools import partial
-from pkgutil import resolve_name
 from typing import TypeVar
 
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.sql import SparkSession
 
-from gridseries.ml.ensembles import Ensemble
-from gridseries.session import run_together
+from gridseries import __version__
 from gridseries.sources.files import SharedPath
 
-Fitted = TypeVar("Fitted")
+Fitted = TypeVar("Fitted", bound=MLReadable)
 
 _STATE_FILE = "state.json"
 
-# For each kind of part that has a folder of its own: how it is written, and how it is read.
-_FOLDERS: dict[str, tuple[type, Callable, Callable]] = {
-    "table": (
-        DataFrame,
-        lambda spark, path, table: table.write.parquet(path),
-        lambda spark, path: spark.read.parquet(path),
-    ),
-    "trees": (
-        Ensemble,
-        lambda spark, path, model: model.nodes(spark).coalesce(1).write.parquet(path),
-        lambda spark, path: Ensemble.from_nodes(spark.read.parquet(path)),
-    ),
-    "forest": (
-        RandomForestRegressionModel,
-        lambda spark, path, forest: forest.save(path),
-        lambda spark, path: RandomForestRegressionModel.load(path),
-    ),
-}
-
 
 def new_version(spark: SparkSession, folder: str) -> SharedPath:
     """A place in ``folder`` for one more saved version. Earlier versions stay as they are."""
@@ -72,51 +47,17 @@ def read_state(version: SharedPath) -> dict:
     return json.loads((version / _STATE_FILE).read_text())
 
 
-def save(spark: SparkSession, folder: str, fitted: object) -> None:
-    """Add one of this library's fitted dataclasses, with all that it holds, to ``folder`` as its latest version."""
-    version, parts = new_version(spark, folder), {}
-
-    def state_of(value: object) -> object:
-        for kind, (held, write, _) in _FOLDERS.items():
-            if isinstance(value, held):
-                name = f"{kind}-{len(parts)}"
-                parts[name] = partial(write, spark, str(version / name), value)
-                return {"part": name}
-        if is_dataclass(value):
-            own = {field.name: state_of(getattr(value, field.name)) for field in fields(value)}
-            return {"class": f"{type(value).__module__}:{type(value).__name__}", "fields": own}
-        if isinstance(value, dict):
-            return {"entries": {key: state_of(entry) for key, entry in value.items()}}
-        if isinstance(value, list) and not all(isinstance(item, int | float | str) for item in value):
-            return list(map(state_of, value))
-        return value
-
-    state = state_of(fitted)
-    run_together(spark, parts.values())
-    write_state(version, {"parts": list(parts), "fitted": state})
+def save(spark: SparkSession, folder: str, model: MLWritable) -> None:
+    """Add a ``pyspark.ml`` stage or pipeline to ``folder`` as its latest version."""
+    version = new_version(spark, folder)
+    model.write().session(spark).save(str(version))
+    write_state(version, {"library": __version__})
 
 
 def load(spark: SparkSession, folder: str, kind: type[Fitted]) -> Fitted:
-    """Load the latest object that :func:`save` put in ``folder``, or raise ``FileNotFoundError``."""
+    """Load the latest version that :func:`save` put in ``folder``, or raise ``FileNotFoundError``."""
     version = latest_version(spark, folder)
-    state = read_state(version)
-    names = state.get("parts", [])
-    reads = [partial(_FOLDERS[name.split("-")[0]][2], spark, str(version / name)) for name in names]
-    parts = dict(zip(names, run_together(spark, reads)))
-
-    def restored(state: object) -> object:
-        match state:
-            case {"part": name}:
-                return parts[name]
-            case {"class": name, "fields": own} if name.startswith("gridseries.") and is_dataclass(resolve_name(name)):
-                return resolve_name(name)(**{field: restored(value) for field, value in own.items()})
-            case {"entries": entries}:
-                return {key: restored(entry) for key, entry in entries.items()}
-            case [list() | dict(), *_]:
-                return list(map(restored, state))
-        return state
-
-    fitted = restored(state.get("fitted"))
-    if not isinstance(fitted, kind):
-        raise TypeError(f"{version} does not hold a {kind.__name__} that this version of the library can read")
-    return fitted
+    model = kind.read().session(spark).load(str(version)) if (version / "metadata").exists() else None
+    if not isinstance(model, kind):
+        raise TypeError(f"{version} does not hold a {kind.__name__}; fit the model again")
+    return model

@@ -2,11 +2,13 @@
 
 from collections.abc import Collection
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from gridseries.functions.calendar import calendar_parts
 from gridseries.functions.sql import array_of, quote
-from gridseries.ml.examples import FEATURES, LABEL, Examples, holdout_subset
+from gridseries.ml.examples import FEATURES, FOLD, LABEL, Examples, holdout_subset
+from gridseries.ml.stages import Setting, Stage
 from gridseries.operators.columns import derive, project
 from gridseries.plans.datasets.history import feature_value, packed_features
 from gridseries.plans.datasets.tables import ROW_KEY
@@ -32,6 +34,16 @@ def as_examples(table: DataFrame, *, without: Collection[str] = (), carry: Colle
     return Examples(rows, ROW_KEY, [*plain, *(name for names in packed.values() for name in names)])
 
 
+class FeatureAssembler(Stage, Transformer):
+    """:func:`as_examples` as the first stage of a pipeline, which then takes a training or scoring table as it is."""
+
+    carried = Setting("columns that come along, if they are there, but are no features", ["dataset", "subset", FOLD])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        carried = [name for name in self["carried"] if name in dataset.columns]
+        return as_examples(dataset, without=carried, carry=carried).described()
+
+
 def as_table(examples: Examples, layout: DataFrame) -> DataFrame:
     """Undo :func:`as_examples`, putting the features back in the column order of ``layout``."""
     columns, packed = {TARGET: LABEL}, packed_features(layout)

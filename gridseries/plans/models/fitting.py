@@ -8,6 +8,7 @@ from gridseries.ml import linear, saving
 from gridseries.ml.boosting import BOOSTING_PRESETS, fit_boosters
 from gridseries.ml.examples import LABEL, PREDICTION, Examples
 from gridseries.ml.grouped import score_by_group
+from gridseries.ml.regressors import BayesianRidge, LinearRegressorModel
 from gridseries.ml.trees import DEFAULT_FOREST, Forest
 from gridseries.ml.validation import one_row_per_model, score_all
 from gridseries.plans.datasets.tables import ROW_KEY, read_model_tables, read_training_rows
@@ -73,10 +74,9 @@ def fit_huber(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def fit_bayesian_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a ridge forecaster whose penalty is learned, and return its weights and precisions."""
     output = Output(spark, output_dir)
-    examples = as_examples(read_training_rows(data_dir, output))
-    model = linear.bayesian_ridge(examples.moments)
+    model = BayesianRidge().fit(as_examples(read_training_rows(data_dir, output)).described())
     saving.save(spark, output.path(BAYESIAN_RIDGE_FOLDER), model)
-    return small_table(spark, model.terms(examples.names), _TERMS)
+    return small_table(spark, model.predictor.terms(model["inputs"]), _TERMS)
 
 
 def fit_site_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,5 +96,5 @@ def load_or_fit_ridge(data_dir: str, output: Output) -> linear.LinearModel:
     spark, folder = output.spark, output.path(BAYESIAN_RIDGE_FOLDER)
     if not saving.is_saved(spark, folder):
         LOG.info("no saved model in %s; fitting one", folder)
-        saving.save(spark, folder, linear.bayesian_ridge(as_examples(read_training_rows(data_dir, output)).moments))
-    return saving.load(spark, folder, linear.LinearModel)
+        saving.save(spark, folder, BayesianRidge().fit(as_examples(read_training_rows(data_dir, output)).described()))
+    return saving.load(spark, folder, LinearRegressorModel).predictor

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from gridseries.ml import binning, boosting, saving, tuning
+from gridseries.ml import binning, boosting, growth, saving, tuning
 from gridseries.ml.binning import BROADCAST_SETTING, BinnedTable, Binning
 from gridseries.ml.boosting import BOOSTING_PRESETS, Boosting, Fit, advance
-from gridseries.ml.ensembles import Ensemble
 from gridseries.ml.explanations import TreeExplainer
+from gridseries.ml.regressors import BoostedTreesModel, as_stage
 from gridseries.ml.tuning import SEARCHED, best_trial, draw_trials, search
 from gridseries.ml.validation import Folds, cross_validated_scores
 from tests.helpers import frame_of
@@ -67,7 +67,10 @@ def test_merged_histograms_give_the_very_trees_of_a_broadcast_table(spark, curve
     session.conf.set(BROADCAST_SETTING, "0")
     divided = BinnedTable(examples_of(session, x, y, partitions=3), **layout)
     assert whole.is_small and not divided.is_small and divided.rows.rdd.getNumPartitions() >= 5
-    assert as_bytes(advance(divided, advance(divided, fits, [1, 0, 1]))) == as_bytes(advance(whole, fits))
+    with monkeypatch.context() as in_lanes:
+        in_lanes.setattr(growth, "_PARTITIONS_PER_MERGE", 2)
+        started = advance(divided, fits, [1, 0, 1])
+    assert as_bytes(advance(divided, started)) == as_bytes(advance(whole, fits))
     with pytest.raises(ValueError, match="too large to broadcast"):
         divided.shared.destroy()
 
@@ -91,8 +94,8 @@ def test_boosting_grows_every_tree_on_every_row(spark, curved, tmp_path, monkeyp
     x, y = curved
     model = Boosting(trees=12, learning_rate=0.001, max_depth=2)(examples_of(spark, x[:size], y[:size]))
     assert [tree["rows"][0] for tree in model.trees] == [size] * 12
-    saving.save(spark, tmp_path, model)
-    assert np.array_equal(saving.load(spark, tmp_path, Ensemble).predict(x), model.predict(x))
+    saving.save(spark, tmp_path, as_stage(model, [f"x{place}" for place in range(x.shape[1])]))
+    assert np.array_equal(saving.load(spark, tmp_path, BoostedTreesModel).predictor.predict(x), model.predict(x))
 
 
 def test_thresholds_keep_rare_values_apart_and_ignore_rounding_noise(spark):

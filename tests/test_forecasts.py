@@ -9,11 +9,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import Pipeline, PipelineModel
 
 from gridseries.functions.calendar import LEGACY_CALENDAR
 from gridseries.ml import saving
-from gridseries.ml.gap_tolerant import GapTolerantModel
-from gridseries.ml.linear import LinearModel
+from gridseries.ml.preparation import LinearFiller, reshaping_stages
+from gridseries.ml.regressors import BayesianRidge, LinearRegressorModel
 from gridseries.plans.datasets.settings import DEFAULT_FILTERS, FeatureSettings, settings_from_json, settings_to_json
 from gridseries.plans.datasets.tables import scoring_table, training_table
 from gridseries.plans.frequency import backfill
@@ -100,10 +101,13 @@ def test_a_saved_model_holds_its_filling_power_and_projection(spark, tmp_path):
     signal = draw.normal(size=400)
     x = np.exp(signal[:, None] + draw.normal(0, 0.1, (400, 5)))
     x[draw.random(x.shape) < 0.1] = np.nan
-    model = GapTolerantModel.fit(examples_of(spark, x, signal), power_transform=True, components=1)
+    rows = examples_of(spark, x, signal).described()
+    model = Pipeline(stages=[LinearFiller(), *reshaping_stages(True, 1), BayesianRidge()]).fit(rows)
     saving.save(spark, tmp_path, model)
-    assert saving.load(spark, tmp_path, GapTolerantModel) == model and len(model.forecaster.weights) == 1
-    assert np.abs(model.predict(x) - signal).mean() < 0.2
+    loaded = saving.load(spark, tmp_path, PipelineModel)
+    predicted = frame_of(loaded.transform(rows), ["id"])["prediction"]
+    assert predicted.equals(frame_of(model.transform(rows), ["id"])["prediction"])
+    assert len(loaded.stages[-1]["weights"]) == 1 and np.abs(predicted - signal).mean(skipna=False) < 0.2
 
 
 def test_restated_forecasts_equal_fresh_ones_after_a_stop_and_two_backfills(spark, medium_dir, tmp_path, monkeypatch):
@@ -123,8 +127,8 @@ def test_restated_forecasts_equal_fresh_ones_after_a_stop_and_two_backfills(spar
     assert_allclose(frame_of(restated, KEY)["first_prediction"].dropna(), first["prediction"], rtol=0)
 
     pq.write_table(stated(medium_dir, "frequency_backfill_merge"), tmp_path / "freq_samples.parquet")
-    model = saving.load(spark, output / "bayesian_ridge_model", LinearModel)
-    fresh = model.score(as_examples(scoring_table(spark, tmp_path, output)).rows).drop("features")
+    model = saving.load(spark, output / "bayesian_ridge_model", LinearRegressorModel)
+    fresh = model.transform(as_examples(scoring_table(spark, tmp_path, output)).described()).drop("features")
     assert_same(restated.drop("first_prediction"), fresh)
     upserted = pq.read_table(max(output.glob("published_forecasts/data/*")))
     assert 0 < len(upserted) == restated.where("NOT first_prediction <=> prediction").count() < len(first)

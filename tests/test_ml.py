@@ -1,21 +1,17 @@
 """The learning components, on small tables with a planted signal."""
 
-from dataclasses import replace
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pytest
 
-from gridseries.ml import arrays, linear, saving
+from gridseries.ml import arrays, linear
 from gridseries.ml.examples import Examples
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
-from gridseries.ml.preparation import PreparationSteps
-from gridseries.ml.scaling import PowerTransform, PrincipalComponents, yeo_johnson
-from gridseries.ml.stack import StackedModel, fit_stack
-from gridseries.ml.trees import Forest, ForestModel
+from gridseries.ml.scaling import yeo_johnson
 from gridseries.ml.validation import LEARNERS, Folds
 from gridseries.plans.models.diagnostics import influence
 from gridseries.sources.output import small_table
@@ -86,33 +82,6 @@ def test_a_fold_is_predicted_without_its_own_rows(spark, planted):
         np.testing.assert_allclose(predicted["ridge"][own], model.predict(x[own]), atol=1e-6)
 
 
-def test_one_wild_base_model_does_not_carry_the_stack_away(spark, planted):
-    def wild(examples):
-        model = linear.ridge(examples.moments)
-        return replace(model, weights=[1000 * weight for weight in model.weights])
-
-    examples = examples_of(spark, *planted)
-    stack, _ = fit_stack(examples, [], {"wild": wild, "ridge": LEARNERS["ridge"], "linear": LEARNERS["linear"]})
-    scored = frame_of(stack.score(examples))
-    errors = scored[["prediction", "ridge"]].sub(scored["label"], axis=0).abs().mean()
-    assert errors["prediction"] < 1.1 * errors["ridge"]
-
-
-def test_a_saved_stack_fills_transforms_and_projects_its_own_features(spark, planted, tmp_path):
-    x, y = planted
-    # The first feature can be told from its copy.
-    gappy = np.column_stack([np.where(np.arange(len(y)) % 5, x[:, 0], None), x[:, 1:]])
-    examples, steps = examples_of(spark, gappy, y), PreparationSteps(1, impute=True, power_transform=True, components=9)
-    stack, _ = fit_stack(examples, [], {"ridge": LEARNERS["ridge"]}, LEARNERS["ridge"], steps)
-    saving.save(spark, tmp_path, stack)
-    loaded = saving.load(spark, tmp_path, StackedModel)
-    assert rows_of(loaded.preparation.apply(examples).rows) == rows_of(stack.preparation.apply(examples).rows)
-    assert len(loaded.preparation.power.powers) == 3
-    assert loaded.preparation.apply(examples).names == ["pc1", "pc2", "pc3"]
-    scored = frame_of(loaded.score(examples).where("id % 5 = 0"))
-    assert (scored["prediction"] - scored["label"]).abs().mean(skipna=False) < 0.25
-
-
 def test_imputation_of_many_features_equals_refitting_on_the_filled_rows(spark):
     draw, width = np.random.default_rng(2), 30
     truth = draw.normal(size=(500, 2)) @ draw.normal(size=(2, width)) + draw.normal(5, 0.2, (500, width))
@@ -147,18 +116,3 @@ def test_influence_is_undefined_for_exact_fits_and_lone_points(spark):
     noisy = frame_of(influence(examples_of(spark, x, np.array([0.0, 2, 1, 5, 3]))), ["id"])
     assert exact["cooks_d"].isna().all()
     assert noisy["cooks_d"].isna().tolist() == [False] * 4 + [True]
-
-
-def test_what_was_learned_can_be_loaded_again(spark, planted, tmp_path):
-    examples = examples_of(spark, *planted)
-    for fitted in (PrincipalComponents.fit(examples, 2), PowerTransform.fit(examples), linear.ridge(examples.moments)):
-        saving.save(spark, tmp_path / "plain", fitted)
-        assert saving.load(spark, tmp_path / "plain", type(fitted)) == fitted
-
-    forest = Forest(trees=2, max_depth=2).fit(examples)
-    assert not saving.is_saved(spark, tmp_path / "trees")
-    saving.save(spark, tmp_path / "trees", forest)
-    loaded = saving.load(spark, tmp_path / "trees", ForestModel)
-    assert rows_of(loaded.score(examples.rows)) == rows_of(forest.score(examples.rows))
-    with pytest.raises(TypeError, match="does not hold a LinearModel"):
-        saving.load(spark, tmp_path / "trees", linear.LinearModel)

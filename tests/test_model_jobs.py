@@ -9,14 +9,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import PipelineModel
 
 from gridseries.jobs import all_jobs
 from gridseries.ml import saving
 from gridseries.ml.boosting import BOOSTING_PRESETS
-from gridseries.ml.stack import StackedModel
+from gridseries.ml.regressors import BoostedTreesModel
 from gridseries.operators.columns import SchemaError
 from gridseries.plans.datasets.history import HISTORY_INPUTS, PACKED_FEATURES
-from gridseries.plans.models.features import CATEGORICAL_FEATURES, as_examples
+from gridseries.plans.models.features import CATEGORICAL_FEATURES
 from gridseries.plans.models.preparation import IMPUTED_MEASURES, impute_iterative
 from tests.helpers import frame_of, read_table
 from tests.plain_trees import expected_isolation
@@ -355,14 +356,14 @@ def test_the_saved_stack_predicts_the_same_and_forecasts(spark, run, table, unse
     predicted = run("stacked_model_training", KEY)
     assert_beats_the_line(predicted, table, is_fit)
     assert np.abs(predicted["prediction"] - table.y)[~is_fit].mean() < 0.5
-    model = saving.load(spark, output / "stacked_model", StackedModel)
-    boosted = model.bases["leafwise"], model.bases["depthwise"], model.meta
+    model = PipelineModel.load(str(next(output.glob("stacked_model/*"))))
+    boosted = [stage.predictor for stage in model.stages[-1].stages if isinstance(stage, BoostedTreesModel)]
     assert [len(part.trees) for part in boosted] == [299, 270, 299]
     rows = spark.read.parquet(str(output / "training_table"))
-    assert_allclose(frame_of(model.score(as_examples(rows)), KEY)["prediction"], predicted["prediction"], atol=1e-9)
+    assert_allclose(frame_of(model.transform(rows), KEY)["prediction"], predicted["prediction"], atol=1e-9)
     assert set(pd.read_parquet(output / "stacked_model_scores")["subset"]) == {"fit", "holdout", "out_of_fold"}
     with pytest.raises(SchemaError, match="in_dx"):
-        model.score(as_examples(rows.drop("in_dx")))
+        model.transform(rows.drop("in_dx"))
 
     forecasts = run("forecast_export", KEY)
     assert len(list(output.glob("stacked_model/*"))) == 1

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import Pipeline
 
 from gridseries.ml import linear, saving
 from gridseries.ml.boosted_imputation import BoostedImputer
@@ -15,7 +16,8 @@ from gridseries.ml.encoding import CategoricalEncoding
 from gridseries.ml.examples import Examples
 from gridseries.ml.grouped import ridge_by_group
 from gridseries.ml.moments import Moments
-from gridseries.ml.preparation import FeaturePreparation, PreparationSteps
+from gridseries.ml.preparation import CategoryEncoder, CategoryEncoderModel, PreparationSteps
+from gridseries.ml.validation import with_folds
 from gridseries.ml.wide import wide_ridge
 from gridseries.operators.columns import project
 from gridseries.plans.sites.weather import CITIES, RECORD_KEY, WEATHER_MEASURES, weather_gap_repair
@@ -41,10 +43,11 @@ def mostly_idle(draw: np.random.Generator, rows: int, units: int) -> tuple[np.nd
 
 
 def test_unseen_levels_get_zeros_or_the_overall_mean(spark, tmp_path):
-    rows = spark.range(60).selectExpr("id % 2 AS few", "id % 30 AS many", "double(id) AS y")
-    saving.save(spark, tmp_path, CategoricalEncoding.fit(rows, LEVELS, "y"))
+    rows = spark.range(60).selectExpr("id", "array(id % 2D, id % 30D) AS features", "double(id) AS label")
+    encoder = CategoryEncoder(categorical=list(LEVELS)).fit(Examples(rows, ["id"], list(LEVELS)).described())
+    saving.save(spark, tmp_path, encoder)
     unseen = small_table(spark, [(0, 1, 4), (1, 9, 99), (2, None, None)], "id int, few int, many int")
-    result = encoded(saving.load(spark, tmp_path, CategoricalEncoding), unseen)
+    result = encoded(saving.load(spark, tmp_path, CategoryEncoderModel).encoding, unseen)
     assert result.columns == ["id", "few=0", "few=1", "many"]
     assert rows_of(result) == [(0, 0, 1, 19), (1, 0, 0, 29.5), (2, 0, 0, 29.5)]
 
@@ -68,19 +71,21 @@ def test_a_label_cannot_change_its_own_out_of_fold_encoding(spark):
 
 def test_only_a_cross_fitted_preparation_sees_through_a_level_per_row(spark):
     x, y = np.arange(300.0)[:, None], np.random.default_rng(0).normal(0, 50, 300)
-    correlations = []
+    rows, correlations = with_folds(examples_of(spark, x, y).described(), ["id"]), []
     for folds in (0, 6):
-        _, prepared = FeaturePreparation.fit(examples_of(spark, x, y), ["x0"], PreparationSteps(1), folds)
-        correlations.append(np.corrcoef(np.concatenate(frame_of(prepared.rows, ["id"])["features"]), y)[0, 1])
+        prepared = Pipeline(stages=PreparationSteps(1).stages(["x0"], folds)).fit(rows).transform(rows)
+        correlations.append(np.corrcoef(np.concatenate(frame_of(prepared, ["id"])["features"]), y)[0, 1])
     assert correlations[0] == pytest.approx(1) and correlations[1] < 0.1
 
 
 @pytest.mark.parametrize("size", [0, 1])
 def test_a_preparation_without_varied_columns_keeps_none(spark, size):
     x, y = np.ones((3, 2)), np.ones(3)
-    preparation, prepared = FeaturePreparation.fit(examples_of(spark, x[:size], y[:size]), ["x0"])
+    few, steps = examples_of(spark, x[:size], y[:size]).described(), PreparationSteps(power_transform=True, components=2)
+    preparation = Pipeline(stages=steps.stages(["x0"])).fit(few)
+    prepared = Examples.of(preparation.transform(few))
     assert prepared.names == [] and prepared.rows.count() == size
-    assert rows_of(preparation.apply(examples_of(spark, x, y)).rows.select("features")) == [([],)] * 3
+    assert rows_of(preparation.transform(examples_of(spark, x, y).described()).select("features")) == [([],)] * 3
 
 
 def test_boosted_imputation_follows_a_curve_and_fills_gaps_from_filled_gaps(spark):

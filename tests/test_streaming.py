@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridseries.ml import saving
-from gridseries.ml.linear import LinearModel
+from gridseries.ml.regressors import LinearRegressorModel
 from gridseries.plans.datasets.tables import scoring_table
 from gridseries.plans.models.features import as_examples
 from gridseries.sources.stored_table import Merge, StoredTable
@@ -119,8 +119,8 @@ def test_late_and_resent_readings_correct_their_forecasts(spark, awkward_dir, tm
 
     output = tmp_path / "out"
     forecasts = stream_forecast_scoring(spark, tmp_path, output, options=StreamOptions(files_per_batch=1))
-    model = saving.load(spark, output / "bayesian_ridge_model", LinearModel)
-    expected = model.score(as_examples(scoring_table(spark, tmp_path, output)).rows)
+    model = saving.load(spark, output / "bayesian_ridge_model", LinearRegressorModel)
+    expected = model.transform(as_examples(scoring_table(spark, tmp_path, output)).described())
     assert len(list(output.glob("forecast_scoring/forecasts/commits/*.json"))) == 2
     assert_same(forecasts, expected.select(*forecasts.columns))
 
