@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from gridseries.jobs import all_jobs
 from gridseries.ml import saving
 from gridseries.ml.boosting import BOOSTING_PRESETS
-from gridseries.ml.regressors import BoostedTreesModel
+from gridseries.ml.regressors import BandedForestModel, BoostedTreesModel
 from gridseries.operators.columns import SchemaError
 from gridseries.plans.datasets.history import HISTORY_INPUTS, PACKED_FEATURES
 from gridseries.plans.models.features import CATEGORICAL_FEATURES
@@ -473,7 +473,7 @@ def test_the_whole_preparation_equals_its_steps_in_pandas(run, table, unseen, is
     assert written == {"fit": kept.sum(), "holdout": (~is_fit).sum(), "test": len(unseen.x)}
 
 
-def test_the_band_covers_nine_tenths_of_the_out_of_bag_errors(run, table, unseen, output):
+def test_the_band_covers_nine_tenths_of_the_out_of_bag_errors(spark, run, table, unseen, output):
     rows = run("forest_forecast_bands", KEY)
     train, test = rows[rows["dataset"] == "train"], rows[rows["dataset"] == "test"].reset_index()
     errors = np.sort((train["oob_prediction"] - table.y).abs())
@@ -482,7 +482,11 @@ def test_the_band_covers_nine_tenths_of_the_out_of_bag_errors(run, table, unseen
     assert_allclose(rows["upper_mw"] + rows["lower_mw"], 2 * rows["prediction"], atol=1e-12)
 
     in_bag = (100 * train["prediction"] - train["oob_trees"] * train["oob_prediction"]) / (100 - train["oob_trees"])
-    is_unique = ~table.x.round(6).duplicated(keep=False)
+    # No tree can tell apart two rows that share every bin, and hardly any differing ones do.
+    forest = saving.load(spark, output / "banded_forest", BandedForestModel)
+    bins = [np.searchsorted(cuts, table.x[name]) for name, cuts in zip(forest["inputs"], forest["thresholds"])]
+    is_unique = ~pd.DataFrame(np.transpose(bins)).duplicated(keep=False)
+    assert is_unique[~table.x.round(6).duplicated(keep=False)].mean() > 0.995
     assert_allclose(in_bag[is_unique], table.y[is_unique], atol=1e-8)
     assert set(test["oob_trees"]) == {100} and test["battery_output"].isna().all()
     assert test["prediction"].corr(unseen.x["disp_ffr_percent_mean"]) > 0.6
