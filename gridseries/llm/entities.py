@@ -5,13 +5,19 @@ from itertools import chain
 from gridseries.functions.sql import literal
 from gridseries.llm.names import (
     ARTICLES,
+    CASELESS_SCRIPTS,
+    CUES_AFTER,
+    CUES_BEFORE,
     FEMININE_TITLES,
     GIVEN_NAMES,
     MASCULINE_TITLES,
+    NAME_LABELS,
     NEUTRAL_TITLES,
     PARTICLES,
     SCRIPTS,
     STREET_WORDS,
+    THING_WORDS,
+    TRAILING_TITLES,
 )
 
 LETTERS = "".join(script.characters for script in SCRIPTS)
@@ -20,11 +26,18 @@ LETTERS = "".join(script.characters for script in SCRIPTS)
 _PHONE_DIGITS = 9
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+\d(?:[ .-]?\d){8,13}",
+    # National forms with a trunk prefix: in pairs, or of ten digits or more with the area code set apart.
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4})",
+    r"(?=\(?0(?:\)?[ /-]?\d){9})(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])\d{3,4}[ -]?\d{3,4}",
+)
 _NUMBERS = {
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
+    "phone": "|".join(_PHONES),
 }
 _NUMBER = rf"(?=[\d+(])(?<!\w|\d\.)(?:{'|'.join(_NUMBERS.values())})(?!\w|\.\d)"
 
@@ -56,7 +69,36 @@ _PERSON = (
     r"(?=\p{Lu}\p{Ll}++\.? (?:[a-z]{2,3} ){0,2}\p{Lu})(?<!\p{L})"
     rf"(?:{_TITLE} |(?={_GIVEN} {_BEFORE_SURNAME}{_NAME}))((?:{_GIVEN} )?{_BEFORE_SURNAME}{_NAME}(?: {_NAME}){{0,2}})"
 )
-_NAME_PAIR = rf"(?=\p{{Lu}})(?<!\p{{L}})(?=({_NAME} {_NAME}))"
+_CAPITAL = r"(?=\p{Lu})(?<!\p{L})"
+_FIELD = f"(?:{'|'.join(NAME_LABELS)}) ?[:：] ?"
+_FILLED_IN = rf"{_CAPITAL}(?<!\p{{L}} ){_FIELD}({_NAME},? {_BEFORE_SURNAME}{_NAME}(?!:)(?: {_NAME}(?!:))?)"
+
+_CASELESS, _SURNAMES = "".join(CASELESS_SCRIPTS), "".join(surnames for surnames, _ in CASELESS_SCRIPTS.values())
+_CASELESS_PERSON = (
+    rf"(?=[\p{{Lu}}{_CASELESS}])(?:{_TITLE} |{_FIELD}|(?=[{_SURNAMES}][{_CASELESS}]{{1,2}}(?:{TRAILING_TITLES})))"
+    f"((?:(?!{TRAILING_TITLES})[{_CASELESS}]){{2,3}})"
+)
+
+# Two capitalized words, or "SURNAME, Given", which the corpus or a cue may show to be a name.
+_IN_CAPITALS = rf"[{LETTERS}&&\p{{Lu}}]{{3,}}+"
+_THING = rf"(?:{'|'.join([*THING_WORDS, *STREET_WORDS['en'], *STREET_WORDS['es']])})(?!\p{{L}})"
+_PAIR = f"(?=((?:{_NAME} {_BEFORE_SURNAME}|{_IN_CAPITALS}, ){_NAME}))(?!(?:{_NAME} ){{0,3}}{_THING})"
+_CUES = (
+    rf"(?<=\b(?:{'|'.join(CUES_BEFORE)}),?\s|{_FIELD})",
+    rf"(?=\1,? (?:{'|'.join(CUES_AFTER)})\b)",
+    rf"(?={_IN_CAPITALS}, {_GIVEN}(?!\p{{L}}))",
+)
+# Where a pair may stand: inside a sentence, at its start, at its start before a third such word, or beside a cue.
+PAIR_CONTEXTS = {
+    "inner": r"(?<=[\p{L},;] )",
+    "opening": rf"(?<![\p{{L}},;] )(?!\1 {_NAME})",
+    "leading": rf"(?<![\p{{L}},;] )(?=\1 {_NAME})",
+    "cued": f"(?:{'|'.join(_CUES)})",
+}
+# "May" and "Will" are no names where they open a question.
+_OPENS_QUESTION = rf"(?<=^|\n|[.!?] )(?=\p{{L}}++ (?:I|you|he|she|it|we|they) [^.!?\n]{{0,200}}+\?)(?<!{_TITLE} )"
+
+_NAME_PAIR = f"{_CAPITAL}(?=({_NAME} {_NAME}))"
 _NAMED_MAILBOX = rf"(?<!{_MAILBOX})([{LETTERS}]{{2,}}+[._][{LETTERS}]{{2,}}+)\d*+@"
 
 _HOUSE = rf"(?=\d)(?!{_NUMBER})\d{{1,5}}[A-Za-z]?"
@@ -75,20 +117,39 @@ def has_candidate(text: str) -> str:
     has_digit = " OR ".join(f"contains({text}, '{digit}')" for digit in range(10))
     number = f"({has_digit}) AND {text} RLIKE {literal(f'{_IBAN}|{_NUMBER}|{_STREET}')}"
     device = f"contains({text}, ':') AND {text} RLIKE {literal(_DEVICE)}"
-    return f"coalesce(({email}) OR ({number}) OR ({device}) OR {text} RLIKE {literal(_PERSON)}, false)"
+    person = rf"(?=[\p{{Lu}}{_CASELESS}])(?:{_PERSON}|{_FILLED_IN}|{_CASELESS_PERSON}|{_CAPITAL}{_PAIR})"
+    return f"coalesce(({email}) OR ({number}) OR ({device}) OR {text} RLIKE {literal(person)}, false)"
 
 
-def mention_pattern(text: str) -> str:
-    """The pattern of all mentions in this text.
+def sure_names(text: str) -> str:
+    """The words that name a person by the text alone.
 
-    A name is recognized after a title, from a known given name, or where an email address in the text spells
-    it. Each of its words is then a mention wherever it stands in the text, also on its own or in capitals.
+    Such a name has a title, fills a field such as ``Name:``, starts with a known given name, or is spelled by an
+    email address in the text.
     """
-    persons = f"array_join(concat(regexp_extract_all({text}, {literal(_PERSON)}, 1), {_spelled_names(text)}), ' ')"
-    forms = f"flatten(transform(regexp_extract_all({persons}, {literal(_NAME)}, 0), name -> array(name, upper(name))))"
+    patterns = (_PERSON, _FILLED_IN, _CASELESS_PERSON)
+    names = ", ".join(f"regexp_extract_all({text}, {literal(pattern)}, 1)" for pattern in patterns)
+    return words_of(f"array_join(concat({names}, {_spelled_names(text)}), ' ')")
+
+
+def capitalized_pairs(text: str, context: str = "") -> str:
+    """The pairs of words that are written like a name, anywhere or in one of the ``PAIR_CONTEXTS``."""
+    return f"array_distinct(regexp_extract_all({text}, {literal(_CAPITAL + _PAIR + context)}, 1))"
+
+
+def words_of(names: str) -> str:
+    """The distinct words of some names, without initials and particles."""
+    return f"array_distinct(regexp_extract_all({names}, {literal(f'{_NAME}|{_IN_CAPITALS}|[{_CASELESS}]++')}, 0))"
+
+
+def mention_pattern(text: str, name_words: str) -> str:
+    """The pattern of all mentions in this text. Each name word is one wherever it stands, also in capitals."""
+    forms = f"flatten(transform({name_words}, name -> array(name, upper(name), initcap(name))))"
     # In descending order, a double-barrelled name is tried before its first half.
     words = f"nullif(array_join(sort_array(array_distinct({forms}), false), '|'), '')"
-    names = f"{literal(r'(?=\p{Lu})(?<!\p{L})(?:')} || {words} || {literal(r')(?!\p{L})')}"
+    # Scripts without capitals need no spaces around their names either.
+    start, end = f"(?:{_CAPITAL}(?!{_OPENS_QUESTION})|(?=[{_CASELESS}]))", rf"(?:(?!\p{{L}})|(?<=[{_CASELESS}]))"
+    names = f"{literal(f'{start}(?:')} || {words} || {literal(f'){end}')}"
     email = f"if(contains({text}, '@'), {literal(_EMAIL)}, NULL)"
     return f"concat_ws('|', {email}, {literal(f'{_DEVICE}|{_IBAN}|{_NUMBER}|{_STREET}')}, {names})"
 

@@ -22,7 +22,7 @@ def salted_join(
     copied to each lane. A null key can be hot like any other. ``rows`` is read once more to find those keys,
     which decide the layout and never the result. ``hint`` names a join strategy for the lookup's side.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("only an inner or a left join can be salted")
     key, on = F.xxhash64(*keys), list(keys)
     drawn = rows.where(f"pmod(xxhash64(1, {spread_by}), {_ONE_IN}) = 0")

@@ -20,6 +20,12 @@ SCRIPTS = (
     Script("A-Za-zÀ-ÖØ-öø-ɏ", "bcdfghjklmnprstvz", "aeiou", "a", "on"),
 )
 
+# Scripts without capitals, by the range of their characters: common surnames, and parts of given names of any gender.
+CASELESS_SCRIPTS = {
+    "一-鿿": ("王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高", "安晨春东海华佳嘉林明宁平青思文晓欣阳宇雨悦子"),
+    "가-힣": ("김이박최정강조윤장임한오서신", "민서수연영우윤은재준지진하현희"),
+}
+
 # Common given names by script and gender. Each is replaced by another of its own list.
 GIVEN_NAMES = {
     ("Latin", "f"): """Alice Amanda Anna Barbara Brigitte Carmen Catherine Claudia Elena Elizabeth Emily Emma Fatima
@@ -38,6 +44,17 @@ GIVEN_NAMES = {
 FEMININE_TITLES = r"(?:Mrs|Ms|Mme|Mlle|Sra|Srta)\.?|Miss|Frau|Madame|Señora|Госпожа|Κυρία"
 MASCULINE_TITLES = r"(?:Mr|Sr)\.?|Herrn?|Monsieur|Señor|Господин|Κύριος"
 NEUTRAL_TITLES = r"(?:Dr|Prof)\.?"
+# Chinese titles follow the name.
+TRAILING_TITLES = "先生|女士|小姐"
+
+# Labels of the fields that hold a name.
+NAME_LABELS = "Name Author Contact Customer Patient Signed Nom Auteur Nombre Autor Имя 姓名 이름".split()
+# Words that often stand right before a person's name, and right after one.
+CUES_BEFORE = "Dear Hello Hi Regards Sincerely Thanks asked by called contact met named said thanked told with".split()
+CUES_AFTER = "aged asked born called died met replied said says signed told who wrote dijo dit sagte schrieb".split()
+# Words which show that the capitalized words up to them, or the one after them, name a place or a thing.
+THING_WORDS = """Act Bank Bridge City College Company Corporation County Fort Foundation Group Hotel Inc Institute
+    Island Lake Las Licence License Los Ltd Mount Museum New Port River San School Station United University""".split()
 
 # Endings of surnames and patronymics that tell gender, which a made-up name keeps.
 GENDERED_ENDINGS = "ова ева ина ская вна ов ев ин ский вич ου ος ης ας ová ska ski dóttir".split()

@@ -12,6 +12,7 @@ from gridseries.llm import entities
 from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.names import (
     ARTICLES,
+    CASELESS_SCRIPTS,
     FEMININE_TITLES,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
@@ -20,6 +21,7 @@ from gridseries.llm.names import (
     SCRIPTS,
     STREET_WORDS,
 )
+from gridseries.llm.proper_names import name_words
 from gridseries.llm.tables import fold_columns, let, stored, unfold_columns
 from gridseries.operators.columns import derive_once
 
@@ -35,17 +37,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     corpus, an entity gets one surrogate however it is written, and no two entities share one. None equals a
     real entity of the corpus, except that common given names are exchanged among themselves.
 
+    A name is known by its context or, as :func:`name_words` describes, by how the whole corpus writes its words.
+    That errs towards privacy: other proper names of two words may be replaced too.
+
     Without ``key`` nobody can test a guess at an original. It appears in query plans, so guard Spark's logs.
 
     Adds ``n_replaced``, replacing a column of that name. Texts without personal data, null and empty ones
     included, pass unchanged and are not shuffled. Every row is rewritten on its own, also repeated rows and
-    rows without an id. An empty table gives an empty one.
+    rows without an id. Texts of any length are searched whole, other columns stay, and an empty table gives an
+    empty one.
     """
     if not key:
         raise ValueError("surrogates need a key")
     folded, has_candidate = fold_columns(docs), entities.has_candidate("text")
     cut = stored(_cut_at_mentions(folded.where(has_candidate)))
-    mentions = stored(_mentions(cut))
+    mentions = stored(_mentions(cut, name_words(cut, folded)))
     found = mentions.where("kind IS NOT NULL").groupBy("kind", "entity").agg(F.min("gender").alias("gender"))
 
     written = salted_join(mentions, choose_surrogates(found, key), ["kind", "entity"], "row_id", "left").selectExpr(
@@ -82,10 +88,17 @@ def choose_surrogates(found: DataFrame, key: str) -> DataFrame:
 
 
 def _cut_at_mentions(folded: DataFrame) -> DataFrame:
-    """Each text as its ``mentions`` and the ``gaps`` around them."""
-    return derive_once(folded, {"pattern": entities.mention_pattern("text")}).selectExpr(
+    """Each text as its possible ``mentions`` and the ``gaps`` around them."""
+    named = derive_once(folded, {"sure": entities.sure_names("text"), "pairs": entities.capitalized_pairs("text")})
+    guessed = entities.words_of("array_join(pairs, ' ')")
+    return derive_once(named, {"pattern": entities.mention_pattern("text", f"concat(sure, {guessed})")}).selectExpr(
         "monotonically_increasing_id() AS row_id",
         "carried",
+        "sure",
+        *(
+            f"if(size(pairs) > 0, {entities.capitalized_pairs('text', context)}, pairs) AS {name}_pairs"
+            for name, context in entities.PAIR_CONTEXTS.items()
+        ),
         "split(text, pattern) AS gaps",
         "regexp_extract_all(text, pattern, 0) AS mentions",
         f"array_distinct({entities.titled_given_names('text', FEMININE_TITLES)}) AS women",
@@ -93,12 +106,16 @@ def _cut_at_mentions(folded: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(cut: DataFrame) -> DataFrame:
+def _mentions(cut: DataFrame, names: DataFrame) -> DataFrame:
+    """A row per possible mention. Its ``kind`` is null if it has turned out to be none."""
     listed = " ".join(f"WHEN {is_one_of('m', names)} THEN '{gender}'" for (_, gender), names in GIVEN_NAMES.items())
     gender = f"CASE {listed} WHEN array_contains(women, m) THEN 'f' WHEN array_contains(men, m) THEN 'm' END"
     described = f"transform(mentions, (m, i) -> named_struct('place', i, 'mention', m, 'gender', {gender}))"
     mentions = derive_once(cut.selectExpr("row_id", f"inline({described})"), {"kind": entities.kind_of("mention")})
-    return mentions.selectExpr("*", f"{entities.entity_of('mention', 'kind')} AS entity")
+    spelled = mentions.withColumn("word", F.upper("mention"))
+    judged = spelled.join(names.withColumn("is_name", F.lit(True)), ["row_id", "word"], "left")
+    judged = judged.withColumn("kind", F.expr("if(kind != 'name' OR is_name, kind, NULL)")).drop("word", "is_name")
+    return judged.selectExpr("*", f"{entities.entity_of('mention', 'kind')} AS entity")
 
 
 def _keyed(key: str, *parts: str) -> str:
@@ -163,6 +180,9 @@ def _name(key: str, attempt: int) -> str:
         ending = f"""CASE gender WHEN 'f' THEN '{script.feminine_ending}' WHEN 'm' THEN '{script.masculine_ending}'
             ELSE {_pick(script.vowels, "-1")} END"""
         cases.append(f"WHEN entity RLIKE '^[{script.characters}]' THEN {stem} || coalesce({kept_ending}, {ending})")
+    for characters, (surnames, parts) in CASELESS_SCRIPTS.items():
+        given = f"array_join(transform(sequence(2, length(entity) + {attempt // 4}), i -> {_pick(parts, 'i')}), '')"
+        cases.append(f"WHEN entity RLIKE '^[{characters}]' THEN {_pick(surnames, '1')} || {given}")
     made_up = f"CASE {' '.join(cases)} END"
     if attempt:
         return made_up

@@ -15,7 +15,9 @@ def tables(spark):
     return rows, spark.range(3000).selectExpr("id AS key", "-id AS value")
 
 
-@pytest.mark.parametrize(("how", "most_hot_keys"), [("inner", 10), ("left", 10), ("left", 1)])
+@pytest.mark.parametrize(
+    ("how", "most_hot_keys"), [("inner", 10), ("left", 10), ("left", 1), ("left_semi", 10), ("left_anti", 10)]
+)
 def test_the_result_is_that_of_a_plain_join(tables, monkeypatch, how, most_hot_keys):
     monkeypatch.setattr(hot_keys, "_MOST_HOT_KEYS", most_hot_keys)
     rows, lookup = tables

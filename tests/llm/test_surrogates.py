@@ -1,13 +1,14 @@
 """Surrogates. Every name, address and number in this file is made up for the test."""
 
 import ipaddress
+import random
 import re
 
 import pytest
 
 from gridseries.llm.names import GIVEN_NAMES
 from gridseries.llm.surrogates import choose_surrogates, replace_personal_data
-from tests.helpers import rows_of
+from tests.helpers import read_table, rows_of
 from tests.llm.corpus import by_id, documents
 
 TEXTS = {
@@ -21,6 +22,9 @@ TEXTS = {
     "spelled": "Thanks To Zelkie Quarn (zelkie.quarn7@example.org), as Quarn wrote",
     "streets": "221B Elm Tree Road; 12, rue de la Tourbe; Calle Verde 3; Erlenstraße 15a; 221B Elm Tree Road",
     "devices": "2001:db8::8a2e:370:7334 2001:DB8::8A2E:370:7334 2001:db8:0:1:2:3:4:5 fe80::1 MAC:00:00:5e:00:53:af",
+    "cued": "Priya Ramanek met Oliver Hartlo. Name: Wei Zhangle\nSMITHE, John and Ramanek, said Dr. May. May I go?",
+    "caseless": "Mr. 王伟, 이름: 김민수, 请王伟先生和李小明先生发言",
+    "national": "020 7946 0958, +44 20 7946 0958, 01 23 45 67 89, (030) 1234567",
     "no names": "Der Herr der Burg gab Peter den Ball. He served Henry V. The war went on.",
     "no addresses": "At 12:30:45, std::fe80 took 3 Elm trees to Main Street by a::b, key aa:bb:cc:dd:ee:ff:00:11",
     "harmless": "Version 1.2.3.4.5 of Brown Sugar, order 4111111111111112, on 2021-03-04 at 999.1.1.1 @home DE12",
@@ -87,6 +91,45 @@ def test_an_unlisted_name_is_found_where_a_mailbox_spells_it(rewritten):
     assert count == 4 and not re.search("(?i)zelkie|quarn", text)
 
 
+def test_unlisted_names_are_found_by_their_cues(rewritten):
+    text, _ = rewritten["cued"]
+    assert re.fullmatch(r"\w+ (\w+) met \w+ \w+\. Name: \w+ \w+\n[A-Z]+, \w+ and \1, said Dr\. \w+\. May I go\?", text)
+    assert not re.search(r"Priya|Ramanek|Oliver|Hartlo|Wei|Zhangle|SMITHE|John|Dr\. May", text)
+
+
+def test_names_without_capitals_keep_their_script_and_length(rewritten):
+    text, _ = rewritten["caseless"]
+    assert re.fullmatch(r"Mr\. ([一-鿿]{2}), 이름: [가-힣]{3}, 请\1先生和[一-鿿]{3}先生发言", text)
+    assert not re.search("王伟|김민수|李小明", text)
+
+
+def test_national_phone_numbers_keep_their_trunk_prefix(rewritten):
+    text, count = rewritten["national"]
+    assert count == 4 and shape(text) == shape(TEXTS["national"]) and not re.search("7946|45 67 89|1234567", text)
+    assert re.fullmatch(r"0(.+), \+44 \1, 0.+, \(0.+", text)
+
+
+def test_a_corpus_shows_names_that_have_no_cue_and_each_maps_to_one_of_its_own(spark, medium_dir):
+    draw = random.Random(0)
+    syllables = [start + vowel for start in "bdjkmnprvz" for vowel in "aiouy"]
+    people = [["".join(draw.choices(syllables, k=draw.randint(2, 3))).title() for _ in range(2)] for _ in range(150)]
+    prose = [text for text in read_table(medium_dir, "documents")["text"].to_pylist() if not re.search(r"[\d@]", text)]
+    texts = [text.split(" ") for text in prose]
+    for text in texts[::2]:
+        place = draw.randrange(len(text))
+        # A word that the name displaces from the start of a sentence loses its capital.
+        text[place : place + 1] = *draw.choice(people), text[place][:1].lower() + text[place][1:]
+
+    found = by_id(replace_personal_data(documents(spark, list(map(" ".join, texts))), "key"), "text")
+    # A word counts once per document, however often that repeats it.
+    pairs = [pair for n, text in enumerate(texts) for pair in set(zip(text, found[n].split(" "), strict=True))]
+    planted, changed = {word for person in people for word in person}, [pair for pair in pairs if pair[0] != pair[1]]
+    caught = [(old, new) for old, new in changed if old in planted]
+    recall, precision = len(caught) / sum(old in planted for old, _ in pairs), len(caught) / len(changed)
+    assert recall > 0.95 and precision > 0.95
+    assert len(set(caught)) == len(dict(caught)) == len({new for _, new in caught} - planted)
+
+
 def test_street_addresses_keep_their_layout_and_their_word_for_a_street(rewritten):
     text, count = rewritten["streets"]
     assert shape(text) == shape(TEXTS["streets"]) and count == 5
