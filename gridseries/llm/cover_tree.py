@@ -11,6 +11,16 @@ _LEAF_SIZE, _FIRST_SCAN = 128, 256
 NO_SCORE = np.iinfo(np.int64).min
 
 
+def level_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """The centres of the level of a cover tree that has ``count`` nodes, or all distinct points if they are fewer."""
+    centres = [points[0] if len(points) else np.zeros(points.shape[1])]
+    nearest = np.linalg.norm(points - centres[0], axis=1)
+    while len(centres) < count and nearest.any():
+        centres.append(points[nearest.argmax()])
+        nearest = np.minimum(nearest, np.linalg.norm(points - centres[-1], axis=1))
+    return np.array(centres)
+
+
 class CoverTree:
     """A cover tree over integer vectors, with small leaves left unsplit.
 
@@ -76,9 +86,15 @@ class DualSearch:
         products: How many pairs of points were not pruned.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, barred: np.ndarray):
-        """``barred`` names for each query a data point that it must not find, or -1."""
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, barred: np.ndarray, floors: np.ndarray | int = NO_SCORE
+    ):
+        """``barred`` names for each query a data point that it must not find, or -1.
+
+        ``floors`` are the kth scores that the queries have found elsewhere. Points below those may be missed.
+        """
         self._queries, self._data, self._barred = queries, data, barred
+        self._floors = np.full(len(barred), floors)
         self.best, self.products = np.full((len(barred), k), -1), 0
         self.scores = np.full((len(barred), k), NO_SCORE)
         self._slack = 1e-9 * (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
@@ -110,14 +126,14 @@ class DualSearch:
         """The nodes that may still beat or tie the group's worst kth score, most promising first."""
         bounds = self._bounds(group, nodes)
         order = np.argsort(-bounds)
-        return nodes[order[bounds[order] + self._slack >= self.scores[rows, -1].min()]]
+        return nodes[order[bounds[order] + self._slack >= self._floors[rows].min()]]
 
     def _scan(self, rows: np.ndarray, leaves: np.ndarray) -> None:
         """Score growing runs of the best leaves. At this last level each query is a node of its own."""
         vectors, data = self._queries.reals[rows], self._data
         bounds = vectors @ data.centres[leaves].T + np.outer(np.linalg.norm(vectors, axis=1), data.radii[leaves])
         waiting, budget = np.arange(len(leaves)), _FIRST_SCAN
-        while (may_win := bounds[:, waiting] + self._slack >= self.scores[rows, -1:]).any():
+        while (may_win := bounds[:, waiting] + self._slack >= self._floors[rows, None]).any():
             is_wanted = may_win.any(axis=0)
             waiting, may_win = waiting[is_wanted], may_win[:, is_wanted]
             count = np.searchsorted(np.cumsum(data.sizes[leaves[waiting]]), budget) + 1
@@ -153,3 +169,4 @@ class DualSearch:
         ranked = np.lexsort((found, ~values, owners))
         winners = ranked[np.searchsorted(owners[ranked], np.arange(len(rows)))[:, None] + np.arange(k)]
         self.best[rows], self.scores[rows] = found[winners], values[winners]
+        self._floors[rows] = np.maximum(self._floors[rows], floors)

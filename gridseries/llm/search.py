@@ -1,14 +1,21 @@
 """Exact top-k search by inner product."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridseries.functions.sql import literal
 from gridseries.llm.batches import Ragged
-from gridseries.llm.cover_tree import NO_SCORE, CoverTree, DualSearch
-from gridseries.llm.tables import dealt_by, is_finite_vector
+from gridseries.llm.cover_tree import NO_SCORE, CoverTree, DualSearch, level_centres
+from gridseries.llm.tables import dealt_by, is_finite_vector, stored
 from gridseries.operators.columns import require_columns
 
+# The top of the tree has at most so many cells, whose centres are chosen among at most so many vectors.
+_MOST_CELLS, _CENTRE_SAMPLE = 1024, 4096
+
 
 def quantized(rows: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``embedding`` with each component x as the integer ``floor(scale * x)``.
@@ -24,60 +31,146 @@ def quantized(rows: DataFrame, scale: int) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 8192, data_block: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 32_768, data_block: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``embedding``, as from :func:`quantized`. They are hashed into
-    blocks of about the given sizes. A task indexes one block of each and prunes pairs of nodes by their
-    covering radii; only its ``k`` best per query are shuffled and merged.
+    Both tables have ``vec_id`` and an integer ``embedding``, as from :func:`quantized`. The top level of a cover
+    tree divides the candidates into cells. A query first searches its most promising cell, and is then sent only to
+    the cells whose covering radius lets them reach its kth score. There a task indexes a block of queries and one
+    of candidates, of about the given sizes, and prunes pairs of nodes by each query group's worst kth score.
 
     Ties go to the smaller id. A query never finds its own id, and gets fewer rows when there are fewer
     candidates. A shorter vector counts as padded with zeros. Rows with a null id, vector or component take no
-    part, a repeated id counts once, other columns are ignored, and an empty table gives no rows. Vectors of any
-    length are scored exactly, and a score that needs over 64 bits fails the job.
+    part, a repeated id counts once, with its greatest vector, other columns are ignored, and an empty table gives
+    no rows. Vectors of any length are scored exactly, and a score that needs over 64 bits fails the job.
     """
     if min(k, query_block, data_block) < 1:
         raise ValueError("k and the block sizes must be positive")
-    query_blocks, data_blocks = queries.count() // query_block + 1, candidates.count() // data_block + 1
-
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return rows.where("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL)").selectExpr(
-            "bigint(vec_id) AS vec_id",
-            "cast(embedding AS array<bigint>) AS embedding",
-            f"{own == 'query_block'} AS is_query",
-            f"int(pmod(xxhash64(bigint(vec_id)), {own_blocks})) AS {own}",
-            f"explode(sequence(0, {other_blocks - 1})) AS {other}",
+    index = CellIndex.build(_one_per_id(candidates), data_block)
+    seeded, onward = index.seed(_one_per_id(queries), k, query_block)
+    return _ranked(seeded.unionByName(index.search(onward, k, query_block)), k)
+
+
+@dataclass(frozen=True, eq=False)
+class CellIndex:
+    """Vectors under the top level of a cover tree.
+
+    Attributes:
+        rows: ``vec_id`` and ``embedding``, with the ``cell`` of the nearest centre.
+        centres: Each cell's centre.
+        radii: The distance from each centre to the furthest vector of its cell.
+        blocks: The number of blocks that each cell is hashed into, so that no task gets too much of one.
+    """
+
+    rows: DataFrame
+    centres: np.ndarray
+    radii: np.ndarray
+    blocks: np.ndarray
+
+    @classmethod
+    def build(cls, vectors: DataFrame, block_size: int) -> "CellIndex":
+        """Index every one of some vectors with distinct ids. Only the choice of centres rests on a sample."""
+        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_CENTRE_SAMPLE).toArrow()["embedding"]
+        centres = level_centres(_as_matrix(sample).astype(float), min(vectors.count() // block_size + 1, _MOST_CELLS))
+
+        def locate(embeddings: pa.Array) -> pa.Array:
+            points, wide = _side_by_side(embeddings, centres)
+            cells = (np.square(wide).sum(axis=1) - 2 * points @ wide.T).argmin(axis=1)
+            return pa.StructArray.from_arrays([cells, np.linalg.norm(points - wide[cells], axis=1)], ["cell", "reach"])
+
+        located = vectors.withColumn("place", F.arrow_udf(locate, "cell bigint, reach double")("embedding"))
+        rows = stored(located.select("vec_id", "embedding", "place.*"))
+        radii, blocks = np.zeros(len(centres)), np.zeros(len(centres), int)
+        for cell, size, radius in rows.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
+            radii[cell], blocks[cell] = radius, -(-size // block_size)
+        return cls(rows.drop("reach"), centres, radii, blocks)
+
+    def seed(self, queries: DataFrame, k: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+        """What each query finds in its best cell, and the queries with that ``floor`` and the ``cells`` left to try."""
+        homed = stored(queries.withColumns({"cells": self._most_promising(), "floor": F.lit(NO_SCORE)}))
+        seeded = stored(_ranked(self.search(homed, k, block_size), k))
+        floors = seeded.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score")
+        floored = homed.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor"))
+        return seeded.drop("rank"), stored(floored.drop("score").withColumn("cells", self._others_in_reach()))
+
+    def search(self, queries: DataFrame, k: int, block_size: int) -> DataFrame:
+        """Each query's best in every block of its ``cells``. A cell that no query asks for is not shuffled."""
+        asking = queries.selectExpr("vec_id", "embedding", "floor", "explode(cells) AS cell")
+        demand = dict(asking.groupBy("cell").count().collect())
+        query_blocks = f"{literal([-(-demand.get(cell, 0) // block_size) for cell in range(len(self.blocks))])}[cell]"
+        data_blocks = f"{literal(self.blocks.tolist())}[cell]"
+
+        def tiled(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+            placed = rows.where(f"{other_blocks} > 0").selectExpr("*", f"pmod(xxhash64(vec_id), {own_blocks}) AS {own}")
+            return placed.selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS {other}")
+
+        def search(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile, k)
+
+        tiles = tiled(asking, "query_block", query_blocks, "data_block", data_blocks).unionByName(
+            tiled(self.rows, "data_block", data_blocks, "query_block", query_blocks), allowMissingColumns=True
         )
+        by_tile = dealt_by(tiles, "cell", "query_block", "data_block").groupBy("cell", "query_block", "data_block")
+        return by_tile.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k)
+    def _most_promising(self) -> Column:
+        centres = self.centres
 
-    tiles = tiled(queries, "query_block", query_blocks, "data_block", data_blocks).unionByName(
-        tiled(candidates, "data_block", data_blocks, "query_block", query_blocks)
-    )
+        def choose(embeddings: pa.Array) -> pa.Array:
+            points, wide = _side_by_side(embeddings, centres)
+            return Ragged((points @ wide.T).argmax(axis=1), np.arange(len(points) + 1)).to_lists()
+
+        return F.arrow_udf(choose, "array<bigint>")("embedding")
+
+    def _others_in_reach(self) -> Column:
+        centres, radii = self.centres, self.radii
+        # A margin for rounding keeps every cell that could just tie.
+        reach = radii + 1e-9 * (radii + np.linalg.norm(centres, axis=1))
+
+        def choose(embeddings: pa.Array, floors: pa.Array, searched: pa.Array) -> pa.Array:
+            points, wide = _side_by_side(embeddings, centres)
+            may_win = points @ wide.T + np.outer(np.linalg.norm(points, axis=1), reach) >= floors.to_numpy()[:, None]
+            may_win[np.arange(len(points)), searched.to_numpy()] = False
+            return Ragged.of_lengths(np.nonzero(may_win)[1].copy(), may_win.sum(axis=1)).to_lists()
+
+        return F.arrow_udf(choose, "array<bigint>")("embedding", "floor", F.col("cells")[0])
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    usable = rows.where("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL)")
+    typed = usable.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<bigint>) AS embedding")
+    return stored(typed.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return (
-        dealt_by(tiles, "query_block", "data_block")
-        .groupBy("query_block", "data_block")
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(f"rank <= {k}")
-    )
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
+def _as_matrix(embeddings: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
+    lists = Ragged.of_lists(embeddings)
+    vectors = np.zeros((len(lists), lists.lengths().max(initial=least_width)), np.int64)
+    vectors[np.arange(vectors.shape[1]) < lists.lengths()[:, None]] = lists.values
+    return vectors
+
+
+def _side_by_side(embeddings: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and the centres, padded with zeros to one width."""
+    points = _as_matrix(embeddings, centres.shape[1]).astype(float)
+    return points, np.pad(centres, ((0, 0), (0, points.shape[1] - centres.shape[1])))
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    is_query, ids, lists = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy(), Ragged.of_lists(tile["embedding"])
+    tile = tile.sort_by("vec_id")
+    is_query, ids = tile["floor"].is_valid().to_numpy(), tile["vec_id"].to_numpy()
     if is_query.all() or not is_query.any():
         return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": ids[:0]})
-    vectors = np.zeros((len(tile), lists.lengths().max()), np.int64)
-    vectors[np.arange(vectors.shape[1]) < lists.lengths()[:, None]] = lists.values
-
-    query_ids, query_rows = np.unique(ids[is_query], return_index=True)
-    data_ids, data_rows = np.unique(ids[~is_query], return_index=True)
+    vectors, query_ids, data_ids = _as_matrix(tile["embedding"]), ids[is_query], ids[~is_query]
     barred = np.where(np.isin(query_ids, data_ids), np.searchsorted(data_ids, query_ids), -1)
-    found = DualSearch(CoverTree(vectors[is_query][query_rows]), CoverTree(vectors[~is_query][data_rows]), k, barred)
-    rows, places = np.nonzero(found.scores != NO_SCORE)
+    floors = tile["floor"].drop_null().to_numpy()
+    found = DualSearch(CoverTree(vectors[is_query]), CoverTree(vectors[~is_query]), k, barred, floors)
+    rows, places = np.nonzero((found.scores != NO_SCORE) & (found.scores >= floors[:, None]))
     return pa.table(
         {"query_id": query_ids[rows], "vec_id": data_ids[found.best[rows, places]], "score": found.scores[rows, places]}
     )

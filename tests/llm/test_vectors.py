@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridseries.llm.cover_tree import CoverTree, DualSearch
-from gridseries.llm.search import quantized, top_inner_products
+from gridseries.llm.search import CellIndex, quantized, top_inner_products
 from gridseries.llm.small_world import SmallWorld
 from gridseries.llm.vector_duplicates import VectorMatch, near_duplicate_vectors
 from gridseries.sources.output import small_table
@@ -80,6 +80,17 @@ def test_the_top_k_is_exact_across_blocks_and_ties(spark, width, spread):
     assert rows_of(top_inner_products(rows.where("vec_id % 3 = 0"), rows, 4, 300, 600)) == expected
 
 
+def test_queries_are_sent_only_to_the_cells_that_can_reach_their_kth_score(spark):
+    draw = np.random.default_rng(3)
+    topics = 1000 * units(draw.normal(size=(12, 32)))
+    vectors = (topics.repeat(200, axis=0) + draw.normal(0, 20, (2400, 32))).astype(int)
+    rows = small_table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<long>")
+    index = CellIndex.build(rows, 200)
+    _, onward = index.seed(rows.where("vec_id % 10 = 0"), 3, 100)
+    assert index.rows.count() == 2400 and len(index.centres) == 13
+    assert onward.selectExpr("max(size(cells))").first()[0] <= 1
+
+
 def test_odd_vectors_take_no_part_in_a_search(spark):
     vectors = [[0.5, -0.001], None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [2e7, 0.0], [0.0, 0.0], [1.0], []]
     rows = [(number, vector, None) for number, vector in [*enumerate(vectors), (7, [1.0]), (None, [9.0, 9.0])]]
