@@ -1,5 +1,6 @@
 """Classes of nearly parallel embeddings, found with a small-world graph per shard."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.sql import quote
-from gridseries.llm.batches import Ragged
+from gridseries.llm.batches import Ragged, ranges
 from gridseries.llm.components import connected_components, merge_labels
 from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.small_world import DEGREE, SmallWorld
@@ -16,6 +17,8 @@ from gridseries.llm.tables import dealt_by, is_finite_vector, stored
 from gridseries.operators.columns import require_columns
 
 _QUERIES_AT_ONCE = 512
+# Bounds the components in a shard, and the cosines that are held at a time.
+_SHARD_CELLS, _COSINES_AT_ONCE = 1 << 23, 1 << 21
 
 
 @dataclass(frozen=True)
@@ -24,14 +27,14 @@ class VectorMatch:
 
     Attributes:
         threshold: The least cosine of a link.
-        shard_size: The mean number of vectors in a graph, at most. A task needs its square in bytes.
+        shard_size: The mean number of vectors in a graph, at most. Wide vectors get smaller shards.
         first_beam: The beam width that audits start from.
         audit_size: How many queries an audit answers by brute force.
         min_recall: The share of their links that the graph must find, or the beam is doubled.
     """
 
     threshold: float = 0.98
-    shard_size: int = 8192
+    shard_size: int = 65_536
     first_beam: int = 16
     audit_size: int = 256
     min_recall: float = 0.995
@@ -49,7 +52,8 @@ def near_duplicate_vectors(rows: DataFrame, match: VectorMatch = VectorMatch(),
     of its group, and each link is verified in double precision. Tasks return counts and spanning links only.
 
     A vector that is null, zero or not wholly finite, or whose ``within`` is null, is linked with nothing.
-    Rows without an id are left out, a repeated row links with its repeats, and an empty table gives no rows.
+    Rows without an id are left out, a repeated row links with its repeats, other columns are ignored, and an
+    empty table gives no rows.
     """
     require_columns(rows, ("vec_id", "embedding"), "embeddings")
     label = quote(within) if within else "0"
@@ -87,7 +91,8 @@ def _build_graphs(distinct: DataFrame, match: VectorMatch) -> DataFrame:
         links = np.vstack(layers)[np.argsort(owners, kind="stable")].ravel()
         return shard.append_column("links", Ragged.of_lengths(links, np.bincount(owners) * DEGREE).to_lists())
 
-    sizes = stored(distinct.groupBy("group").agg(F.ceil(F.count("*") / match.shard_size).alias("shards")))
+    shards = f"ceil(count(*) / least({match.shard_size}, ceil({_SHARD_CELLS} / `group`.width))) AS shards"
+    sizes = stored(distinct.groupBy("group").agg(F.expr(shards)))
     sharded = salted_join(distinct, sizes, ["group"], "node").selectExpr(
         "* EXCEPT (digest)", "pmod(xxhash64(node), shards) AS shard", "xxhash64(digest) AS place"
     )
@@ -103,22 +108,8 @@ def _search_shards(graphs: DataFrame, match: VectorMatch) -> DataFrame:
         shards, copies, nodes = (tile[name].to_numpy() for name in ("shard", "copies", "node"))
         split = int(np.searchsorted(shards, shards[-1]))
         labels, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        if tile["low"][0] == tile["high"][0]:
-            shard = _Shard(tile)
-            is_link = _Index(shard, match).links(shard)
-            is_link |= is_link.T
-            np.fill_diagonal(is_link, False)
-        elif split:
-            first, second = _Shard(tile[:split]), _Shard(tile[split:])
-            is_link = _Index(second, match).links(first)
-            is_link |= _Index(first, match).links(second).T
-        else:
-            is_link = np.empty((0, 0), bool)
-
-        for start in range(0, len(is_link), _QUERIES_AT_ONCE // 4):
-            left, right = np.nonzero(is_link[start : start + _QUERIES_AT_ONCE // 4])
-            left, right = left + start, right + split
-            left, right = left[left < right], right[left < right]
+        is_whole = split > 0 or tile["low"][0] == tile["high"][0]
+        for left, right in _verified_links(tile, split, match) if is_whole else ():
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             labels = merge_labels(labels, left, right)
@@ -130,6 +121,29 @@ def _search_shards(graphs: DataFrame, match: VectorMatch) -> DataFrame:
     return grouped.applyInArrow(search, "node bigint, links bigint, root bigint")
 
 
+def _verified_links(tile: pa.Table, split: int, match: VectorMatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows of two shards, which part at ``split``, or of a single one; each pair once, in bounded batches.
+
+    Two patches meet if a query from either hits the other. Only such meetings are held, never all pairs of rows.
+    """
+    second = _Index(_Shard(tile[split:]), match)
+    first = _Index(_Shard(tile[:split]), match) if split else second
+    forward = second.meetings(first)
+    met = np.unique(np.vstack([forward, (first.meetings(second) if split else forward)[:, ::-1]]), axis=0)
+    rows = np.flatnonzero(np.isin(first.patches, met[:, 0]))
+    for some in _batched(rows[np.argsort(first.patches[rows], kind="stable")], second.rows_at_once):
+        own = np.unique(first.patches[some])
+        starts, ends = np.searchsorted(met[:, 0], [own, own + 1])
+        columns = np.flatnonzero(np.isin(second.patches, met[ranges(starts, ends - starts), 1]))
+        left, right = np.nonzero(first.shard.cosines(some, second.shard, columns) >= match.threshold)
+        left, right = some[left], columns[right] + split
+        yield left[left < right], right[left < right]
+
+
+def _batched(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 class _Shard:
     """The vectors of a shard in double precision, and as unit vectors in single precision for its graph."""
 
@@ -149,42 +163,57 @@ class _Index:
     """Range searches in the stored graph of a shard.
 
     A cluster of copies may be far larger than the beam. So nodes are grouped into patches that short edges
-    connect, and a query that comes near one node of a patch is compared with all of it.
+    connect, and a query that comes near one node of a patch *hits* all of it.
+
+    Attributes:
+        shard: The vectors.
+        patches: Each node's patch, named after its first node.
+        rows_at_once: How many vectors may be compared with all nodes at a time.
     """
 
     def __init__(self, shard: _Shard, match: VectorMatch):
         links = Ragged.of_lists(shard.rows["links"])
         heights, table = links.lengths() // DEGREE, links.values.reshape(-1, DEGREE)
         layers = [table[links.offsets[:-1][heights > layer] // DEGREE + layer] for layer in range(heights[0])]
-        self._shard, self._match, self._graph = shard, match, SmallWorld(shard.units, layers)
+        self.shard, self._match, self._graph = shard, match, SmallWorld(shard.units, layers)
+        self.rows_at_once = _COSINES_AT_ONCE // len(heights) + 1
         # Two links of one query are at most twice the threshold's angle apart.
         self._near = 2 * match.threshold**2 - 1 - 1e-5
         is_short = np.hstack([self._graph.cosines(shard.units, ends[:, None]) for ends in layers[0].T]) >= self._near
-        self._patches = merge_labels(np.arange(len(heights)), np.nonzero(is_short)[0], layers[0][is_short])
+        self.patches = merge_labels(np.arange(len(heights)), np.nonzero(is_short)[0], layers[0][is_short])
 
-    def links(self, queries: _Shard) -> np.ndarray:
-        """Whether each query is linked with each node, searched with a beam that has passed the audits."""
-        beam, audited = self._match.first_beam, {queries, self._shard}
-        from_own_node = queries is self._shard
-        while beam < len(self._patches) and not all(self._passes(side, beam, from_own_node) for side in audited):
+    def meetings(self, queries: "_Index") -> np.ndarray:
+        """Pairs of a patch of the queries and one here that it hits, with a beam that has passed the audits."""
+        beam, audited = self._match.first_beam, {queries.shard, self.shard}
+        from_own_node = queries is self
+        while beam < len(self.patches) and not all(self._passes(side, beam, from_own_node) for side in audited):
             beam *= 2
-        parts = np.array_split(np.arange(len(queries.units)), len(queries.units) // _QUERIES_AT_ONCE + 1)
-        return np.vstack([self._verified(queries, rows, beam, from_own_node) for rows in parts])
+        met = []
+        for rows in _batched(np.arange(len(queries.patches)), _QUERIES_AT_ONCE):
+            owners, hit = self._hits(queries.shard, rows, beam, from_own_node)
+            met.append(np.unique(queries.patches[rows[owners]] * len(self.patches) + hit))
+        pairs = np.column_stack(np.divmod(np.concatenate(met), len(self.patches)))
+        # A lone node that has found only itself has nothing to be compared with.
+        is_lone = (pairs[:, 0] == pairs[:, 1]) & (np.bincount(self.patches)[pairs[:, 1]] == 1)
+        return pairs[~is_lone] if from_own_node else pairs
 
     def _passes(self, queries: _Shard, beam: int, from_own_node: bool) -> bool:
         """Audit the first queries, which are a random sample. Nodes that must find themselves make a good test."""
-        rows = np.arange(min(len(queries.units), self._match.audit_size))
-        wanted = (queries.cosines(rows, self._shard, slice(None)) >= self._match.threshold).sum(axis=1) - from_own_node
-        found = self._verified(queries, rows, beam, from_own_node).sum(axis=1) - from_own_node
-        return (found[wanted > 0] / wanted[wanted > 0]).sum() >= self._match.min_recall * np.count_nonzero(wanted > 0)
-
-    def _verified(self, queries: _Shard, rows: np.ndarray, beam: int, from_own_node: bool) -> np.ndarray:
-        is_link = np.full((len(rows), len(self._patches)), beam >= len(self._patches))
-        if beam < len(self._patches):
-            found = self._graph.search(queries.units[rows], beam, rows if from_own_node else None)
-            is_near = self._graph.cosines(queries.units[rows], found) >= self._near
-            is_link[np.nonzero(is_near)[0], self._patches[found[is_near]]] = True
-            is_link = is_link.take(self._patches, axis=1)
-        columns = np.flatnonzero(is_link.any(axis=0))
-        is_link[:, columns] &= queries.cosines(rows, self._shard, columns) >= self._match.threshold
-        return is_link
+        shares = []
+        for rows in _batched(np.arange(min(len(queries.units), self._match.audit_size)), self.rows_at_once):
+            is_link = queries.cosines(rows, self.shard, slice(None)) >= self._match.threshold
+            is_hit = np.zeros_like(is_link)
+            is_hit[self._hits(queries, rows, beam, from_own_node)] = True
+            wanted = is_link.sum(axis=1) - from_own_node
+            found = (is_link & is_hit[:, self.patches]).sum(axis=1) - from_own_node
+            shares += (found[wanted > 0] / wanted[wanted > 0]).tolist()
+        return sum(shares) >= self._match.min_recall * len(shares)
+
+    def _hits(self, queries: _Shard, rows: np.ndarray, beam: int, from_own_node: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``rows``, each with a patch that it hits. A beam as wide as the graph holds every node."""
+        if beam >= len(self.patches):
+            owners, nodes = np.nonzero(queries.units[rows] @ self.shard.units.T >= self._near)
+            return owners, self.patches[nodes]
+        found = self._graph.search(queries.units[rows], beam, rows if from_own_node else None)
+        is_near = self._graph.cosines(queries.units[rows], found) >= self._near
+        return np.nonzero(is_near)[0], self.patches[found[is_near]]
