@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.tables import stored
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row; repeated links, loops and links to null are ignored.
     Each step points every node at its grandparent and moves its other links to the parents, so chains
-    shrink geometrically. Only partial aggregates and splittable joins are used, so one component may
+    shrink geometrically. Only partial aggregates and salted joins are used, so one component may
     hold most of the nodes.
     """
     pairs = links.toDF("a", "b").where("a != b")
@@ -25,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _contracted(edges: DataFrame) -> DataFrame:
     parents = stored(edges.groupBy("node").agg(F.min("target").alias("parent")))
     return (
-        edges.join(parents, "node")
-        .join(parents.toDF("target", "above"), "target", "left")
+        salted_join(edges, parents.toDF("target", "above"), ["target"], "node", "left")
+        .join(parents, "node")
         .selectExpr(
             "if(target = parent, node, parent) AS a",
             "coalesce(above, target) AS b",

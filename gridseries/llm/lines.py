@@ -142,7 +142,7 @@ def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
 def _with_texts(members: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """Each bucket's lines with their place and text, dealt into ``parts`` of bounded size."""
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")))
-    placed = firsts.join(members.join(sizes, "bucket").hint("shuffle_hash"), "line_hash")
+    placed = firsts.join(salted_join(members, sizes, ["bucket"], "line_hash").hint("shuffle_hash"), "line_hash")
     wanted = placed.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "bucket", "size")).alias("wanted"))
     fetched = let("lines", _LINES, "transform(wanted, w -> named_struct('entry', w, 'line', get(lines, w.line_no)))")
     return (
@@ -180,9 +180,9 @@ def _with_earlier_match(entries: DataFrame, match: LineMatch) -> DataFrame:
     unmatched = stored(entries.where("parts > 1").join(found, _PLACE, "left_anti"))
     templates = stored(unmatched.where(f"parts > {_FEW_PARTS}").groupBy("bucket").count().where(f"count > {_PART}"))
     if not templates.isEmpty():
-        seekers, crowd = (rows.join(templates, "bucket", "left_semi") for rows in (unmatched, entries))
+        seekers, crowd = (salted_join(own, templates, ["bucket"], "line", "left_semi") for own in (unmatched, entries))
         found = found.union(matched(*rebucketed(seekers, crowd, match.max_edits, _PART)))
-        unmatched = unmatched.join(templates, "bucket", "left_anti")
+        unmatched = salted_join(unmatched, templates, ["bucket"], "line", "left_anti")
     touring = unmatched.withColumn("part", F.expr("explode(array_remove(sequence(0, parts - 1), part))"))
     return found.union(matched(touring, entries)).distinct()
 

@@ -72,7 +72,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     that cannot reach the threshold with any other class.
 
     A null or wordless text has no shingles and is linked with nothing. Texts of any length are used whole.
-    Rows without an id are left out, repeated rows get the same result, and an empty table gives no rows.
+    Rows without an id are left out, repeated rows get the same result, other columns are ignored, and an empty
+    table gives no rows.
     """
     schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
     sketches = stored(texts_of(docs).mapInArrow(partial(_sketch_batches, rule), schema))
@@ -83,9 +84,9 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     members = stored(texts_of(docs).join(grouped.hint("shuffle_hash"), "doc_id"))
     blocks = F.expr(f"ceil(greatest({_WEIGHT} / {_BLOCK_WEIGHT}, count(*) / {_FIRST_BLOCK_DOCUMENTS})) AS blocks")
     sizes = stored(members.groupBy("group").agg(F.count("*").alias("size"), blocks))
-    classes = connected_components(_links(_first_tiles(members.join(sizes, "group")), rule))
+    classes = connected_components(_links(_first_tiles(_by_group(members, sizes)), rule))
 
-    divided = members.join(sizes.where("blocks > 1"), "group", "left_semi")
+    divided = _by_group(members, sizes.where("blocks > 1"), "left_semi")
     further = stored(_links(_closing_tiles(divided, classes, rule), rule))
     if not further.isEmpty():
         classes = connected_components(classes.union(further))
@@ -123,10 +124,14 @@ def _band_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     meetings = salted_join(banded, shared, ["bucket"], "doc_id", hint="shuffle_hash")
     anchored = stored(meetings.groupBy("anchor", "doc_id").count())
     sharing = stored(anchored.groupBy("doc_id").agg(F.min("anchor").alias("group"), F.sum("count").alias("bands")))
-    candidates = anchored.join(sharing.where(f"bands >= {rule.min_bands}"), "doc_id", "left_semi")
     # Copies meet in many buckets. Following each anchor to its own anchor sends their texts to one group.
-    leaders = sharing.selectExpr("doc_id AS anchor", "`group`")
-    return candidates.join(leaders, "anchor").select("group", "doc_id").distinct()
+    led = salted_join(anchored, sharing.selectExpr("doc_id AS anchor", "`group`"), ["anchor"], "doc_id")
+    candidates = sharing.where(f"bands >= {rule.min_bands}").select("doc_id")
+    return led.join(candidates, "doc_id", "left_semi").select("group", "doc_id").distinct()
+
+
+def _by_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    return salted_join(members, groups, ["group"], "doc_id", how)
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -146,10 +151,10 @@ def _closing_tiles(members: DataFrame, classes: DataFrame, rule: Resemblance) ->
     layouts = _layouts(classed)
     crowds = layouts.where(f"probe_blocks > {_FEW_BLOCKS}")
     if not crowds.isEmpty():
-        thinned = _linkable(classed.join(crowds, "group", "left_semi"), rule)
-        classed = stored(classed.join(crowds, "group", "left_anti").unionByName(thinned))
+        thinned = _linkable(_by_group(classed, crowds, "left_semi"), rule)
+        classed = stored(_by_group(classed, crowds, "left_anti").unionByName(thinned))
         layouts = _layouts(classed)
-    laid_out = classed.join(layouts, "group")
+    laid_out = _by_group(classed, layouts)
     as_target = """transform(sequence(0, probe_blocks - 1), block -> named_struct(
         'tile', xxhash64(`group`, block, pmod(xxhash64(doc_id), blocks)), 'is_probe', false))"""
     as_probe = """transform(sequence(0, blocks - 1), block -> named_struct(
@@ -188,7 +193,7 @@ def _linkable(classed: DataFrame, rule: Resemblance) -> DataFrame:
         .selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
     )
     spread = held.groupBy("group", "shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
-    shared = held.join(stored(spread.where("is_shared")), ["group", "shingle"], "left_semi")
+    shared = salted_join(held, stored(spread.where("is_shared")), ["group", "shingle"], "doc_id", "left_semi")
     counted = classed.join(shared.groupBy("group", "doc_id").count(), ["group", "doc_id"])
     least = rule.exact_threshold
     return counted.where(f"count * {least.denominator} >= n_shingles * {least.numerator}").drop("count")

@@ -7,6 +7,7 @@ edits. So a line that seeks a match may choose which to look up, and takes those
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.tables import stored
 
 _MOST_SEGMENTS, _USUAL_WIDTH = 32, 4
@@ -23,24 +24,24 @@ def rebucketed(seekers: DataFrame, entries: DataFrame, max_edits: int, part_size
     width = f"least(greatest(ceil(shortest / {_MOST_SEGMENTS}), {_USUAL_WIDTH}), shortest div {max_edits + 1})"
     cuts = entries.groupBy("bucket").agg(F.min("length").alias("shortest"))
     cuts = stored(cuts.selectExpr("*", f"int({width}) AS width"))
+    cut_seekers, cut_entries = (_joined(rows, cuts, "bucket") for rows in (seekers, entries))
 
     def segments_of(rows: DataFrame) -> DataFrame:
-        numbered = rows.join(cuts, "bucket").selectExpr("*", "explode(sequence(0, shortest div width - 1)) AS segment")
+        numbered = rows.selectExpr("*", "explode(sequence(0, shortest div width - 1)) AS segment")
         return numbered.selectExpr(*_ENTRY, "segment", _KEY(shift=0))
 
-    sizes = stored(segments_of(entries).groupBy("key").agg(F.count("*").alias("size")))
+    sizes = stored(segments_of(cut_entries).groupBy("key").agg(F.count("*").alias("size")))
     # A rare segment may be the template moved by an edit, so the choice among the rarest counts their shifts too.
-    shortlisted = _cheapest(segments_of(seekers), sizes, 2 * (max_edits + 1))
+    shortlisted = stored(_cheapest(segments_of(cut_seekers), sizes, 2 * (max_edits + 1)))
     shifted = (
-        seekers.join(shortlisted.groupBy(*_ENTRY).agg(F.collect_list("segment").alias("segments")), _ENTRY)
-        .join(cuts, "bucket")
+        cut_seekers.join(shortlisted.groupBy(*_ENTRY).agg(F.collect_list("segment").alias("segments")), _ENTRY)
         .selectExpr("*", "explode(segments) AS segment")
         .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS shift")
         .selectExpr(*_ENTRY, "segment", "shift", _KEY(shift="shift"))
     )
     chosen = _cheapest(shifted, sizes, max_edits + 1).where("shift != 0 OR size > 1")
     lookups = stored(chosen.selectExpr(*_ENTRY, "key", f"ceil(size / {part_size}) AS parts"))
-    sought = segments_of(entries).join(stored(lookups.select("key", "parts").distinct()), "key")
+    sought = _joined(segments_of(cut_entries), stored(lookups.select("key", "parts").distinct()), "key")
 
     def placed(keys: DataFrame, rows: DataFrame, part: str) -> DataFrame:
         keyed = keys.join(rows.drop("part", "parts"), _ENTRY)
@@ -52,11 +53,15 @@ def rebucketed(seekers: DataFrame, entries: DataFrame, max_edits: int, part_size
     )
 
 
+def _joined(lines: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    return salted_join(lines, lookup, [key], "doc_id, line_no")
+
+
 def _cheapest(keys: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
     """The keys, with their ``size``, of the ``count`` segments at which each line meets the fewest others."""
     by_line = f"PARTITION BY {', '.join(_ENTRY)}"
     return (
-        keys.join(sizes, "key")
+        _joined(keys, sizes, "key")
         .repartition(*_ENTRY)
         .selectExpr("*", f"sum(size) OVER ({by_line}, segment) AS cost")
         .selectExpr("*", f"dense_rank() OVER ({by_line} ORDER BY cost, segment) AS choice")
