@@ -117,7 +117,7 @@ def find_credentials(docs: DataFrame, reach: int = 256, detectors: Sequence[Dete
     ``reach`` characters away. Weak parts are reported only when linked.
 
     Whole texts are searched, and null or empty ones have no findings. Rows without an id are left out,
-    repeated rows are reported once, and an empty table gives no rows.
+    repeated rows are reported once, other columns are ignored, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("reach must be positive")

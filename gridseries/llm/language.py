@@ -60,7 +60,7 @@ def identify_languages(
 
     A null or letterless text is ``und`` and not kept, as is one unlike every language of the model. Null
     hosts and null or unknown declarations are no evidence. Ties go to the first language by name. Whole
-    texts are scored, repeated rows each get a row, and an empty table gives none.
+    texts are scored, repeated rows each get a row, other columns are ignored, and an empty table gives none.
     """
     require_columns(rows, (*keys, "text"), "documents")
     clues = [f"lower({name if name in rows.columns else 'string(NULL)'}) AS {name}" for name in ("declared", "host")]

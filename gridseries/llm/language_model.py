@@ -12,6 +12,8 @@ from gridseries.llm.batches import Ragged, slices
 from gridseries.operators.columns import require_columns
 
 UNDETERMINED = "und"
+# The model, which is broadcast, takes a quarter of a megabyte per language.
+MAX_LANGUAGES = 256
 
 _BUCKET_BITS, _SLICE_BYTES = 16, 1 << 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -35,9 +37,12 @@ class LanguageModel:
         """Learn from the whole texts of a repeatable sample of the rows that have a ``lang``.
 
         Each language's rows are drawn by their ids, at the rate that gives ``examples_per_language`` on average.
+        More than ``MAX_LANGUAGES`` distinct labels are an error.
         """
         require_columns(labelled, ("doc_id", "lang", "text"), "labelled documents")
-        sizes = dict(labelled.where(F.col("lang") != UNDETERMINED).groupBy("lang").count().collect())
+        sizes = dict(labelled.where(F.col("lang") != UNDETERMINED).groupBy("lang").count().take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values; does it hold language codes?")
         languages = sorted(sizes)
 
         counts = np.zeros((len(languages), _BUCKETS))

@@ -25,7 +25,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, *, verify: bool
     With ``verify``, the same task decodes the ids again, and ``round_trips`` tells whether that gave the text.
 
     Rows are encoded where they lie, one by one, so repeated rows stay and nothing is shuffled. Texts of any
-    length are encoded whole; a null or empty text has no ids. An empty table gives an empty one.
+    length are encoded whole; a null or empty text has no ids. Ties between segmentations go as in SentencePiece.
+    Other columns stay, and an empty table gives an empty one.
     """
     added = {"ids": F.lit(None).cast("array<int>")} | ({"round_trips": F.lit(None).cast("boolean")} if verify else {})
     rows = docs.drop(*added).withColumn("text", F.expr("make_valid_utf8(coalesce(text, ''))"))

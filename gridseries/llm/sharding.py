@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 from gridseries.functions.sql import quote, struct_of
 from gridseries.llm.batches import mix
 from gridseries.llm.numbering import numbered_within
+from gridseries.llm.tables import stored
 
 # The step of the SplitMix64 generator, which draws a key's jumps.
 _STEP = 0x9E3779B97F4A7C15
@@ -47,14 +48,15 @@ def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard from 0, replacing columns of those names.
 
-    Every row is kept, whatever it holds. Rows with equal keys share a shard and take adjacent slots in
-    no set order. An empty table gives an empty one.
+    Every row is kept, whatever it holds. Rows with equal keys share a shard, where a hash of their whole content
+    orders them, so slots do not depend on the order of the input. An empty table gives an empty one.
     """
     carried = struct_of(name for name in rows.columns if name.lower() not in ("shard", "slot"))
     placed = rows.select(
         F.expr(carried).alias("carried"), F.col(quote(key)).alias("key"), shard_of(rows, key, shards).alias("shard")
     )
-    return numbered_within(placed, "shard", ["key"], "slot").select("carried.*", "shard", "slot")
+    placed = stored(placed.selectExpr("*", "xxhash64(to_json(carried)) AS content"))
+    return numbered_within(placed, "shard", ["key", "content"], "slot").select("carried.*", "shard", "slot")
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gridseries.llm.credentials import find_credentials
+from gridseries.llm.credentials import Detector, find_credentials
 from gridseries.llm.jobs import document_secrets
 from tests.helpers import rows_of
 from tests.llm.corpus import by_id, documents
@@ -82,6 +82,26 @@ def test_the_job_agrees_with_plain_regular_expressions(spark, tmp_path):
         assert [span for span in reported.split(",") if span.startswith(("assign", "access", "hex"))] == spans
 
 
+def test_linking_equals_a_comparison_of_all_pairs_of_parts(spark):
+    detectors = [
+        Detector("key", "secret", "S+"),
+        Detector("weak_key", "secret", "[wi]*w", is_weak=True),
+        Detector("user", "identifier", "i+", is_weak=True),
+        Detector("host", "endpoint", "e+", is_weak=True),
+    ]
+    draw, reach, expected = random.Random(1), 5, []
+    pieces = [*"Swie", "S" * 17, "e" * 12, "\n", "\n \n", "😀", "..", "....", "......"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(300)]
+    for number, text in enumerate(texts):
+        parts = [(kind, *found.span()) for kind in detectors for found in re.finditer(kind.pattern, text)]
+        for kind, start, end in parts:
+            others = [(a, b) for other, a, b in parts if (other.role == "secret") != (kind.role == "secret")]
+            gaps = [text[end:a] if a >= end else text[b:start] for a, b in others if a >= end or b <= start]
+            is_linked = any(len(gap) <= reach and not re.search(r"\n *\n", gap) for gap in gaps)
+            expected += [(number, kind.kind, kind.role, start, end, is_linked)] * (is_linked or not kind.is_weak)
+    assert sorted(rows_of(find_credentials(documents(spark, texts), reach, detectors))) == sorted(expected)
+
+
 def test_repeated_rows_and_rows_without_an_id(spark):
     docs = documents(spark, [f"a {ACCESS}"] * 3, [1, 1, None])
     assert rows_of(find_credentials(docs)) == [(1, "access", "identifier", 2, 22, False)]

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from gridseries.llm.jobs import corpus_languages
-from gridseries.llm.language import identify_languages
+from gridseries.llm.language import Fusion, identify_languages
 from gridseries.llm.language_model import LanguageModel
 from gridseries.llm.tables import read_table
 from gridseries.llm.web_pages import declared_language, host_of, prose_of
@@ -30,6 +31,32 @@ def test_held_out_documents_are_recognized_from_a_small_sample(spark, medium_dir
     assert (found["language"] == found["lang"]).mean() > 0.99 and found["kept"].mean() > 0.99
 
 
+def test_the_posterior_equals_bayes_rule_worked_row_by_row(spark, model):
+    draw, fusion, languages = random.Random(2), Fusion(), model.languages
+    hosts, texts = ["a.one.com", "b.one.com", "two.com", "a.two.fr", None], [GERMAN, FRENCH, EITHER, EITHER, "mm"]
+    rows = [(n, draw.choice(texts), draw.choice(["de", "fr", None]), draw.choice(hosts)) for n in range(80)]
+    table = small_table(spark, rows, "doc_id long, text string, declared string, host string")
+    scores = by_id(model.score(table), "text_scores")
+    likelihoods = np.exp([scores[n] for n, *_ in rows])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True)
+    agreement = [votes[n, languages.index(declared)] for n, _, declared, _ in rows if declared]
+    trust = (1 - fusion.doubt) * (sum(agreement) + 4) / (len(agreement) + 5) + fusion.doubt / 3
+
+    def smoothed(wider: np.ndarray, peers: list[int]) -> np.ndarray:
+        return (votes[peers].sum(axis=0) + fusion.smoothing * wider) / (len(peers) + fusion.smoothing)
+
+    found = by_id(identify_languages(table, model), "language", "confidence")
+    for n, _, declared, host in rows:
+        others = [(other, (own or "").split(".")) for other, _, _, own in rows if other != n]
+        prior = smoothed(np.full(3, 1 / 3), [other for other, _ in others])
+        prior = (prior + [0, 1, 0]) / 2 if host and host.endswith(".fr") else prior
+        for labels in (1, 2, 9) if host else ():
+            prior = smoothed(prior, [other for other, own in others if own[-labels:] == host.split(".")[-labels:]])
+        markup = [1 if not declared else trust if code == declared else (1 - trust) / 2 for code in languages]
+        joint = likelihoods[n] * markup * ((1 - fusion.doubt) * prior + fusion.doubt / 3)
+        assert found[n] == (languages[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+
+
 def test_each_kind_of_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spark, model):
     background = [(GERMAN, "de", "news.one.com"), (FRENCH, "fr", "two.com")] * 60 + [(FRENCH, None, "fr.one.com")] * 20
     background += [(GERMAN, None, "three.com")] * 20

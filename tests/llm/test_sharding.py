@@ -5,10 +5,11 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from gridseries.llm.jobs import document_shards
 from gridseries.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.helpers import frame_of, read_table
+from tests.helpers import frame_of, read_table, rows_of
 from tests.llm.corpus import by_id, documents
 
 
@@ -16,6 +17,17 @@ def assert_gapless(placed) -> None:
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard")["slot"])
 
 
+def plain_shard(key: int, shards: int) -> int:
+    """Jump hashing for one key, from Spark's hash of it and with SplitMix64 as the generator."""
+    state, shard, target = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed=42), 0, 0
+    while target < shards:
+        shard, state = target, (state + 0x9E3779B97F4A7C15) % 2**64
+        bits = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+        target = (shard + 1) * 2**53 // (((bits ^ bits >> 31) >> 11) + 1)
+    return shard
+
+
 @pytest.mark.parametrize("shards", [1, 2, 40, 500])
 def test_a_new_shard_takes_its_fair_share_and_nothing_else_moves(shards):
     keys = np.arange(-100_000, 100_000)
@@ -43,6 +55,12 @@ def test_a_shard_depends_on_the_key_alone(spark):
     assert few.items() < by_id(assign_shards(spark.range(500, numPartitions=5), 7, "id"), "shard").items()
 
 
+def test_rows_with_one_key_take_the_same_slots_in_any_order(spark):
+    texts = list("abcdefghijklmnopqrst")
+    forward, backward = (assign_shards(documents(spark, order, [7] * 20), 3) for order in (texts, texts[::-1]))
+    assert rows_of(forward) == rows_of(backward)
+
+
 def test_text_keys_move_only_into_new_shards(spark):
     moved = frame_of(rows_to_move(spark.range(6000).selectExpr("'page ' || id AS url"), 10, 12, "url"))
     assert set(moved["grown_shard"]) == {10, 11} and len(moved) == pytest.approx(1000, rel=0.15)
@@ -57,5 +75,7 @@ def test_the_job_describes_every_document(spark, medium_dir):
     data = [text.encode() for text in read_table(medium_dir, "documents").sort_by("doc_id")["text"].to_pylist()]
     assert placed[["size", "text_crc32"]].values.tolist() == [[len(text) + 16, zlib.crc32(text)] for text in data]
     assert set(placed["shard"]) == set(range(40))
+    for column, shards in (("shard", 40), ("grown_shard", 41)):
+        assert placed[column].tolist() == [plain_shard(key, shards) for key in placed["doc_id"].tolist()]
     assert set(placed["grown_shard"][placed["grown_shard"] != placed["shard"]]) == {40}
     assert_gapless(placed)
