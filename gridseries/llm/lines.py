@@ -13,6 +13,7 @@ from gridseries.functions.sql import array_of
 from gridseries.llm.edit_distance import MAX_EDITS, bigram_parity, is_within_edits
 from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.rare_segments import rebucketed
+from gridseries.llm.sparse_join import sparse_join
 from gridseries.llm.tables import fold_columns, let, stored, texts_of, unfold_columns
 from gridseries.operators.columns import derive_once
 
@@ -146,7 +147,7 @@ def _with_texts(members: DataFrame, firsts: DataFrame, texts: DataFrame) -> Data
     wanted = placed.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "bucket", "size")).alias("wanted"))
     fetched = let("lines", _LINES, "transform(wanted, w -> named_struct('entry', w, 'line', get(lines, w.line_no)))")
     return (
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
+        sparse_join(texts, stored(wanted), "doc_id")
         .selectExpr("doc_id", f"inline({fetched})")
         .selectExpr("doc_id", "entry.*", "trim(line) AS line", f"ceil(entry.size / {_PART}) AS parts")
         .selectExpr(

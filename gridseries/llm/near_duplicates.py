@@ -17,6 +17,7 @@ from gridseries.llm.components import connected_components
 from gridseries.llm.hot_keys import salted_join
 from gridseries.llm.set_sketch import REGISTER, Comparison, sketch
 from gridseries.llm.shingles import shingle_sets
+from gridseries.llm.sparse_join import sparse_join
 from gridseries.llm.tables import dealt_by, stored, texts_of
 
 _SLICE_BYTES = 1 << 19
@@ -80,8 +81,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
     equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
     sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id")))
 
-    grouped = _band_groups(sets, rule).join(sets.drop("digest"), "doc_id")
-    members = stored(texts_of(docs).join(grouped.hint("shuffle_hash"), "doc_id"))
+    grouped = stored(sparse_join(sets.drop("digest"), stored(_band_groups(sets, rule)), "doc_id"))
+    members = stored(sparse_join(texts_of(docs), grouped, "doc_id"))
     blocks = F.expr(f"ceil(greatest({_WEIGHT} / {_BLOCK_WEIGHT}, count(*) / {_FIRST_BLOCK_DOCUMENTS})) AS blocks")
     sizes = stored(members.groupBy("group").agg(F.count("*").alias("size"), blocks))
     classes = connected_components(_links(_first_tiles(_by_group(members, sizes)), rule))

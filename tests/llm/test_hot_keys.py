@@ -1,10 +1,11 @@
-"""Salted joins against plain ones."""
+"""Salted and filtered joins against plain ones."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridseries.llm import hot_keys
 from gridseries.llm.hot_keys import salted_join
+from gridseries.llm.sparse_join import sparse_join
 from tests.helpers import rows_of
 
 
@@ -38,3 +39,11 @@ def test_hot_keys_are_spread_without_adaptive_execution(spark, tables):
 def test_a_join_that_would_repeat_unmatched_lookup_rows_is_refused(tables):
     with pytest.raises(ValueError, match="inner or a left"):
         salted_join(*tables, ["key"], "id", "full")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("words", [1, 1000], ids=["a full filter", "a roomy filter"])
+def test_a_filtered_join_gives_the_rows_of_a_plain_one(tables, monkeypatch, how, words):
+    monkeypatch.setattr("gridseries.llm.sparse_join._FILTER_WORDS", words)
+    rows, lookup = tables[0], tables[1].selectExpr("int(nullif(key, 4)) AS key", "value")
+    assert rows_of(sparse_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
