@@ -15,6 +15,7 @@ from gridseries.llm.language import identify_languages
 from gridseries.llm.language_model import UNDETERMINED, LanguageModel
 from gridseries.llm.lines import drop_repeated_lines
 from gridseries.llm.near_duplicates import near_duplicates
+from gridseries.llm.sparse_join import sparse_join
 from gridseries.llm.surrogates import replace_personal_data
 from gridseries.llm.tables import read_table, stored
 
@@ -31,9 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = LanguageModel.fit(read_table(spark, spark.conf.get(LABELLED_FOLDER_SETTING, None) or sf_dir, "documents"))
     if model.languages == (UNDETERMINED,) and not docs.isEmpty():
         raise ValueError(f"no document has a lang to learn from; set {LABELLED_FOLDER_SETTING} to a folder with some")
-    verdicts = identify_languages(docs.selectExpr("doc_id", "text", "source AS host"), model).where("kept")
-    languages = verdicts.groupBy("doc_id").agg(F.min("language").alias("lang"))
-    return docs.drop("lang").join(languages.hint("shuffle_hash"), "doc_id").select(*DOCUMENT_COLUMNS)
+    evidence = docs.selectExpr("doc_id", "lang", "text", "source AS host")
+    verdicts = identify_languages(evidence, model, keys=("doc_id", "lang"))
+    by_document = verdicts.groupBy("doc_id").agg(
+        F.expr("min(if(kept, language, NULL)) AS language"), F.expr("every(kept AND lang <=> language) AS is_right")
+    )
+    named = docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
+    corrected = sparse_join(named, stored(by_document.where("NOT is_right")), "doc_id", "left")
+    known = corrected.where("is_right IS NULL OR language IS NOT NULL")
+    return known.withColumn("lang", F.coalesce("language", "lang")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = docs.select(*DOCUMENT_COLUMNS)
     copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"))
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    single = docs.join(copies.union(repeated).hint("shuffle_hash"), "doc_id", "left_anti")
+    single = sparse_join(docs, copies.union(repeated), "doc_id", "left_anti")
     if repeated.isEmpty():
         return single
     rows = docs.join(repeated.subtract(copies), "doc_id", "left_semi")
