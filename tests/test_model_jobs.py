@@ -402,15 +402,18 @@ def test_contributions_add_up_to_the_boosted_prediction(run, table, is_fit, outp
 
 def test_published_nodes_can_be_audited_and_scored_with_plain_sql(run, table, output):
     nodes = run("boosted_model_export", ["model", "tree", "node"])
-    cells = table.x.reset_index(names="id").melt("id", var_name="feature")
+    # One number for a row and a feature keeps DuckDB from joining every node to every row first.
+    cells = pd.DataFrame({"value": table.x.to_numpy().ravel()}).reset_index(names="cell").eval("id = cell // 200")
+    placed = nodes.assign(place=table.x.columns.get_indexer(nodes["feature"]))
     with duckdb.connect() as connection:
-        connection.register("nodes", nodes).register("cells", cells)
+        connection.register("nodes", placed).register("cells", cells)
         visits = connection.sql("""
             WITH RECURSIVE visit AS (
                 SELECT id, model, tree, node FROM nodes, (SELECT DISTINCT id FROM cells) WHERE node = 0
                 UNION ALL
-                SELECT id, model, tree, (left_node + (value > threshold)::INT)::INT
-                FROM visit JOIN nodes USING (model, tree, node) JOIN cells USING (id, feature))
+                SELECT visit.id, model, tree, (left_node + (value > threshold)::INT)::INT
+                FROM visit JOIN nodes USING (model, tree, node) JOIN cells ON cell = visit.id * 200 + place
+                WHERE place >= 0)
             SELECT id, model = 'leafwise' AS is_leafwise, tree, node, leaf_value
             FROM visit JOIN nodes USING (model, tree, node)""").df()
     assert_allclose(nodes["base_value"], table.y.mean(), atol=1e-8)
