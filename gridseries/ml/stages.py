@@ -12,13 +12,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.ml.ensembles import Ensemble
 from gridseries.ml.examples import Examples
+from gridseries.sources.scratch import checkpoint
 
 # No estimator learns from the rows in which a column of this name is true.
 REMOVED = "removed"
@@ -119,6 +120,22 @@ class TreeModel(DataModel):
         return [Ensemble.from_arrow(nodes.filter(pc.field("ensemble") == place)) for place in range(self["ensembles"])]
 
 
+class StoringPipeline(Pipeline):
+    """Fits the same ``PipelineModel`` as a plain pipeline, which would repeat all earlier stages in every later pass.
+
+    The fit rows are stored after each model that joins a table or walks trees.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        fitted = []
+        for stage in self.getStages():
+            if fitted:
+                dataset = fitted[-1].transform(dataset)
+                dataset = checkpoint(dataset) if isinstance(fitted[-1], DataModel) else dataset
+            fitted.append(stage.fit(dataset) if isinstance(stage, Estimator) else stage)
+        return PipelineModel(fitted)
+
+
 class _DataWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         self.instance.write_data(self.sparkSession, f"{path}/data")

@@ -81,8 +81,8 @@ def test_only_a_cross_fitted_preparation_sees_through_a_level_per_row(spark):
 @pytest.mark.parametrize("size", [0, 1])
 def test_a_preparation_without_varied_columns_keeps_none(spark, size):
     x, y = np.ones((3, 2)), np.ones(3)
-    few, steps = examples_of(spark, x[:size], y[:size]).described(), PreparationSteps(power_transform=True, components=2)
-    preparation = Pipeline(stages=steps.stages(["x0"])).fit(few)
+    few = examples_of(spark, x[:size], y[:size]).described()
+    preparation = Pipeline(stages=PreparationSteps(power_transform=True, components=2).stages(["x0"])).fit(few)
     prepared = Examples.of(preparation.transform(few))
     assert prepared.names == [] and prepared.rows.count() == size
     assert rows_of(preparation.transform(examples_of(spark, x, y).described()).select("features")) == [([],)] * 3
