@@ -7,9 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from gridseries.ml.adjustable import Adjustable
 from gridseries.ml.ensembles import Ensemble
 from gridseries.ml.examples import FEATURES, PREDICTION, SEED, Examples
 
+MAX_DEPTH = 30
+
 _VECTOR = "_vector"
 
 
@@ -25,14 +28,34 @@ class ForestModel:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Settings of a random forest; each split chooses from a third of the features."""
+class Forest(Adjustable):
+    """Settings of a random forest. Calling them with examples fits one.
+
+    The whole model is held in memory and grows with its depth; ``deep_forest`` keeps a larger one as a table.
+
+    Attributes:
+        trees: The number of trees.
+        max_depth: The most splits from root to leaf, up to MLlib's limit of 30.
+        min_leaf_rows: The fewest rows in a leaf.
+        feature_share: The share of features that each split chooses from.
+        seed: Seeds the draws of rows and features.
+    """
 
     trees: int = 20
     max_depth: int = 8
     min_leaf_rows: int = 10
+    feature_share: float = 1 / 3
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf_rows) < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"trees and min_leaf_rows must be positive, and max_depth from 0 to {MAX_DEPTH}")
+        if not 0 < self.feature_share <= 1:
+            raise ValueError("feature_share must be above 0 and at most 1")
+
+    def __call__(self, examples: Examples) -> ForestModel | Ensemble:
+        return self.fit(examples)
+
     def fit(self, examples: Examples) -> ForestModel | Ensemble:
         """Fit the forest. Without any rows or features, the result is a model that predicts 0."""
         if not examples.names or examples.rows.isEmpty():
@@ -42,6 +65,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
         return ForestModel(forest.fit(_with_vector(examples.rows)))

@@ -11,7 +11,7 @@ from gridseries.ml import binning, boosting, growth, saving, tuning
 from gridseries.ml.binning import BROADCAST_SETTING, BinnedTable, Binning
 from gridseries.ml.boosting import BOOSTING_PRESETS, Boosting, Fit, advance
 from gridseries.ml.explanations import TreeExplainer
-from gridseries.ml.regressors import BoostedTreesModel, as_stage
+from gridseries.ml.regressors import BoostedTrees, BoostedTreesModel, as_stage
 from gridseries.ml.tuning import SEARCHED, best_trial, draw_trials, search
 from gridseries.ml.validation import Folds, cross_validated_scores
 from tests.helpers import frame_of
@@ -39,8 +39,9 @@ def as_bytes(fits: list[Fit]) -> list[list[bytes]]:
         Boosting(3, 0.5, max_leaves=12, min_leaf_rows=7),
         Boosting(3, 0.5, max_leaves=149, min_leaf_rows=10, penalty=0.001, min_gain=0.4),
         Boosting(3, 0.5, max_depth=3, min_leaf_rows=9, penalty=5.8),
+        Boosting(3, 0.5, max_leaves=10, min_leaf_rows=9, penalty=1.0, l1_penalty=12.0),
     ],
-    ids=["leaf budget", "least gain", "depth"],
+    ids=["leaf budget", "least gain", "depth", "l1 penalty"],
 )
 def test_trees_equal_an_exhaustive_best_first_search(spark, curved, rules):
     x, y = curved
@@ -55,6 +56,12 @@ def test_trees_equal_an_exhaustive_best_first_search(spark, curved, rules):
     assert len(model.trees) == 3 and (rules.max_leaves != 149 or max(node["depth"] for node in nodes) > 7)
 
 
+def test_an_l1_penalty_above_every_sum_of_residuals_leaves_only_the_mean(spark, curved):
+    x, y = curved
+    stage = BoostedTrees(trees=2, l1_penalty=float(np.abs(y - y.mean()).sum()))
+    assert_allclose(stage.fit(examples_of(spark, x, y).described()).predictor.predict(x), y.mean())
+
+
 def test_merged_histograms_give_the_very_trees_of_a_broadcast_table(spark, curved, monkeypatch):
     x, y = curved
     leafwise = Boosting(trees=2, learning_rate=0.3, max_leaves=6, min_leaf_rows=20)
@@ -108,7 +115,7 @@ def test_thresholds_keep_rare_values_apart_and_ignore_rounding_noise(spark):
 def test_boosting_settings_are_checked():
     preset = BOOSTING_PRESETS["depthwise"]
     assert preset.changed({"trees": 5}) == replace(preset, trees=5)
-    for name, value in (("max_dpeth", 3), ("row_share", 0), ("max_depth", None), ("penalty", -1)):
+    for name, value in (("max_dpeth", 3), ("row_share", 0), ("max_depth", None), ("penalty", -1), ("l1_penalty", -1)):
         with pytest.raises(ValueError, match=name):
             preset.changed({name: value})
 
