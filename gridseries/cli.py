@@ -3,9 +3,10 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 
@@ -64,7 +65,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
-    """Offer a setting if its type can be typed as one word or a list of words."""
+    """Offer a setting if its type can be typed as one word, a list of words or a JSON object."""
     kind = typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind
     flag, common = f"--{name.replace('_', '-')}", {"default": argparse.SUPPRESS, "help": f"default: {default}"}
     if kind is bool:
@@ -73,6 +74,17 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
         command.add_argument(flag, type=_READERS[kind], **common)
     elif kind in (tuple[str, ...], Sequence[str]):
         command.add_argument(flag, nargs="+", **common)
+    elif typing.get_origin(kind) is Mapping:
+        command.add_argument(flag, type=_json_object, metavar="JSON", **common)
+
+
+def _json_object(text: str) -> dict:
+    try:
+        if isinstance(value := json.loads(text), dict):
+            return value
+    except json.JSONDecodeError as error:
+        raise argparse.ArgumentTypeError(f"expected a JSON object: {error}") from error
+    raise argparse.ArgumentTypeError("expected a JSON object")
 
 
 def _settings(job: Job, given: dict[str, object]) -> dict[str, object]:

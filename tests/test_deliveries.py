@@ -1,6 +1,7 @@
 """What the batch jobs leave in their output folders, and how they restart."""
 
 import logging
+from functools import wraps
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -139,6 +140,21 @@ def test_the_command_line_names_a_missing_feed(spark, tmp_path, monkeypatch):
         cli.main(["dispatch_mw", "--input", str(tmp_path), "--output", str(tmp_path)])
 
 
+def test_the_command_line_takes_model_settings_as_json(spark, tmp_path, monkeypatch, capsys):
+    @wraps(all_jobs()["stacked_model_training"])
+    def record(spark, data_dir, **settings):
+        given.update(settings)
+
+    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    given, command = {}, ["train", "--input", "feeds", "--output", str(tmp_path), "--no-save-result", "--base-settings"]
+    cli.main([*command, '{"random_forest": {"trees": 100}}'], {"train": record})
+    assert given["base_settings"] == {"random_forest": {"trees": 100}}
+    for wrong in ("[100]", "trees=100"):
+        with pytest.raises(SystemExit):
+            cli.main([*command, wrong], {"train": record})
+        assert "expected a JSON object" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
