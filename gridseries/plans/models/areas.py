@@ -51,7 +51,8 @@ def all_sources_forecast(
     scored = apply_by_group(models, Examples(stack_by_name([known.rows, unseen.rows]), ROW_KEY, known.names), "area_id")
     price = f"{FEATURES}[{known.names.index(_DAILY_PRICE)}]" if _DAILY_PRICE in known.names else "double(NULL)"
     placed = {"dataset": "if(subset = 'test', 'test', 'train')", _DAILY_PRICE: price}
-    joined = inputs.base.join(project(scored, [*ROW_KEY, "subset", PREDICTION], placed), READING_KEY, "left")
+    forecasts = project(scored, [*ROW_KEY, "subset", PREDICTION], placed)
+    joined = inputs.base.join(forecasts.hint("merge"), READING_KEY, "left")
     columns = [*READING_KEY, "area_id", "coalesce(subset, 'dropped') AS subset", TARGET, _DAILY_PRICE, PREDICTION]
     predicted = own.table("predictions", joined.selectExpr(*columns))
     judged = predicted.where(f"dataset = 'train' AND {PREDICTION} IS NOT NULL").withColumnRenamed(TARGET, "label")
@@ -60,10 +61,13 @@ def all_sources_forecast(
 
 
 def _split_by_time(training: DataFrame) -> DataFrame:
-    numbered = with_row_number(training, Series(("area_id",)), "_place", ties=["site_id"])
+    """Add ``subset``. Only the keys are ordered, to find each area's first holdout row; the features stay put."""
+    numbered = with_row_number(training.select("area_id", *ROW_KEY), Series(("area_id",)), "_place", ties=["site_id"])
     sizes = training.groupBy("area_id").agg(*named({"_rows": "count(*)"}))
-    subset = {"subset": "if(_place < 7 * _rows div 10, 'fit', 'holdout')"}
-    return project(join_summary(numbered, sizes, ["area_id"], "ts"), training.columns, subset)
+    first = join_summary(numbered, sizes, ["area_id"], "ts").where("_place = 7 * _rows div 10")
+    cuts = project(first, ["area_id"], {"_cut": "struct(ts, site_id)"})
+    subset = {"subset": "if(struct(ts, site_id) < _cut, 'fit', 'holdout')"}
+    return project(join_summary(training, cuts, ["area_id"], "ts"), training.columns, subset)
 
 
 def _area_examples(table: DataFrame) -> Examples:
