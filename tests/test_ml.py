@@ -6,12 +6,13 @@ from operator import add
 import numpy as np
 import pytest
 
-from gridseries.ml import arrays, linear
+from gridseries.ml import arrays, linear, validation
 from gridseries.ml.examples import Examples
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
 from gridseries.ml.scaling import yeo_johnson
+from gridseries.ml.trees import Forest
 from gridseries.ml.validation import LEARNERS, Folds
 from gridseries.plans.models.diagnostics import influence
 from gridseries.sources.output import small_table
@@ -116,3 +117,20 @@ def test_influence_is_undefined_for_exact_fits_and_lone_points(spark):
     noisy = frame_of(influence(examples_of(spark, x, np.array([0.0, 2, 1, 5, 3]))), ["id"])
     assert exact["cooks_d"].isna().all()
     assert noisy["cooks_d"].isna().tolist() == [False] * 4 + [True]
+
+
+def test_forests_on_large_folds_take_turns_and_predict_the_same(spark, planted, monkeypatch):
+    folds, learners = Folds(examples_of(spark, *planted), 3), {"forest": Forest(trees=2, max_depth=2)}
+    together, fit, running, at_once = folds.fit(learners), Forest.fit, [], []
+
+    def watched(forest, examples):
+        running.append(examples)
+        model = fit(forest, examples)
+        at_once.append(len(running))
+        running.remove(examples)
+        return model
+
+    monkeypatch.setattr(Forest, "fit", watched)
+    monkeypatch.setattr(validation, "MAX_FOREST_CELLS", 1000, raising=False)
+    assert rows_of(folds.out_of_fold(folds.fit(learners))) == rows_of(folds.out_of_fold(together))
+    assert at_once == [1, 1, 1]
