@@ -20,7 +20,7 @@ from gridseries.plans.frequency.backfill import (
     refresh_features,
     start_and_download,
 )
-from gridseries.plans.frequency.features import half_hour_summaries, pack_statistics, publishable
+from gridseries.plans.frequency.features import half_hour_measures, pack_measures, publishable
 from gridseries.plans.models.features import as_examples
 from gridseries.plans.models.fitting import load_or_fit_ridge
 from gridseries.sources.output import Output
@@ -48,7 +48,7 @@ def forecast_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     downloads = start_and_download(store, spark, data_dir)
     if not forecasts.exists:
         refresh_features(features, store, battery_mw)
-        starting = checkpoint(half_hour_summaries(store.read_start(), battery_mw)) if store.version else features.read()
+        starting = checkpoint(half_hour_measures(store.read_start(), battery_mw)) if store.version else features.read()
         first = _forecast(model, _with_frequency(inputs, starting).scoring_rows())
         forecasts.add(first.selectExpr(*ROW_KEY, f"{PREDICTION} AS first_prediction", PREDICTION), absorbed=0)
     store.merge(downloads)
@@ -103,7 +103,7 @@ def _with_newly_finished(revised: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def _with_frequency(inputs: ModelInputs, summaries: DataFrame) -> ModelInputs:
-    return replace(inputs, sides={**inputs.sides, "frequency": publishable(pack_statistics(summaries))})
+    return replace(inputs, sides={**inputs.sides, "frequency": publishable(pack_measures(summaries))})
 
 
 def _forecast(model: LinearModel, table: DataFrame) -> DataFrame:
