@@ -13,7 +13,7 @@ from gridseries.functions.slots import DAY, HALF_HOUR, bucket_start, slot_of
 from gridseries.functions.sql import named
 from gridseries.operators.columns import derive, project
 from gridseries.operators.groups import latest_per_key, spread
-from gridseries.plans.frequency.features import half_hour_summaries, publishable
+from gridseries.plans.frequency.features import half_hour_measures, publishable, with_all_statistics
 from gridseries.plans.frequency.samples import checked_records, read_samples, usable_samples
 from gridseries.session import alongside
 from gridseries.sources.feeds import read_feed
@@ -25,6 +25,8 @@ from gridseries.sources.stored_table import Merge, StoredTable
 SAMPLE_PARTITION_DAYS = 7
 FEATURE_PARTITION_DAYS = 28
 MAX_UNFOLDED_REVISIONS = 500_000
+# The stretches of time that a backfill touches are noted in this many bits, which take 8 MB.
+STRETCH_BITS = 1 << 26
 
 _KEY = ["area_id", "dtm"]
 _RECENCY = ["fetched_at", "response_id", "record_index"]
@@ -55,7 +57,8 @@ class SampleStore:
 
     def merge(self, downloads: DataFrame) -> None:
         """Upsert downloads. A revision remembers when it was fetched, so their order does not matter."""
-        overridden = self.series.read_near(downloads, _KEY).join(downloads, _KEY, "left_semi")
+        nearby, _ = split_by_reach(self.series.read_near(downloads, _KEY), downloads)
+        overridden = nearby.join(downloads, _KEY, "left_semi")
         compared = downloads.join(overridden.selectExpr(*_KEY, "f AS initial_f"), _KEY, "left")
         stamp = f"if(f <=> initial_f, 0, {self.version + 1})"
         revised = {"initial_f": "initial_f", "changed_in": stamp}
@@ -89,8 +92,11 @@ class SampleStore:
             return series
         changes = self.changes_since(folded, wanted)
         keys = changes.select(*_KEY)
-        is_small = keys.count() <= MAX_UNFOLDED_REVISIONS
-        kept = series.join(keys.hint("broadcast") if is_small else keys, _KEY, "left_anti")
+        if keys.count() <= MAX_UNFOLDED_REVISIONS:
+            kept = series.join(keys.hint("broadcast"), _KEY, "left_anti")
+        else:
+            nearby, others = split_by_reach(series, keys)
+            kept = others.unionByName(nearby.join(keys, _KEY, "left_anti"))
         outcome = "CASE WHEN initial_f IS NULL THEN 'inserted' WHEN f != initial_f THEN 'updated' ELSE 'kept' END"
         return kept.unionByName(project(changes, [*_KEY, "f"], {"outcome": outcome}))
 
@@ -103,13 +109,27 @@ class SampleStore:
         return untouched.unionByName(revised.where("f IS NOT NULL"))
 
 
+def split_by_reach(samples: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The samples that may share their area and half-hour with a change, and those that surely do not.
+
+    The changed half-hours are hashed into a bitmap of bounded size, which is broadcast. No sample moves, and an
+    exact join has only the first part left to shuffle.
+    """
+    place = f"pmod(xxhash64(bigint(area_id), {slot_of('dtm', HALF_HOUR)}), {STRETCH_BITS})"
+    bit = {"_word": f"{place} div 64", "_bit": f"shiftleft(1L, int({place} % 64))"}
+    bitmap = project(changes, (), bit).groupBy("_word").agg(*named({"_bits": "bit_or(_bit)"}))
+    marked = derive(samples, bit).join(bitmap.hint("broadcast"), "_word", "left")
+    is_near = "(coalesce(_bits, 0L) & _bit) != 0"
+    return marked.where(is_near).select(*samples.columns), marked.where(f"NOT {is_near}").select(*samples.columns)
+
+
 def latest_downloads(responses: DataFrame) -> DataFrame:
     """The last fetched value of each area and time in the responses."""
     return latest_per_key(usable_samples(checked_records(responses)).select(*_KEY, "f", *_RECENCY), _KEY, _RECENCY)
 
 
 def open_stores(output: Output, partition_days: int = SAMPLE_PARTITION_DAYS) -> tuple[SampleStore, StoredTable]:
-    """The samples in an output folder, and the half-hourly summaries that follow them."""
+    """The samples in an output folder, and the half-hourly measures that follow them."""
     partition = slot_of("ts", FEATURE_PARTITION_DAYS * DAY)
     features = StoredTable(output.spark, output.path("feature_store"), partition, Merge(["area_id", "ts"]))
     return SampleStore(output.spark, output.path("frequency_store"), partition_days), features
@@ -121,13 +141,14 @@ def refresh_features(features: StoredTable, store: SampleStore, battery_mw: floa
     A new table, or one that was built for another battery size, is computed whole.
     """
     if features.notes.get("battery_mw") != battery_mw:
-        summaries = half_hour_summaries(store.read(), battery_mw)
+        summaries = half_hour_measures(store.read(), battery_mw)
         features.replace(summaries, features.partitions, absorbed=store.version, battery_mw=battery_mw)
     elif features.notes["absorbed"] < store.version:
         changes, half_hour = store.changes_since(features.notes["absorbed"]), {"ts": bucket_start("dtm", HALF_HOUR)}
         affected = materialize(project(changes, ["area_id"], half_hour).distinct())
-        samples = derive(store.read(store.series.partitions_of(changes)), half_hour)
-        summaries = half_hour_summaries(samples.join(affected, ["area_id", "ts"], "left_semi"), battery_mw)
+        nearby, _ = split_by_reach(store.read(store.series.partitions_of(changes)), changes)
+        samples = derive(nearby, half_hour)
+        summaries = half_hour_measures(samples.join(affected, ["area_id", "ts"], "left_semi"), battery_mw)
         features.add(summaries, absorbed=store.version)
 
 
@@ -162,7 +183,7 @@ def frequency_features_refresh(
         refresh_features(features, store, battery_mw)
     store.merge(downloads)
     refresh_features(features, store, battery_mw)
-    return publishable(features.read())
+    return publishable(with_all_statistics(features.read()))
 
 
 def start_and_download(store: SampleStore, spark: SparkSession, data_dir: str) -> DataFrame:
