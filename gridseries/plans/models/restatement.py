@@ -72,8 +72,8 @@ def restate(
     revised = project(changes, ["area_id"], {"ts": f"{bucket_start('dtm', HALF_HOUR)} + {literal(HALF_HOUR)}"})
     revised = checkpoint(revised.distinct())
     inputs, summaries = _narrowed(inputs, features.read(), revised)
-    warm_up, complete = checkpoint(inputs.warm_up()), inputs.complete(inputs.test)
-    numbered = with_row_number(checkpoint(complete.select(*ROW_KEY, "area_id")), SITES, "place")
+    warm_up, complete = inputs.warm_up_and_test()
+    numbered = with_row_number(complete.select(*ROW_KEY, "area_id"), SITES, "place")
     places = checkpoint(project(numbered, [*ROW_KEY, "area_id"], {"stretch": f"place div {LONGEST_FRAME}"}))
     every_place = places.unionByName(project(warm_up, [*ROW_KEY, "area_id"], {"stretch": "-1L"}))
     changed = every_place.join(_with_newly_finished(revised, summaries), ["area_id", "ts"], "left_semi")
@@ -92,7 +92,9 @@ def _narrowed(inputs: ModelInputs, summaries: DataFrame, revised: DataFrame) ->
     touched = inputs.base.transform(keys_filter(revised, "area_id", "ts"))
     base = inputs.base.transform(keys_filter(touched, "site_id", "ts"))
     in_their_areas = keys_filter(base, "area_id", "ts")
-    sides, summaries = {name: in_their_areas(side) for name, side in inputs.sides.items()}, in_their_areas(summaries)
+    sides = {name: in_their_areas(side) for name, side in inputs.sides.items()}
+    # Every reading of the stored summaries would merge their layers again.
+    summaries = checkpoint(in_their_areas(summaries))
     return _with_frequency(replace(inputs, base=base, sides=sides), summaries), summaries
 
 
