@@ -11,7 +11,7 @@ from gridseries.ml.examples import Examples
 from gridseries.ml.grouped import score_by_group
 from gridseries.ml.imputation import IterativeImputer
 from gridseries.ml.moments import Moments
-from gridseries.ml.scaling import yeo_johnson
+from gridseries.ml.scaling import PowerTransform, yeo_johnson
 from gridseries.ml.trees import Forest
 from gridseries.ml.validation import LEARNERS, Folds
 from gridseries.plans.models.diagnostics import influence
@@ -134,3 +134,28 @@ def test_forests_on_large_folds_take_turns_and_predict_the_same(spark, planted,
     monkeypatch.setattr(validation, "MAX_FOREST_CELLS", 1000, raising=False)
     assert rows_of(folds.out_of_fold(folds.fit(learners))) == rows_of(folds.out_of_fold(together))
     assert at_once == [1, 1, 1]
+
+
+def counting(examples: Examples):
+    """The same examples, and a count of the rows that are read from them."""
+    seen = examples.rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return examples.with_rows(examples.rows.mapInArrow(count, examples.rows.schema)), seen
+
+
+def test_two_passes_find_the_powers_of_an_exhaustive_search(spark):
+    a, b, c = np.random.default_rng(8).normal(size=(3, 500))
+    x = np.column_stack([np.exp(3 * a), 40 * b - np.exp(c + 3), np.maximum(c, 0), -np.exp(b) / 50, 3000 * a**3])
+    examples, seen = counting(examples_of(spark, x, a))
+    fitted, grid = PowerTransform.fit(examples), np.linspace(-2, 2, 513)
+    mean_log = np.copysign(np.log1p(np.abs(x)), x).mean(axis=0)
+    likelihood = [(power - 1) * mean_log - np.log(yeo_johnson(x, power).std(axis=0)) for power in grid]
+    assert fitted.powers == grid[np.argmax(likelihood, axis=0)].tolist()
+    np.testing.assert_allclose(fitted.means, fitted.apply(x).mean(axis=0), rtol=1e-11)
+    np.testing.assert_allclose(fitted.deviations, fitted.apply(x).std(axis=0), rtol=1e-11)
+    assert seen.value == 2 * len(x)
