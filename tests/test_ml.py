@@ -159,3 +159,13 @@ def test_two_passes_find_the_powers_of_an_exhaustive_search(spark):
     np.testing.assert_allclose(fitted.means, fitted.apply(x).mean(axis=0), rtol=1e-11)
     np.testing.assert_allclose(fitted.deviations, fitted.apply(x).std(axis=0), rtol=1e-11)
     assert seen.value == 2 * len(x)
+
+
+@pytest.mark.parametrize("gap", ["NULL", "double('NaN')", "features[2]"])
+def test_imputing_reads_complete_rows_twice_whatever_the_iterations(spark, planted, gap):
+    x, y = planted
+    columns = {"a": "features[0]", "b": "features[1]", "copy": f"if(id % 10 = 0, {gap}, features[2])"}
+    examples, seen = counting(examples_of(spark, x, y).with_columns(columns))
+    imputer = IterativeImputer.fit(examples.rows, 3, iterations=4)
+    np.testing.assert_allclose(imputer.apply(np.array([[0.5, 0.0, np.nan]])), [[0.5, 0.0, 1.0]], atol=0.01)
+    assert seen.value == 2 * len(x)
