@@ -4,6 +4,7 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridseries.ml import arrays, linear, validation
@@ -169,3 +170,11 @@ def test_imputing_reads_complete_rows_twice_whatever_the_iterations(spark, plant
     imputer = IterativeImputer.fit(examples.rows, 3, iterations=4)
     np.testing.assert_allclose(imputer.apply(np.array([[0.5, 0.0, np.nan]])), [[0.5, 0.0, 1.0]], atol=0.01)
     assert seen.value == 2 * len(x)
+
+
+def test_states_of_many_groups_leave_a_task_one_by_one():
+    rows = pa.record_batch({"group": [*range(300), 7], "values": [[1.0]] * 301})
+    sent = list(arrays.Reduction(lambda matrix: matrix.sum(axis=0))._summarize_partition(iter([rows])))
+    assert {len(batch) for batch in sent} == {1}
+    totals = {batch["group"][0].as_py(): np.frombuffer(batch["state"][0].as_py()).item() for batch in sent}
+    assert totals == dict.fromkeys(range(300), 1.0) | {7: 2.0}
