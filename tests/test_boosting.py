@@ -82,6 +82,20 @@ def test_merged_histograms_give_the_very_trees_of_a_broadcast_table(spark, curve
         divided.shared.destroy()
 
 
+@pytest.mark.parametrize(("gathered", "kept", "counted"), [(1 << 20, 1 << 20, [1, 1, 2]), (0, 2000, [1, 1, 3])])
+def test_a_pass_counts_only_the_smaller_child_of_a_kept_node(spark, curved, monkeypatch, gathered, kept, counted):
+    def watched(blocks, saplings, nodes, draw):
+        sizes.append(len(nodes[0]))
+        return count(blocks, saplings, nodes, draw)
+
+    sizes, count, session, fits = [], growth._counted, spark.newSession(), [Fit(replace(SAMPLING, trees=1))]
+    session.conf.set(BROADCAST_SETTING, "0")
+    for name, value in {"_counted": watched, "_GATHERED_BYTES": gathered, "_KEPT_BYTES": kept}.items():
+        monkeypatch.setattr(growth, name, value)
+    whole, divided = (advance(BinnedTable(examples_of(own, *curved), 32), fits) for own in (spark, session))
+    assert as_bytes(divided) == as_bytes(whole) and sizes == counted
+
+
 def test_a_resumed_fit_equals_a_straight_one(spark, curved):
     table, fits = BinnedTable(examples_of(spark, *curved), 64), [Fit(replace(SAMPLING, trees=30))]
     assert as_bytes(advance(table, advance(table, advance(table, fits, [3]), [10]))) == as_bytes(advance(table, fits))
