@@ -69,14 +69,15 @@ class LiveForecaster:
 
         stored = _with_lead_in(self.forecasts, starts, f"count(*) >= {WARM_UP_ROWS}")
         recent = tail_rows(stored.where("ts < since").select(*ROW_KEY, "area_id"), ["site_id"], "ts", WARM_UP_ROWS)
-        corrected = checkpoint(self._forecast(filled, self.inputs.aligned(recent)))
+        corrected = checkpoint(self._forecast(filled, self.inputs.around(recent).aligned(recent)))
         outdated = stored.where("ts >= since").select(*corrected.columns)
         # A resent reading can make a half-hour incomplete, so stale rows go even without a successor.
         stale = outdated.select(*ROW_KEY).join(corrected, ROW_KEY, "left_anti")
         self.forecasts.add(corrected.exceptAll(outdated), batch, deleted=stale)
 
     def _forecast(self, filled: DataFrame, *earlier: DataFrame) -> DataFrame:
-        rows = self.inputs.with_history(checkpoint(self.inputs.complete(filled)), [self.warm_up, *earlier])
+        complete = checkpoint(self.inputs.around(filled).complete(filled))
+        rows = self.inputs.with_history(complete, [self.warm_up, *earlier])
         extras = ["area_id", "frame_rows"]
         examples = as_examples(self.inputs.features(rows, [*ROW_KEY, *extras]), without=extras, carry=extras)
         prediction = f"if(frame_rows = {LONGEST_FRAME}, {PREDICTION}, NULL)"
