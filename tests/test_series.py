@@ -136,3 +136,20 @@ def test_long_ranges_expand_whole_and_bad_ones_vanish(spark):
 def test_a_spine_includes_both_ends(spark):
     assert rows_of(time_spine(spark, START, START + 2 * DAY, DAY)) == [(START + days * DAY,) for days in range(3)]
     assert time_spine(spark, START, START - DAY, HOUR).isEmpty()
+
+
+@pytest.mark.parametrize("with_history", [with_row_history, with_clock_history])
+def test_the_arithmetic_of_a_wide_history_is_compiled(spark, with_history, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    inputs = {f"wave{pace}": f"sin(id * {pace})" for pace in range(1, 20)} | {"holed": "if(id = 60, NULL, id % 17)"}
+    time = "timestamp_ntz'2021-03-01 00:00:00' + make_dt_interval(0, 0, 30 * id) AS ts"
+    rows = session.range(150).selectExpr(time, *(f"{value} AS {name}" for name, value in inputs.items()))
+    featured = with_history(rows, Series(()), list(inputs))
+    featured.explain()
+    plan = capsys.readouterr().out
+    assert "zip_with(" not in plan and "transform(" not in plan
+    actual = frame_of(featured, ["ts"])
+    expected = np.hstack([expected_history(actual[name].astype(float)) for name in inputs])
+    assert len(actual) == 150
+    np.testing.assert_allclose(np.stack(actual["history"]), expected, atol=1e-10)
